@@ -1,0 +1,78 @@
+"""Project exports: rows of (file_id, body), where each body is a JSON array of nested records."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statloom.functions.columns import all_present, without_placeholders
+from statloom.operators.ranking import commonest, top_k
+from statloom.operators.reshape import unnest
+from statloom.sources.json_documents import parse_document
+from statloom.workspace import materialize
+
+FEED = "projects"
+EXPORT_SCHEMA = """array<struct<
+    id: string, countrycode: string, countryname: string,
+    sector1: struct<Name: string>,
+    mjtheme_namecode: array<struct<name: string, code: string>>
+>>"""
+
+
+def unreadable_exports(exports: DataFrame) -> DataFrame:
+    """The exports that are not a valid JSON array as a whole, kept for inspection."""
+    return exports.where(parse_document("body", EXPORT_SCHEMA).isNull()).select("file_id", "body")
+
+
+def project_records(exports: DataFrame) -> DataFrame:
+    """One row per record of every readable export, with its position there."""
+    records = unnest(exports, parse_document("body", EXPORT_SCHEMA), ["file_id"], "record_no", "record")
+    return records.where(all_present("record")).select("file_id", "record_no", "record.*")
+
+
+def _theme_entries(exports: DataFrame) -> DataFrame:
+    """One row per theme of each record, with a blank name as null."""
+    return unnest(project_records(exports), "mjtheme_namecode", ["*"], "entry_no", "theme").select(
+        "file_id",
+        "record_no",
+        "entry_no",
+        F.col("id").alias("project_id"),
+        "countrycode",
+        F.col("sector1.Name").alias("sector_name"),
+        F.col("theme.code").alias("theme_code"),
+        without_placeholders("theme.name", "").alias("theme_name"),
+    )
+
+
+def _usual_names(rows: DataFrame, code: str, name: str) -> DataFrame:
+    """Per code: its commonest name, its number of rows `n`, and how many of them are `unnamed`."""
+    spellings = rows.where(all_present(code)).groupBy(code, name).count()
+    return spellings.groupBy(code).agg(
+        commonest(name, "count").alias(name),
+        F.sum("count").alias("n"),
+        F.sum(F.when(F.col(name).isNull(), F.col("count")).otherwise(0)).alias("unnamed"),
+    )
+
+
+def repaired_themes(exports: DataFrame) -> DataFrame:
+    """Each project's themes, with a blank name replaced by the one that its code usually has."""
+    entries = materialize(_theme_entries(exports))
+    usual = _usual_names(entries, "theme_code", "theme_name").selectExpr("theme_code", "theme_name as usual_name")
+    repair = {
+        "theme_name": F.coalesce("theme_name", "usual_name"),
+        "repaired": F.col("theme_name").isNull() & all_present("usual_name"),
+    }
+    return entries.join(usual, "theme_code", "left").withColumns(repair).select(*entries.columns, "repaired")
+
+
+def leading_themes(exports: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent theme codes, with their usual name and the number of entries that it repairs."""
+    themes = _usual_names(_theme_entries(exports), "theme_code", "theme_name")
+    repaired = F.when(all_present("theme_name"), F.col("unnamed")).otherwise(0).alias("repaired")
+    return top_k(themes, k, [F.desc("n"), "theme_code"]).select("place", "theme_code", "theme_name", "n", repaired)
+
+
+def leading_countries(exports: DataFrame, k: int = 10) -> DataFrame:
+    """The k country codes with the most records, with the usual spelling of their name."""
+    countries = _usual_names(project_records(exports), "countrycode", "countryname")
+    return top_k(countries, k, [F.desc("n"), "countrycode"]).select("place", "countrycode", "countryname", "n")
