@@ -43,9 +43,9 @@ def code_table(df: DataFrame, column: str, name: str) -> DataFrame:
     return numbered.withColumn(name, (F.col(name) - 1).cast("int"))
 
 
-def with_category_codes(df: DataFrame, column: str, name: str, categories: DataFrame | None = None) -> DataFrame:
-    """Add the column's code among the values in `categories`, by default `df`. Null and unknown values get -1."""
-    codes = code_table(df if categories is None else categories, column, name)
+def with_codes(df: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add the code from a `code_table`. Null and unknown values get -1."""
+    column, name = codes.columns
     return df.join(codes, column, "left").fillna(-1, [name])
 
 

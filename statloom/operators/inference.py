@@ -21,12 +21,19 @@ from statloom.operators import moments
 from statloom.operators.joins import pair_summaries, total, with_group_aggregates
 from statloom.workspace import materialize
 
+# The normal tail beyond this is about 1e-15, so there is no need to compute it.
+_NO_TAIL_BEYOND = 8
+
 
 def _decide(tests: DataFrame, p_value: Column, alpha: float) -> DataFrame:
     decision = {"p_value": zero_if_tiny("p_value"), "rejected": is_true(F.col("p_value") < alpha)}
     return tests.withColumn("p_value", p_value).withColumns(decision)
 
 
+def _decide_on_z(tests: DataFrame, alpha: float) -> DataFrame:
+    return _decide(tests, F.when(F.abs("z") > _NO_TAIL_BEYOND, 0.0).otherwise(normal_two_sided("z")), alpha)
+
+
 def one_sample_z(
     df: DataFrame, column: str, stated_mean: float, by: Sequence[str] = (), alpha: float = 0.05, reach: float = 1.96
 ) -> DataFrame:
@@ -36,7 +43,7 @@ def one_sample_z(
     low, high = F.col("mean") - reach * F.col("sd"), F.col("mean") + reach * F.col("sd")
     groups = rows.groupBy(*by, "n", "mean", "sd").agg(F.count_if(~F.col("_x").between(low, high)).alias("abnormal"))
     z = F.try_divide(F.col("mean") - stated_mean, F.col("sd") / F.sqrt("n"))
-    tests = _decide(groups.withColumns({"z": z, "normal_low": low, "normal_high": high}), normal_two_sided("z"), alpha)
+    tests = _decide_on_z(groups.withColumns({"z": z, "normal_low": low, "normal_high": high}), alpha)
     return tests.select(*by, "n", "mean", "sd", "z", "p_value", "rejected", "normal_low", "normal_high", "abnormal")
 
 
@@ -85,7 +92,7 @@ def two_proportion_z(
     diff, margin = F.col("rate_a") - F.col("rate_b"), error * Z_95
     tests = _outcome_counts(df, outcome, arm, arms, by).withColumns({"diff": diff, "z": F.try_divide(diff, error)})
     interval = {"margin": margin, "ci_low": diff - margin, "ci_high": diff + margin}
-    return _decide(tests, normal_two_sided("z"), alpha).withColumns(interval).drop("yes_a", "yes_b")
+    return _decide_on_z(tests, alpha).withColumns(interval).drop("yes_a", "yes_b")
 
 
 def _relabelled_share(n_a: int, n_b: int, yes_a: int, yes_b: int, seed: int, replicates: int, ties: bool) -> float:
@@ -146,7 +153,7 @@ def _mean_differences(groups: DataFrame, key: str, fixed_n: int | None) -> DataF
 
 def pairwise_z(groups: DataFrame, key: str, alpha: float = 0.01, fixed_n: int | None = None) -> DataFrame:
     """Test every two rows of `group_moments` for equal means. `fixed_n` stands in for the groups' sizes."""
-    return _decide(_mean_differences(groups, key, fixed_n), normal_two_sided("z"), alpha)
+    return _decide_on_z(_mean_differences(groups, key, fixed_n), alpha)
 
 
 def significant_pairs(groups: DataFrame, key: str, alpha: float = 0.01) -> DataFrame:
@@ -157,7 +164,7 @@ def significant_pairs(groups: DataFrame, key: str, alpha: float = 0.01) -> DataF
     groups = materialize(groups)
     near_critical = NormalDist().inv_cdf(1 - alpha / 2) - 1e-6
     candidates = _mean_differences(groups, key, None).where(F.abs("z") > near_critical)
-    rejected = materialize(_decide(candidates, normal_two_sided("z"), alpha)).where("rejected")
+    rejected = materialize(_decide_on_z(candidates, alpha)).where("rejected")
     all_pairs = total(groups, F.count("*") * (F.count("*") - 1.0) / 2)
     return rejected.withColumn("significant_share", F.try_divide(total(rejected, F.count("*")), all_pairs))
 

@@ -13,12 +13,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.columns import quoted
 from statloom.workspace import materialize
 
 GROUPS_PER_BLOCK = 256
 MAX_BLOCKS = 256
-MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
+HOT_KEYS = 500_000
+_BYTES_PER_ROW = 32
 
 
 def total(df: DataFrame, aggregate: Column) -> Column:
@@ -26,15 +28,35 @@ def total(df: DataFrame, aggregate: Column) -> Column:
     return df.agg(aggregate).scalar()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a lookup table once and mark it for broadcast if it is within the bounds; otherwise return it as is.
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table of numbers, dates and text against the broadcast bound."""
+    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{_BYTES_PER_ROW + 8 * len(table.columns)}L", *lengths])
+    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
 
-    Deciding before the join is planned lets the large side keep its partitioning.
+
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Compute a lookup table once, measure it, and mark it for a broadcast if it is small and a merge join if not.
+
+    Deciding before the join is planned spares the large side its shuffle, and overrules Spark's size estimates, which
+    are far off after an explode.
+    """
+    table = materialize(df)
+    return table.hint("broadcast" if _fits_broadcast(table) else "merge")
+
+
+def join_skewed_lookup(df: DataFrame, table: DataFrame, keys: list[str], uses: str, how: str) -> DataFrame:
+    """An inner or left join to a stored table whose keys are as unevenly used as words; `uses` says how often.
+
+    If the table is too large to broadcast, its most used keys still are. Only the rows of the other keys are
+    shuffled, and none of those is hot.
     """
-    head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    if _fits_broadcast(table):
+        return df.join(F.broadcast(table), keys, how)
+    # At most HOT_KEYS keys can each have more than that fraction of all uses.
+    is_hot = F.col(uses) > table.agg(F.sum(uses)).first()[0] / HOT_KEYS
+    hot, rare = as_lookup(table.where(is_hot)), table.where(~is_hot).hint("merge")
+    return df.join(hot, keys).unionByName(df.join(hot, keys, "left_anti").join(rare, keys, how))
 
 
 def rows_at_max(df: DataFrame, column: str) -> DataFrame:
@@ -59,7 +81,7 @@ def with_group_aggregates(df: DataFrame, by: Sequence[str] = (), **aggregates: C
     """
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     if by:
-        return join_null_safe(df, df.groupBy(*by).agg(*named), by)
+        return join_null_safe(df, df.groupBy(*by).agg(*named), by, "left")
     return df.withColumn("_totals", total(df, F.struct(*named))).select("*", "_totals.*").drop("_totals")
 
 

@@ -1,6 +1,7 @@
 """Two-class multinomial naive Bayes as table operations: training is a grouping and scoring is a join.
 
-Training starts from `labelled_counts`, so a job that tunes, trains and scores tokenises its texts only once.
+Training starts from `term_bags` with a boolean column `positive`, so a job that tunes, trains and scores needs to
+tokenise its texts only once.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from statloom.functions.columns import all_present
 from statloom.functions.distributions import log_probability_of, sigmoid
-from statloom.operators.joins import with_group_aggregates
+from statloom.operators.joins import join_skewed_lookup, with_group_aggregates
 from statloom.operators.ranking import top_k, top_k_per_group
 from statloom.operators.reshape import stack_labelled
-from statloom.operators.terms import term_counts
+from statloom.operators.terms import term_bags, term_counts
 from statloom.sources.outputs import Outputs
 from statloom.workspace import materialize, small_table
 
@@ -36,11 +37,11 @@ class NaiveBayes:
     def as_table(self) -> DataFrame:
         return self.terms.withColumn("log_prior_odds", self._prior())
 
-    def score_counts(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """(keys, known_tokens, log_odds, predicted) from term counts. Unknown terms are ignored."""
-        evidence = self.terms.select("term", (F.col("log_p_pos") - F.col("log_p_neg")).alias("evidence"))
-        documents = counts.join(evidence, "term", "left").groupBy(*keys)
-        scores = documents.agg(
+    def score_bags(self, bags: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """(keys, known_tokens, log_odds, predicted) for tokenised documents. Unknown terms are ignored."""
+        lookup = self.terms.selectExpr("term", "log_p_pos - log_p_neg as evidence", "n_pos + n_neg as seen")
+        matched = join_skewed_lookup(term_counts(bags), lookup, ["term"], "seen", "left")
+        scores = matched.groupBy(*keys).agg(
             F.sum(F.when(all_present("evidence"), F.col("n")).otherwise(0)).alias("known_tokens"),
             (self._prior() + F.coalesce(F.sum(F.col("n") * F.col("evidence")), F.lit(0.0))).alias("log_odds"),
         )
@@ -48,7 +49,7 @@ class NaiveBayes:
 
     def score(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         """Score new texts. A document without a known token gets the prior."""
-        return self.score_counts(term_counts(documents, [key], text, keep_empty=True), [key])
+        return self.score_bags(term_bags(documents.select(key, text), text), [key])
 
     def predictive_terms(self, k: int) -> DataFrame:
         """The k terms that, alone in a document, speak most for each side, with the chance of the positive class."""
@@ -71,82 +72,66 @@ class NaiveBayes:
         return cls(saved.where(all_present("term")).drop("prior", "alpha"), header.prior, header.alpha)
 
 
-def labelled_counts(documents: DataFrame, text: str) -> DataFrame:
-    """Tokenise documents with a boolean `positive` once. Their other columns are kept, and so is every document."""
-    return materialize(term_counts(documents, [c for c in documents.columns if c != text], text, keep_empty=True))
+def _term_figures(among: str) -> str:
+    """The SQL aggregate for a term's documents and its occurrences per class, among the rows that meet a condition."""
+    occurrences = f"sum(if({among} and positive, n, 0)) as n_pos, sum(if({among} and not positive, n, 0)) as n_neg"
+    return f"struct(count_if({among}) as documents, {occurrences})"
 
 
-def _class_counts(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.where(all_present("term")).groupBy("term", *keys).agg(
-        F.count("*").alias("documents"),
-        F.expr("sum(if(positive, n, 0))").alias("n_pos"),
-        F.expr("sum(if(positive, 0, n))").alias("n_neg"),
-    )
+def _log_prior_odds(among: str) -> Column:
+    return F.expr(f"ln(try_divide(count_if({among} and positive), count_if({among} and not positive)))")
 
 
-def _class_sizes(counts: DataFrame, key: str, *by: str) -> list:
-    documents = counts.select(key, "positive", *by).distinct()
-    return documents.groupBy(*by).agg(F.count_if("positive"), F.count_if(~F.col("positive"))).collect()
-
-
-def train(counts: DataFrame, key: str, alpha: float = 1.0, min_documents: int = 1) -> NaiveBayes:
-    """Fit on `labelled_counts`, over the terms in at least `min_documents`. The prior is not smoothed."""
-    vocabulary = materialize(_class_counts(counts).where(F.col("documents") >= min_documents))
+def train(bags: DataFrame, alpha: float = 1.0, min_documents: int = 1) -> NaiveBayes:
+    """Fit over the terms found in at least `min_documents`, with additive smoothing. The prior is not smoothed."""
+    counts = term_counts(bags).where(all_present("term"))
+    counted = counts.groupBy("term").agg(F.expr(_term_figures("true")).alias("figures"))
+    vocabulary = materialize(counted.select("term", "figures.*").where(F.col("documents") >= min_documents))
     masses = {f"mass_{side}": F.sum(f"n_{side}") + alpha * F.count("*") for side in ("pos", "neg")}
     logs = [F.log((F.col(f"n_{s}") + alpha) / F.col(f"mass_{s}")).alias(f"log_p_{s}") for s in ("pos", "neg")]
-    [(positives, negatives)] = _class_sizes(counts, key)
-    prior = math.log(positives / negatives) if positives and negatives else None
-    return NaiveBayes(with_group_aggregates(vocabulary, **masses).select("term", "n_pos", "n_neg", *logs), prior, alpha)
-
-
-def _fold_vocabularies(counts: DataFrame, folds: int, min_documents: int) -> DataFrame:
-    """(fold, term, n_pos, n_neg) as counted in all folds but that one."""
-    figures = ("documents", "n_pos", "n_neg")
-    own = _class_counts(counts, "fold")
-    # Adding each fold's counts to every other fold takes at most folds ** 2 small rows per term.
-    every_fold = F.explode(F.array_remove(F.sequence(F.lit(1), F.lit(folds)), F.col("fold")))
-    shared = own.select("term", every_fold.alias("fold"), *figures)
-    others = shared.groupBy("term", "fold").agg(*[F.sum(name).alias(name) for name in figures])
-    return others.where(F.col("documents") >= min_documents).drop("documents")
+    terms = with_group_aggregates(vocabulary, **masses).select("term", "n_pos", "n_neg", *logs)
+    return NaiveBayes(terms, bags.agg(_log_prior_odds("true")).first()[0], alpha)
 
 
 def _held_out_likelihoods(
-    counts: DataFrame, key: str, alphas: Sequence[float], folds: int, min_documents: int
+    bags: DataFrame, key: str, alphas: Sequence[float], folds: int, min_documents: int
 ) -> list[float | None]:
-    sizes = {fold: (yes, no) for fold, yes, no in _class_sizes(counts, key, "fold")}
-    training = [
-        [sum(size[side] for other, size in sizes.items() if other != fold) for side in (0, 1)]
-        for fold in range(1, folds + 1)
-    ]
-    if not all(yes and no for yes, no in training):
+    trainings = [f"fold != {fold}" for fold in range(1, folds + 1)]
+    priors = list(bags.agg(*map(_log_prior_odds, trainings)).first())
+    if None in priors:
         return [None] * len(alphas)
-    prior = F.lit([math.log(yes / no) for yes, no in training])[F.col("fold") - 1]
 
-    vocabularies = materialize(_fold_vocabularies(counts, folds, min_documents))
-    masses = vocabularies.groupBy("fold").agg(F.sum("n_pos").alias("pos"), F.sum("n_neg").alias("neg"), F.count("*").alias("v"))
+    counts = term_counts(bags)
+    per_fold = F.expr(f"array({', '.join(map(_term_figures, trainings))})").alias("per_fold")
+    counted = counts.where(all_present("term")).groupBy("term").agg(per_fold).select("term", F.posexplode("per_fold"))
+    vocabularies = counted.selectExpr("term", "pos + 1 as fold", "col.*").where(F.col("documents") >= min_documents)
+    vocabularies = materialize(vocabularies)
+    masses = vocabularies.groupBy("fold").agg(F.sum("n_pos"), F.sum("n_neg"), F.count("*"))
+
     leans = [F.sum(F.col("n") * F.log((F.col("n_pos") + alpha) / (F.col("n_neg") + alpha))) for alpha in alphas]
     known = F.sum(F.when(all_present("n_pos"), F.col("n")))
-    matched = counts.join(vocabularies, ["term", "fold"], "left").groupBy(key, "fold", "positive")
-    documents = matched.agg(F.array(*leans).alias("leans"), known.alias("known")).join(masses, "fold", "left")
+    matched = join_skewed_lookup(counts, vocabularies, ["term", "fold"], "documents", "left")
+    documents = matched.groupBy(key, "fold", "positive").agg(F.array(*leans).alias("leans"), known.alias("known"))
+    documents = documents.join(F.broadcast(masses.toDF("fold", "all_pos", "all_neg", "terms")), "fold", "left")
 
     def likelihood(index: int, alpha: float) -> Column:
-        mass_ratio = (F.col("pos") + alpha * F.col("v")) / (F.col("neg") + alpha * F.col("v"))
+        mass_ratio = (F.col("all_pos") + alpha * F.col("terms")) / (F.col("all_neg") + alpha * F.col("terms"))
         evidence = F.coalesce(F.col("leans")[index] - F.col("known") * F.log(mass_ratio), F.lit(0.0))
-        return F.sum(log_probability_of("positive", prior + evidence)) / folds
+        return F.sum(log_probability_of("positive", F.lit(priors)[F.col("fold") - 1] + evidence)) / folds
 
     return list(documents.agg(*[likelihood(*choice) for choice in enumerate(alphas)]).first())
 
 
-def tune_smoothing(counts: DataFrame, key: str, alphas: Sequence[float], folds: int, min_documents: int = 1) -> DataFrame:
-    """(alpha, mean_log_likelihood, best) over the `fold` column of `labelled_counts`; ties go to the least alpha.
+def tune_smoothing(bags: DataFrame, key: str, alphas: Sequence[float], folds: int, min_documents: int = 1) -> DataFrame:
+    """(alpha, mean_log_likelihood, best) over the documents' `fold` column; a tie goes to the least alpha.
 
-    Each fold is scored with a vocabulary, counts and prior from the other folds only. One join serves all alphas
-    and folds. The scores are null if some training set lacks a class.
+    Each fold is scored with a vocabulary, counts and prior from the other folds only. One count and one join serve
+    all alphas and folds. The scores are null if some training set lacks a class.
     """
-    scores = list(zip(alphas, _held_out_likelihoods(counts, key, alphas, folds, min_documents)))
+    scores = list(zip(alphas, _held_out_likelihoods(bags, key, alphas, folds, min_documents)))
     _, best = min(((-score, alpha) for alpha, score in scores if score is not None), default=(None, None))
     rows = [(alpha, score, alpha == best) for alpha, score in scores]
-    return small_table(counts.sparkSession, rows, "alpha double, mean_log_likelihood double, best boolean")
+    return small_table(bags.sparkSession, rows, "alpha double, mean_log_likelihood double, best boolean")
 
 
 def worst_errors(scores: DataFrame, key: str, k: int) -> DataFrame:

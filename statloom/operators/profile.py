@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from statloom.functions.columns import all_present, clip, quoted
 from statloom.operators.moments import is_constant
 from statloom.operators.quantiles import QUARTILES, distribution, quantile
-from statloom.operators.reshape import wide_to_long
+from statloom.operators.reshape import stack_labelled, wide_to_long
 from statloom.workspace import small_table
 
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
@@ -48,19 +48,20 @@ def null_counts(df: DataFrame) -> DataFrame:
     return long.select("column_name", F.col("_rows").alias("n_rows"), "n_null")
 
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """Rows, nulls and exact distinct values (null being one) of every column, from one scan."""
-    cells = wide_to_long(df, [], df.columns, "_column", "_value", "string", keep_nulls=True)
-    values = cells.groupBy(F.col("_column").alias("column_name"), "_value").count()
-    counts = values.groupBy("column_name").agg(
+def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls and exact distinct values (null being one) of every column of the named tables, in one scan each."""
+    column = ["table_name", "column_name"]
+    cells = {n: wide_to_long(df, [], df.columns, "_column", "_value", "string", True) for n, df in tables.items()}
+    values = stack_labelled(cells, "_table").toDF(*column, "value").groupBy(*column, "value").count()
+    counts = values.groupBy(*column).agg(
         F.sum("count").alias("n_rows"),
-        F.sum(F.when(F.col("_value").isNull(), F.col("count"))).alias("n_null"),
+        F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("n_null"),
         F.count("*").alias("n_distinct"),
     )
-    names = small_table(df.sparkSession, enumerate(df.columns, 1), "ordinal int, column_name string")
+    listing = [(table, name, ordinal) for table, df in tables.items() for ordinal, name in enumerate(df.columns, 1)]
+    names = small_table(counts.sparkSession, listing, "table_name string, column_name string, ordinal int")
     share = F.try_divide("n_null", "n_rows").alias("null_share")
-    profile = names.join(counts, "column_name", "left").fillna(0)
-    return profile.select("column_name", "ordinal", "n_rows", "n_null", share, "n_distinct")
+    return names.join(counts, column, "left").fillna(0).select(*names.columns, "n_rows", "n_null", share, "n_distinct")
 
 
 def narrow_types(df: DataFrame, float_error: float = 0.0005, category_share: float = 0.5) -> dict[str, str]:
@@ -83,7 +84,7 @@ def narrow_types(df: DataFrame, float_error: float = 0.0005, category_share: flo
         verdicts[name] = F.when(moved > float_error, "double").otherwise("float")
     found = dict(zip(verdicts, df.agg(*verdicts.values()).first())) if verdicts else {}
     if texts:
-        for row in null_profile(df.select(*map(quoted, texts))).collect():
+        for row in null_profile({"texts": df.select(*map(quoted, texts))}).collect():
             found[row.column_name] = "category" if row.n_distinct < category_share * row.n_rows else "string"
     return {name: found[name] for name in df.columns if name in found}
 

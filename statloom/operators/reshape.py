@@ -59,12 +59,15 @@ def sequence_to_wide(
 
     `values` maps each prefix to a column, `position` is unique within a key, and `others` are further aggregates.
     """
+    event = F.when(F.col(position) <= length, F.struct(position, F.struct(*values.values())))
+    events = F.map_from_entries(F.collect_list(event)).alias("_events")
+    gathered = df.groupBy(*keys).agg(events, *[aggregate.alias(name) for name, aggregate in others.items()])
     cells = [
-        F.expr(f"max(if({quoted(position)} = {number}, {quoted(column)}, null)) as {quoted(f'{prefix}_{number}')}")
+        f"_events[{number}].{quoted(column)} as {quoted(f'{prefix}_{number}')}"
         for prefix, column in values.items()
         for number in range(1, length + 1)
     ]
-    return df.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in others.items()], *cells)
+    return gathered.selectExpr(*map(quoted, [*keys, *others]), *cells)
 
 
 def crosstab(df: DataFrame, row: str, column: str, labels: Mapping[str, object], other: str | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.randomness import poisson_one, uniform
-from statloom.operators.joins import with_group_aggregates
 from statloom.operators.ordered import number_rows
 
 
@@ -22,12 +21,15 @@ def stratified_folds(df: DataFrame, key: str, label: str, folds: int, seed: int)
 
 
 def contiguous_folds(df: DataFrame, key: str, folds: int) -> DataFrame:
-    """Add `fold`, from 1, cutting the rows in key order into equal runs; the first runs take the spare rows."""
-    placed = with_group_aggregates(number_rows(df, [key], "_place"), _rows=F.count("*"))
-    size, spare = f"(_rows div {folds})", f"(_rows % {folds})"
-    in_long_run = f"_place <= {spare} * ({size} + 1)"
-    fold = f"if({in_long_run}, (_place - 1) div ({size} + 1), (_place - 1 - {spare}) div {size}) + 1"
-    return placed.withColumn("fold", F.expr(fold).cast("int")).drop("_place", "_rows")
+    """Add `fold`, from 1, cutting the rows in key order into equal runs; the first runs take the spare rows.
+
+    Only the keys are sorted, to find where each run starts. The rows themselves stay where they are.
+    """
+    keys = number_rows(df.select(key), [key], "_place")
+    size, spare = divmod(keys.count(), folds)
+    places = [fold * size + min(fold, spare) + 1 for fold in range(1, folds)]
+    starts = keys.where(F.col("_place").isin(places)).select(key).collect()
+    return df.withColumn("fold", sum(((F.col(key) >= start).cast("int") for (start,) in starts), F.lit(1)))
 
 
 def train_test_split(df: DataFrame, key: str, label: str, test_share: float, folds: int, seed: int) -> DataFrame:

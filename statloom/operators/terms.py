@@ -1,4 +1,4 @@
-"""Sparse term statistics, held as long (document, term) tables so that no vocabulary has to fit anywhere."""
+"""Sparse term statistics, as long (document, term) tables, so that no vocabulary has to fit in one place."""
 
 from __future__ import annotations
 
@@ -7,31 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.functions.columns import all_present, tokens
-from statloom.operators.joins import total
+from statloom.functions.columns import tokens
+from statloom.operators.joins import join_skewed_lookup, total
 from statloom.operators.ordered import number_rows
 from statloom.workspace import materialize
 
 
-def term_counts(documents: DataFrame, keys: Sequence[str], text: str, keep_empty: bool = False) -> DataFrame:
-    """(keys, term, n) for each term of each document. With `keep_empty`, one without tokens gets a null term."""
-    explode = F.explode_outer if keep_empty else F.explode
-    occurrences = documents.select(*keys, explode(tokens(text)).alias("term"))
-    return occurrences.groupBy(*keys, "term").agg(F.count("*").alias("n"))
+def term_bags(documents: DataFrame, text: str) -> DataFrame:
+    """Replace the text by its `bag`: an array of (term, n), one per distinct term.
+
+    Sorting a document's tokens puts equal ones side by side, so they are counted within the row, without a shuffle.
+    """
+    ordered = documents.withColumn(text, F.sort_array(tokens(text))).withColumnRenamed(text, "_tokens")
+    ends = "array_compact(transform(_tokens, (token, i) -> if(token = get(_tokens, i + 1), null, i)))"
+    bag = "transform(_ends, (last, i) -> struct(_tokens[last] as term, last - coalesce(get(_ends, i - 1), -1L) as n))"
+    return ordered.withColumn("_ends", F.expr(ends)).withColumn("bag", F.expr(bag)).drop("_tokens", "_ends")
+
+
+def term_counts(bags: DataFrame) -> DataFrame:
+    """Replace the bag by one row of (term, n) per term. A document without any keeps one row, with a null term."""
+    return bags.select("*", F.inline_outer("bag")).drop("bag")
 
 
 def document_frequencies(documents: DataFrame, text: str) -> DataFrame:
     """(term, df): the number of documents that hold each term."""
     held = documents.select(F.explode(F.array_distinct(tokens(text))).alias("term"))
-    return _frequencies(held)
-
-
-def _frequencies(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("term").agg(F.count("*").alias("df"))
+    return held.groupBy("term").agg(F.count("*").alias("df"))
 
 
 def _document_count(documents: DataFrame, text: str) -> Column:
-    return total(documents.where(all_present(text)), F.count("*"))
+    return total(documents, F.count(text))
 
 
 def bag_of_words(documents: DataFrame, key: str, text: str, min_documents: int | float = 1) -> DataFrame:
@@ -39,17 +44,21 @@ def bag_of_words(documents: DataFrame, key: str, text: str, min_documents: int |
 
     `term_index` is the term's position, from 0, in the sorted vocabulary.
     """
-    counts = materialize(term_counts(documents, [key], text))
     needed = _document_count(documents, text) * min_documents if isinstance(min_documents, float) else min_documents
-    vocabulary = number_rows(_frequencies(counts).where(F.col("df") >= needed).select("term"), ["term"])
-    return counts.join(vocabulary, "term").select(key, "term", (F.col("place") - 1).alias("term_index"), "n")
+    vocabulary = number_rows(document_frequencies(documents, text).where(F.col("df") >= needed), ["term"])
+    counts = term_counts(term_bags(documents.select(key, text), text))
+    known = join_skewed_lookup(counts, vocabulary, ["term"], "df", "inner")
+    return known.select(key, "term", (F.col("place") - 1).alias("term_index"), "n")
 
 
 def tfidf(documents: DataFrame, key: str, text: str, stop_words: Sequence[str] = ()) -> DataFrame:
     """(key, term, tf, df, weight), where a document's weights tf * (ln((1 + N) / (1 + df)) + 1) have unit length."""
-    counts = materialize(term_counts(documents, [key], text).where(~F.col("term").isin(*stop_words)))
-    rarity = F.log((_document_count(documents, text) + 1) / (F.col("df") + 1)) + 1
-    weighted = counts.join(_frequencies(counts).withColumn("idf", rarity), "term")
-    raw = F.col("n") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
-    return weighted.select(key, "term", F.col("n").alias("tf"), "df", (raw / length).alias("weight"))
+    counts = term_counts(term_bags(documents.select(key, text), text))
+    counts = counts.where(F.col("term").isNotNull() & ~F.col("term").isin(*stop_words))
+    # Most terms occur in a single document and need no looking up.
+    shared = materialize(document_frequencies(documents, text).where(F.col("df") > 1))
+    weighted = join_skewed_lookup(counts, shared, ["term"], "df", "left").fillna(1, ["df"])
+    raw = F.col("n") * (F.log((_document_count(documents, text) + 1) / (F.col("df") + 1)) + 1)
+    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
+    weight = (F.col("raw") / length).alias("weight")
+    return weighted.withColumn("raw", raw).select(key, "term", F.col("n").alias("tf"), "df", weight)

@@ -9,7 +9,7 @@ from statloom.functions.columns import clip, flag
 from statloom.functions.dates import elapsed_days, from_epoch
 from statloom.operators.evaluation import compare_accuracy
 from statloom.operators.events import active_days, first_burst
-from statloom.operators.features import with_category_codes
+from statloom.operators.features import code_table, with_codes
 from statloom.operators.forests import ForestSettings, experiment, importance_table
 
 LOGIN_DAYS = 4
@@ -44,7 +44,7 @@ def user_features(status: DataFrame, users: DataFrame) -> DataFrame:
 
     Where the account records no last session, the last login day stands in for it.
     """
-    coded = with_category_codes(users, "creation_source", "creation_source_code")
+    coded = with_codes(users, code_table(users, "creation_source", "creation_source_code"))
     everyone = coded.withColumnRenamed("object_id", "user_id").join(status, "user_id", "full")
     last_session = F.coalesce(from_epoch("last_session_creation_time"), F.col("last_login_day").cast("timestamp_ntz"))
     days_of_use = clip(elapsed_days("creation_time", "last_session"), lower=0)

@@ -7,22 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from statloom.functions.columns import quoted
 from statloom.sources.delimited import read_csv
 from statloom.sources.json_documents import read_json_columns
+from statloom.sources.schemas import SCHEMAS
 from statloom.sources.tables import read_table
 
-LOGIN_SCHEMA = "user_id bigint, time_stamp timestamp_ntz"
-USER_SCHEMA = """
-    object_id bigint, creation_time timestamp_ntz, full_name string, creation_source string,
-    last_session_creation_time bigint, opted_in_to_mailing_list int, enabled_for_marketing_drip int,
-    org_id bigint, invited_by_user_id bigint
-"""
-
 
 def logins(
     spark: SparkSession, data_dir: str, file_format: str = "parquet", time_field: str = "time_stamp"
 ) -> DataFrame:
     """Read `logins.parquet`, headed `logins.csv`, or `logins.json` as objects of parallel arrays."""
     if file_format == "csv":
-        return read_csv(spark, f"{data_dir}/logins.csv", LOGIN_SCHEMA, multiLine=False)
+        return read_csv(spark, f"{data_dir}/logins.csv", SCHEMAS["logins"], multiLine=False)
     if file_format == "json":
         columns = f"user_id bigint, {quoted(time_field)} timestamp_ntz"
         return read_json_columns(spark, f"{data_dir}/logins.json", columns).toDF("user_id", "time_stamp")
@@ -32,5 +26,5 @@ def logins(
 def users(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """Read `app_users.parquet`, or headed `app_users.csv` in Latin-1."""
     if file_format == "csv":
-        return read_csv(spark, f"{data_dir}/app_users.csv", USER_SCHEMA, "latin-1")
+        return read_csv(spark, f"{data_dir}/app_users.csv", SCHEMAS["app_users"], "latin-1")
     return read_table(spark, data_dir, "app_users")

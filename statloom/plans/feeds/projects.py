@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import all_present, without_placeholders
+from statloom.operators.joins import as_lookup
 from statloom.operators.ranking import commonest, top_k
 from statloom.operators.reshape import unnest
 from statloom.sources.json_documents import parse_document
@@ -62,7 +63,7 @@ def repaired_themes(exports: DataFrame) -> DataFrame:
         "theme_name": F.coalesce("theme_name", "usual_name"),
         "repaired": F.col("theme_name").isNull() & all_present("usual_name"),
     }
-    return entries.join(usual, "theme_code", "left").withColumns(repair).select(*entries.columns, "repaired")
+    return entries.join(as_lookup(usual), "theme_code", "left").withColumns(repair).select(*entries.columns, "repaired")
 
 
 def leading_themes(exports: DataFrame, k: int = 10) -> DataFrame:

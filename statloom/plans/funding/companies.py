@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from statloom.functions.columns import EXACT_INTEGER, all_present, clip, rounded_fraction, row_sum
 from statloom.functions.dates import parse_day
-from statloom.operators.features import with_category_codes
+from statloom.operators.features import code_table, with_codes
 from statloom.operators.joins import join_many, join_null_safe
 from statloom.operators.ordered import running_sum
 from statloom.operators.quantiles import exact_median, with_mean_ranks
 from statloom.operators.ranking import one_per_key, top_k_per_group
 from statloom.operators.reshape import sequence_to_wide
 from statloom.operators.series import Series
-from statloom.workspace import concurrently, materialize
+from statloom.workspace import materialize, side_by_side
 
 NAME = "company_name"
 TRACKED_ROUNDS = 14
@@ -134,18 +134,27 @@ def funding_records(master: DataFrame, rounds: DataFrame, investments: DataFrame
     return records.withColumns(totals).where("funding_rounds < 1 or funding_total != 0")
 
 
-def feature_table(master: DataFrame, rounds: DataFrame, investments: DataFrame) -> DataFrame:
-    """Each company's status and `FEATURES`, which hold nothing about an acquisition that would give the status away."""
+def _investors_by_round(investments: DataFrame) -> DataFrame:
+    figures = {"invscore": "score", "invct": "investor_rows"}
+    return sequence_to_wide(investor_scores(investments), [NAME], "round_no", figures, TRACKED_ROUNDS)
+
 
-    def coded_records() -> DataFrame:
-        listed = materialize(master)
-        records = funding_records(listed, rounds, investments)
-        records = with_category_codes(records, "company_category_code", "category_code", listed)
-        return with_category_codes(records, "company_region", "region_code", listed)
+def _coded_records(master: DataFrame, rounds: DataFrame, investments: DataFrame) -> DataFrame:
+    master = materialize(master)
+    records, categories, regions = side_by_side(
+        master.sparkSession,
+        lambda: funding_records(master, rounds, investments),
+        lambda: code_table(master, "company_category_code", "category_code"),
+        lambda: code_table(master, "company_region", "region_code"),
+    )
+    return with_codes(with_codes(records, categories), regions)
 
-    def investors() -> DataFrame:
-        figures = {"invscore": "score", "invct": "investor_rows"}
-        return materialize(sequence_to_wide(investor_scores(investments), [NAME], "round_no", figures, TRACKED_ROUNDS))
 
-    records, backing = concurrently(master.sparkSession, lambda build: build(), [coded_records, investors])
-    return records.join(backing, NAME, "left").select(NAME, "status", *FEATURES)
+def feature_table(master: DataFrame, rounds: DataFrame, investments: DataFrame) -> DataFrame:
+    """Each company's status and `FEATURES`, which hold nothing about an acquisition that would give the status away."""
+    records, investors = side_by_side(
+        master.sparkSession,
+        lambda: _coded_records(master, rounds, investments),
+        lambda: materialize(_investors_by_round(investments)),
+    )
+    return records.join(investors, NAME, "left").select(NAME, "status", *FEATURES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators import profile
 from statloom.operators.ranking import trim_ends
-from statloom.operators.reshape import crosstab, stack_labelled
+from statloom.operators.reshape import crosstab
 from statloom.plans.funding import companies, exploration, inputs, outcomes
 from statloom.sources.tables import read_table, read_tables
 
@@ -77,8 +77,8 @@ def trimmed_ranking(spark: SparkSession, data_dir: str, drop_first: int = 81, dr
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and distinct values in every column of the four funding tables."""
-    profiles = {name: profile.null_profile(read_table(spark, data_dir, name)) for name in inputs.TABLES}
-    return stack_labelled(profiles, "table_name")
+    tables = {name: read_table(spark, data_dir, name, as_stored=True) for name in inputs.TABLES}
+    return profile.null_profile(tables)
 
 
 def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:

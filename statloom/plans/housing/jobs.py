@@ -12,6 +12,7 @@ from statloom.plans.housing import inputs, markets, metrics, refresh, screening
 from statloom.plans.housing.cash_flows import Assumptions, cash_flows, returns
 from statloom.plans.housing.panel import read_panel
 from statloom.sources.outputs import Outputs, Tables
+from statloom.workspace import side_by_side
 
 
 def _saved_panel(spark: SparkSession, panel_dir: str) -> DataFrame:
@@ -35,10 +36,12 @@ def save_panel(spark: SparkSession, data_dir: str, out_dir: str, tax_sheet_dir:
     """Build the region-by-month panel and save it as headed CSV, with the null counts found before cleaning."""
     outputs = Outputs(spark, out_dir)
     gaps = null_counts(metrics.align_metrics(inputs.metric_lines(spark, data_dir)))
-    return {
-        "null_counts": outputs.publish_csv("null_counts", gaps),
-        "panel": outputs.publish_csv("panel", inputs.panel(spark, data_dir, tax_sheet_dir)),
-    }
+    saved = side_by_side(
+        spark,
+        lambda: outputs.publish_csv("null_counts", gaps),
+        lambda: outputs.publish_csv("panel", inputs.panel(spark, data_dir, tax_sheet_dir)),
+    )
+    return dict(zip(("null_counts", "panel"), saved))
 
 
 def model_cash_flows(spark: SparkSession, panel_dir: str, out_dir: str, **assumptions) -> Tables:

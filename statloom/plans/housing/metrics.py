@@ -17,7 +17,7 @@ from statloom.operators.quantiles import approximate_quantiles
 from statloom.operators.ranking import one_per_key
 from statloom.operators.series import Series
 from statloom.sources.delimited import read_named_files
-from statloom.workspace import small_table
+from statloom.workspace import small_table, spread
 
 # Rents are on record from this month on.
 FIRST_MONTH = date(2011, 10, 1)
@@ -97,13 +97,14 @@ def align_metrics(lines: DataFrame, since: date = FIRST_MONTH) -> DataFrame:
     packed = lines.where(F.col("metric").isin(*PANEL_METRICS)).select(
         "region_id", "metric", "row_id", F.struct(*REGION_LABELS).alias("labels"), month_cells(months)
     )
-    regions = packed.groupBy("region_id").agg(
+    # One array of all metrics cannot be pruned, so every use of the result within a query shares this one shuffle.
+    regions = spread(packed, "region_id").groupBy("region_id").agg(
         _from_latest_line("labels", "home_value").alias("labels"),
-        *[_from_latest_line("cells", metric).alias(metric) for metric in PANEL_METRICS],
-    )
-    monthly = regions.select("*", F.posexplode(_calendar(months)).alias("index", "month_start")).selectExpr(
-        "region_id", "month_start", "labels.*", *[f"get({metric}, index) as {metric}" for metric in PANEL_METRICS]
+        F.array(*[_from_latest_line("cells", metric) for metric in PANEL_METRICS]).alias("metrics"),
     )
+    values = [f"get(metrics[{number}], index) as {metric}" for number, metric in enumerate(PANEL_METRICS)]
+    monthly = regions.select("*", F.posexplode(_calendar(months)).alias("index", "month_start"))
+    monthly = monthly.selectExpr("region_id", "month_start", "labels.*", *values)
     return monthly.where(all_present(F.coalesce(*PANEL_METRICS)))
 
 

@@ -8,12 +8,11 @@ from pyspark.sql.types import StructType
 
 from statloom.functions.columns import all_present, replace_all
 from statloom.functions.dates import business_month_end
-from statloom.operators.joins import broadcast_if_small
 from statloom.operators.ordered import fill_gaps
 from statloom.operators.ranking import one_per_key
 from statloom.operators.series import Series
 from statloom.sources.delimited import read_csv, read_sheets
-from statloom.workspace import concurrently
+from statloom.sources.schemas import SCHEMAS
 
 PANEL_SCHEMA = """
     region_id bigint, month_end date, region_name string, city string, state_code string, county_name string,
@@ -22,19 +21,11 @@ PANEL_SCHEMA = """
     value_diff double, rent_diff double, value_pct double, rent_pct double, price_to_monthly_rent double
 """
 
-# The columns of a tax sheet, from left to right, below its preamble and header.
-TAX_SHEET_COLUMNS = (
-    "county_fip",
-    "county_name",
-    "avg_home_val",
-    "avg_re_tax",
-    "county_avg",
-    "hi_lo_ratio",
-    "lowest_tract",
-    "highest_tract",
-)
+# A tax sheet starts with two lines of preamble and a header.
 TAX_SHEET_HEADER_LINES = 3
 
+MAX_BROADCAST_STATES = 2000
+
 # How the tax sheets spell parts of county names, and how the housing files do.
 COUNTY_SPELLING = {"St.": "Saint", "city": "City", "Anchorage Municipality": "Anchorage Borough"}
 
@@ -56,7 +47,9 @@ def _month_end_rates(readings: DataFrame) -> DataFrame:
 
 def read_tax_sheets(spark: SparkSession, folder: str, encoding: str = "utf-8") -> DataFrame:
     """Read one CSV export per state, named like `MN.csv`, in the form that `county_rates` takes."""
-    return read_sheets(spark, folder, TAX_SHEET_COLUMNS, encoding).withColumn("row_id", F.col("line_no"))
+    columns = StructType.fromDDL(SCHEMAS["county_taxes"]).names
+    cells = [name for name in columns if name not in ("row_id", "sheet", "line_no")]
+    return read_sheets(spark, folder, cells, encoding).withColumn("row_id", F.col("line_no"))
 
 
 def county_rates(sheets: DataFrame) -> DataFrame:
@@ -72,25 +65,27 @@ def county_rates(sheets: DataFrame) -> DataFrame:
     return one_per_key(lines, ["state_code", "county_name"], ["row_id"]).drop("row_id")
 
 
+def _with_state_values(rows: DataFrame, states: int) -> DataFrame:
+    """Add the mean home value of each row's state and month. One state may hold most rows, so this is no window."""
+    state_month = ["state_code", "month_start"]
+    means = rows.groupBy(*state_month).agg(F.avg("home_value").alias("state_value"))
+    # The months are columns of the source, so with few states this table stays small however many regions there are.
+    return rows.join(F.broadcast(means) if states <= MAX_BROADCAST_STATES else means, state_month)
+
+
 def build_panel(region_months: DataFrame, readings: DataFrame, sheets: DataFrame, insurance: DataFrame) -> DataFrame:
     """Enrich the filled region-months; those without a month-end rate, a county tax or an insurance row drop out.
 
     The state's insurance quote is for its average home today. It is scaled by how dear the region is against its
     state in that month (`size_adj`) and against itself in its latest month (`time_adj`).
     """
-    lookups = [
-        lambda: _month_end_rates(readings),
-        lambda: county_rates(sheets).drop("county_fip").join(insurance, "state_code"),
-    ]
-    rates, costs = concurrently(readings.sparkSession, lambda build: broadcast_if_small(build()), lookups)
-    kept = region_months.join(rates, "month_start").join(costs, ["state_code", "county_name"])
-    state_month = ["state_code", "month_end"]
-    state_values = broadcast_if_small(kept.groupBy(*state_month).agg(F.avg("home_value").alias("state_value")))
-
-    history = Series(["region_id"], "month_end")
+    costed = region_months.join(county_rates(sheets), ["state_code", "county_name"]).join(insurance, "state_code")
+    # A missing rate drops its whole month, so the rates have no bearing on the means of the months that stay.
+    kept = _with_state_values(costed, insurance.count()).join(_month_end_rates(readings), "month_start")
+    history = Series(["region_id"], "month_start")
     size_adj = F.try_divide("home_value", "state_value")
     time_adj = F.try_divide("home_value", history.last("home_value"))
-    enriched = kept.join(state_values, state_month).withColumns(
+    enriched = kept.withColumns(
         {
             "size_adj": size_adj,
             "time_adj": time_adj,

@@ -13,6 +13,8 @@ from statloom.operators import naive_bayes
 from statloom.operators.evaluation import confusion_matrix
 from statloom.operators.ordered import number_rows
 from statloom.operators.sampling import contiguous_folds, held_out
+from statloom.operators.terms import term_bags
+from statloom.workspace import materialize
 
 KEY = "doc_id"
 MIN_DOCUMENTS = 3
@@ -37,14 +39,13 @@ def source_rates(reviews: DataFrame, prolific_above: int = 100) -> DataFrame:
 
 
 def tokenise(reviews: DataFrame) -> DataFrame:
-    """The term counts of the labelled texts, from which tuning, training and scoring all start."""
-    return naive_bayes.labelled_counts(reviews.select(KEY, "positive", "text"), "text")
+    """The labelled texts as bags of terms, computed once for tuning, training and scoring."""
+    return materialize(term_bags(reviews.select(KEY, "positive", "text"), "text"))
 
 
-def tune(counts: DataFrame, alphas: Sequence[float] = ALPHAS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def tune(bags: DataFrame, alphas: Sequence[float] = ALPHAS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Score each smoothing on contiguous folds of the tokenised documents."""
-    folds = contiguous_folds(counts.select(KEY).distinct(), KEY, FOLDS)
-    return naive_bayes.tune_smoothing(counts.join(folds, KEY), KEY, alphas, FOLDS, min_documents)
+    return naive_bayes.tune_smoothing(contiguous_folds(bags, KEY, FOLDS), KEY, alphas, FOLDS, min_documents)
 
 
 @dataclass(frozen=True)
@@ -68,12 +69,12 @@ def train_classifier(
     seed: int = 0,
 ) -> ReviewClassifier:
     """Hold documents out, then tune and train on the others alone."""
-    counts = tokenise(reviews).withColumn("is_test", held_out(KEY, test_share, seed))
-    training = counts.where(~F.col("is_test"))
+    bags = tokenise(reviews).withColumn("is_test", held_out(KEY, test_share, seed))
+    training = bags.where(~F.col("is_test"))
     tuning = tune(training, alphas, min_documents)
     alpha = next((row.alpha for row in tuning.collect() if row.best), 1.0)
-    model = naive_bayes.train(training, KEY, alpha, min_documents)
-    scores = model.score_counts(counts, [KEY, "positive", "is_test"]).withColumn("alpha", F.lit(alpha))
+    model = naive_bayes.train(training, alpha, min_documents)
+    scores = model.score_bags(bags, [KEY, "positive", "is_test"]).withColumn("alpha", F.lit(alpha))
     return ReviewClassifier(model, tuning, scores.select(KEY, "positive", "is_test", "alpha", "log_odds", "predicted"))
 
 

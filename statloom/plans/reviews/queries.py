@@ -17,8 +17,8 @@ STOP_WORDS = ("and", "for", "in", "is", "it", "of", "that", "the", "to", "with")
 
 
 def _trained(spark: SparkSession, data_dir: str) -> tuple[naive_bayes.NaiveBayes, DataFrame]:
-    counts = classifier.tokenise(inputs.reviews(spark, data_dir))
-    return naive_bayes.train(counts, KEY, min_documents=MIN_DOCUMENTS), counts
+    bags = classifier.tokenise(inputs.reviews(spark, data_dir))
+    return naive_bayes.train(bags, min_documents=MIN_DOCUMENTS), bags
 
 
 def reviewer_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +59,8 @@ def predictive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five documents of each class that the model gets most wrong."""
-    model, counts = _trained(spark, data_dir)
-    return naive_bayes.worst_errors(model.score_counts(counts, [KEY, "positive"]), KEY, 5)
+    model, bags = _trained(spark, data_dir)
+    return naive_bayes.worst_errors(model.score_bags(bags, [KEY, "positive"]), KEY, 5)
 
 
 def review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.sources.json_documents import read_json_records
+from statloom.sources.schemas import SCHEMAS
 from statloom.sources.tables import read_table
 
-RIDER_SCHEMA = """
-    rider_id bigint, city string, phone string, signup_date date, last_trip_date date, avg_dist double,
-    avg_rating_by_driver double, avg_rating_of_driver double, surge_pct double, avg_surge double,
-    trips_in_first_30_days int, weekday_pct double, premium_user boolean
-"""
-
 
 def riders(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """Read `riders.parquet`, or `riders.json` as files that each hold an array of records."""
     if file_format == "json":
-        return read_json_records(spark, f"{data_dir}/riders.json", RIDER_SCHEMA)
+        return read_json_records(spark, f"{data_dir}/riders.json", SCHEMAS["riders"])
     return read_table(spark, data_dir, "riders")

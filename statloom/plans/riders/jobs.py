@@ -82,7 +82,7 @@ def narrow_tables(
     outputs = Outputs(spark, out_dir)
 
     def narrow(name: str) -> tuple[DataFrame, list[tuple]]:
-        table = read_table(spark, data_dir, name)
+        table = read_table(spark, data_dir, name, as_stored=True)
         types = narrow_types(table)
         return outputs.publish(name, cast_to_narrow(table, types)), [(name, *choice) for choice in types.items()]
 

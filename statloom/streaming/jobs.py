@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from statloom.operators.naive_bayes import NaiveBayes
-from statloom.plans.engagement.inputs import LOGIN_SCHEMA
 from statloom.sources.outputs import Outputs, Tables
 from statloom.streaming import logins, prices, texts
 from statloom.streaming.runner import arriving_files
@@ -15,7 +14,7 @@ def follow_login_counts(
     spark: SparkSession, inbox: str, out_dir: str, files_per_batch: int = 1000, every: str | None = None
 ) -> Tables:
     """Keep quarter-hour login counts current as files of logins arrive."""
-    stream = arriving_files(spark, inbox, LOGIN_SCHEMA, files_per_batch)
+    stream = arriving_files(spark, inbox, "logins", files_per_batch)
     logins.keep_login_counts(stream, out_dir, every).awaitTermination()
     return {"login_counts": logins.count_table(spark, out_dir).read()}
 
@@ -29,7 +28,7 @@ def follow_adopted_users(
     buckets: int = 4,
 ) -> Tables:
     """Keep the list of adopted users current as files of logins arrive."""
-    stream = arriving_files(spark, inbox, LOGIN_SCHEMA, files_per_batch)
+    stream = arriving_files(spark, inbox, "logins", files_per_batch)
     logins.keep_adopted_users(stream, out_dir, every, buckets).awaitTermination()
     return {"adopted_users": logins.adopter_table(spark, out_dir).read()}
 
@@ -38,7 +37,7 @@ def follow_prices(
     spark: SparkSession, inbox: str, out_dir: str, files_per_batch: int = 1000, every: str | None = None
 ) -> Tables:
     """Merge saved price responses into the daily price table as files of them arrive."""
-    stream = arriving_files(spark, inbox, prices.FILE_SCHEMA, files_per_batch)
+    stream = arriving_files(spark, inbox, "json_files", files_per_batch)
     prices.keep_prices(stream, out_dir, every).awaitTermination()
     return {
         "prices": prices.price_table(spark, out_dir).read(),
@@ -50,6 +49,6 @@ def follow_documents(
     spark: SparkSession, inbox: str, out_dir: str, model_dir: str, files_per_batch: int = 1000, every: str | None = None
 ) -> Tables:
     """Score documents with the model saved in `model_dir` as files of them arrive."""
-    stream = arriving_files(spark, inbox, texts.DOCUMENT_SCHEMA, files_per_batch)
+    stream = arriving_files(spark, inbox, "documents", files_per_batch)
     texts.keep_scores(stream, NaiveBayes.load(Outputs(spark, model_dir)), out_dir, every).awaitTermination()
     return {"scores": texts.score_table(spark, out_dir).read()}

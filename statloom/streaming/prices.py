@@ -11,7 +11,6 @@ from statloom.sources.stored_table import AppendedTable, StoredTable
 from statloom.streaming.runner import start
 from statloom.workspace import spread
 
-FILE_SCHEMA = "file_id bigint, feed string, subject string, saved_at timestamp_ntz, body string"
 UNREADABLE_SCHEMA = "file_id bigint, subject string, saved_at timestamp_ntz, body string"
 PRICE_SCHEMA = """
     ticker string, trade_date date, open_price double, high_price double, low_price double, close_price double,

@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from statloom.sources.schemas import SCHEMAS
 
-def arriving_files(spark: SparkSession, inbox: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of the Parquet files in and below a folder, as a stream."""
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.parquet(inbox)
+
+def arriving_files(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files in and below a folder, as a stream of rows of the named table."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(SCHEMAS[table]).parquet(inbox)
 
 
 def start(updates: DataFrame, folder: str, sink: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:

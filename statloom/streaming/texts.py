@@ -10,7 +10,6 @@ from statloom.sources.stored_table import AppendedTable
 from statloom.streaming.runner import start
 from statloom.workspace import spread
 
-DOCUMENT_SCHEMA = "doc_id bigint, text string"
 SCORE_SCHEMA = "doc_id bigint, known_tokens bigint, log_odds double, predicted boolean"
 
 

@@ -61,9 +61,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give a scan with fewer splits than cores one partition per core; a large scan is left unshuffled."""
+    """Deal a small scan evenly over all cores. One with more splits than there are cores is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -88,3 +88,8 @@ def concurrently(
     with ThreadPoolExecutor(threads) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in pending]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps of one job `concurrently`, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)
