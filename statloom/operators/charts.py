@@ -60,7 +60,8 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int | None = 10) ->
     schema = "column_name string, bin_no int, bin_low double, bin_high double, size bigint"
     table = small_table(df.sparkSession, edges, schema).join(counts, ["column_name", "bin_no"], "left").fillna(0, ["n"])
     centre, pct = (F.col("bin_low") + F.col("bin_high")) / 2, F.col("n") * 100.0 / F.col("size")
-    return table.select("column_name", "bin_no", "bin_low", "bin_high", centre.alias("bin_centre"), "n", pct.alias("pct"))
+    figures = table.withColumns({"bin_centre": centre, "pct": pct})
+    return figures.select("column_name", "bin_no", "bin_low", "bin_high", "bin_centre", "n", "pct")
 
 
 def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:

@@ -49,7 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         owners = found.groupBy("node").agg(F.min("root").alias("owner"))
         levels.append(owners.toDF("node", "root"))
-        edges = materialize(found.join(owners, "node").where("root != owner").selectExpr("owner as node", "root").distinct())
+        disputes = found.join(owners, "node").where("root != owner")
+        edges = materialize(disputes.selectExpr("owner as node", "root").distinct())
         if edges.isEmpty():
             break
     roots = levels.pop()

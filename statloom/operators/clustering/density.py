@@ -105,7 +105,8 @@ def _cell_clusters(cores: DataFrame, grid: _Grid) -> DataFrame:
     )
     linked = F.expr(f"exists(a.outermost, p -> exists(b.outermost, q -> {grid.close('p', 'q')}))")
     pairs = pairs.where(grid.boxes_close("a.low", "a.high", "b.low", "b.high"))
-    edges = pairs.where(linked).select("a.node", "b.node").union(_linked_by_any_points(pairs.where(~linked), cores, grid))
+    checked = _linked_by_any_points(pairs.where(~linked), cores, grid)
+    edges = pairs.where(linked).select("a.node", "b.node").union(checked)
     return outlines.join(connected_components(edges), "node").select("cell", F.col("component").alias("cluster"))
 
 
@@ -147,8 +148,9 @@ def _one_item_apart(points: DataFrame) -> DataFrame:
     """(point_id, neighbour) for 0/1 vectors that differ in one place, found by dropping each 1 in turn."""
     items = F.expr("filter(sequence(0, size(vector) - 1), index -> vector[index] != 0)")
     sets = points.select("point_id", items.alias("items"))
-    subsets = sets.selectExpr("point_id as larger", "explode(transform(items, item -> array_remove(items, item))) as items")
-    return subsets.join(sets, "items").selectExpr("stack(2, larger, point_id, point_id, larger) as (point_id, neighbour)")
+    one_fewer = "explode(transform(items, item -> array_remove(items, item))) as items"
+    pairs = sets.selectExpr("point_id as larger", one_fewer).join(sets, "items")
+    return pairs.selectExpr("stack(2, larger, point_id, point_id, larger) as (point_id, neighbour)")
 
 
 def dbscan_indicators(points: Points, min_points: Sequence[int]) -> DataFrame:

@@ -121,13 +121,14 @@ def exemplar_clusters(
         return everyone.withColumn("cluster", F.col("point_id"))
     sample, weights = points.sample(_SAMPLE_SIZE, seed)
     solve = partial(_cluster_block, _median_similarity(sample, weights) if preference is None else preference)
-    random = np.random.default_rng(seed)
+    sites = _walk_order(sample, np.random.default_rng(seed))
+    cores = everyone.sparkSession.sparkContext.defaultParallelism
 
     levels, candidates, most, before = [], everyone, points.count, math.inf
     while before > block_size and most < _SHRINKS_ENOUGH * before:
-        blocks = _in_blocks(candidates, most, _walk_order(sample, random), block_size)
+        blocks = _in_blocks(candidates, most, sites, block_size)
         schema = blocks.withColumn("exemplar", F.col("point_id")).schema
-        tasks = min(2 * len(dampings) * math.ceil(most / block_size), 4 * blocks.sparkSession.sparkContext.defaultParallelism)
+        tasks = min(2 * len(dampings) * math.ceil(most / block_size), 4 * cores)
         grouped = blocks.repartition(tasks, "damping", "block").groupBy("damping", "block")
         level = materialize(grouped.applyInArrow(lambda block: solve(block), schema))
         levels.append(level.select("damping", "point_id", "exemplar"))

@@ -104,7 +104,7 @@ def coarsen(labelled: DataFrame, spread: DataFrame, dimensions: int) -> DataFram
     """
     centres = spread.select("k", "cluster", "centre").collect()
     widths = [
-        (k, cluster, min(math.dist(centre, other.centre) for other in centres if other.k == k and other.cluster != cluster))
+        (k, cluster, sorted(math.dist(centre, other.centre) for other in centres if other.k == k)[1])
         for k, cluster, centre in centres
     ]
     gaps = F.broadcast(small_table(labelled.sparkSession, widths, "k int, cluster int, gap double"))

@@ -20,49 +20,60 @@ from statloom.operators.clustering.points import Points, squared_distances
 from statloom.workspace import materialize
 
 LANDMARKS = 512
+REGULARISATION = 0.1
+
+
+def _directions(vectors: np.ndarray, k: int) -> np.ndarray:
+    """The first k coordinates at unit length (Ng, Jordan and Weiss, 2001)."""
+    return vectors[:, :k] / np.maximum(np.linalg.norm(vectors[:, :k], axis=1, keepdims=True), np.finfo(float).tiny)
 
 
 def _embedding(points: Points, dimensions: int, gamma: float, landmarks: int, seed: int) -> Callable:
-    """The function from vectors to their values on the leading eigenvectors of the graph's random walk."""
+    """The function from vectors to their direction among the leading eigenvectors of the normalised graph."""
     sites, _ = points.sample(landmarks, seed)
     table = points.table.select("vector", "weight")
 
     def similarities(vectors: np.ndarray) -> np.ndarray:
         return np.exp(-gamma * squared_distances(vectors, sites))
 
+    def site_degrees(batch: pa.RecordBatch) -> np.ndarray:
+        weights = batch["weight"].to_numpy()
+        return np.append(weights.sum(), weights @ similarities(as_matrix(batch["vector"])))
+
     spectrum, basis = np.linalg.eigh(similarities(sites))
     reliable = spectrum > 1e-8 * spectrum[-1]
     root = basis[:, reliable] / np.sqrt(spectrum[reliable])
-    reach = sum_batches(table, lambda batch: batch["weight"].to_numpy() @ similarities(as_matrix(batch["vector"])))
+    (total_weight,), reach = np.split(sum_batches(table, site_degrees), [1])
     degree_weights = root @ (root.T @ reach)
-
-    def degrees(to_sites: np.ndarray) -> np.ndarray:
-        # The landmarks are points too, so their similarities alone are a floor under the estimate.
-        return np.maximum(to_sites @ degree_weights, to_sites.sum(axis=1)) + np.finfo(float).tiny
+    # A stray point is tied to little but itself, which makes it a perfect cluster. Padding every degree takes that
+    # away and hardly touches real clusters (Qin and Rohe, 2013).
+    padding = 1 + REGULARISATION * (reach @ degree_weights) / total_weight
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
         to_sites = similarities(as_matrix(batch["vector"]))
-        scaled = to_sites * (np.sqrt(batch["weight"].to_numpy()) / np.sqrt(degrees(to_sites)))[:, None]
+        degrees = np.maximum(to_sites @ degree_weights, 0) + padding
+        scaled = to_sites * np.sqrt(batch["weight"].to_numpy() / degrees)[:, None]
         return scaled.T @ scaled
 
     values, vectors = np.linalg.eigh(root.T @ sum_batches(table, products).reshape(len(sites), -1) @ root)
     projection = (root @ (vectors / np.sqrt(np.maximum(values, 1e-12))))[:, ::-1][:, :dimensions]
 
     def embed(vectors: np.ndarray) -> np.ndarray:
-        # Scaling a row's similarities cancels out; it keeps those of a remote point from all rounding to 0.
+        # Scaling a row's similarities keeps its direction, and stops those of a remote point from all rounding to 0.
         squares = squared_distances(vectors, sites)
-        to_sites = np.exp(-gamma * (squares - squares.min(axis=1, keepdims=True)))
-        return to_sites @ projection / degrees(to_sites)[:, None]
+        return _directions(np.exp(-gamma * (squares - squares.min(axis=1, keepdims=True))) @ projection, dimensions)
 
     return embed
 
 
-def spectral(points: Points, ks: Sequence[int], gamma: float = 1.0, landmarks: int = LANDMARKS, seed: int = 0) -> DataFrame:
+def spectral(
+    points: Points, ks: Sequence[int], gamma: float = 1.0, landmarks: int = LANDMARKS, seed: int = 0
+) -> DataFrame:
     """The points once per `k`, clustered by k-means on k eigenvectors of the graph exp(-gamma * distance ** 2)."""
     ks = [k for k in ks if 1 <= k <= points.count]
     if not ks:
         return points.labelled(ks, np.asarray)
     coordinates = map_vectors("vector", _embedding(points, max(ks), gamma, landmarks, seed))
     embedded = materialize(points.table.withColumns({"original": F.col("vector"), "vector": coordinates}))
-    labelled = kmeans(Points(embedded, points.count), ks, seed=seed, widths={k: k for k in ks})
+    labelled = kmeans(Points(embedded, points.count), ks, seed=seed, view=_directions)
     return labelled.drop("vector").withColumnRenamed("original", "vector")

@@ -24,7 +24,8 @@ def _read_trees(spark: SparkSession, forest: Forest) -> list[dict[int, _Node]]:
     """Each tree's nodes by heap number. MLlib exposes them only in the files of a saved model."""
     folder = new_folder(spark, "forest")
     forest.model.save(folder)
-    saved = collect_at_most(spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*"), MAX_NODES, "tree nodes")
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    saved = collect_at_most(nodes, MAX_NODES, "tree nodes")
     by_id = {(node.treeID, node.id): node for node in saved}
     trees = [{} for _ in range(forest.model.getNumTrees)]
     pending = [(tree, 0, 1) for tree in range(len(trees))]

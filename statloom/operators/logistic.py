@@ -120,7 +120,11 @@ def fit_many(
         start = np.array([[np.log(yes / no), *np.zeros(len(features))] for _, _, yes, no in models])
         unit_penalty = np.array([0.0, *(np.ones_like(scale) if standardize else scale**-2)])
         penalties, folds = np.array([unit_penalty / c for c, *_ in models]), np.array([f for _, f, *_ in models])
-        solved = _minimise(lambda at: sum_batches(rows, partial(_newton_sums, at, folds, centre, scale)), start, penalties)
+
+        def sums_at(coefficients: np.ndarray) -> np.ndarray:
+            return sum_batches(rows, partial(_newton_sums, coefficients, folds, centre, scale))
+
+        solved = _minimise(sums_at, start, penalties)
     weights = solved[:, 1:] / scale
     intercepts = solved[:, 0] - weights @ centre
     return {
@@ -156,7 +160,8 @@ def _score_folds(
     figures = [measure(F.col(label).cast("boolean"), log_odds) for measure in measures.values()]
     found = {(c, fold): scores for c, fold, *scores in scored.agg(F.count("*"), *figures).collect()}
     results = [(*model, *found.get(model, [0] + [None] * len(measures))) for model in models]
-    return small_table(spark, results, "c double, fold int, test_rows bigint" + "".join(f", {m} double" for m in measures))
+    scores = ", ".join(f"{name} double" for name in measures)
+    return small_table(spark, results, f"c double, fold int, test_rows bigint, {scores}")
 
 
 def _rank_penalties(scores: DataFrame, measure: str = "accuracy", higher_is_better: bool = True) -> DataFrame:
@@ -242,6 +247,7 @@ def decision_grid(
         axis: F.col(index) * (float(high - low) + 2 * padding) / (steps - 1) + (float(low) - padding)
         for axis, index, (low, high) in zip("xy", "ij", ranges)
     }
-    grid = spark.range(steps * steps).selectExpr(f"int(id div {steps}) as i", f"int(id % {steps}) as j").withColumns(axes)
+    cells = spark.range(steps * steps).selectExpr(f"int(id div {steps}) as i", f"int(id % {steps}) as j")
+    grid = cells.withColumns(axes)
     scored = grid.withColumn("probability", model.probability(["x", "y"]))
     return scored.withColumn("predicted", F.col("probability") > 0.5)

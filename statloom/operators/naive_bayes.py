@@ -6,7 +6,6 @@ tokenise its texts only once.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 

@@ -86,5 +86,6 @@ def shapiro_wilk(df: DataFrame, column: str, key: str, by: Sequence[str] = (), a
     approximation does not hold.
     """
     values = df.where(all_present(column, *by)).select(*by, key, F.col(column).cast("double").alias("x"))
-    groups = _order_sums(values, by, key).select(*by, "n", _statistic().alias("w")).withColumn("w", clip("w", upper=1.0))
+    statistics = _order_sums(values, by, key).select(*by, "n", _statistic().alias("w"))
+    groups = statistics.withColumn("w", clip("w", upper=1.0))
     return groups.withColumn("p_value", _p_value()).withColumn("looks_normal", F.col("p_value") > alpha)

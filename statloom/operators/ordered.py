@@ -30,7 +30,7 @@ def _sorted_slices(df: DataFrame, order: Order) -> tuple[DataFrame, int]:
     """Fix the rows in sorted slices. `_seq` rises in sort order and `_slice` numbers the slices."""
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     fixed = materialize(ranged.withColumn("_seq", F.monotonically_increasing_id()))
-    return fixed.withColumn("_slice", F.shiftright("_seq", _INDEX_BITS)), fixed.rdd.getNumPartitions()
+    return fixed.withColumn("_slice", F.shiftright("_seq", _INDEX_BITS).cast("int")), fixed.rdd.getNumPartitions()
 
 
 def number_rows(df: DataFrame, order: Order, name: str = "place") -> DataFrame:
@@ -40,7 +40,7 @@ def number_rows(df: DataFrame, order: Order, name: str = "place") -> DataFrame:
     if slices > 1:
         sizes = sorted(rows.groupBy("_slice").count().collect())
         starts = zip((number for number, _ in sizes), accumulate((size for _, size in sizes), initial=0))
-        rows = rows.join(F.broadcast(small_table(df.sparkSession, starts, "_slice bigint, _start bigint")), "_slice")
+        rows = rows.join(F.broadcast(small_table(df.sparkSession, starts, "_slice int, _start bigint")), "_slice")
         index = index + F.col("_start")
     return rows.withColumn(name, index + 1).drop("_seq", "_slice", "_start")
 
@@ -59,7 +59,8 @@ def _scan(
     rows, slices = _sorted_slices(df, [*by, *order])
     rows = rows.withColumn("_group", F.struct(*by) if by else F.lit(0))
     so_far = Window.partitionBy("_slice", *by).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
-    scanned = rows.withColumn("_within", aggregate.over(so_far))
+    # Hashing the slice numbers would put several slices into some tasks and none into others.
+    scanned = rows.repartitionById(max(slices, 1), "_slice").withColumn("_within", aggregate.over(so_far))
     if slices <= 1:
         return scanned.withColumn("_before", F.lit(None)).drop("_slice", "_group")
 

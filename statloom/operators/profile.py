@@ -91,7 +91,8 @@ def narrow_types(df: DataFrame, float_error: float = 0.0005, category_share: flo
 
 def cast_to_narrow(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Apply `narrow_types`. Categories stay strings, which Parquet stores as dictionary codes by itself."""
-    return df.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in types.items() if kind in NUMBER_TYPES})
+    numbers = {name: kind for name, kind in types.items() if kind in NUMBER_TYPES}
+    return df.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in numbers.items()})
 
 
 def column_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -115,7 +115,9 @@ class CrossProducts:
             return None
         slopes = whitening @ explained
         intercept = float(self.means[y] - self.means[x] @ slopes)
-        return LinearFit(response, tuple(predictors), self.n, intercept, slopes, self.means[x], whitening, total - ess, ess)
+        return LinearFit(
+            response, tuple(predictors), self.n, intercept, slopes, self.means[x], whitening, rss=total - ess, ess=ess
+        )
 
 
 def fit_ols(df: DataFrame, response: str, predictors: Sequence[str]) -> LinearFit | None:
@@ -152,7 +154,8 @@ def compare_nested(df: DataFrame, response: str, additions: Sequence[Sequence[st
         aic, bic = 2 * (k + 1) - 2 * likelihood, math.log(n) * (k + 1) - 2 * likelihood
         rows.append((k, n, added, fit.rss, fit.ess, fit.r2, adjusted, fit.f, likelihood, aic, bic, nested_f))
     figures = ("rss", "ess", "r2", "adj_r2", "f", "log_likelihood", "aic", "bic", "nested_f")
-    table = small_table(df.sparkSession, rows, "k int, n bigint, added int, " + ", ".join(f"{f} double" for f in figures))
+    schema = "k int, n bigint, added int, " + ", ".join(f"{name} double" for name in figures)
+    table = small_table(df.sparkSession, rows, schema)
     nested_p = f_upper_tail("nested_f", "added", F.col("n") - F.col("k") - 1)
     return table.withColumn("nested_p", zero_if_tiny(nested_p)).drop("added")
 

@@ -109,7 +109,7 @@ def _running_rates(outlay: pa.Array, flows: pa.Array, final_flows: pa.Array) ->
     """For each investment and period k, the rate of: the outlay, k - 1 ordinary flows, and the k-th final flow."""
     lengths = flows.value_lengths().to_numpy()
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    outlays, ordinary, final = (v.to_numpy(zero_copy_only=False) for v in (outlay, flows.flatten(), final_flows.flatten()))
+    outlays, ordinary, final = map(np.asarray, (outlay, flows.flatten(), final_flows.flatten()))
     owner = np.repeat(np.arange(len(lengths)), lengths)
     period = np.arange(len(owner)) - offsets[owner] + 1
     rates = np.empty(len(owner))

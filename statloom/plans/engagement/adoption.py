@@ -11,6 +11,7 @@ from statloom.operators.evaluation import compare_accuracy
 from statloom.operators.events import active_days, first_burst
 from statloom.operators.features import code_table, with_codes
 from statloom.operators.forests import ForestSettings, experiment, importance_table
+from statloom.operators.series import Series
 
 LOGIN_DAYS = 4
 SPAN_DAYS = 7
@@ -39,6 +40,17 @@ def adoption_status(logins: DataFrame, login_days: int = LOGIN_DAYS, span_days:
     )
 
 
+def login_gaps(logins: DataFrame, login_days: int = LOGIN_DAYS) -> DataFrame:
+    """Each login day's distance from the user's previous one, and the span of the last `login_days` of them.
+
+    The spans' distribution shows how many users any choice of `span_days` would count as adopted.
+    """
+    days = active_days(logins, "user_id", "time_stamp").select("user_id", F.explode("days").alias("login_day"))
+    history = Series(["user_id"], "login_day")
+    gaps = days.withColumn("gap_days", F.datediff("login_day", history.previous("login_day")))
+    return gaps.withColumn("span_days", history.rolling_sum("gap_days", login_days - 1).cast("int"))
+
+
 def user_features(status: DataFrame, users: DataFrame) -> DataFrame:
     """The label and `FEATURES` of everyone who has an account or has logged in.
 

@@ -13,6 +13,11 @@ def adopted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return adoption.adoption_status(inputs.logins(spark, data_dir))
 
 
+def login_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days between each user's logins, and the span of every four in a row."""
+    return adoption.login_gaps(inputs.logins(spark, data_dir))
+
+
 def adoption_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled user table."""
     return adoption.user_features(adopted_users(spark, data_dir), inputs.users(spark, data_dir))

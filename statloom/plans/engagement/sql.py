@@ -13,6 +13,12 @@ SELECT user_id, count(*) AS login_days, max(login_day) AS last_login_day, bool_o
 FROM weeks GROUP BY user_id
 """
 
+LOGIN_GAPS = """
+SELECT *, (login_day - lag(login_day) OVER w)::INT AS gap_days, (login_day - lag(login_day, 3) OVER w)::INT AS span_days
+FROM (SELECT DISTINCT user_id, time_stamp::DATE AS login_day FROM logins)
+WHERE user_id IS NOT NULL AND login_day IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY login_day)
+"""
+
 ADOPTION_FEATURES = f"""
 WITH everyone AS (
     SELECT *, coalesce(make_timestamp(last_session_creation_time * 1000000), last_login_day::TIMESTAMP) AS last_session

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import EXACT_INTEGER, all_present, clip, rounded_fraction, row_sum
 from statloom.functions.dates import parse_day
-from statloom.operators.features import code_table, with_codes
+from statloom.operators.features import code_table, impute_median, with_codes
 from statloom.operators.joins import join_many, join_null_safe
 from statloom.operators.ordered import running_sum
-from statloom.operators.quantiles import exact_median, with_mean_ranks
+from statloom.operators.quantiles import with_mean_ranks
 from statloom.operators.ranking import one_per_key, top_k_per_group
-from statloom.operators.reshape import sequence_to_wide
+from statloom.operators.reshape import pivot_unique, sequence_to_wide
 from statloom.operators.series import Series
 from statloom.workspace import materialize, side_by_side
 
@@ -74,16 +74,27 @@ def master_records(companies: DataFrame, acquisitions: DataFrame) -> DataFrame:
     return dated.select(NAME, "origin", *profile, *COMPANY_DATES, "acquirer_name", "acquired_at", "price_amount")
 
 
+def _first_rounds(rounds: DataFrame, count: int) -> DataFrame:
+    in_order = [F.asc_nulls_last("funded_at"), "row_id"]
+    return top_k_per_group(rounds.where(all_present(NAME)), [NAME], count, in_order, "round_no")
+
+
+def round_types(rounds: DataFrame, count: int = 5) -> DataFrame:
+    """The types of each company's first funding rounds side by side: the path that its financing took."""
+    firsts = _first_rounds(rounds, count).withColumn("label", F.format_string("round_type_%d", "round_no"))
+    labels = [f"round_type_{number}" for number in range(1, count + 1)]
+    return pivot_unique(firsts, [NAME], "label", labels, "funding_round_type")
+
+
 def round_history(rounds: DataFrame) -> DataFrame:
     """Each company's first funding rounds side by side: amounts in millions, dates, and days since the one before."""
-    named = rounds.where(all_present(NAME))
-    firsts = top_k_per_group(named, [NAME], TRACKED_ROUNDS, [F.asc_nulls_last("funded_at"), "row_id"], "round_no")
+    firsts = _first_rounds(rounds, TRACKED_ROUNDS)
     gap = F.datediff("funded_at", Series([NAME], "round_no").previous("funded_at"))
     events = firsts.withColumns({"millions": F.col("raised_amount_usd") / 1e6, "gap": gap})
     label = F.when(F.col("round_no") == 1, F.concat(NAME, F.lit("_"), "funding_round_type", F.lit("_1")))
     figures = {"rdamt": "millions", "rddt": "funded_at", "rddt_diff": "gap"}
     wide = sequence_to_wide(events, [NAME], "round_no", figures, TRACKED_ROUNDS, first_round_label=F.max(label))
-    return named.groupBy(NAME).agg(F.count("*").alias("n_rounds")).join(wide, NAME)
+    return rounds.groupBy(NAME).agg(F.count("*").alias("n_rounds")).join(wide, NAME)
 
 
 def investor_scores(investments: DataFrame) -> DataFrame:
@@ -103,12 +114,16 @@ def investor_scores(investments: DataFrame) -> DataFrame:
     return sizes.join(scores, [NAME, "funded_at"], "left").select(NAME, "funded_at", round_no, "investor_rows", "score")
 
 
+def span_days() -> dict[str, Column]:
+    """The `SPANS` of a master record, null where a date is missing."""
+    return {name: F.datediff(end, start) for name, (start, end) in SPANS.items()}
+
+
 def _with_spans(records: DataFrame) -> DataFrame:
     """Add the spans. The wait for funding is 0 for a company that never had any, and the median if it is unknown."""
-    spans = {name: F.datediff(end, start) for name, (start, end) in SPANS.items()}
-    spanned = materialize(records.fillna(0, ["funding_rounds"]).withColumns(spans))
-    wait = F.coalesce("found_to_fund_days", exact_median(spanned, "found_to_fund_days"))
-    return spanned.withColumn("found_to_fund_days", F.when(F.col("funding_rounds") == 0, 0.0).otherwise(wait))
+    spanned = materialize(records.fillna(0, ["funding_rounds"]).withColumns(span_days()))
+    wait = F.when(F.col("funding_rounds") == 0, 0.0).otherwise(F.col("found_to_fund_days"))
+    return impute_median(spanned, ["found_to_fund_days"]).withColumn("found_to_fund_days", wait)
 
 
 def _investees(investments: DataFrame) -> DataFrame:

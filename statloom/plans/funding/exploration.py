@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from statloom.functions.columns import EXACT_INTEGER, all_present, whole_number, without_placeholders
 from statloom.operators.inference import pairwise_z, rejection_summary
-from statloom.operators.joins import total
+from statloom.operators.joins import flag_membership, total
 from statloom.operators.moments import group_moments
 from statloom.operators.ordered import number_rows
-from statloom.operators.quantiles import box_stats
-from statloom.operators.ranking import top_k, value_counts
-from statloom.operators.reshape import stack_labelled
-from statloom.plans.funding.companies import NAME, TRACKED_ROUNDS
+from statloom.operators.quantiles import box_stats, exact_quantiles
+from statloom.operators.ranking import one_per_key, top_k, value_counts
+from statloom.operators.reshape import stack_labelled, wide_to_long
+from statloom.plans.funding.companies import NAME, SPANS, TRACKED_ROUNDS, span_days
 from statloom.workspace import materialize, small_table
 
 STATUSES = ("operating", "acquired", "closed", "ipo")
@@ -76,16 +76,39 @@ def leading_regions(companies: DataFrame, investments: DataFrame, k: int = 10) -
     return stack_labelled(leaders, "side").select("side", "place", *columns)
 
 
+def span_quartiles(master: DataFrame) -> DataFrame:
+    """The exact quartiles, in days, of each span between milestones, per company status."""
+    spans = master.where(all_present("status")).withColumns(span_days())
+    return exact_quantiles(wide_to_long(spans, ["status"], list(SPANS), "span", "days"), "days", ["status", "span"])
+
+
+def reconcile_funding(companies: DataFrame, rounds: DataFrame, investments: DataFrame) -> DataFrame:
+    """What each listed company declares about its funding, beside what the other tables record."""
+    listed = companies.where(all_present(NAME)).select(NAME, "row_id", "funding_rounds", "funding_total_usd")
+    declared = one_per_key(listed, [NAME], ["row_id"]).select(
+        NAME, F.col("funding_rounds").alias("declared_rounds"), whole_number("funding_total_usd").alias("declared_usd")
+    )
+    recorded = rounds.groupBy(NAME).agg(
+        F.count("*").alias("recorded_rounds"), F.try_sum("raised_amount_usd").alias("recorded_usd")
+    )
+    compared = declared.join(recorded, NAME, "left").fillna(0, ["recorded_rounds"])
+    compared = compared.withColumn("unrecorded_usd", F.try_subtract("declared_usd", "recorded_usd"))
+    return flag_membership(compared, investments.where(all_present("investor_name")), [NAME], "has_investors")
+
+
 def with_declared_total(companies: DataFrame) -> DataFrame:
     """The companies whose declared funding is a number and not a placeholder, with that number as `total_usd`."""
     return companies.withColumn("total_usd", whole_number("funding_total_usd")).where(all_present("total_usd"))
 
 
-def compare_categories(companies: DataFrame, alpha: float = 0.01) -> dict[str, DataFrame]:
-    """Test every two categories on declared funding: all `tests`, the `rejected` ones by z, and their `summary`."""
+def compare_categories(companies: DataFrame, alpha: float = 0.01) -> DataFrame:
+    """Test every two categories for a difference in mean declared funding."""
     declared = with_declared_total(companies).withColumnRenamed("company_category_code", "group")
-    tests = pairwise_z(group_moments(declared, ["group"], "total_usd"), "group", alpha).select(
-        "group_a", "group_b", "n_a", "n_b", "mean_diff", "std_error", "z", "p_value", "rejected"
-    )
-    rejected = tests.where("rejected").orderBy("z", "group_a", "group_b")
-    return {"tests": tests, "rejected": rejected, "summary": rejection_summary(tests)}
+    tests = pairwise_z(group_moments(declared, ["group"], "total_usd"), "group", alpha)
+    return tests.select("group_a", "group_b", "n_a", "n_b", "mean_diff", "std_error", "z", "p_value", "rejected")
+
+
+def rejection_reports(tests: DataFrame) -> dict[str, DataFrame]:
+    """The `rejected` pairs of categories, numbered in order of z, and a `summary` of their number and share."""
+    rejected = number_rows(tests.where("rejected"), ["z", "group_a", "group_b"])
+    return {"rejected": rejected, "summary": rejection_summary(tests)}

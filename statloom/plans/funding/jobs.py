@@ -34,8 +34,9 @@ def model_outcomes(spark: SparkSession, features_dir: str, out_dir: str, seed: i
 
 def compare_categories(spark: SparkSession, data_dir: str, out_dir: str, alpha: float = 0.01) -> Tables:
     """Test every two company categories on declared funding, and list and count the pairs that differ."""
-    tables = exploration.compare_categories(read_table(spark, data_dir, "companies"), alpha)
-    return Outputs(spark, out_dir).publish_all(tables)
+    outputs = Outputs(spark, out_dir)
+    tests = outputs.publish("tests", exploration.compare_categories(read_table(spark, data_dir, "companies"), alpha))
+    return {"tests": tests} | outputs.publish_all(exploration.rejection_reports(tests))
 
 
 def segment_investors(spark: SparkSession, data_dir: str, out_dir: str, k: int = 5, seed: int = 0) -> Tables:

@@ -22,6 +22,11 @@ def company_round_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.round_history(read_table(spark, data_dir, "rounds"))
 
 
+def company_round_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types of each company's first five funding rounds."""
+    return companies.round_types(read_table(spark, data_dir, "rounds"))
+
+
 def investor_round_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each funding round's score by the standing of its investors."""
     return companies.investor_scores(read_table(spark, data_dir, "investments"))
@@ -32,6 +37,16 @@ def company_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.milestones(*inputs.master_and_funding(spark, data_dir))
 
 
+def milestone_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long companies of each status took between their milestones."""
+    return exploration.span_quartiles(inputs.master(spark, data_dir))
+
+
+def funding_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's declared funding beside the recorded one."""
+    return exploration.reconcile_funding(*read_tables(spark, data_dir, "companies", "rounds", "investments"))
+
+
 def company_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's status and the 60 numeric features that the outcome models learn from."""
     return inputs.features(spark, data_dir)
@@ -65,7 +80,7 @@ def crosstab_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairwise_z(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two company categories, tested for different mean declared funding."""
-    return exploration.compare_categories(read_table(spark, data_dir, "companies"))["tests"]
+    return exploration.compare_categories(read_table(spark, data_dir, "companies"))
 
 
 def trimmed_ranking(spark: SparkSession, data_dir: str, drop_first: int = 81, drop_last: int = 3) -> DataFrame:
@@ -112,6 +127,16 @@ def investor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.portfolios(spark, data_dir).segments()["segments"]
 
 
+def investor_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each investor segment's size, and the share of it that has backed each category."""
+    return inputs.portfolios(spark, data_dir).segments(elbow_ks=())["make_up"]
+
+
+def investor_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The investors' within-cluster sum of squares for 2 to 10 segments."""
+    return inputs.portfolios(spark, data_dir).segments()["elbow"]
+
+
 def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Investors in Ward's hierarchy, cut at 2 to 10 clusters."""
     return inputs.portfolios(spark, data_dir).ward_clusters()

@@ -222,3 +222,32 @@ WITH backed AS (
 SELECT investor_name, [list_contains(own, c)::INT for c in everything] AS indicators, len(own)::INT AS n_categories
 FROM portfolios
 """
+
+COMPANY_ROUND_TYPES = f"""
+SELECT company_name, {", ".join(f"kinds[{k}] AS round_type_{k}" for k in range(1, 6))}
+FROM (SELECT company_name, list(funding_round_type ORDER BY funded_at NULLS LAST, row_id) AS kinds
+    FROM rounds WHERE company_name IS NOT NULL GROUP BY ALL)
+"""
+
+MILESTONE_QUARTILES = f"""
+WITH spans AS (
+    SELECT status, last_funding_at - first_funding_at AS first_to_last_fund_days,
+        acquired_at - last_funding_at AS last_to_acq_days, acquired_at - founded_at AS found_to_acq_days,
+        acquired_at - first_funding_at AS first_fund_to_acq_days, first_funding_at - founded_at AS found_to_fund_days
+    FROM ({COMPANY_MASTER}) WHERE status IS NOT NULL
+)
+SELECT status, span, count(*) AS n, quantile_cont(x, 0.25) AS q25, median(x) AS q50, quantile_cont(x, 0.75) AS q75
+FROM spans UNPIVOT (x FOR span IN (COLUMNS('_days$'))) GROUP BY ALL
+"""
+
+FUNDING_RECONCILIATION = f"""
+WITH recorded AS (SELECT company_name, count(*) AS n, sum(raised_amount_usd)::BIGINT AS usd FROM rounds GROUP BY ALL)
+SELECT company_name, funding_rounds AS declared_rounds, total_usd AS declared_usd, coalesce(n, 0) AS recorded_rounds,
+    usd AS recorded_usd, total_usd - usd AS unrecorded_usd,
+    (company_name IN (SELECT company_name FROM investments WHERE investor_name IS NOT NULL) IS TRUE)::INT
+        AS has_investors
+FROM companies
+LEFT JOIN (SELECT row_id, total_usd FROM ({_DECLARED})) USING (row_id)
+LEFT JOIN recorded USING (company_name)
+WHERE company_name IS NOT NULL QUALIFY row_id = min(row_id) OVER (PARTITION BY company_name)
+"""

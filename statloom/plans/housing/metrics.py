@@ -6,7 +6,7 @@ A line may be delivered again. Its `row_id` is then higher, and the later line r
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from statloom.functions.columns import all_present, quoted, replace_all
 from statloom.operators.quantiles import approximate_quantiles
 from statloom.operators.ranking import one_per_key
+from statloom.operators.reshape import pivot_mean
 from statloom.operators.series import Series
 from statloom.sources.delimited import read_named_files
 from statloom.workspace import small_table, spread
@@ -132,6 +133,12 @@ def indicator_snapshot(lines: DataFrame, indicators: Mapping[str, date] = INDICA
     return known.select("region_id", "source.region_name", "source.state_code", *indicators)
 
 
+def state_means(lines: DataFrame, metrics: Sequence[str] = (*PANEL_METRICS, *INDICATOR_MONTHS)) -> DataFrame:
+    """One row per state and month, with the mean over its regions of each metric as a column."""
+    cells = to_long(lines.where(F.col("metric").isin(*metrics))).where(all_present("state_code"))
+    return pivot_mean(cells, ["state_code", "month_start"], "metric", metrics, "metric_value")
+
+
 def state_quartiles(lines: DataFrame) -> DataFrame:
     """Count, extremes and approximate quartiles of all cells of each metric and state."""
     cells = to_long(lines).where(all_present("state_code"))

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statloom.operators import regression
+from statloom.operators import charts, profile, regression
 from statloom.plans.housing import cash_flows, inputs, jobs, markets, metrics, panel, screening
 from statloom.sources.tables import read_table
-from statloom.workspace import new_folder
+from statloom.workspace import materialize, new_folder
 
 
 def _screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.screen_regions(cash_flows.cash_flows(inputs.panel(spark, data_dir)))
 
 
+def panel_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each column is missing once the metrics are lined up, before any cleaning."""
+    return profile.null_counts(metrics.align_metrics(inputs.metric_lines(spark, data_dir)))
+
+
 def filled_region_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five metrics side by side per region and month, with gaps filled from earlier months."""
     return inputs.region_months(spark, data_dir)
@@ -71,11 +76,27 @@ def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.segment_markets(markets.affordable_regions(inputs.panel(spark, data_dir)))["segments"]
 
 
+def market_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's affordable regions per market segment, and its share of all."""
+    return markets.segment_markets(markets.affordable_regions(inputs.panel(spark, data_dir)))["by_state"]
+
+
 def market_kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market segments for 2 to 14 clusters, with inertia and silhouette to choose between them."""
     return markets.sweep_segment_counts(markets.affordable_regions(inputs.panel(spark, data_dir)))
 
 
+def ratio_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """How the price-to-rent ratio is distributed over the panel: the picture for choosing its bands."""
+    ratios = materialize(inputs.panel(spark, data_dir).select("price_to_rent"))
+    return charts.histograms(ratios, ratios.columns, bins)
+
+
+def rent_outlier_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhoods behind the panel's outlying rents."""
+    return markets.rent_outliers(inputs.panel(spark, data_dir))
+
+
 def ratio_band_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mean price-to-rent ratio has moved within each band."""
     return markets.ratio_bands(inputs.panel(spark, data_dir))["trend"]
@@ -101,6 +122,11 @@ def trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.trend_lines(inputs.region_months(spark, data_dir), ["region_id"], y="rent", x="home_value")
 
 
+def state_metric_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric's mean per state and month."""
+    return metrics.state_means(inputs.metric_lines(spark, data_dir))
+
+
 def approx_group_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of every metric per state."""
     return metrics.state_quartiles(inputs.metric_lines(spark, data_dir))

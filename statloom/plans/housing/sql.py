@@ -1,6 +1,6 @@
 """The housing results as DuckDB SQL."""
 
-from statloom.plans.sql import normal_tail, zero_if_tiny
+from statloom.plans.sql import histograms, normal_tail, zero_if_tiny
 
 _LATEST_LINES = """
 SELECT * FROM region_metrics QUALIFY row_number() OVER (PARTITION BY metric, region_id ORDER BY row_id DESC) = 1
@@ -16,7 +16,7 @@ def _cells(lines: str) -> str:
 
 LATEST_CELLS = _cells(_LATEST_LINES)
 
-FILLED_REGION_MONTHS = f"""
+_ALIGNED = f"""
 WITH aligned AS (
     SELECT region_id, month_start,
         max(metric_value) FILTER (metric = 'home_value') AS home_value,
@@ -28,13 +28,24 @@ WITH aligned AS (
     WHERE month_start >= DATE '2011-10-01'
         AND metric IN ('home_value', 'rent', 'price_to_rent', 'value_per_sqft', 'rent_per_sqft')
     GROUP BY ALL
-), filled AS (
+)
+SELECT aligned.*, region_name, city, state_code, county_name
+FROM aligned LEFT JOIN (SELECT * FROM ({_LATEST_LINES}) WHERE metric = 'home_value') USING (region_id)
+"""
+
+PANEL_NULL_COUNTS = f"""
+SELECT column_name, n_rows, n_null FROM (SELECT count(*) AS n_rows, count(*) - count(COLUMNS(*)) FROM ({_ALIGNED}))
+UNPIVOT (n_null FOR column_name IN (COLUMNS(* EXCLUDE (n_rows))))
+"""
+
+FILLED_REGION_MONTHS = f"""
+WITH filled AS (
     SELECT region_id, month_start, region_name, city, state_code, county_name,
         last_value(home_value IGNORE NULLS) OVER w AS home_value,
         last_value(rent IGNORE NULLS) OVER w AS rent,
         last_value(price_to_rent IGNORE NULLS) OVER w AS price_to_rent,
         value_per_sqft, rent_per_sqft
-    FROM aligned JOIN (SELECT * FROM ({_LATEST_LINES}) WHERE metric = 'home_value') USING (region_id)
+    FROM ({_ALIGNED})
     WINDOW w AS (PARTITION BY region_id ORDER BY month_start)
 )
 SELECT *, (count(*) OVER (PARTITION BY region_id))::INT AS months
@@ -216,3 +227,24 @@ SELECT region_id, count(*) AS n,
     CASE WHEN count(DISTINCT home_value) > 1 AND count(DISTINCT rent) > 1 THEN pow(corr(rent, home_value), 2) END AS r2
 FROM ({FILLED_REGION_MONTHS}) GROUP BY region_id
 """
+
+RATIO_HISTOGRAM = histograms(f"SELECT 'price_to_rent' AS column_name, price_to_rent AS x FROM ({RENTAL_PANEL})")
+
+RENT_OUTLIER_REGIONS = f"""
+SELECT region_id, region_name, city, state_code, count(*) AS outlier_months,
+    min(month_end) AS first_month, max(month_end) AS last_month,
+    avg(rent_per_sqft) AS mean_rent_per_sqft, avg(value_per_sqft) AS mean_value_per_sqft
+FROM ({RENTAL_PANEL}) WHERE rent_per_sqft >= 6 AND value_per_sqft <= 1100 GROUP BY ALL
+"""
+
+_METRICS = """(
+    'home_value', 'rent', 'price_to_rent', 'value_per_sqft', 'rent_per_sqft',
+    'sale_count', 'days_on_market', 'price_cut_pct'
+)"""
+
+STATE_METRIC_MEANS = f"""
+SELECT * FROM (
+    SELECT state_code, month_start, metric, metric_value FROM ({LATEST_CELLS})
+    WHERE state_code IS NOT NULL AND metric IN {_METRICS}
+) PIVOT (avg(metric_value) FOR metric IN {_METRICS})
+"""

@@ -1,6 +1,6 @@
 """The rider results as DuckDB SQL."""
 
-from statloom.plans.sql import normal_tail, t_tail, zero_if_tiny
+from statloom.plans.sql import binned, histograms, normal_tail, t_tail, zero_if_tiny
 
 _CELLS = """
 SELECT * FROM (
@@ -23,23 +23,10 @@ SELECT a.column_name AS column_a, b.column_name AS column_b, count(a.x + b.x) AS
 FROM cells a JOIN cells b ON a.rider_id IS NOT DISTINCT FROM b.rider_id GROUP BY ALL
 """
 
-_BINNED = f"""
-WITH ranges AS (
-    SELECT *, min(x) OVER w - 0.5 * (min(x) OVER w = max(x) OVER w)::INT AS lo,
-        max(x) OVER w + 0.5 * (min(x) OVER w = max(x) OVER w)::INT AS hi
-    FROM ({_CELLS}) WHERE x IS NOT NULL WINDOW w AS (PARTITION BY column_name)
-)
-SELECT *, least(9, floor(10 * (x - lo) / (hi - lo) + 1e-9))::INT AS bin FROM ranges
-"""
-
-HISTOGRAMS = f"""
-SELECT column_name, bin_no, lo + bin_no * (hi - lo) / 10 AS bin_low, lo + (bin_no + 1) * (hi - lo) / 10 AS bin_high,
-    (bin_low + bin_high) / 2 AS bin_centre, count(*) FILTER (bin = bin_no) AS n, 100 * n / count(*) AS pct
-FROM (SELECT *, unnest(range(10))::INT AS bin_no FROM ({_BINNED})) GROUP BY column_name, bin_no, lo, hi
-"""
+HISTOGRAMS = histograms(_CELLS)
 
 PAIR_DENSITY = f"""
-WITH binned AS ({_BINNED})
+WITH binned AS ({binned(_CELLS)})
 SELECT a.column_name AS column_a, b.column_name AS column_b, a.bin AS bin_a, b.bin AS bin_b, count(*) AS n
 FROM binned a JOIN binned b ON a.rider_id = b.rider_id AND a.column_name < b.column_name GROUP BY ALL
 """

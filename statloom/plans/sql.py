@@ -20,3 +20,23 @@ def t_tail(t: str, df: str) -> str:
 
 def zero_if_tiny(value: str) -> str:
     return f"(CASE WHEN abs({value}) < 1e-12 THEN 0 ELSE {value} END)"
+
+
+def binned(cells: str) -> str:
+    """Rows of (column_name, x), with the column's range and the row's bin out of ten."""
+    return f"""
+    WITH ranges AS (
+        SELECT *, min(x) OVER w - 0.5 * (min(x) OVER w = max(x) OVER w)::INT AS lo,
+            max(x) OVER w + 0.5 * (min(x) OVER w = max(x) OVER w)::INT AS hi
+        FROM ({cells}) WHERE x IS NOT NULL WINDOW w AS (PARTITION BY column_name)
+    )
+    SELECT *, least(9, floor(10 * (x - lo) / (hi - lo) + 1e-9))::INT AS bin FROM ranges
+    """
+
+
+def histograms(cells: str) -> str:
+    return f"""
+    SELECT column_name, bin_no, lo + bin_no * (hi - lo) / 10 AS bin_low, lo + (bin_no + 1) * (hi - lo) / 10 AS bin_high,
+        (bin_low + bin_high) / 2 AS bin_centre, count(*) FILTER (bin = bin_no) AS n, 100 * n / count(*) AS pct
+    FROM (SELECT *, unnest(range(10))::INT AS bin_no FROM ({binned(cells)})) GROUP BY column_name, bin_no, lo, hi
+    """

@@ -27,7 +27,14 @@ def adopter_table(spark: SparkSession, folder: str, buckets: int = 4) -> StoredT
 
 
 def _mirror(updates: DataFrame, table: StoredTable, key: str, folder: str, every: str | None) -> StreamingQuery:
-    return start(updates, folder, lambda batch, number: table.upsert(number, batch, replace_by_key(key)), every)
+    def store(batch: DataFrame, number: int) -> None:
+        if number > table.last_batch:
+            table.upsert(number, batch, replace_by_key(key))
+        else:
+            # The table has this batch from before a stop, but Spark saves its state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+
+    return start(updates, folder, store, every)
 
 
 def keep_login_counts(logins: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from statloom.sources.schemas import SCHEMAS
 
 
 def data_dir(name: str) -> str:
@@ -56,3 +63,46 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not got.equals(wanted):
             different = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             assert not different, f"{name} differs in {len(different)} rows, such as {different[0]}"
+
+
+def write_table(folder: Path, name: str, records: list[dict]) -> str:
+    """Save records as one of the declared input tables, with null in the columns they leave out."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def run_ahead(work: Callable[[Hashable], object], items: Iterable[Hashable]) -> dict[Hashable, Future]:
+    """Run many small Spark jobs side by side. Each outcome, failures included, waits for the test that asks for it."""
+    with ThreadPoolExecutor(6) as pool:
+        return {item: pool.submit(work, item) for item in items}
+
+
+_UNIQUE = {"row_id", "object_id", "rider_id", "file_id", "doc_id", "vec_id", "p_partkey", "c_custkey", "o_orderkey"}
+_NEVER_NULL = {"metric", "region_id", "sheet", "line_no", "feed", "subject", "saved_at", "l_orderkey"}
+_LOOKUP_TABLES = {"mortgage_rates", "county_taxes", "state_insurance"}
+
+
+def roughen(source: str, target: Path) -> str:
+    """Copy a data folder, making about a third of each column one value and a twentieth of it null."""
+    random = np.random.default_rng(0)
+    for path in sorted(Path(source).glob("*.parquet")):
+        original = pq.read_table(path)
+        size, columns = original.num_rows, {}
+        hot_share = 0.03 if path.stem == "region_metrics" else 1 / 6
+        whole_copies = random.random(size) < hot_share
+        for name in original.column_names:
+            picks = np.where(whole_copies | (random.random(size) < hot_share), 0, np.arange(size))
+            damaged = pa.array(picks, mask=(random.random(size) < 0.05) & (name not in _NEVER_NULL))
+            intact = name in _UNIQUE or path.stem in _LOOKUP_TABLES
+            columns[name] = original[name] if intact else original[name].take(damaged)
+        pq.write_table(pa.table(columns), target / path.name)
+    return str(target)
+
+
+def emptied(source: str, target: Path) -> str:
+    """Copy a data folder without its rows."""
+    for path in Path(source).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), target / path.name)
+    return str(target)
