@@ -116,4 +116,4 @@ def replace_all(text: Column | str, replacements: Mapping[str, str]) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The runs of two or more letters, digits or underscores, of any script, in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}_]{2,}"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}_]{2,}+"), 0)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.columns import all_present, quoted, zero_if_tiny
 from statloom.functions.distributions import normal_cdf, normal_density
+from statloom.operators.joins import as_lookup
 from statloom.operators.profile import column_pairs
 from statloom.operators.reshape import wide_to_long
 from statloom.workspace import small_table
@@ -87,7 +88,7 @@ def density_curves(df: DataFrame, column: str, by: Sequence[str], points: int =
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    counted = values.groupBy(*by, "value").count().join(shapes.where(F.col("low") < F.col("high")), list(by))
+    counted = values.groupBy(*by, "value").count().join(as_lookup(shapes.where("low < high")), list(by))
     grid = counted.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn(
         "x", F.col("low") + (F.col("high") - F.col("low")) * F.col("point_no") / (points - 1)
     )

@@ -23,6 +23,8 @@ from statloom.operators.ordered import number_rows
 from statloom.workspace import materialize, small_table
 
 TILE_SIZE = 2048
+_TILES_PER_TASK = 64
+_MAX_TASKS = 100_000
 _CELLS_PER_GAP = 24
 
 
@@ -78,7 +80,7 @@ def silhouettes(labelled: DataFrame, by: Sequence[str] = (), tile_size: int = TI
         "scored",
         *("place", "cluster_no", "size", "weight", "vector"),
     )
-    tasks = max(2 * cores, work // (64 * tile_size**2))
+    tasks = min(max(2 * cores, work // (_TILES_PER_TASK * tile_size**2)), _MAX_TASKS)
     tiles = copies.repartition(tasks, "start", "row", "column").groupBy("start", "row", "column")
     parts = tiles.applyInArrow(_tile_means, "place bigint, to bigint, own boolean, part double")
     means = parts.groupBy("place", "to", "own").agg(F.sum("part").alias("mean"))

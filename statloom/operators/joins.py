@@ -13,14 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.columns import quoted
-from statloom.workspace import materialize
+from statloom.workspace import fits_broadcast, materialize
 
 GROUPS_PER_BLOCK = 256
 MAX_BLOCKS = 256
-MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 500_000
-_BYTES_PER_ROW = 32
 
 
 def total(df: DataFrame, aggregate: Column) -> Column:
@@ -28,13 +25,6 @@ def total(df: DataFrame, aggregate: Column) -> Column:
     return df.agg(aggregate).scalar()
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers, dates and text against the broadcast bound."""
-    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_BYTES_PER_ROW + 8 * len(table.columns)}L", *lengths])
-    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
-
-
 def as_lookup(df: DataFrame) -> DataFrame:
     """Compute a lookup table once, measure it, and mark it for a broadcast if it is small and a merge join if not.
 
@@ -42,7 +32,7 @@ def as_lookup(df: DataFrame) -> DataFrame:
     are far off after an explode.
     """
     table = materialize(df)
-    return table.hint("broadcast" if _fits_broadcast(table) else "merge")
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def join_skewed_lookup(df: DataFrame, table: DataFrame, keys: list[str], uses: str, how: str) -> DataFrame:
@@ -51,7 +41,7 @@ def join_skewed_lookup(df: DataFrame, table: DataFrame, keys: list[str], uses: s
     If the table is too large to broadcast, its most used keys still are. Only the rows of the other keys are
     shuffled, and none of those is hot.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return df.join(F.broadcast(table), keys, how)
     # At most HOT_KEYS keys can each have more than that fraction of all uses.
     is_hot = F.col(uses) > table.agg(F.sum(uses)).first()[0] / HOT_KEYS

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import finite, is_true
-from statloom.operators.joins import rows_at_max, total
+from statloom.operators.joins import as_lookup, rows_at_max, total
 from statloom.operators.ordered import number_rows
 from statloom.workspace import materialize
 
@@ -25,7 +25,7 @@ GUEST = 0
 
 
 def _booking_cost() -> Column:
-    rate = F.when(F.col("memid") == GUEST, F.col("guestcost")).otherwise(F.col("membercost"))
+    rate = F.when(F.col("by_guest"), F.col("guestcost")).otherwise(F.col("membercost"))
     return finite(F.col("slots") * rate.cast("double"))
 
 
@@ -38,6 +38,9 @@ class Club:
     members: str = "members"
     bookings: str = "bookings"
 
+    def _bookings(self) -> DataFrame:
+        return self.spark.table(self.bookings).withColumn("by_guest", F.col("memid") == GUEST)
+
     def fee_report(self, listed: Sequence[int] = (1, 5), cheap_up_to: float = 100, fees_to_cover: int = 5) -> DataFrame:
         """Each facility's fee against its upkeep. A fee is low if `fees_to_cover` of them do not pay a month of it."""
         facilities = self.spark.table(self.facilities).select("facid", "facility", "membercost", "monthlymaintenance")
@@ -62,7 +65,7 @@ class Club:
     def court_users(self, court: str = "Tennis Court") -> DataFrame:
         """Each member with each facility they have booked whose name contains `court`, numbered in order of name."""
         courts = self.spark.table(self.facilities).where(F.col("facility").contains(court)).select("facid", "facility")
-        booked = self.spark.table(self.bookings).where(F.col("memid") != GUEST).join(courts, "facid")
+        booked = self._bookings().where(~F.col("by_guest")).join(as_lookup(courts), "facid")
         members = self.spark.table(self.members).select("memid", "member_name")
         used = booked.select("memid", "facid", "facility").distinct().join(members, "memid")
         label = F.concat("member_name", F.lit(" - "), "facility").alias("member_court")
@@ -71,7 +74,7 @@ class Club:
 
     def costly_bookings(self, day: date | str, above: float = 30) -> DataFrame:
         """One day's bookings that cost more than `above`, dearest first."""
-        bookings, start = self.spark.table(self.bookings), F.lit(day).cast("date")
+        bookings, start = self._bookings(), F.lit(day).cast("date")
         that_day = bookings.where((F.col("starttime") >= start) & (F.col("starttime") < F.date_add(start, 1)))
         priced = that_day.join(self.spark.table(self.facilities), "facid").withColumn("cost", _booking_cost())
         columns = "facid", "facility", "memid", "member_name", "cost"
@@ -82,6 +85,8 @@ class Club:
 
     def low_revenue_facilities(self, below: float = 1000) -> DataFrame:
         """The booked facilities that have earned less than `below`, highest revenue first."""
-        priced = self.spark.table(self.bookings).join(self.spark.table(self.facilities), "facid")
-        revenues = priced.groupBy("facid", "facility").agg(F.sum(_booking_cost()).alias("revenue"))
+        # Bookings that cost the same are counted before the join, so a popular facility brings only a few rows to it.
+        alike = self._bookings().groupBy("facid", "by_guest", "slots").count()
+        priced = alike.join(self.spark.table(self.facilities), "facid")
+        revenues = priced.groupBy("facid", "facility").agg(F.sum(_booking_cost() * F.col("count")).alias("revenue"))
         return number_rows(revenues.where(F.col("revenue") < below), [F.desc("revenue"), "facid"])

@@ -10,13 +10,12 @@ from statloom.functions.dates import elapsed_days, from_epoch
 from statloom.operators.evaluation import compare_accuracy
 from statloom.operators.events import active_days, first_burst
 from statloom.operators.features import code_table, with_codes
-from statloom.operators.forests import ForestSettings, experiment, importance_table
+from statloom.operators.forests import RANKING_FOREST, ForestSettings, experiment, importance_table
 from statloom.operators.series import Series
 
 LOGIN_DAYS = 4
 SPAN_DAYS = 7
 TEST_SHARE = 0.4
-FOREST = ForestSettings(trees=20)
 
 FEATURES = (
     "days_creation_login",
@@ -70,7 +69,7 @@ def user_features(status: DataFrame, users: DataFrame) -> DataFrame:
     return filled.select("user_id", "adopted", "last_session", *FEATURES)
 
 
-def rank_predictors(features: DataFrame, settings: ForestSettings = FOREST, seed: int = 0) -> DataFrame:
+def rank_predictors(features: DataFrame, settings: ForestSettings = RANKING_FOREST, seed: int = 0) -> DataFrame:
     """Each feature's importance in a forest that predicts adoption, beside how that forest does on held-out users."""
     with experiment(features, "user_id", "adopted", FEATURES, TEST_SHARE, seed) as study:
         forest = study.fit(settings)

@@ -24,12 +24,18 @@ def adoption_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adoption_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user features, ranked by how much they say about adoption."""
+    """The user features, ranked by how much they say about adoption.
+
+    `jobs.explain_adoption` does the same from Parquet or CSV exports, and saves it.
+    """
     return adoption.rank_predictors(adoption_features(spark, data_dir))
 
 
 def login_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logins in every quarter-hour, empty ones included."""
+    """Logins in every quarter-hour, empty ones included.
+
+    `jobs.count_logins` also takes the logins as CSV, or as JSON objects of parallel arrays.
+    """
     return demand.login_demand(inputs.logins(spark, data_dir))["demand"]
 
 

@@ -9,7 +9,10 @@ from statloom.plans.feeds.inputs import saved_files
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per ticker and trading day."""
+    """One typed row per ticker and trading day.
+
+    `jobs.summarise_prices` also saves the responses that could not be read.
+    """
     return prices.analyse_responses(saved_files(spark, data_dir, prices.FEED))["history"]
 
 
@@ -24,7 +27,10 @@ def project_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent project themes."""
+    """The ten most frequent project themes.
+
+    `jobs.summarise_projects` also takes a folder of JSON files, and saves those that could not be read.
+    """
     return projects.leading_themes(saved_files(spark, data_dir, projects.FEED))
 
 

@@ -53,7 +53,10 @@ def company_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By funding round number, the mean amount and the spread of the wait for it."""
+    """By funding round number, the mean amount and the spread of the wait for it.
+
+    This builds only the features it needs; `jobs.summarise_funding_rounds` starts from the saved feature table.
+    """
     return exploration.summarise_rounds(companies.funding_records(*inputs.master_and_funding(spark, data_dir)))
 
 
@@ -79,7 +82,10 @@ def crosstab_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pairwise_z(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two company categories, tested for different mean declared funding."""
+    """Every two company categories, tested for different mean declared funding.
+
+    `jobs.compare_categories` also lists the rejected pairs in order of z, with their number and share.
+    """
     return exploration.compare_categories(read_table(spark, data_dir, "companies"))
 
 
@@ -97,7 +103,10 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's outcome as predicted by a base forest and two tuned ones."""
+    """Each company's outcome as predicted by a base forest and two tuned ones.
+
+    `jobs.model_outcomes` starts from the saved feature table, and also saves the choices made and held-out scores.
+    """
     return outcomes.predict_outcomes(inputs.features(spark, data_dir))["predictions"]
 
 
@@ -123,7 +132,10 @@ def investor_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def investor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Investors in five k-means segments, with coordinates to plot them by."""
+    """Investors in five k-means segments, with coordinates to plot them by.
+
+    `jobs.segment_investors` also saves the elbow curve and each segment's make-up.
+    """
     return inputs.portfolios(spark, data_dir).segments()["segments"]
 
 

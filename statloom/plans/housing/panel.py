@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 
 from statloom.functions.columns import all_present, replace_all
 from statloom.functions.dates import business_month_end
+from statloom.operators.joins import as_lookup
 from statloom.operators.ordered import fill_gaps
 from statloom.operators.ranking import one_per_key
 from statloom.operators.series import Series
 from statloom.sources.delimited import read_csv, read_sheets
 from statloom.sources.schemas import SCHEMAS
+from statloom.workspace import side_by_side
 
 PANEL_SCHEMA = """
     region_id bigint, month_end date, region_name string, city string, state_code string, county_name string,
@@ -79,9 +81,15 @@ def build_panel(region_months: DataFrame, readings: DataFrame, sheets: DataFrame
     The state's insurance quote is for its average home today. It is scaled by how dear the region is against its
     state in that month (`size_adj`) and against itself in its latest month (`time_adj`).
     """
-    costed = region_months.join(county_rates(sheets), ["state_code", "county_name"]).join(insurance, "state_code")
+    costs, rates, states = side_by_side(
+        region_months.sparkSession,
+        lambda: as_lookup(county_rates(sheets).drop("county_fip").join(insurance, "state_code")),
+        lambda: as_lookup(_month_end_rates(readings)),
+        insurance.count,
+    )
     # A missing rate drops its whole month, so the rates have no bearing on the means of the months that stay.
-    kept = _with_state_values(costed, insurance.count()).join(_month_end_rates(readings), "month_start")
+    costed = _with_state_values(region_months.join(costs, ["state_code", "county_name"]), states)
+    kept = costed.join(rates, "month_start")
     history = Series(["region_id"], "month_start")
     size_adj = F.try_divide("home_value", "state_value")
     time_adj = F.try_divide("home_value", history.last("home_value"))

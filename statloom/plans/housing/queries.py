@@ -30,7 +30,10 @@ def daily_mortgage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The property tax rate of each county, spelt as in the housing files."""
+    """The property tax rate of each county, spelt as in the housing files.
+
+    `panel.read_tax_sheets` reads the same input from one CSV export per state.
+    """
     return panel.county_rates(read_table(spark, data_dir, "county_taxes"))
 
 
@@ -67,12 +70,18 @@ def region_cash_flow_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_cash_flow_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two screened states, tested for different mean cash flow."""
+    """Every two screened states, tested for different mean cash flow.
+
+    `jobs.compare_screened_states` also saves each state's moments and the number of significant pairs.
+    """
     return screening.compare_states(_screen(spark, data_dir))["tests"]
 
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Affordable regions in three segments by current cash flow and home value."""
+    """Affordable regions in three segments by current cash flow and home value.
+
+    `jobs.segment_markets` also saves the centres, the make-up by state and the best earners.
+    """
     return markets.segment_markets(markets.affordable_regions(inputs.panel(spark, data_dir)))["segments"]
 
 
@@ -98,7 +107,10 @@ def rent_outlier_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratio_band_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the mean price-to-rent ratio has moved within each band."""
+    """How the mean price-to-rent ratio has moved within each band.
+
+    `jobs.explore_markets` also saves the low band's rows per state.
+    """
     return markets.ratio_bands(inputs.panel(spark, data_dir))["trend"]
 
 

@@ -86,4 +86,4 @@ def merge_deliveries(lines: DataFrame, table: StoredTable) -> None:
     numbered = materialize(number_rows_by(packed, LINE_KEY, ["source_row_id"], "delivery").drop("n"))
     for first, last in _commits(numbered.agg(F.max("delivery")).first()[0] or 0):
         merge = partial(_merge_one_delivery if first == last else _merge_many_deliveries, months)
-        table.upsert(table.last_batch + 1, numbered.where(F.col("delivery").between(first, last)), merge)
+        table.upsert(table.last_batch + 1, numbered.where(F.col("delivery").between(first, last)), LINE_KEY, merge)

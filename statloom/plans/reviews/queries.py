@@ -64,5 +64,8 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled text's score under a model tuned and trained without the held-out ones."""
+    """Every labelled text's score under a model tuned and trained without the held-out ones.
+
+    `jobs.train_review_classifier` also saves the accuracy, the confusion matrix and the model for `score_documents`.
+    """
     return classifier.train_classifier(inputs.reviews(spark, data_dir)).predictions

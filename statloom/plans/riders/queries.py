@@ -96,7 +96,10 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regression of a rider's rating on distance, surge share and weekday share."""
+    """The regression of a rider's rating on distance, surge share and weekday share.
+
+    `jobs.regress_ratings` takes any response and predictors.
+    """
     fit = regression.fit_ols(riders(spark, data_dir), RATING, RATING_PREDICTORS)
     return regression.coefficient_table(spark, fit).drop("r2", "f")
 
@@ -135,12 +138,18 @@ def logistic_fit(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFram
 
 
 def logistic_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five penalties of the premium model, each scored on five contiguous folds."""
+    """Five penalties of the premium model, each scored on five contiguous folds.
+
+    `jobs.compare_penalties` also saves each penalty's mean score and the best one.
+    """
     return logistic.cross_validate(riders(spark, data_dir), KEY, PREMIUM, PREMIUM_PREDICTORS)["scores"]
 
 
 def logistic_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rider's chance of being premium, from a model tuned and fitted without the held-out riders."""
+    """Each rider's chance of being premium, from a model tuned and fitted without the held-out riders.
+
+    `jobs.classify_riders` also saves every penalty's score and the training and held-out accuracy.
+    """
     return logistic.classify(riders(spark, data_dir), KEY, PREMIUM, PREMIUM_PREDICTORS)["predictions"]
 
 
@@ -150,7 +159,10 @@ def decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rider_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rider's activity label and model features."""
+    """Each rider's activity label and model features.
+
+    `inputs.riders` also reads the riders from JSON arrays of records.
+    """
     return retention.rider_features(riders(spark, data_dir))
 
 
@@ -160,7 +172,10 @@ def retention_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each rider stays, as predicted by a base forest and two tuned ones."""
+    """Whether each rider stays, as predicted by a base forest and two tuned ones.
+
+    `jobs.model_retention` also saves the importances, the winning settings and the held-out scores.
+    """
     return retention.predict_retention(riders(spark, data_dir))["predictions"]
 
 

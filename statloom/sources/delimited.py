@@ -17,7 +17,13 @@ from pyspark.sql.types import StructType
 from statloom.functions.columns import quoted, replace_all
 from statloom.sources.folders import Folder
 
-WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 # An empty cell is always null. Naming a null marker that never occurs keeps a quoted empty cell as empty text.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\u0000", "enforceSchema": False}
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statloom.sources.folders import Folder
-from statloom.workspace import cached, collect_at_most, small_table
+from statloom.workspace import collect_at_most, fits_broadcast, materialize, small_table
 
 MAX_PARTITIONS = 100_000
 
@@ -56,27 +56,32 @@ class StoredTable:
         folders = self._last_commit()["folders"]
         return self._scan(folders, folders)
 
-    def upsert(self, batch_id: int, batch: DataFrame, merge: Merge) -> None:
-        """Replace the touched partitions by `merge(their stored rows, batch)`, unless this batch is already in."""
+    def upsert(self, batch_id: int, batch: DataFrame, keys: list[str], merge: Merge | None = None) -> None:
+        """Replace the stored rows that share `keys` with the batch, unless this batch is already in.
+
+        They are replaced by the batch, or by `merge(those rows, batch)`. The other rows of the touched partitions
+        are copied, without a shuffle if the batch's keys are few enough to broadcast.
+        """
         commit = self._last_commit()
         if batch_id <= commit["batch"]:
             return
         # The layout is fixed by the first commit: another one would file a key's new row apart from its old one.
         partition = F.expr(commit["partition_by"]).cast("bigint")
-        with cached(batch):
-            values = collect_at_most(batch.select(partition).distinct(), MAX_PARTITIONS, "table partitions")
-            touched = {f"part={value}" for (value,) in values}
-            folders = {name: folder for name, folder in commit["folders"].items() if name not in touched}
-            if touched:
-                folders |= self._write(batch_id, merge(self._scan(commit["folders"], touched), batch), partition)
+        batch = materialize(batch)
+        values = collect_at_most(batch.select(partition).distinct(), MAX_PARTITIONS, "table partitions")
+        touched = {f"part={value}" for (value,) in values}
+        stored, arriving = self._scan(commit["folders"], touched), batch.select(*keys)
+        arriving = F.broadcast(arriving) if fits_broadcast(arriving) else arriving.distinct().hint("merge")
+        merged = merge(stored.join(arriving, keys, "left_semi"), batch) if merge else batch
+        written = self._write(batch_id, stored.join(arriving, keys, "left_anti").unionByName(merged), partition)
+        folders = {name: folder for name, folder in commit["folders"].items() if name not in touched} | written
         record = {**commit, "batch": batch_id, "folders": folders}
         self._commits.create(f"{batch_id:020d}.json", json.dumps(record).encode())
 
     def _write(self, batch_id: int, rows: DataFrame, partition: Column) -> dict[str, str]:
         folder = f"batch-{batch_id}-{uuid.uuid4().hex[:8]}"
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
-        filed = typed.withColumn("part", partition).hint("rebalance", "part")
-        filed.write.partitionBy("part").parquet(f"{self._data.path}/{folder}")
+        typed.withColumn("part", partition).write.partitionBy("part").parquet(f"{self._data.path}/{folder}")
         return dict.fromkeys(self._data.names(folder), folder)
 
     def superseded(self) -> list[str]:
@@ -90,11 +95,6 @@ class StoredTable:
         ]
 
 
-def replace_by_key(*key: str) -> Merge:
-    """The merge in which an arriving row replaces the stored row with its key."""
-    return lambda stored, batch: stored.join(batch, list(key), "left_anti").unionByName(batch)
-
-
 class AppendedTable:
     """Each batch is written to a hidden draft folder, and becomes part of the table by being renamed."""
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from statloom.operators.events import window_counts
 from statloom.plans.engagement.adoption import adoption_status
 from statloom.plans.engagement.demand import WINDOW_MINUTES
-from statloom.sources.stored_table import StoredTable, replace_by_key
+from statloom.sources.stored_table import StoredTable
 from statloom.streaming.runner import start
 
 COUNT_SCHEMA = "window_start timestamp_ntz, login_count bigint"
@@ -29,7 +29,7 @@ def adopter_table(spark: SparkSession, folder: str, buckets: int = 4) -> StoredT
 def _mirror(updates: DataFrame, table: StoredTable, key: str, folder: str, every: str | None) -> StreamingQuery:
     def store(batch: DataFrame, number: int) -> None:
         if number > table.last_batch:
-            table.upsert(number, batch, replace_by_key(key))
+            table.upsert(number, batch, [key])
         else:
             # The table has this batch from before a stop, but Spark saves its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()

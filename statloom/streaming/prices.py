@@ -19,8 +19,8 @@ PRICE_SCHEMA = """
 
 
 def price_table(spark: SparkSession, folder: str) -> StoredTable:
-    """Responses cover recent days, so filing by quarter leaves the rest of the history untouched."""
-    return StoredTable(spark, f"{folder}/prices", PRICE_SCHEMA, "year(trade_date) * 10 + quarter(trade_date)")
+    """Responses cover recent days, so filing by year leaves the earlier history untouched."""
+    return StoredTable(spark, f"{folder}/prices", PRICE_SCHEMA, "year(trade_date)")
 
 
 def unreadable_table(spark: SparkSession, folder: str) -> AppendedTable:
@@ -37,6 +37,6 @@ def keep_prices(files: DataFrame, folder: str, every: str | None = None) -> Stre
 
     def merge(batch: DataFrame, number: int) -> None:
         unreadable.append(number, unreadable_responses(batch))
-        prices.upsert(number, daily_prices(spread(batch, "file_id")), _newest_wins)
+        prices.upsert(number, daily_prices(spread(batch, "file_id")), DAY_KEY, _newest_wins)
 
     return start(files, f"{folder}/prices", merge, every)

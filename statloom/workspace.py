@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from statloom.functions.columns import quoted
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ROW = 32
 _CHECKPOINT_LOCK = threading.Lock()
 
 
@@ -48,6 +52,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table of numbers, dates and text against the bound on broadcasts."""
+    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{_BYTES_PER_ROW + 8 * len(table.columns)}L", *lengths])
+    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors while an iterative fit runs; lost blocks are recomputed from its lineage."""

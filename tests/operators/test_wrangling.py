@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from statloom import workspace
 from statloom.operators import batches, features, joins, ranking, reshape
 from statloom.operators.series import Series
 from tests.support import assert_same_rows, rows
@@ -35,6 +36,17 @@ def test_group_aggregates_treat_null_as_a_group(table):
     assert rows(joins.rows_at_max(df, "g")) == [("a", 1), ("a", 3)]
 
 
+def test_a_hot_group_is_split_when_there_are_too_many_groups_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    df = session.range(0, 40_000, 1, 8).selectExpr("if(id % 10 > 0, 0, id) as g", "xxhash64(id) as x")
+    deviations = joins.with_group_aggregates(df, ["g"], mean=F.avg("x")).groupBy("g").agg(F.expr("max(x - mean)"))
+    assert len(deviations.collect()) == 4000 and "skew=true" in plan_of(deviations)
+
+
 def test_each_pair_of_groups_appears_once_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(joins, "GROUPS_PER_BLOCK", 7)
     assert rows(joins.pair_summaries(spark.range(20), "id")) == list(combinations(range(20), 2))
@@ -42,7 +54,7 @@ def test_each_pair_of_groups_appears_once_across_blocks(spark, monkeypatch):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_is_split_by_use(spark, monkeypatch, how):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 1000)
     monkeypatch.setattr(joins, "HOT_KEYS", 10)
     facts = spark.range(900).selectExpr("id", "if(id % 3 = 0, 7, id % 200) as k")
     lookup = facts.where("k < 150").groupBy("k").count()

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from statloom import workspace
 from statloom.operators import joins, terms
 from statloom.plans.reviews import classifier, jobs, queries, sql
 from tests import brute_force
@@ -39,7 +40,7 @@ def test_the_classifier_is_tuned_and_trained_without_the_held_out_texts(spark, r
 
 @pytest.mark.parametrize("name", ["bag_of_words", "tfidf", "naive_bayes_tune", "worst_errors"])
 def test_results_are_the_same_when_the_vocabulary_is_too_large_to_broadcast(spark, rough_dir, monkeypatch, name):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 10_000)
     monkeypatch.setattr(joins, "HOT_KEYS", 1000)
     assert_same_rows(getattr(queries, name)(spark, rough_dir), run_sql(getattr(sql, name.upper()), rough_dir))
 

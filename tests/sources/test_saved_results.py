@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.sources.outputs import Outputs
-from statloom.sources.stored_table import AppendedTable, StoredTable, replace_by_key
+from statloom.sources.stored_table import AppendedTable, StoredTable
 from tests.support import rows
 
 SCHEMA = "id int, value string"
@@ -27,10 +27,10 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, table, tmp_
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
     stored = StoredTable(spark, str(tmp_path), SCHEMA, "id div 10")
     assert rows(stored.read()) == []
-    stored.upsert(0, table(SCHEMA, (1, "a"), (2, "b"), (11, "c")), replace_by_key("id"))
+    stored.upsert(0, table(SCHEMA, (1, "a"), (2, "b"), (11, "c")), ["id"])
     untouched = {path for path in stored.read().inputFiles() if "part=1" in path}
-    stored.upsert(1, table(SCHEMA, (2, "B"), (21, "d")), replace_by_key("id"))
-    stored.upsert(2, table(SCHEMA), replace_by_key("id"))
+    stored.upsert(1, table(SCHEMA, (2, "B"), (21, "d")), ["id"])
+    stored.upsert(2, table(SCHEMA), ["id"])
     assert rows(stored.read()) == [(1, "a"), (2, "B"), (11, "c"), (21, "d")]
     assert untouched < set(stored.read().inputFiles())
     assert [path.rsplit("/", 1)[1] for path in stored.superseded()] == ["part=0"]
@@ -41,14 +41,14 @@ def test_a_batch_counts_once_despite_replays_and_failures(spark, table, tmp_path
         return old.union(new).groupBy("id").agg(F.concat_ws("", F.sort_array(F.collect_list("value"))).alias("value"))
 
     stored = StoredTable(spark, str(tmp_path), SCHEMA, "id")
-    stored.upsert(0, table(SCHEMA, (1, "a")), concatenate)
+    stored.upsert(0, table(SCHEMA, (1, "a")), ["id"], concatenate)
     with pytest.raises(Exception, match="stopped"):
-        stored.upsert(1, table(SCHEMA, (1, "b")), lambda old, new: failing(concatenate(old, new)))
+        stored.upsert(1, table(SCHEMA, (1, "b")), ["id"], lambda old, new: failing(concatenate(old, new)))
     assert rows(stored.read()) == [(1, "a")]
 
     reopened_with_another_layout = StoredTable(spark, str(tmp_path), SCHEMA, "id + 5")
     for _ in range(2):
-        reopened_with_another_layout.upsert(1, table(SCHEMA, (1, "b")), concatenate)
+        reopened_with_another_layout.upsert(1, table(SCHEMA, (1, "b")), ["id"], concatenate)
     assert rows(stored.read()) == [(1, "ab")]
 
 
