@@ -8,6 +8,8 @@ import json
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
+
 from statloom.session import build_session
 from statloom.sources.outputs import Outputs
 
@@ -55,6 +57,27 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _checked_options(function: Callable, folders: Sequence[str], options: dict) -> dict:
+    """Fail on a parameter that the function lacks, and accept a single value where it takes a list."""
+    signature = inspect.signature(function)
+    signature.bind(None, *folders, **options)
+    lists = {name for name, parameter in signature.parameters.items() if isinstance(parameter.default, tuple)}
+    return options | {name: [options[name]] for name in lists & set(options) if not isinstance(options[name], list)}
+
+
+def _run(request: argparse.Namespace, function: Callable, folders: Sequence[str], options: dict) -> None:
+    spark = build_session(request.master)
+    result = function(spark, *folders, **options)
+    if request.command == "job":
+        print(f"Saved {', '.join(result)} in {request.output}")
+    elif request.output:
+        outputs = Outputs(spark, request.output)
+        outputs.publish(request.name, result)
+        print(f"Saved {outputs.path(request.name)}")
+    else:
+        result.show(truncate=40)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     request = parser.parse_args(arguments)
@@ -64,19 +87,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 print(f"{kind:6}{name:30}{inspect.getdoc(function).splitlines()[0]}")
         return
 
-    function, options = entry_points(request.command)[request.name], dict(request.set)
+    function = entry_points(request.command)[request.name]
     folders = [request.input, request.output] if request.command == "job" else [request.input]
     try:
-        inspect.signature(function).bind(None, *folders, **options)
+        options = _checked_options(function, folders, dict(request.set))
     except TypeError as mismatch:
         parser.error(f"{request.name}: {mismatch}")
-    spark = build_session(request.master)
-    result = function(spark, *folders, **options)
-    if request.command == "job":
-        print(f"Saved {', '.join(result)} in {request.output}")
-    elif request.output:
-        outputs = Outputs(spark, request.output)
-        outputs.publish(request.name, result)
-        print(f"Saved {outputs.path(request.name)}")
-    else:
-        result.show(truncate=40)
+    try:
+        _run(request, function, folders, options)
+    except (AnalysisException, FileNotFoundError) as bad_input:
+        parser.exit(1, f"{request.name}: {bad_input}\n")

@@ -8,13 +8,14 @@ from statloom.functions.columns import quoted
 from statloom.sources.delimited import read_csv
 from statloom.sources.json_documents import read_json_columns
 from statloom.sources.schemas import SCHEMAS
-from statloom.sources.tables import read_table
+from statloom.sources.tables import check_format, read_table
 
 
 def logins(
     spark: SparkSession, data_dir: str, file_format: str = "parquet", time_field: str = "time_stamp"
 ) -> DataFrame:
     """Read `logins.parquet`, headed `logins.csv`, or `logins.json` as objects of parallel arrays."""
+    check_format(file_format, "csv", "json")
     if file_format == "csv":
         return read_csv(spark, f"{data_dir}/logins.csv", SCHEMAS["logins"], multiLine=False)
     if file_format == "json":
@@ -25,6 +26,7 @@ def logins(
 
 def users(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """Read `app_users.parquet`, or headed `app_users.csv` in Latin-1."""
+    check_format(file_format, "csv")
     if file_format == "csv":
         return read_csv(spark, f"{data_dir}/app_users.csv", SCHEMAS["app_users"], "latin-1")
     return read_table(spark, data_dir, "app_users")

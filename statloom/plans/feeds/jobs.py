@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from statloom.plans.feeds import prices, projects
-from statloom.plans.feeds.inputs import saved_files
-from statloom.sources.json_documents import read_documents
+from statloom.plans.feeds import inputs, prices, projects
 from statloom.sources.outputs import Outputs, Tables
 
 
 def summarise_prices(spark: SparkSession, data_dir: str, out_dir: str) -> Tables:
     """Parse the saved price responses into a daily history and its yearly summary."""
-    return Outputs(spark, out_dir).publish_all(prices.analyse_responses(saved_files(spark, data_dir, prices.FEED)))
+    return Outputs(spark, out_dir).publish_all(prices.analyse_responses(inputs.price_responses(spark, data_dir)))
 
 
 def summarise_projects(
     spark: SparkSession, data_dir: str, out_dir: str, file_format: str = "parquet", k: int = 10
 ) -> Tables:
     """Rank project themes and countries, from the saved documents or from a folder of JSON array files."""
-    exports = read_documents(spark, data_dir) if file_format == "json" else saved_files(spark, data_dir, projects.FEED)
+    exports = inputs.project_exports(spark, data_dir, file_format)
     return Outputs(spark, out_dir).publish_all(
         {
             "themes": projects.repaired_themes(exports),

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statloom.plans.feeds import prices, projects
-from statloom.plans.feeds.inputs import saved_files
+from statloom.plans.feeds import inputs, prices, projects
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,17 +12,17 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `jobs.summarise_prices` also saves the responses that could not be read.
     """
-    return prices.analyse_responses(saved_files(spark, data_dir, prices.FEED))["history"]
+    return prices.analyse_responses(inputs.price_responses(spark, data_dir))["history"]
 
 
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's yearly extremes, largest moves and typical volume."""
-    return prices.analyse_responses(saved_files(spark, data_dir, prices.FEED))["summary"]
+    return prices.analyse_responses(inputs.price_responses(spark, data_dir))["summary"]
 
 
 def project_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's themes, with blank names repaired."""
-    return projects.repaired_themes(saved_files(spark, data_dir, projects.FEED))
+    return projects.repaired_themes(inputs.project_exports(spark, data_dir))
 
 
 def top_themes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +30,9 @@ def top_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `jobs.summarise_projects` also takes a folder of JSON files, and saves those that could not be read.
     """
-    return projects.leading_themes(saved_files(spark, data_dir, projects.FEED))
+    return projects.leading_themes(inputs.project_exports(spark, data_dir))
 
 
 def top_project_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the most projects."""
-    return projects.leading_countries(saved_files(spark, data_dir, projects.FEED))
+    return projects.leading_countries(inputs.project_exports(spark, data_dir))

@@ -9,6 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statloom.functions.columns import flag
+from statloom.operators.joins import join_null_safe
 from statloom.operators.ordered import number_rows_by
 from statloom.plans.housing.metrics import month_cells, month_columns, unpack_cells
 from statloom.sources.stored_table import StoredTable
@@ -43,15 +45,15 @@ def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _overwrite(stored: DataFrame, runs: DataFrame) -> DataFrame:
-    """Apply at most one run per cell. A run no newer than the stored value has been applied before."""
+    """Apply at most one run per cell."""
     run = F.struct("first_value", "metric_value", "source_row_id", "revisions")
-    applies = "new.source_row_id > source_row_id or source_row_id is null"
-    changes = "coalesce(revisions + int(new.first_value != metric_value), 0) + new.revisions"
-    return stored.join(runs.select(*CELL_KEY, run.alias("new")), CELL_KEY, "full").selectExpr(
+    return stored.join(runs.select(*CELL_KEY, run.alias("new")), CELL_KEY, "full").select(
         *CELL_KEY,
-        f"if({applies}, new.metric_value, metric_value) as metric_value",
-        f"if({applies}, new.source_row_id, source_row_id) as source_row_id",
-        f"if({applies}, {changes}, revisions) as revisions",
+        F.coalesce("new.metric_value", "metric_value").alias("metric_value"),
+        F.coalesce("new.source_row_id", "source_row_id").alias("source_row_id"),
+        (
+            F.zeroifnull("revisions") + flag(F.expr("new.first_value != metric_value")) + F.zeroifnull("new.revisions")
+        ).alias("revisions"),
     )
 
 
@@ -61,12 +63,17 @@ def _merge_one_delivery(months: Iterable[date], stored: DataFrame, lines: DataFr
 
 def _merge_many_deliveries(months: Iterable[date], stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Reduce the deliveries to their net effect first. A line delivered very often is reduced in bounded pieces."""
-    applied = stored.select(*CELL_KEY, F.col("source_row_id").alias("applied"))
-    runs = _as_runs(lines, months).join(applied, CELL_KEY, "left").where("applied is null or source_row_id > applied")
-    pieces = runs.withColumn("piece", F.floor(F.col("delivery") / DELIVERIES_PER_PIECE))
+    pieces = _as_runs(lines, months).withColumn("piece", F.floor(F.col("delivery") / DELIVERIES_PER_PIECE))
     return _overwrite(stored, _join_runs(_join_runs(pieces, [*CELL_KEY, "piece"]), CELL_KEY))
 
 
+def _not_yet_applied(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """A line's deliveries are applied in order, so those up to the newest source of its stored cells are in."""
+    newest = stored.groupBy(*LINE_KEY).agg(F.max("source_row_id").alias("applied"))
+    marked = join_null_safe(lines, newest, LINE_KEY, "left")
+    return marked.where("applied is null or source_row_id > applied").drop("applied")
+
+
 def _commits(deliveries: int) -> Iterator[tuple[int, int]]:
     """The first and last delivery of each commit. The rare later ones share a commit, which bounds the rewrites."""
     for delivery in range(1, min(deliveries, SEPARATE_DELIVERIES) + 1):
@@ -78,12 +85,13 @@ def _commits(deliveries: int) -> Iterator[tuple[int, int]]:
 def merge_deliveries(lines: DataFrame, table: StoredTable) -> None:
     """Apply every line's first delivery, then its second, and so on. A null cell leaves the stored value alone.
 
-    Each stored cell remembers the line it came from, so lines that are already in change nothing: after a stop, or
+    Each stored cell remembers the line it came from, so lines that are already in are skipped: after a stop, or
     when more lines have arrived, simply call this again.
     """
     months = month_columns(lines)
     packed = lines.select(*LINE_KEY, F.col("row_id").alias("source_row_id"), month_cells(months))
-    numbered = materialize(number_rows_by(packed, LINE_KEY, ["source_row_id"], "delivery").drop("n"))
+    pending = _not_yet_applied(packed, table.read())
+    numbered = materialize(number_rows_by(pending, LINE_KEY, ["source_row_id"], "delivery").drop("n"))
     for first, last in _commits(numbered.agg(F.max("delivery")).first()[0] or 0):
         merge = partial(_merge_one_delivery if first == last else _merge_many_deliveries, months)
         table.upsert(table.last_batch + 1, numbered.where(F.col("delivery").between(first, last)), LINE_KEY, merge)

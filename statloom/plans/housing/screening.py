@@ -24,6 +24,7 @@ def screen_regions(
     max_home_value: float = MAX_HOME_VALUE,
 ) -> DataFrame:
     """The cash-flow statistics of the regions that earn enough on average and are still affordable."""
+    states = [states] if isinstance(states, str) else states
     regions = flows.where(F.col("state_code").isin(*states)).groupBy("region_id", "region_name", "state_code").agg(
         F.count("net_cf").alias("n"),
         moments.mean("net_cf").alias("mean_net_cf"),

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statloom.sources.json_documents import read_json_records
 from statloom.sources.schemas import SCHEMAS
-from statloom.sources.tables import read_table
+from statloom.sources.tables import check_format, read_table
 
 
 def riders(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """Read `riders.parquet`, or `riders.json` as files that each hold an array of records."""
+    check_format(file_format, "json")
     if file_format == "json":
         return read_json_records(spark, f"{data_dir}/riders.json", SCHEMAS["riders"])
     return read_table(spark, data_dir, "riders")

@@ -18,6 +18,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def check_format(file_format: str, *others: str) -> None:
+    """Fail unless the format is Parquet or one of the others in which a table is exported."""
+    if file_format not in ("parquet", *others):
+        raise ValueError(f"Cannot read {file_format!r}; choose from {', '.join(('parquet', *others))}.")
+
+
 def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Make tables of a data folder available by name to `spark.table` and `spark.sql`."""
     for name in names:

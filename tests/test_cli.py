@@ -26,3 +26,19 @@ def test_an_unknown_parameter_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["query", "histograms", "anywhere", "--set", "bin=3"])
     assert "unexpected keyword argument 'bin'" in capsys.readouterr().err
+
+
+def test_a_single_value_is_accepted_for_a_list(spark, tmp_path):
+    main(["job", "narrow_tables", data_dir("sf0.001"), str(tmp_path), "--set", "tables=labels"])
+    assert set(rows(Outputs(spark, str(tmp_path)).read("narrow_types"), "table_name")) == {("labels",)}
+
+
+def test_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["job", "model_cash_flows", str(tmp_path), str(tmp_path)])
+    assert "no complete output called panel" in capsys.readouterr().err
+
+
+def test_an_unknown_format_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="xlsx"):
+        main(["job", "count_logins", data_dir("sf0.001"), str(tmp_path), "--set", "file_format=xlsx"])
