@@ -8,19 +8,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.batches import as_matrix, map_vectors
 from statloom.operators.clustering.points import Points, nearest, squared_distances
 from statloom.operators.ordered import number_rows_by
+from statloom.operators.reshape import union_all
 from statloom.workspace import materialize
 
 BLOCK_SIZE = 400
+MAX_SHARED_EXEMPLARS = 20_000
 MAX_ITERATIONS = 200
 STABLE_ITERATIONS = 15
 _SAMPLE_SIZE = 1024
@@ -61,7 +63,7 @@ def _elect(similarity: np.ndarray, damping: float) -> np.ndarray:
     return np.flatnonzero(elected) if elected.any() else evidence.argmax(keepdims=True)
 
 
-def _cluster_block(preference: float, block: pa.Table) -> pa.Table:
+def _cluster_block(block: pa.Table, preference: float) -> pa.Table:
     """Add each point's `exemplar`: the member of its cluster with the least weighted squared distance to the rest."""
     block = block.sort_by("point_id")
     vectors, weights = as_matrix(block["vector"]), block["weight"].to_numpy()
@@ -104,6 +106,37 @@ def _in_blocks(candidates: DataFrame, most: int, sites: np.ndarray, block_size:
     return ranked.select(*candidates.columns, F.floor((F.col("place") - 1) / run).alias("block"))
 
 
+def _run_level(blocks: DataFrame, block_count: int, preference: float) -> DataFrame:
+    """Cluster every block in a task, adding `exemplar`."""
+    # Blocks are few bytes but much work, so their number decides the tasks.
+    tasks = min(2 * block_count, 4 * blocks.sparkSession.sparkContext.defaultParallelism)
+    schema = blocks.withColumn("exemplar", F.col("point_id")).schema
+    grouped = blocks.repartition(tasks, "damping", "block").groupBy("damping", "block")
+    return materialize(grouped.applyInArrow(lambda block: _cluster_block(block, preference), schema))
+
+
+def _weighted_exemplars(level: DataFrame) -> DataFrame:
+    own_vector = F.first(F.when(F.col("point_id") == F.col("exemplar"), F.col("vector")), ignorenulls=True)
+    leaders = level.groupBy("damping", "exemplar").agg(own_vector.alias("vector"), F.sum("weight").alias("weight"))
+    return leaders.withColumnRenamed("exemplar", "point_id")
+
+
+def _follow_nearest(points: DataFrame, damping: float, exemplars: pa.Table) -> DataFrame:
+    own = exemplars.filter(pc.equal(exemplars["damping"], damping)).sort_by("point_id")
+    centres, names = as_matrix(own["vector"]), own["point_id"].to_numpy()
+    kind = points.schema["point_id"].dataType.simpleString()
+    followed = map_vectors("vector", lambda vectors: names[nearest(vectors, centres), None], kind)[0]
+    return points.withColumns({"damping": F.lit(damping), "cluster": followed})
+
+
+def _follow_chains(points: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    chains = levels[-1].select("damping", "point_id", "exemplar")
+    for level in reversed(levels[:-1]):
+        later = chains.toDF("damping", "exemplar", "final")
+        chains = level.join(later, ["damping", "exemplar"]).select("damping", "point_id", "final")
+    return points.join(chains.toDF("damping", "point_id", "cluster"), "point_id")
+
+
 def exemplar_clusters(
     points: Points,
     dampings: Sequence[float] = (0.7,),
@@ -114,32 +147,25 @@ def exemplar_clusters(
     """The points once per `damping`, with the id of their exemplar as `cluster`.
 
     Similarity is minus the squared distance. A lower `preference` gives fewer exemplars; the default is the median
-    similarity.
+    similarity. A point follows its nearest exemplar or, if there are too many to send to every task, the one that
+    its own exemplars chose from level to level.
     """
-    everyone = points.table.withColumn("damping", F.explode(F.lit([float(damping) for damping in dampings])))
+    dampings = [float(damping) for damping in dampings]
+    candidates = points.table.withColumn("damping", F.explode(F.lit(dampings)))
     if points.count < 2:
-        return everyone.withColumn("cluster", F.col("point_id"))
+        return candidates.withColumn("cluster", F.col("point_id"))
     sample, weights = points.sample(_SAMPLE_SIZE, seed)
-    solve = partial(_cluster_block, _median_similarity(sample, weights) if preference is None else preference)
+    preference = _median_similarity(sample, weights) if preference is None else preference
     sites = _walk_order(sample, np.random.default_rng(seed))
-    cores = everyone.sparkSession.sparkContext.defaultParallelism
-
-    levels, candidates, most, before = [], everyone, points.count, math.inf
-    while before > block_size and most < _SHRINKS_ENOUGH * before:
-        blocks = _in_blocks(candidates, most, sites, block_size)
-        schema = blocks.withColumn("exemplar", F.col("point_id")).schema
-        tasks = min(2 * len(dampings) * math.ceil(most / block_size), 4 * cores)
-        grouped = blocks.repartition(tasks, "damping", "block").groupBy("damping", "block")
-        level = materialize(grouped.applyInArrow(lambda block: solve(block), schema))
-        levels.append(level.select("damping", "point_id", "exemplar"))
-        own_vector = F.first(F.when(F.col("point_id") == F.col("exemplar"), F.col("vector")), ignorenulls=True)
-        leaders = level.groupBy("damping", "exemplar").agg(own_vector.alias("vector"), F.sum("weight").alias("weight"))
-        candidates = leaders.withColumnRenamed("exemplar", "point_id")
-        counts = level.where("point_id = exemplar").groupBy("damping").count().collect()
-        before, most = most, max(count for _, count in counts)
-
-    chains = levels.pop()
-    for level in reversed(levels):
-        later = chains.toDF("damping", "exemplar", "final")
-        chains = level.join(later, ["damping", "exemplar"]).select("damping", "point_id", "final")
-    return everyone.join(chains.toDF("damping", "point_id", "cluster"), ["damping", "point_id"])
+
+    levels, remaining, before = [], points.count, math.inf
+    while before > block_size and remaining < _SHRINKS_ENOUGH * before:
+        blocks = _in_blocks(candidates, remaining, sites, block_size)
+        levels.append(_run_level(blocks, len(dampings) * math.ceil(remaining / block_size), preference))
+        candidates, elected = _weighted_exemplars(levels[-1]), levels[-1].where("point_id = exemplar")
+        before, remaining = remaining, max(count for _, count in elected.groupBy("damping").count().collect())
+
+    if remaining > MAX_SHARED_EXEMPLARS:
+        return _follow_chains(points.table, levels)
+    exemplars = elected.toArrow()
+    return union_all(_follow_nearest(points.table, damping, exemplars) for damping in dampings)

@@ -17,7 +17,7 @@ from statloom.operators.batches import as_matrix, sum_batches
 from statloom.operators.clustering.kmeans import cluster_sums
 from statloom.operators.clustering.points import Points, nearest, squared_distances
 
-MAX_CELLS = 4096
+MAX_CELLS = 1024
 
 
 def _merges(means: np.ndarray, weights: np.ndarray) -> list[tuple[int, int]]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,10 @@ class LogisticModel:
         return sigmoid(linear_combination(self.intercept, self.weights, features or self.features))
 
 
+Models = dict[tuple[float, int], LogisticModel | None]
+"""Models by their C and the fold that they left out."""
+
+
 def _newton_sums(
     coefficients: np.ndarray, left_out: np.ndarray, centre: np.ndarray, scale: np.ndarray, batch: pa.RecordBatch
 ) -> np.ndarray:
@@ -90,6 +95,18 @@ def _minimise(sums_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray, pe
     raise RuntimeError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
 
 
+def _measure_rows(rows: DataFrame, width: int, left_out: Sequence[int]) -> tuple[dict, np.ndarray, np.ndarray]:
+    """The (true, false) counts that remain without each fold, and the features' means and non-zero scales."""
+    columns = [F.col("x")[index] for index in range(width)]
+    counts = [f"struct(count_if(fold != {fold} and y), count_if(fold != {fold} and not y))" for fold in left_out]
+    classes, means, deviations = rows.agg(
+        F.array(*map(F.expr, counts)),
+        F.array(*map(moments.mean, columns)),
+        F.array(*[moments.deviation(column, sample=False) for column in columns]),
+    ).first()
+    return dict(zip(left_out, classes)), np.array(means), np.array([deviation or 1.0 for deviation in deviations])
+
+
 def fit_many(
     df: DataFrame,
     label: str,
@@ -97,45 +114,40 @@ def fit_many(
     cs: Sequence[float],
     left_out: Sequence[int] = (NO_FOLD,),
     standardize: bool = False,
-) -> dict[tuple[float, int], LogisticModel]:
-    """Fit one model per C and left-out value of the `fold` column. Those whose rows lack a class are absent.
+) -> Models:
+    """Fit one model per C and left-out value of the `fold` column; it is None if its rows lack a class.
 
-    With `standardize`, the penalty applies to the weights of the features' z-scores.
+    The steps are always taken on z-scores, which keeps them well conditioned. With `standardize`, the penalty too
+    applies to the z-scores' weights.
     """
-    fold = F.col("fold") if set(left_out) != {NO_FOLD} else F.lit(NO_FOLD + 1)
     vector = F.array(*[F.col(name).cast("double") for name in features])
-    rows = df.where(all_present(label, *features)).select(vector, F.col(label).cast("boolean"), fold)
-    with cached(rows.toDF("x", "y", "fold")) as rows:
-        columns = [F.col("x")[index] for index in range(len(features))]
-        counts = [F.expr(f"struct(count_if(fold != {f} and y), count_if(fold != {f} and not y))") for f in left_out]
-        classes, centre, scale = rows.agg(
-            F.array(*counts),
-            F.array(*map(moments.mean, columns)),
-            F.array(*[moments.deviation(column, sample=False) for column in columns]),
-        ).first()
-        models = [(c, f, yes, no) for c in cs for f, (yes, no) in zip(left_out, classes) if yes and no]
-        if not models:
-            return {}
-        centre, scale = np.array(centre), np.array([deviation or 1.0 for deviation in scale])
-        start = np.array([[np.log(yes / no), *np.zeros(len(features))] for _, _, yes, no in models])
-        unit_penalty = np.array([0.0, *(np.ones_like(scale) if standardize else scale**-2)])
-        penalties, folds = np.array([unit_penalty / c for c, *_ in models]), np.array([f for _, f, *_ in models])
+    fold_of_row = F.col("fold") if set(left_out) != {NO_FOLD} else F.lit(NO_FOLD + 1)
+    complete = df.where(all_present(label, *features)).select(vector, F.col(label).cast("boolean"), fold_of_row)
+    models = dict.fromkeys(product(map(float, cs), left_out))
+    with cached(complete.toDF("x", "y", "fold")) as rows:
+        classes, centre, scale = _measure_rows(rows, len(features), left_out)
+        trials = [(c, fold) for c, fold in models if all(classes[fold])]
+        if not trials:
+            return models
+        folds = np.array([fold for _, fold in trials])
+        start = np.zeros((len(trials), 1 + len(features)))
+        start[:, 0] = [np.log(classes[fold][0] / classes[fold][1]) for fold in folds]
+        unit_penalty = np.append(0.0, np.ones_like(scale) if standardize else scale**-2)
 
         def sums_at(coefficients: np.ndarray) -> np.ndarray:
             return sum_batches(rows, partial(_newton_sums, coefficients, folds, centre, scale))
 
-        solved = _minimise(sums_at, start, penalties)
-    weights = solved[:, 1:] / scale
-    intercepts = solved[:, 0] - weights @ centre
-    return {
-        (c, f): LogisticModel(tuple(features), intercept, tuple(row), yes + no)
-        for (c, f, yes, no), intercept, row in zip(models, intercepts.tolist(), weights.tolist())
-    }
+        solved = _minimise(sums_at, start, np.array([unit_penalty / c for c, _ in trials]))
+    for (c, fold), (intercept, *scaled) in zip(trials, solved):
+        weights = scaled / scale
+        intercept = float(intercept - weights @ centre)
+        models[c, fold] = LogisticModel(tuple(features), intercept, tuple(weights.tolist()), sum(classes[fold]))
+    return models
 
 
 def fit_logistic(df: DataFrame, label: str, features: Sequence[str], c: float = 1.0) -> LogisticModel | None:
     """Fit over the rows that have the label and all features; None unless both classes occur."""
-    return fit_many(df, label, features, [c]).get((c, NO_FOLD))
+    return fit_many(df, label, features, [c])[c, NO_FOLD]
 
 
 def coefficient_table(spark: SparkSession, model: LogisticModel | None) -> DataFrame:
@@ -145,11 +157,7 @@ def coefficient_table(spark: SparkSession, model: LogisticModel | None) -> DataF
 
 
 def _score_folds(
-    df: DataFrame,
-    label: str,
-    features: Sequence[str],
-    models: Mapping[tuple[float, int], LogisticModel | None],
-    measures: Mapping[str, Measure],
+    df: DataFrame, label: str, features: Sequence[str], models: Models, measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Score every model on the fold that it left out, in one pass."""
     spark = df.sparkSession
@@ -189,9 +197,7 @@ def cross_validate(
     Returns the `scores` per C and fold, and the `penalties` with their mean of the measure `rank_by` and the best.
     """
     rows = contiguous_folds(df.where(all_present(label, *features)).select(key, label, *features), key, folds)
-    numbers = range(1, folds + 1)
-    fitted = fit_many(rows, label, features, cs, numbers)
-    candidates = {(c, fold): fitted.get((c, fold)) for c in cs for fold in numbers}
+    candidates = fit_many(rows, label, features, cs, range(1, folds + 1))
     scores = _score_folds(rows, label, features, candidates, measures)
     return {"scores": scores, "penalties": _rank_penalties(scores, rank_by, higher_is_better)}
 
@@ -215,13 +221,12 @@ def classify(
     rows = df.where(all_present(label, *features)).select(key, label, *features)
     rows = rows.withColumn("is_test", held_out(key, test_share, seed))
     training = stratified_folds(rows.where(~F.col("is_test")), key, label, folds, seed)
-    numbers = range(1, folds + 1)
     # The refit for every C rides along with the search, which saves a second series of passes.
-    fitted = fit_many(training, label, features, cs, [NO_FOLD, *numbers], standardize)
-    candidates = {(c, fold): fitted.get((c, fold)) for c in cs for fold in numbers}
+    fitted = fit_many(training, label, features, cs, [NO_FOLD, *range(1, folds + 1)], standardize)
+    candidates = {(c, fold): model for (c, fold), model in fitted.items() if fold != NO_FOLD}
     penalties = _rank_penalties(_score_folds(training, label, features, candidates, {"accuracy": accuracy}))
     best = penalties.where("best").first().c
-    model = fitted.get((best, NO_FOLD))
+    model = fitted[best, NO_FOLD]
     probability = model.probability() if model else F.lit(None).cast("double")
     predictions = rows.select(
         key, label, "is_test", F.lit(best).alias("c"), probability.alias("probability")

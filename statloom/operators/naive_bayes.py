@@ -59,10 +59,10 @@ class NaiveBayes:
         sides = {"positive": top_k(terms, k, [lean.desc(), "term"]), "negative": top_k(terms, k, [lean, "term"])}
         return stack_labelled(sides, "side").select("side", "place", *terms.columns)
 
-    def save(self, outputs: Outputs, name: str = "model") -> None:
+    def save(self, outputs: Outputs, name: str = "model") -> DataFrame:
         """Publish the model as one table, in which a row without a term carries the prior and the smoothing."""
         header = small_table(self.terms.sparkSession, [(self.log_prior_odds, self.alpha)], "prior double, alpha double")
-        outputs.publish(name, self.terms.unionByName(header, allowMissingColumns=True))
+        return outputs.publish(name, self.terms.unionByName(header, allowMissingColumns=True))
 
     @classmethod
     def load(cls, outputs: Outputs, name: str = "model") -> NaiveBayes:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from statloom.operators.naive_bayes import NaiveBayes
+from statloom.operators import naive_bayes
 from statloom.plans.reviews import classifier, inputs
 from statloom.sources.outputs import Outputs, Tables
 
@@ -13,12 +13,21 @@ def train_review_classifier(spark: SparkSession, data_dir: str, out_dir: str, **
     """Tune, train and save the text model, with its predictions and reports. Options are `train_classifier`'s."""
     outputs = Outputs(spark, out_dir)
     trained = classifier.train_classifier(inputs.reviews(spark, data_dir), **options)
-    trained.model.save(outputs)
     saved = outputs.publish_all({"predictions": trained.predictions, "tuning": trained.tuning})
+    saved["model"] = trained.model.save(outputs)
     return saved | outputs.publish_all(classifier.prediction_reports(saved["predictions"]))
 
 
+def save_text_model(
+    spark: SparkSession, data_dir: str, out_dir: str, alpha: float = 1.0, min_documents: int = classifier.MIN_DOCUMENTS
+) -> Tables:
+    """Train the text model on all labelled texts with a given smoothing, and save it for scoring."""
+    model = naive_bayes.train(classifier.tokenise(inputs.reviews(spark, data_dir)), alpha, min_documents)
+    return {"model": model.save(Outputs(spark, out_dir))}
+
+
 def score_documents(spark: SparkSession, data_dir: str, out_dir: str, model_dir: str) -> Tables:
-    """Score new documents with the model that `train_review_classifier` saved in `model_dir`."""
-    scores = NaiveBayes.load(Outputs(spark, model_dir)).score(inputs.documents(spark, data_dir), classifier.KEY, "text")
+    """Score new documents with the model saved in `model_dir`."""
+    model = naive_bayes.NaiveBayes.load(Outputs(spark, model_dir))
+    scores = model.score(inputs.documents(spark, data_dir), classifier.KEY, "text")
     return Outputs(spark, out_dir).publish_all({"scores": scores})

@@ -27,6 +27,8 @@ WRITE_OPTIONS = {
 # An empty cell is always null. Naming a null marker that never occurs keeps a quoted empty cell as empty text.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\u0000", "enforceSchema": False}
 
+# Escaping never leaves a bare percent sign, so it is free to stand for the empty name.
+_EMPTY_NAME = "%"
 _SPARK_CHARSETS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1", "cp1252": "ISO-8859-1"}
 _WINDOWS_ONLY_BYTES = bytes(code for code in range(0x80, 0xA0) if bytes([code]).decode("cp1252", "ignore"))
 
@@ -70,7 +72,8 @@ def file_set_name() -> Column:
     stem = F.substring_index(F.col("_metadata.file_name"), ".", 1)
     # Spark reports the name as part of a URL, which adds one more layer of escapes.
     on_disk = F.url_decode(replace_all(stem, {"+": "%2B"}))
-    return F.coalesce(F.try_url_decode(replace_all(on_disk, {"+": "%2B"})), on_disk)
+    name = F.coalesce(F.try_url_decode(replace_all(on_disk, {"+": "%2B"})), on_disk)
+    return F.when(on_disk == _EMPTY_NAME, "").otherwise(name)
 
 
 def write_named_files(df: DataFrame, folder: str, name_column: str) -> None:
@@ -79,8 +82,10 @@ def write_named_files(df: DataFrame, folder: str, name_column: str) -> None:
     A large set is split over many files and tasks. The column itself is not written.
     """
     escaped = replace_all(F.url_encode(name_column), {"+": "%20", ".": "%2E", "*": "%2A"})
-    stem = F.when(F.length(name_column) > 0, F.regexp_replace(escaped, "^_", "%5F")).otherwise(
-        F.raise_error(f"An empty or null {name_column} cannot name a file.")
+    stem = (
+        F.when(F.col(name_column).isNull(), F.raise_error(f"A null {name_column} cannot name a file."))
+        .when(F.col(name_column) == "", _EMPTY_NAME)
+        .otherwise(F.regexp_replace(escaped, "^_", "%5F"))
     )
     parts = f"_parts-{uuid.uuid4().hex[:12]}"
     by_set = df.withColumn(name_column, stem).hint("rebalance", name_column)

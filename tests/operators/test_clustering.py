@@ -92,8 +92,9 @@ def test_spectral_clustering_separates_rings(table, landmarks):
     assert same_partition(sample.labels(spectral(sample.points, [2], landmarks=landmarks))[2], ring)
 
 
-@pytest.mark.parametrize("block_size", [400, 50])
-def test_exemplars_are_members_of_the_planted_clusters(table, block_size):
+@pytest.mark.parametrize("block_size, shared", [(400, 100), (50, 100), (50, 0)])
+def test_exemplars_are_members_of_the_planted_clusters(table, monkeypatch, block_size, shared):
+    monkeypatch.setattr("statloom.operators.clustering.exemplars.MAX_SHARED_EXEMPLARS", shared)
     sample = Sample(table, BLOBS)
     labelled = exemplar_clusters(sample.points, [0.7, 0.9], block_size=block_size)
     for exemplars in sample.labels(labelled, "damping").values():

@@ -30,7 +30,7 @@ def test_a_header_that_contradicts_the_schema_fails(spark, tmp_path):
 
 
 def test_any_text_can_name_a_file_set(spark, table, tmp_path):
-    names = ["rent", "a.b", "_hidden", "x/y", "50% + more", "é*?[", "%41"]
+    names = ["rent", "a.b", "_hidden", "x/y", "50% + more", "é*?[", "%41", "%", ""]
     original = table("kind string, n bigint", *[(name, number) for number, name in enumerate(names * 2)])
     delimited.write_named_files(original, str(tmp_path), "kind")
     assert (tmp_path / "rent.00000.csv").exists()
