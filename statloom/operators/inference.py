@@ -39,7 +39,8 @@ def one_sample_z(
 ) -> DataFrame:
     """Test each group's mean against a stated value, and count the values beyond `reach` deviations from the mean."""
     values = df.where(all_present(column, *by)).select(*by, F.col(column).alias("_x"))
-    rows = with_group_aggregates(values, by, n=F.count("*"), mean=moments.mean("_x"), sd=moments.deviation("_x"))
+    figures = {"n": F.count("*"), "mean": moments.mean("_x"), "sd": moments.deviation("_x")}
+    rows = with_group_aggregates(values, by, measure=True, **figures)
     low, high = F.col("mean") - reach * F.col("sd"), F.col("mean") + reach * F.col("sd")
     groups = rows.groupBy(*by, "n", "mean", "sd").agg(F.count_if(~F.col("_x").between(low, high)).alias("abnormal"))
     z = F.try_divide(F.col("mean") - stated_mean, F.col("sd") / F.sqrt("n"))

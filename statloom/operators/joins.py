@@ -64,15 +64,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def with_group_aggregates(df: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+def with_group_aggregates(
+    df: DataFrame, by: Sequence[str] = (), measure: bool = False, **aggregates: Column
+) -> DataFrame:
     """Put aggregates of each group, or of the whole table, on every row.
 
-    Unlike a window, this never gathers a group in one task.
+    Unlike a window, this never gathers a group in one task. For a large `df`, `measure` computes the aggregates at
+    once as a lookup table, so that the rows are not shuffled at all if the groups turn out to be few.
     """
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    if by:
-        return join_null_safe(df, df.groupBy(*by).agg(*named), by, "left")
-    return df.withColumn("_totals", total(df, F.struct(*named))).select("*", "_totals.*").drop("_totals")
+    if not by:
+        return df.withColumn("_totals", total(df, F.struct(*named))).select("*", "_totals.*").drop("_totals")
+    groups = df.groupBy(*by).agg(*named)
+    return join_null_safe(df, as_lookup(groups) if measure else groups, by, "left")
 
 
 def join_many(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -48,7 +48,7 @@ def number_rows(df: DataFrame, order: Order, name: str = "place") -> DataFrame:
 def number_rows_by(df: DataFrame, by: Sequence[str], order: Order, name: str = "place", size: str = "n") -> DataFrame:
     """Number the rows of each group from 1 in the given order, and add the group's size."""
     numbered = number_rows(df, [*by, *order], name)
-    placed = with_group_aggregates(numbered, by, **{"_first": F.min(name), size: F.count("*")})
+    placed = with_group_aggregates(numbered, by, measure=True, **{"_first": F.min(name), size: F.count("*")})
     return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 

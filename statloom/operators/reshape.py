@@ -97,5 +97,6 @@ def indicator_matrix(pairs: DataFrame, entity: str, item: str) -> tuple[DataFram
 
 def unnest(df: DataFrame, array: Column | str, keep: Sequence[Column | str], position: str, name: str) -> DataFrame:
     """One row per element of an array, with its position from 1 and the parent's `keep` columns."""
-    rows = df.select(*keep, F.posexplode(array).alias(position, name))
+    # Before a plain explode Spark adds a filter for empty arrays, which would compute a costly array twice more.
+    rows = df.select(*keep, F.posexplode_outer(array).alias(position, name)).where(all_present(position))
     return rows.withColumn(position, F.col(position) + 1)

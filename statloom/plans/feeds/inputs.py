@@ -17,7 +17,7 @@ def _saved_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def price_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _saved_files(spark, data_dir, prices.FEED)
+    return prices.parse_responses(_saved_files(spark, data_dir, prices.FEED))
 
 
 def project_exports(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:

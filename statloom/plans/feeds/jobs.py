@@ -6,11 +6,15 @@ from pyspark.sql import SparkSession
 
 from statloom.plans.feeds import inputs, prices, projects
 from statloom.sources.outputs import Outputs, Tables
+from statloom.workspace import materialize
 
 
 def summarise_prices(spark: SparkSession, data_dir: str, out_dir: str) -> Tables:
     """Parse the saved price responses into a daily history and its yearly summary."""
-    return Outputs(spark, out_dir).publish_all(prices.analyse_responses(inputs.price_responses(spark, data_dir)))
+    outputs, responses = Outputs(spark, out_dir), materialize(inputs.price_responses(spark, data_dir))
+    history = outputs.publish("history", prices.daily_prices(responses).drop("saved_at"))
+    others = {"summary": prices.yearly_summary(history), "unreadable": prices.unreadable_responses(responses)}
+    return {"history": history} | outputs.publish_all(others)
 
 
 def summarise_projects(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import all_present, real_number
@@ -20,20 +20,22 @@ DAY_KEY = ["ticker", "trade_date"]
 POSITIONS = {"open_price": 1, "high_price": 2, "low_price": 3, "close_price": 4, "volume": 6}
 
 
-def _positional_rows() -> Column:
-    return parse_document("body", RESPONSE_SCHEMA)["dataset_data"]["data"]
+def parse_responses(files: DataFrame) -> DataFrame:
+    """Each price response with its positional rows as `days`, or with its `body` if it holds no readable ones."""
+    days = parse_document("body", RESPONSE_SCHEMA)["dataset_data"]["data"]
+    responses = files.where(F.col("feed") == FEED).select("file_id", "subject", "saved_at", "body", days.alias("days"))
+    return responses.withColumn("body", F.when(F.col("days").isNull(), F.col("body")))
 
 
-def unreadable_responses(files: DataFrame) -> DataFrame:
+def unreadable_responses(responses: DataFrame) -> DataFrame:
     """The responses that are not valid JSON or hold no array of days, kept whole for inspection."""
-    responses = files.where(F.col("feed") == FEED)
-    return responses.where(_positional_rows().isNull()).select("file_id", "subject", "saved_at", "body")
+    return responses.where(F.col("days").isNull()).drop("days")
 
 
-def daily_prices(files: DataFrame) -> DataFrame:
+def daily_prices(responses: DataFrame) -> DataFrame:
     """One typed row per ticker and day, taken whole from the response saved last, with its file_id and saved_at."""
     origin = F.col("subject").alias("ticker"), "file_id", "saved_at"
-    days = unnest(files.where(F.col("feed") == FEED), _positional_rows(), origin, "position", "cells").select(
+    days = unnest(responses, "days", origin, "position", "cells").select(
         "ticker",
         parse_day(F.get("cells", 0)).alias("trade_date"),
         *[real_number(F.get("cells", position)).alias(name) for name, position in POSITIONS.items()],
@@ -63,9 +65,3 @@ def yearly_summary(prices: DataFrame) -> DataFrame:
         F.avg("volume").alias("mean_volume"),
         F.median("volume").alias("median_volume"),
     )
-
-
-def analyse_responses(files: DataFrame) -> dict[str, DataFrame]:
-    """The price `history`, its yearly `summary`, and the `unreadable` responses that were set aside."""
-    history = daily_prices(files).drop("saved_at")
-    return {"history": history, "summary": yearly_summary(history), "unreadable": unreadable_responses(files)}

@@ -12,12 +12,12 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `jobs.summarise_prices` also saves the responses that could not be read.
     """
-    return prices.analyse_responses(inputs.price_responses(spark, data_dir))["history"]
+    return prices.daily_prices(inputs.price_responses(spark, data_dir)).drop("saved_at")
 
 
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's yearly extremes, largest moves and typical volume."""
-    return prices.analyse_responses(inputs.price_responses(spark, data_dir))["summary"]
+    return prices.yearly_summary(price_history(spark, data_dir))
 
 
 def project_themes(spark: SparkSession, data_dir: str) -> DataFrame:

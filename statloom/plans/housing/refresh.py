@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import flag
-from statloom.operators.joins import join_null_safe
-from statloom.operators.ordered import number_rows_by
+from statloom.operators.joins import as_lookup, join_null_safe
+from statloom.operators.ordered import running_sum
 from statloom.plans.housing.metrics import month_cells, month_columns, unpack_cells
 from statloom.sources.stored_table import StoredTable
-from statloom.workspace import materialize
+from statloom.workspace import spread
 
 LINE_KEY = ["metric", "region_id"]
 CELL_KEY = [*LINE_KEY, "month_start"]
@@ -31,7 +31,8 @@ def metric_table(spark: SparkSession, folder: str, buckets: int = 8) -> StoredTa
 
 def _as_runs(lines: DataFrame, months: Iterable[date]) -> DataFrame:
     """Each non-null cell as a run of overwrites: its first value, its last, and the changes between them."""
-    return unpack_cells(lines, months).withColumns({"first_value": F.col("metric_value"), "revisions": F.lit(0)})
+    cells = unpack_cells(lines, months).withColumnRenamed("row_id", "source_row_id")
+    return cells.withColumns({"first_value": F.col("metric_value"), "revisions": F.lit(0)})
 
 
 def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
@@ -67,11 +68,15 @@ def _merge_many_deliveries(months: Iterable[date], stored: DataFrame, lines: Dat
     return _overwrite(stored, _join_runs(_join_runs(pieces, [*CELL_KEY, "piece"]), CELL_KEY))
 
 
-def _not_yet_applied(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """A line's deliveries are applied in order, so those up to the newest source of its stored cells are in."""
-    newest = stored.groupBy(*LINE_KEY).agg(F.max("source_row_id").alias("applied"))
-    marked = join_null_safe(lines, newest, LINE_KEY, "left")
-    return marked.where("applied is null or source_row_id > applied").drop("applied")
+def _delivery_numbers(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """(row_id, delivery): each line's turn among the pending ones of its key, or 0 if it is already in.
+
+    A key's lines are applied in order, so those up to the newest source of its stored cells are in.
+    """
+    newest = stored.groupBy(*LINE_KEY).agg(F.max("source_row_id").alias("newest"))
+    marked = join_null_safe(lines.select(*LINE_KEY, "row_id"), newest, LINE_KEY, "left")
+    pending = 1 - flag(F.col("row_id") <= F.col("newest"))
+    return running_sum(marked, pending, ["row_id"], "delivery", by=LINE_KEY).select("row_id", "delivery")
 
 
 def _commits(deliveries: int) -> Iterator[tuple[int, int]]:
@@ -88,10 +93,11 @@ def merge_deliveries(lines: DataFrame, table: StoredTable) -> None:
     Each stored cell remembers the line it came from, so lines that are already in are skipped: after a stop, or
     when more lines have arrived, simply call this again.
     """
+    # Only keys are sorted, and only the exceptions to "first delivery" are looked up, so the cells stay where they are.
+    exceptions = as_lookup(_delivery_numbers(lines, table.read()).where("delivery != 1"))
     months = month_columns(lines)
-    packed = lines.select(*LINE_KEY, F.col("row_id").alias("source_row_id"), month_cells(months))
-    pending = _not_yet_applied(packed, table.read())
-    numbered = materialize(number_rows_by(pending, LINE_KEY, ["source_row_id"], "delivery").drop("n"))
-    for first, last in _commits(numbered.agg(F.max("delivery")).first()[0] or 0):
+    packed = spread(lines.select(*LINE_KEY, "row_id", month_cells(months)), "row_id")
+    numbered = packed.join(exceptions, "row_id", "left").fillna(1, ["delivery"])
+    for first, last in _commits(exceptions.agg(F.max("delivery")).first()[0] or 1):
         merge = partial(_merge_one_delivery if first == last else _merge_many_deliveries, months)
         table.upsert(table.last_batch + 1, numbered.where(F.col("delivery").between(first, last)), LINE_KEY, merge)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from statloom.operators.ranking import one_per_key
-from statloom.plans.feeds.prices import DAY_KEY, daily_prices, unreadable_responses
+from statloom.plans.feeds.prices import DAY_KEY, daily_prices, parse_responses, unreadable_responses
 from statloom.sources.stored_table import AppendedTable, StoredTable
 from statloom.streaming.runner import start
-from statloom.workspace import spread
+from statloom.workspace import materialize, spread
 
 UNREADABLE_SCHEMA = "file_id bigint, subject string, saved_at timestamp_ntz, body string"
 PRICE_SCHEMA = """
@@ -36,7 +36,8 @@ def keep_prices(files: DataFrame, folder: str, every: str | None = None) -> Stre
     prices, unreadable = price_table(files.sparkSession, folder), unreadable_table(files.sparkSession, folder)
 
     def merge(batch: DataFrame, number: int) -> None:
-        unreadable.append(number, unreadable_responses(batch))
-        prices.upsert(number, daily_prices(spread(batch, "file_id")), DAY_KEY, _newest_wins)
+        responses = materialize(parse_responses(spread(batch, "file_id")))
+        unreadable.append(number, unreadable_responses(responses))
+        prices.upsert(number, daily_prices(responses), DAY_KEY, _newest_wins)
 
     return start(files, f"{folder}/prices", merge, every)

@@ -28,3 +28,14 @@ def test_caching_is_undone_unless_the_caller_cached(spark):
             pass
         assert outer.is_cached
     assert not outer.is_cached
+
+
+def test_a_materialized_table_survives_the_loss_of_shuffles_and_caches(spark):
+    unrepeatable = spark.range(50).repartition(3).selectExpr("id", "reflect('java.util.UUID', 'randomUUID')")
+    fixed = workspace.materialize(unrepeatable)
+    before = sorted(fixed.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().removeRdd(cached)
+    assert sorted(fixed.select("*").collect()) == before
