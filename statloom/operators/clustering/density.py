@@ -7,14 +7,15 @@ components of a graph of cells. Most pairs of adjacent cells are settled by thei
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.columns import all_present, finite
+from statloom.functions.columns import all_present, as_column, finite
 from statloom.operators.clustering.components import connected_components
 from statloom.operators.clustering.points import Points
 from statloom.workspace import materialize
@@ -24,50 +25,57 @@ POINTS_PER_TILE = 2048
 
 
 class _Grid:
-    """SQL for the geometry. Points and cells are structs with one field per axis."""
+    """The geometry. Points, cells and box corners are structs with one field per axis."""
 
     def __init__(self, dimensions: int, radius: float):
         self.axes = [f"x{axis}" for axis in range(dimensions)]
         self._radius = radius
         self._side = 0.999 * radius / math.sqrt(dimensions)
-        steps = range(-math.ceil(radius / self._side), math.ceil(radius / self._side) + 1)
+        reach = math.ceil(radius / self._side)
         self.offsets = [
             offset
-            for offset in product(steps, repeat=dimensions)
+            for offset in product(range(-reach, reach + 1), repeat=dimensions)
             if math.hypot(*(max(abs(step) - 1, 0) for step in offset)) * self._side <= radius
         ]
 
-    def struct(self, field: str) -> str:
-        return "struct(" + ", ".join(f"{field.format(x=x)} as {x}" for x in self.axes) + ")"
+    def pack(self, coordinates: Iterable[Column]) -> Column:
+        return F.struct(*[value.alias(axis) for value, axis in zip(coordinates, self.axes, strict=True)])
 
-    def cell(self, point: str) -> Column:
-        return F.expr(self.struct(f"rint({point}.{{x}} / {self._side!r}d) + 0d"))
+    def unpack(self, point: Column | str) -> list[Column]:
+        return [as_column(point)[axis] for axis in self.axes]
+
+    def cell_of(self, point: str) -> Column:
+        return self.pack(F.rint(value / self._side) for value in self.unpack(point))
 
     def around(self, df: DataFrame, offsets: Sequence[tuple[int, ...]]) -> DataFrame:
         """Each row once per offset, with `cell` moved by it."""
-        steps = ", ".join(f"array({', '.join(map(str, offset))})" for offset in offsets)
-        moved = ", ".join(f"cell.{x} + step[{index}] as {x}" for index, x in enumerate(self.axes))
-        stepped = df.withColumn("step", F.expr(f"explode(array({steps}))"))
-        return stepped.withColumn("cell", F.expr(f"struct({moved})")).drop("step")
+        stepped = df.withColumn("step", F.explode(F.from_json(F.lit(json.dumps(offsets)), "array<array<int>>")))
+        moved = self.pack(value + F.col("step")[index] for index, value in enumerate(self.unpack("cell")))
+        return stepped.withColumn("cell", moved).drop("step")
 
-    def _within_radius(self, gap: str) -> str:
-        return "sqrt(" + " + ".join(f"pow({gap.format(x=x)}, 2)" for x in self.axes) + f") <= {self._radius!r}d"
+    def _within_radius(self, gaps: Iterable[Column]) -> Column:
+        return F.sqrt(sum(gap * gap for gap in gaps)) <= self._radius
 
-    def close(self, point: str, other: str) -> str:
-        return self._within_radius(f"{point}.{{x}} - {other}.{{x}}")
+    def close(self, point: Column | str, other: Column | str) -> Column:
+        return self._within_radius(a - b for a, b in zip(self.unpack(point), self.unpack(other)))
 
-    def boxes_close(self, low: str, high: str, other_low: str, other_high: str) -> str:
-        return self._within_radius(f"greatest({low}.{{x}} - {other_high}.{{x}}, {other_low}.{{x}} - {high}.{{x}}, 0d)")
+    def boxes_close(self, box: tuple[str, str], other: tuple[str, str]) -> Column:
+        """Whether two boxes, each given by its low and high corner, come within the radius of each other."""
+        return self._within_radius(
+            F.greatest(low - other_high, other_low - high, F.lit(0.0))
+            for low, high, other_low, other_high in zip(*map(self.unpack, (*box, *other)))
+        )
 
 
 def _cell_outlines(cores: DataFrame, grid: _Grid) -> DataFrame:
     """Per cell, the least id of its core points as `node`, their bounding box and the outermost of them."""
-    outermost = [grid.struct(f"{end}_by(point.{{x}}, point.{axis})") for axis in grid.axes for end in ("min", "max")]
+    point = grid.unpack("point")
+    outermost = [grid.pack(end(value, along) for value in point) for along in point for end in (F.min_by, F.max_by)]
     return cores.groupBy("cell").agg(
         F.min("point_id").alias("node"),
-        F.expr(grid.struct("min(point.{x})")).alias("low"),
-        F.expr(grid.struct("max(point.{x})")).alias("high"),
-        F.expr(f"array({', '.join(outermost)})").alias("outermost"),
+        grid.pack(map(F.min, point)).alias("low"),
+        grid.pack(map(F.max, point)).alias("high"),
+        F.array(*outermost).alias("outermost"),
     )
 
 
@@ -79,37 +87,49 @@ def _linked_by_any_points(unsure: DataFrame, cores: DataFrame, grid: _Grid) -> D
         "b.node as node_b",
         "stack(2, true, a.cell, b.low, b.high, false, b.cell, a.low, a.high) as (is_a, cell, low, high)",
     )
-    facing = sides.join(cores, "cell").where(grid.boxes_close("point", "point", "low", "high"))
+    facing = sides.join(cores, "cell").where(grid.boxes_close(("point", "point"), ("low", "high")))
     facing = materialize(facing.select(*pair, "is_a", "point"))
     tiles = facing.groupBy(*pair).agg(
         F.ceil(F.count_if("is_a") / POINTS_PER_TILE).alias("rows"),
         F.ceil(F.count_if(~F.col("is_a")) / POINTS_PER_TILE).alias("columns"),
     )
     tiled = facing.join(tiles.where("rows > 0 and columns > 0"), pair)
-    left = tiled.where("is_a").selectExpr(
-        *pair, "point", "pmod(xxhash64(point), rows) as row", "explode(sequence(0, columns - 1)) as column"
-    )
-    right = tiled.where("not is_a").selectExpr(
-        *pair, "point as other", "pmod(xxhash64(point), columns) as column", "explode(sequence(0, rows - 1)) as row"
-    )
-    return left.join(right, [*pair, "row", "column"]).where(grid.close("point", "other")).select(*pair).distinct()
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        home, everywhere = f"pmod(xxhash64(point), {own}) as {own}", f"explode(sequence(0, {other} - 1)) as {other}"
+        return side.selectExpr(*pair, "point", home, everywhere).select(F.struct(*pair, "rows", "columns"), "point")
+
+    left = dealt(tiled.where("is_a"), "rows", "columns").toDF("tile", "point")
+    right = dealt(tiled.where("not is_a"), "columns", "rows").toDF("other_tile", "other")
+    touching = left.join(right, (F.col("tile") == F.col("other_tile")) & grid.close("point", "other"), "left_semi")
+    return touching.select("tile.node_a", "tile.node_b").distinct()
 
 
 def _cell_clusters(cores: DataFrame, grid: _Grid) -> DataFrame:
     """(cell, cluster) for the cells that hold core points."""
     outlines = materialize(_cell_outlines(cores, grid))
+    first, second = (outlines.select("cell", F.struct(*outlines.columns).alias(side)) for side in "ab")
+    # Half of the offsets reach every pair of cells once, and the zero offset keeps a lone cell in the graph.
     forward = [offset for offset in grid.offsets if offset >= (0,) * len(offset)]
-    whole = F.struct(*outlines.columns)
-    pairs = grid.around(outlines.select("cell", whole.alias("a")), forward).join(
-        outlines.select("cell", whole.alias("b")), "cell"
-    )
-    linked = F.expr(f"exists(a.outermost, p -> exists(b.outermost, q -> {grid.close('p', 'q')}))")
-    pairs = pairs.where(grid.boxes_close("a.low", "a.high", "b.low", "b.high"))
+    adjacent = grid.around(first, forward).join(second, "cell")
+    pairs = adjacent.where(grid.boxes_close(("a.low", "a.high"), ("b.low", "b.high")))
+    linked = F.exists("a.outermost", lambda point: F.exists("b.outermost", lambda other: grid.close(point, other)))
     checked = _linked_by_any_points(pairs.where(~linked), cores, grid)
     edges = pairs.where(linked).select("a.node", "b.node").union(checked)
     return outlines.join(connected_components(edges), "node").select("cell", F.col("component").alias("cluster"))
 
 
+def _sightings(points: DataFrame, grid: _Grid, min_points: int) -> DataFrame:
+    """(seeker, point_id, weight): the neighbours of each point of a thin cell.
+
+    The cells around any point hold only a few seekers each, so this table grows linearly with the points.
+    """
+    thin_cells = points.groupBy("cell").agg(F.sum("weight").alias("n")).where(F.col("n") < min_points)
+    seekers = points.join(thin_cells, "cell").selectExpr("cell", "point_id as seeker", "point as origin")
+    seen = grid.around(seekers, grid.offsets).join(points, "cell").where(grid.close("origin", "point"))
+    return seen.select("seeker", "point_id", "weight")
+
+
 def _kind(is_core: Column) -> Column:
     return F.when(is_core, "core").when(all_present("cluster"), "border").otherwise("noise").alias("kind")
 
@@ -124,16 +144,11 @@ def dbscan(df: DataFrame, key: str, columns: Sequence[str], radius: float, min_p
     if len(columns) > MAX_GRID_DIMENSIONS:
         raise ValueError(f"The grid handles at most {MAX_GRID_DIMENSIONS} coordinates.")
     grid = _Grid(len(columns), float(radius))
-    point = F.struct(*[F.col(name).cast("double").alias(axis) for name, axis in zip(columns, grid.axes)])
+    point = grid.pack(F.col(name).cast("double") for name in columns)
     rows = df.where(all_present(*map(finite, columns))).select(key, point.alias("point"))
     distinct = rows.groupBy("point").agg(F.min(key).alias("point_id"), F.count("*").alias("weight"))
-    points = materialize(distinct.withColumn("cell", grid.cell("point")))
-
-    thin_cells = points.groupBy("cell").agg(F.sum("weight").alias("n")).where(F.col("n") < min_points)
-    seekers = points.join(thin_cells, "cell").selectExpr("cell", "point_id as seeker", "point as origin")
-    sightings = grid.around(seekers, grid.offsets).join(points, "cell").where(grid.close("origin", "point"))
-    # A point that is not core has fewer than min_points neighbours, so its list is short.
-    sightings = materialize(sightings.select("seeker", "point_id", "weight"))
+    points = materialize(distinct.withColumn("cell", grid.cell_of("point")))
+    sightings = materialize(_sightings(points, grid, min_points))
     lonely = sightings.groupBy("seeker").agg(F.sum("weight").alias("n")).where(F.col("n") < min_points).select("seeker")
 
     cores = materialize(points.join(lonely.toDF("point_id"), "point_id", "left_anti"))

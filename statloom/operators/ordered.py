@@ -10,8 +10,8 @@ The order should end in a unique column: rows that tie on all of it stay in one
 from __future__ import annotations
 
 import decimal
-from collections.abc import Callable, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from statloom.operators.joins import with_group_aggregates
 from statloom.workspace import materialize, small_table
 
 Order = Sequence[Column | str]
+Combine = Callable[[object, object], object]
 
 # monotonically_increasing_id() keeps the partition in its upper bits and the row's index there in the lower 33.
 _INDEX_BITS = 33
@@ -52,44 +53,55 @@ def number_rows_by(df: DataFrame, by: Sequence[str], order: Order, name: str = "
     return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
-def _scan(
-    df: DataFrame, by: Sequence[str], order: Order, aggregate: Column, combine: Callable[[object, object], object]
-) -> DataFrame:
-    """Add the aggregate over the group's rows so far in this slice (`_within`) and in all earlier ones (`_before`)."""
-    rows, slices = _sorted_slices(df, [*by, *order])
-    rows = rows.withColumn("_group", F.struct(*by) if by else F.lit(0))
-    so_far = Window.partitionBy("_slice", *by).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
-    # Hashing the slice numbers would put several slices into some tasks and none into others.
-    scanned = rows.repartitionById(max(slices, 1), "_slice").withColumn("_within", aggregate.over(so_far))
-    if slices <= 1:
-        return scanned.withColumn("_before", F.lit(None)).drop("_slice", "_group")
-
+def _carries(rows: DataFrame, aggregate: Column, combine: Combine) -> DataFrame:
+    """(_slice, _group, _before): the group that the previous slice ended in, and its aggregate up to there."""
     pieces = rows.groupBy("_slice", "_group").agg(aggregate.alias("_before"), F.max("_seq").alias("_last"))
     last_piece = F.max_by(F.struct("_group", "_before"), "_last")
     tails = pieces.groupBy("_slice").agg(last_piece.alias("tail")).select("_slice", "tail.*")
     ends = sorted(tails.toArrow().to_pylist(), key=lambda tail: tail["_slice"])
     carries, group, carried = [], None, None
-    for tail, following in zip(ends, ends[1:]):
+    for tail, following in pairwise(ends):
         if tail["_group"] != group or carried is None:
             group, carried = tail["_group"], tail["_before"]
         elif tail["_before"] is not None:
             carried = combine(carried, tail["_before"])
         carries.append((following["_slice"], group, carried))
-    handed_on = F.broadcast(small_table(df.sparkSession, carries, tails.schema))
-    return scanned.join(handed_on, ["_slice", "_group"], "left").drop("_slice", "_group")
+    return small_table(rows.sparkSession, carries, tails.schema)
+
+
+def _scan(
+    df: DataFrame, by: Sequence[str], order: Order, aggregate: Column, combine: Combine, totals: Mapping[str, Column]
+) -> DataFrame:
+    """Add the aggregate over the group's rows so far in this slice (`_within`) and in all earlier ones (`_before`)."""
+    fixed, slices = _sorted_slices(df, [*by, *order])
+    fixed = fixed.withColumn("_group", F.struct(*by) if by else F.lit(0))
+    rows = with_group_aggregates(fixed, by, measure=slices > 1, **totals) if totals else fixed
+    so_far = Window.partitionBy("_slice", *by).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    # Hashing the slice numbers would put several slices into some tasks and none into others.
+    scanned = rows.repartitionById(max(slices, 1), "_slice").withColumn("_within", aggregate.over(so_far))
+    if slices > 1:
+        scanned = scanned.join(F.broadcast(_carries(fixed, aggregate, combine)), ["_slice", "_group"], "left")
+    else:
+        scanned = scanned.withColumn("_before", F.lit(None))
+    return scanned.drop("_slice", "_group")
 
 
 def _add_exactly(left, right):
-    with decimal.localcontext(prec=76):
+    with decimal.localcontext(decimal.Context(prec=76)):
         return left + right
 
 
-def running_sum(df: DataFrame, value: Column | str, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add the total of the non-null values up to and including each row; null where the row's own value is."""
-    scanned = _scan(df, by, order, F.sum(value), _add_exactly)
+def running_sum(
+    df: DataFrame, value: Column | str, order: Order, name: str, by: Sequence[str] = (), **totals: Column
+) -> DataFrame:
+    """Add the total of the non-null values up to and including each row; null where the row's own value is.
+
+    `totals` are aggregates over the whole group to add as well.
+    """
+    scanned = _scan(df, by, order, F.sum(value), _add_exactly, totals)
     kind = scanned.schema["_within"].dataType
-    total = F.coalesce(F.col("_within") + F.col("_before").cast(kind), "_within").cast(kind)
-    return scanned.withColumn(name, F.when(as_column(value).isNotNull(), total)).drop("_seq", "_within", "_before")
+    so_far = F.coalesce(F.col("_within") + F.col("_before").cast(kind), "_within").cast(kind)
+    return scanned.withColumn(name, F.when(as_column(value).isNotNull(), so_far)).drop("_seq", "_within", "_before")
 
 
 def fill_gaps(
@@ -100,9 +112,7 @@ def fill_gaps(
     With `backward`, the nulls at the start of a group then take its first value.
     """
     known_at = F.when(F.col(column).isNotNull(), F.col("_seq"))
-    scanned = _scan(df, by, order, F.max_by(column, known_at), lambda _, later: later)
-    candidates = ["_within", "_before"]
-    if backward:
-        scanned = with_group_aggregates(scanned, by, _earliest=F.min_by(column, known_at))
-        candidates.append("_earliest")
+    fallback = {"_earliest": F.min_by(column, known_at)} if backward else {}
+    scanned = _scan(df, by, order, F.max_by(column, known_at), lambda _, later: later, fallback)
+    candidates = "_within", "_before", *fallback
     return scanned.withColumn(name, F.coalesce(*candidates)).drop("_seq", *candidates)

@@ -127,7 +127,7 @@ def _running_rates(outlay: pa.Array, flows: pa.Array, final_flows: pa.Array) ->
 def running_irr(
     df: DataFrame, keys: Sequence[str], period: str, outlay: Column, flow: str, endings: Mapping[str, str]
 ) -> DataFrame:
-    """(keys, period, one rate per ending) for a calendar series of flows with one row per key and period.
+    """(keys, period, one rate per ending) for series of up to 1,000 periods, with one row per key and period.
 
     At the k-th period the flows are the first period's `outlay` at time 0, `flow` at times 1 to k - 1, and the
     ending's column at time k. The rate is per period, and null if a flow is null or no rate exists.

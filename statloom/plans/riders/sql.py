@@ -115,3 +115,26 @@ SELECT rider_id, coalesce(last_trip_date >= max(last_trip_date) OVER () - 30, fa
     (phone LIKE '%Lumo%')::INT AS on_lumo, (phone LIKE '%Tessel%')::INT AS on_tessel
 FROM riders WHERE phone IS NOT NULL
 """
+
+_NARROWEST = {
+    "integer": """CASE WHEN coalesce(max(greatest(x, -1 - x)), 0) < 128 THEN 'tinyint'
+        WHEN max(greatest(x, -1 - x)) < 32768 THEN 'smallint'
+        WHEN max(greatest(x, -1 - x)) < 2147483648 THEN 'int' ELSE 'bigint' END""",
+    "double": "CASE WHEN max(abs(coalesce(TRY_CAST(x AS FLOAT), 0) - x)) > 0.0005 THEN 'double' ELSE 'float' END",
+    "text": "CASE WHEN count(DISTINCT x) + (count(x) < count(*))::INT < count(*) / 2 THEN 'category' ELSE 'string' END",
+}
+_NARROWED_COLUMNS = {
+    ("riders", "integer"): "rider_id trips_in_first_30_days",
+    ("riders", "double"): "avg_dist avg_rating_by_driver avg_rating_of_driver surge_pct avg_surge weekday_pct",
+    ("riders", "text"): "city phone",
+    ("app_users", "integer"): """object_id last_session_creation_time opted_in_to_mailing_list
+        enabled_for_marketing_drip org_id invited_by_user_id""",
+    ("app_users", "text"): "full_name creation_source",
+}
+
+NARROW_SCHEMA = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {_NARROWEST[kind]} AS narrow_type
+    FROM (SELECT {column} AS x FROM {table})"""
+    for (table, kind), columns in _NARROWED_COLUMNS.items()
+    for column in columns.split()
+)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -31,13 +32,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session falls back to a temporary folder when the setting is absent.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _CHECKPOINT_LOCK:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if folder is None and context.master.split("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if configured and (current is None or urlsplit(configured).path.rstrip("/") not in current):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if context.master.split("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="statloom-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="statloom-"))
         return context.getCheckpointDir()
 
 

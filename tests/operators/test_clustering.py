@@ -124,6 +124,15 @@ def test_dbscan_equals_its_definition(table, monkeypatch, dimensions, radius, mi
     assert {kind for kind, _ in found.values()} == {"core", "border", "noise"}
 
 
+@pytest.mark.parametrize("gap, clusters", [(0.70, 1), (0.72, 2)])
+def test_dbscan_links_cells_that_only_their_inner_points_bridge(table, monkeypatch, gap, clusters):
+    monkeypatch.setattr(density, "POINTS_PER_TILE", 1)
+    wedge = np.array([[-0.34, 0.34], [0.34, -0.34], [0.28, 0.3], [0.3, 0.28], [0.3, 0.3]])
+    matrix = np.vstack([wedge, 0.3 + gap + (0.3 - wedge) / 20])
+    df = table("id bigint, a double, b double", *zip(range(10), *matrix.T))
+    assert density.dbscan(df, "id", ["a", "b"], radius=1, min_points=2).select("cluster").distinct().count() == clusters
+
+
 def test_dbscan_of_indicator_vectors_equals_its_definition(table):
     matrix = (np.random.default_rng(0).random((200, 11)) < 0.3).astype(float)
     sample = Sample(table, matrix)
