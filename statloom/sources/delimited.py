@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,17 @@ _EMPTY_NAME = "%"
 _SPARK_CHARSETS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1", "cp1252": "ISO-8859-1"}
 _WINDOWS_ONLY_BYTES = bytes(code for code in range(0x80, 0xA0) if bytes([code]).decode("cp1252", "ignore"))
 
+# A record runs up to the first line break outside quotes.
+_CELL = r'(?:"[^"]*+")*+[^,\r\n]*+'
+_RECORD = rf"(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r\n?|\n|\z)"
+
+
+def _codec(encoding: str) -> str:
+    codec = codecs.lookup(encoding).name
+    if codec not in _SPARK_CHARSETS:
+        raise ValueError(f"Unsupported encoding: {encoding}")
+    return codec
+
 
 def _from_windows_1252(latin_1_text: Column) -> Column:
     return F.translate(latin_1_text, _WINDOWS_ONLY_BYTES.decode("latin-1"), _WINDOWS_ONLY_BYTES.decode("cp1252"))
@@ -49,9 +60,7 @@ def read_csv(
     Headers are checked against the schema; without one, types are inferred in an extra pass. Cells may span lines,
     which makes one task read each file. Pass `multiLine=False` to let Spark split large files that have none.
     """
-    codec = codecs.lookup(encoding).name
-    if codec not in _SPARK_CHARSETS:
-        raise ValueError(f"Unsupported encoding: {encoding}")
+    codec = _codec(encoding)
     reader = spark.read.options(**{**READ_OPTIONS, "encoding": _SPARK_CHARSETS[codec], **options})
     reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
     table = reader.csv(paths if isinstance(paths, str) else list(paths))
@@ -129,11 +138,13 @@ def read_named_files(
 def read_sheets(spark: SparkSession, folder: str, columns: Sequence[str], encoding: str = "utf-8") -> DataFrame:
     """Stack a workbook's sheets, exported as one CSV file each, as text columns with their `sheet` and `line_no`.
 
-    Nothing is taken for a header, so callers can drop preambles by line number. Spreadsheets export an empty row as
-    a line of commas, which counts; a line with nothing on it at all does not.
+    Nothing is taken for a header, so callers can drop preambles by line number. Spark's CSV reader skips empty lines,
+    which would shift those numbers, so each sheet is cut into its records here.
     """
-    schema = ", ".join(f"{quoted(name)} string" for name in columns)
-    cells = read_csv(spark, folder, schema, encoding, header=False, pathGlobFilter="*.csv")
-    # One task reads each file from top to bottom, so the increasing id follows its lines.
-    lines = cells.select(file_set_name().alias("sheet"), F.monotonically_increasing_id().alias("line_no"), "*")
-    return lines.withColumn("line_no", F.row_number().over(Window.partitionBy("sheet").orderBy("line_no")))
+    codec = _codec(encoding)
+    text = F.decode("content", _SPARK_CHARSETS[codec])
+    text = _from_windows_1252(text) if codec == "cp1252" else F.ltrim(text, F.lit("\ufeff"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    records = files.select(file_set_name().alias("sheet"), F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD))))
+    cells = F.from_csv("col", ", ".join(f"{quoted(name)} string" for name in columns), {"escape": '"'})
+    return records.withColumn("cells", cells).selectExpr("sheet", "pos + 1 as line_no", "cells.*")

@@ -45,14 +45,17 @@ def test_file_sets_may_differ_in_their_columns(spark, tmp_path):
     assert rows(stacked, "set", "id", "jan", "feb") == [("new", 2, 20, 30), ("old", 1, 10, None)]
 
 
-def test_sheets_are_stacked_with_their_line_numbers(spark, tmp_path):
-    (tmp_path / "MN.csv").write_text("Title\n,\nx,1\n")
-    (tmp_path / "CA.csv").write_text('"y, z",2\n')
-    assert rows(delimited.read_sheets(spark, str(tmp_path), ["name", "value"])) == [
-        ("CA", 1, "y, z", "2"),
-        ("MN", 1, "Title", None),
+@pytest.mark.parametrize("written, read", [("utf-8-sig", "utf-8"), ("cp1252", "windows-1252")])
+def test_sheets_are_stacked_with_their_line_numbers(spark, tmp_path, written, read):
+    (tmp_path / "MN.csv").write_bytes('A 5" title €\r\n\r\n,\r\nx,1,spare\r\n'.encode(written))
+    (tmp_path / "CA.csv").write_bytes('"y,\n""z""",2\nlast,3'.encode(written))
+    assert rows(delimited.read_sheets(spark, str(tmp_path), ["name", "value"], read)) == [
+        ("CA", 1, 'y,\n"z"', "2"),
+        ("CA", 2, "last", "3"),
+        ("MN", 1, 'A 5" title €', None),
         ("MN", 2, None, None),
-        ("MN", 3, "x", "1"),
+        ("MN", 3, None, None),
+        ("MN", 4, "x", "1"),
     ]
 
 
