@@ -22,6 +22,7 @@ from statloom.operators.ordered import number_rows
 from statloom.workspace import materialize
 
 GUEST = 0
+_ABSURD_SLOTS = 1e100
 
 
 def _booking_cost() -> Column:
@@ -85,8 +86,10 @@ class Club:
 
     def low_revenue_facilities(self, below: float = 1000) -> DataFrame:
         """The booked facilities that have earned less than `below`, highest revenue first."""
-        # Bookings that cost the same are counted before the join, so a popular facility brings only a few rows to it.
-        alike = self._bookings().groupBy("facid", "by_guest", "slots").count()
-        priced = alike.join(self.spark.table(self.facilities), "facid")
-        revenues = priced.groupBy("facid", "facility").agg(F.sum(_booking_cost() * F.col("count")).alias("revenue"))
+        # Slots are summed before the join, so a popular facility brings only two rows to it. Absurd numbers of slots
+        # are kept apart, so that a cost that is not finite does not take the others with it.
+        absurd = F.when(F.abs("slots") > _ABSURD_SLOTS, F.col("slots"))
+        booked = self._bookings().groupBy("facid", "by_guest", absurd).agg(F.sum("slots").alias("slots"))
+        priced = booked.join(self.spark.table(self.facilities), "facid")
+        revenues = priced.groupBy("facid", "facility").agg(F.sum(_booking_cost()).alias("revenue"))
         return number_rows(revenues.where(F.col("revenue") < below), [F.desc("revenue"), "facid"])
