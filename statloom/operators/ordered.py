@@ -27,19 +27,19 @@ Combine = Callable[[object, object], object]
 _INDEX_BITS = 33
 
 
-def _sorted_slices(df: DataFrame, order: Order) -> tuple[DataFrame, int]:
+def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     """Fix the rows in sorted slices. `_seq` rises in sort order and `_slice` numbers the slices."""
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     fixed = materialize(ranged.withColumn("_seq", F.monotonically_increasing_id()))
-    return fixed.withColumn("_slice", F.shiftright("_seq", _INDEX_BITS).cast("int")), fixed.rdd.getNumPartitions()
+    return fixed.withColumn("_slice", F.shiftright("_seq", _INDEX_BITS).cast("int"))
 
 
 def number_rows(df: DataFrame, order: Order, name: str = "place") -> DataFrame:
     """Number all rows from 1 in the given order."""
-    rows, slices = _sorted_slices(df, order)
+    rows = _sorted_slices(df, order)
     index = F.col("_seq").bitwiseAND(2**_INDEX_BITS - 1)
-    if slices > 1:
-        sizes = sorted(rows.groupBy("_slice").count().collect())
+    sizes = sorted(rows.groupBy("_slice").count().collect())
+    if len(sizes) > 1:
         starts = zip((number for number, _ in sizes), accumulate((size for _, size in sizes), initial=0))
         rows = rows.join(F.broadcast(small_table(df.sparkSession, starts, "_slice int, _start bigint")), "_slice")
         index = index + F.col("_start")
@@ -73,7 +73,8 @@ def _scan(
     df: DataFrame, by: Sequence[str], order: Order, aggregate: Column, combine: Combine, totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add the aggregate over the group's rows so far in this slice (`_within`) and in all earlier ones (`_before`)."""
-    fixed, slices = _sorted_slices(df, [*by, *order])
+    fixed = _sorted_slices(df, [*by, *order])
+    slices = fixed.rdd.getNumPartitions()
     fixed = fixed.withColumn("_group", F.struct(*by) if by else F.lit(0))
     rows = with_group_aggregates(fixed, by, measure=slices > 1, **totals) if totals else fixed
     so_far = Window.partitionBy("_slice", *by).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)

@@ -5,9 +5,18 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path through which a Python task reaches a `Folder.uri`."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+
+
 class Folder:
     """A folder seen through Hadoop's file system API. Names are relative to it."""
 
@@ -19,6 +28,11 @@ class Folder:
     def _child(self, name: str):
         return getattr(self._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with the scheme and authority of its file system, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._child(".")).toString().rstrip("/")
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The entries of the folder or of a subfolder in order, without hidden ones; none if it does not exist."""
         if not self.exists(subfolder):

@@ -42,5 +42,6 @@ SCHEMAS = {
     "json_files": "file_id bigint, feed string, subject string, saved_at timestamp_ntz, body string",
     "documents": "doc_id bigint, text string, source string",
     "labels": "doc_id bigint, quality int",
+    "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }

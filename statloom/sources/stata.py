@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import io
 import math
-import os
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statloom.sources.folders import Folder
+from statloom.sources.folders import Folder, open_in_task
 
 _ROWS_PER_CHUNK = 100_000
 
@@ -44,12 +42,12 @@ def write_stata(df: DataFrame, folder: str, key: str, min_files: int = 1, rows_p
     if target.names():
         raise FileExistsError(f"{folder} is not empty.")
     files = max(min_files, math.ceil(df.count() / rows_per_file))
-    location = folder if ":" in folder else os.path.abspath(folder)
+    location = target.uri
 
     def encode(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         content = io.BytesIO()
         rows.drop(columns="_file").sort_values(key).to_stata(content, write_index=False, version=118)
-        system, root = fs.FileSystem.from_uri(location)
+        system, root = open_in_task(location)
         system.create_dir(root)
         draft = f"{root}/_draft-{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as stream:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,22 +15,30 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from statloom.functions.columns import quoted
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ROW = 32
 _CHECKPOINT_LOCK = threading.Lock()
 
 
+def _default_folder(spark: SparkSession) -> str:
+    folder = os.environ.get("STATLOOM_CHECKPOINT_DIR") or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+    if spark.sparkContext.master.split("[")[0] != "local" and urlsplit(folder).scheme in ("", "file"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a single-machine session falls back to a temporary folder when the setting is absent.
+    Without that setting, the folder is the one in STATLOOM_CHECKPOINT_DIR, or else lies in the session's warehouse.
+    A cluster accepts neither if it is on a machine's own disk.
     """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _CHECKPOINT_LOCK:
@@ -38,9 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and (current is None or urlsplit(configured).path.rstrip("/") not in current):
             context.setCheckpointDir(configured)
         elif current is None:
-            if context.master.split("[")[0] != "local":
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="statloom-"))
+            context.setCheckpointDir(_default_folder(spark))
         return context.getCheckpointDir()
 
 
@@ -55,10 +61,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the room that a value takes in a row."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (room, item) -> room + {_bytes_of('item', kind.elementType)}), 8L)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    return "8L"
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table of numbers, dates and text against the bound on broadcasts."""
-    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_BYTES_PER_ROW + 8 * len(table.columns)}L", *lengths])
+    """Measure a stored table against the bound on broadcasts."""
+    row_bytes = " + ".join([f"{_BYTES_PER_ROW}L", *(_bytes_of(quoted(f.name), f.dataType) for f in table.schema)])
     return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
@@ -74,6 +90,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for steps whose work is not in proportion to their bytes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan evenly over all cores. One with more splits than there are cores is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -9,11 +9,34 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.new_folder(spark, "step")
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    session.sparkContext.master = "yarn"
+def unconfigured(master, warehouse):
+    session = Mock(conf={"spark.sql.warehouse.dir": warehouse}, **{"sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(session)
+        workspace.shared_folder(unconfigured(master, "file:/warehouse"))
+
+
+def test_without_the_setting_the_callers_folder_or_the_warehouse_is_used(monkeypatch):
+    session = unconfigured("yarn", "hdfs://store/warehouse")
+    monkeypatch.delenv("STATLOOM_CHECKPOINT_DIR", raising=False)
+    workspace.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_with("hdfs://store/warehouse/_checkpoints")
+    monkeypatch.setenv("STATLOOM_CHECKPOINT_DIR", "hdfs://store/scratch")
+    workspace.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_with("hdfs://store/scratch")
+
+
+@pytest.mark.parametrize("value", ["text", "binary(text)", "array(array(text))", "array(struct(1, text))"])
+def test_nested_values_count_towards_the_size_of_a_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 1000)
+    for length, fits in [(100, True), (1000, False)]:
+        table = spark.sql(f"SELECT repeat('x', {length}) AS text").selectExpr(f"{value} AS value")
+        assert workspace.fits_broadcast(table) == fits
 
 
 def test_collecting_fails_rather_than_truncates(spark):
