@@ -202,5 +202,5 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     by_id = total(token_table(encoded.sparkSession, vocabulary), F.sort_array(F.collect_list(entry))["bytes"])
     rows = encoded.select(F.struct("*").alias("row"), by_id.alias("by_id"))
     pieces = F.transform("row.token_ids", lambda token: F.get("by_id", token))
-    decoded = F.array_join(pieces, "", "�").cast("binary")
+    decoded = F.array_join(pieces, "", "\ufffd").cast("binary")
     return rows.select(F.col("row").withField("decoded", decoded).alias("row")).select("row.*")

@@ -149,7 +149,7 @@ def _spaced(words: list[bytes]) -> str:
 
 def _tag_values(lowered: bytes) -> Iterator[str]:
     """The expression after each tag. Bytes beyond ASCII stand as a letter, because they belong to words."""
-    plain = lowered.decode("ascii", "replace").replace("�", "Z")
+    plain = lowered.decode("ascii", "replace").replace("\ufffd", "Z")
     return (match[1].rstrip(" \t.-") for match in _TAG_LINE.finditer(plain))
 
 

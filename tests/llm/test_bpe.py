@@ -47,9 +47,9 @@ def test_awkward_rows_make_the_round_trip(awkward, empty, vocabulary):
 
 def test_broken_bytes_and_unknown_ids_become_the_replacement_character(spark, table, vocabulary):
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS STRING) AS text")
-    assert rows(bpe.decode(bpe.encode(broken, vocabulary), vocabulary), "decoded") == [("a�".encode(),)]
+    assert rows(bpe.decode(bpe.encode(broken, vocabulary), vocabulary), "decoded") == [("a\ufffd".encode(),)]
     ids = table("token_ids array<int>", (None,), ([-1, None, 10**6],))
-    assert rows(bpe.decode(ids, vocabulary), "decoded") == [(None,), ("�".encode() * 3,)]
+    assert rows(bpe.decode(ids, vocabulary), "decoded") == [(None,), ("\ufffd".encode() * 3,)]
 
 
 def test_a_vocabulary_must_cover_every_byte():
