@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.plans.feeds import prices, projects
+from statloom.plans.feeds import prices
 from statloom.sources.json_documents import read_documents
 from statloom.sources.tables import check_format, read_table
 from statloom.workspace import spread
 
 
-def _saved_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """One feed's documents, spread over the cores because parsing them is the expensive step."""
-    return spread(read_table(spark, data_dir, "json_files").where(F.col("feed") == feed), "file_id")
+def _saved_files(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    """The wanted documents, spread over the cores because parsing them is the expensive step."""
+    return spread(read_table(spark, data_dir, "json_files").where(wanted), "file_id")
 
 
 def price_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prices.parse_responses(_saved_files(spark, data_dir, prices.FEED))
+    return prices.parse_responses(_saved_files(spark, data_dir, F.col("feed") == prices.FEED))
 
 
 def project_exports(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
-    """The exports saved in `json_files.parquet`, or the folder's own `.json` files."""
+    """The documents in `json_files.parquet` that are not prices, or the folder's own `.json` files."""
     check_format(file_format, "json")
-    return read_documents(spark, data_dir) if file_format == "json" else _saved_files(spark, data_dir, projects.FEED)
+    if file_format == "json":
+        return read_documents(spark, data_dir)
+    return _saved_files(spark, data_dir, F.col("feed") != prices.FEED)

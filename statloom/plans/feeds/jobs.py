@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from statloom.plans.feeds import inputs, prices, projects
+from statloom.plans.feeds import inputs, prices, themes
 from statloom.sources.outputs import Outputs, Tables
 from statloom.workspace import materialize
 
@@ -17,16 +17,16 @@ def summarise_prices(spark: SparkSession, data_dir: str, out_dir: str) -> Tables
     return {"history": history} | outputs.publish_all(others)
 
 
-def summarise_projects(
+def summarise_exports(
     spark: SparkSession, data_dir: str, out_dir: str, file_format: str = "parquet", k: int = 10
 ) -> Tables:
     """Rank project themes and countries, from the saved documents or from a folder of JSON array files."""
     exports = inputs.project_exports(spark, data_dir, file_format)
     return Outputs(spark, out_dir).publish_all(
         {
-            "themes": projects.repaired_themes(exports),
-            "top_themes": projects.leading_themes(exports, k),
-            "top_countries": projects.leading_countries(exports, k),
-            "unreadable": projects.unreadable_exports(exports),
+            "themes": themes.repaired_themes(exports),
+            "top_themes": themes.leading_themes(exports, k),
+            "top_countries": themes.leading_countries(exports, k),
+            "unreadable": themes.unreadable_exports(exports),
         }
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statloom.plans.feeds import inputs, prices, projects
+from statloom.plans.feeds import inputs, prices, themes
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,17 +22,17 @@ def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's themes, with blank names repaired."""
-    return projects.repaired_themes(inputs.project_exports(spark, data_dir))
+    return themes.repaired_themes(inputs.project_exports(spark, data_dir))
 
 
 def top_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent project themes.
 
-    `jobs.summarise_projects` also takes a folder of JSON files, and saves those that could not be read.
+    `jobs.summarise_exports` also takes a folder of JSON files, and saves those that could not be read.
     """
-    return projects.leading_themes(inputs.project_exports(spark, data_dir))
+    return themes.leading_themes(inputs.project_exports(spark, data_dir))
 
 
 def top_project_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten countries with the most projects."""
-    return projects.leading_countries(inputs.project_exports(spark, data_dir))
+    """The ten countries with the most records."""
+    return themes.leading_countries(inputs.project_exports(spark, data_dir))

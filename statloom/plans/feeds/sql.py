@@ -7,7 +7,10 @@ def _elements(array: str, element: str, position: str) -> str:
 
 
 def _documents(feed: str) -> str:
-    return f"SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS document FROM json_files WHERE feed = '{feed}'"
+    return f"SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS document FROM json_files WHERE feed {feed}"
+
+
+_RESPONSES, _EXPORTS = _documents("= 'prices'"), _documents("<> 'prices'")
 
 
 def _number(position: int) -> str:
@@ -16,7 +19,7 @@ def _number(position: int) -> str:
 
 
 LATEST_PRICES = rf"""
-WITH responses AS (SELECT *, document -> '$.dataset_data.data' AS days FROM ({_documents("prices")})), elements AS (
+WITH responses AS (SELECT *, document -> '$.dataset_data.data' AS days FROM ({_RESPONSES})), elements AS (
     SELECT subject, file_id, saved_at, {_elements("days", "cells", "place")} FROM responses
 )
 SELECT subject AS ticker, TRY_CAST(cells ->> '$[0]' AS DATE) AS trade_date,
@@ -40,7 +43,7 @@ SELECT ticker, trade_year, count(*) AS trading_days, max(open_price) AS highest_
 FROM moves GROUP BY ALL
 """
 
-_RECORDS = f"SELECT file_id, {_elements('document', 'record', 'record_no')} FROM ({_documents('projects')})"
+_RECORDS = f"SELECT file_id, {_elements('document', 'record', 'record_no')} FROM ({_EXPORTS})"
 
 _THEMES = f"""
 WITH lists AS (SELECT *, record -> '$.mjtheme_namecode' AS themes FROM ({_RECORDS})), entries AS (

@@ -12,7 +12,6 @@ from statloom.operators.reshape import unnest
 from statloom.sources.json_documents import parse_document
 from statloom.workspace import materialize
 
-FEED = "projects"
 EXPORT_SCHEMA = """array<struct<
     id: string, countrycode: string, countryname: string,
     sector1: struct<Name: string>,

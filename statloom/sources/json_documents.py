@@ -2,23 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from statloom.functions.columns import quoted
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Use a costly value several times while computing it once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parse_by_level(text: Column, kind: DataType) -> Column:
+    """Parse one level of nesting at a time, keeping its parts as text, so that a part of another type spoils no other."""
+    if isinstance(kind, ArrayType):
+        elements = F.when(text.startswith("["), F.from_json(text, "array<string>", _STRICT))
+        return F.transform(elements, lambda element: _parse_by_level(element, kind.elementType))
+    if not isinstance(kind, StructType):
+        return text.try_cast(kind)
+    texts = F.from_json(text, StructType([StructField(name, StringType()) for name in kind.names]), _STRICT)
+    fields = _let(texts, lambda row: F.struct(*[_parse_by_level(row[f.name], f.dataType).alias(f.name) for f in kind]))
+    return F.when(text.startswith("{"), fields)
+
 
 def parse_document(text: Column | str, schema: str) -> Column:
     """Parse text that is valid JSON as a whole into the declared type; other text gives null.
 
-    A part of the document that does not fit its declared type is null without affecting the rest. A document that
-    repeats a key within one object is ambiguous and counts as invalid.
+    A part of the document that does not fit its declared type is null without affecting the rest. Where an object
+    repeats a key, the last value counts.
     """
     # Spark's parsers stop after the first value. Inside an envelope, anything after that value is a syntax error.
-    envelope = F.try_parse_json(F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}')))
-    parsed = envelope.try_cast(f"struct<values: array<{schema}>, whole: boolean>")
-    return F.transform(F.array(parsed), lambda p: F.when(p["whole"] & (F.size(p["values"]) == 1), p["values"][0]))[0]
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
+    kind = StructType.fromDDL(f"values array<{schema}>, whole boolean")
+    # A variant takes a single pass, but cannot hold repeated keys or a very large document.
+    parsed = F.coalesce(F.try_parse_json(envelope).try_cast(kind), _parse_by_level(envelope, kind))
+    return _let(parsed, lambda p: F.when(p["whole"] & (F.size(p["values"]) == 1), p["values"][0]))
 
 
 def read_json_records(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

@@ -1,7 +1,8 @@
 import json
 from datetime import date, datetime
 
-from statloom.plans.feeds import jobs
+from statloom.plans.feeds import jobs, queries
+from statloom.streaming.jobs import follow_prices
 from tests.support import rows, write_table
 
 
@@ -36,7 +37,20 @@ def test_themes_are_ranked_from_a_folder_of_files(spark, tmp_path):
     # These two files are deliberately corrupted, made up for the test.
     (tmp_path / "c.json").write_text(json.dumps(first)[:-20])
     (tmp_path / "d.json").write_bytes(b'["\xff"]')
-    saved = jobs.summarise_projects(spark, str(tmp_path), str(tmp_path / "_out"), file_format="json")
+    saved = jobs.summarise_exports(spark, str(tmp_path), str(tmp_path / "_out"), file_format="json")
     assert rows(saved["top_themes"]) == [(1, "10", "Water", 3, 1), (2, "2", "Roads", 3, 1), (3, "7", None, 1, 0)]
     assert rows(saved["top_countries"]) == [(1, "É", None, 3)]
     assert [path[-6:] for (path,) in rows(saved["unreadable"], "file_id")] == ["c.json", "d.json"]
+
+
+def test_documents_that_repeat_a_key_are_read(spark, tmp_path):
+    prices = '{"limit": 1, "dataset_data": {"data": [["2017-01-03", 1.5], 7]}, "limit": 2}'
+    record = '{"countrycode": "A", "mjtheme_namecode": [{"code": "1", "name": "Water"}]}'
+    export = response(2, 1, f'[{record}, {{"url": "a", "url": "b", "countrycode": "A"}}]') | {"feed": "any other"}
+    folder = write_table(tmp_path / "data", "json_files", [response(1, 1, prices), export])
+    assert rows(queries.price_history(spark, folder), "open_price") == [(1.5,)]
+    assert rows(queries.price_summary(spark, folder), "highest_open") == [(1.5,)]
+    assert rows(follow_prices(spark, folder, str(tmp_path / "out"))["prices"], "open_price") == [(1.5,)]
+    assert rows(queries.project_themes(spark, folder), "theme_name") == [("Water",)]
+    assert rows(queries.top_themes(spark, folder)) == [(1, "1", "Water", 1, 0)]
+    assert rows(queries.top_project_countries(spark, folder)) == [(1, "A", None, 2)]
