@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,54 +14,26 @@ from statloom.workspace import spread
 
 LINE_KEY = ["metric", "region_id"]
 CELL_KEY = [*LINE_KEY, "month_start"]
-SCHEMA = "metric string, region_id bigint, month_start date, metric_value double, source_row_id bigint, revisions int"
-
-SEPARATE_DELIVERIES = 3
-DELIVERIES_PER_PIECE = 4096
-
-
-def metric_table(spark: SparkSession, folder: str, buckets: int = 8) -> StoredTable:
-    """The stored table. More buckets make a small delivery rewrite less of it."""
-    return StoredTable(spark, folder, SCHEMA, f"pmod(xxhash64(metric, region_id), {buckets})")
-
-
-def _as_runs(lines: DataFrame, months: Iterable[date]) -> DataFrame:
-    """Each non-null cell as a run of overwrites: its first value, its last, and the changes between them."""
-    cells = unpack_cells(lines, months).withColumnRenamed("row_id", "source_row_id")
-    return cells.withColumns({"first_value": F.col("metric_value"), "revisions": F.lit(0)})
-
-
-def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
-    previous = F.lag("metric_value").over(Window.partitionBy(*keys).orderBy("source_row_id"))
-    return runs.withColumn("changed", F.col("first_value") != previous).groupBy(*keys).agg(
-        F.min_by("first_value", "source_row_id").alias("first_value"),
+# A stored row is a run of overwrites of one cell: its first value, its last, and the number of changes between them.
+SCHEMA = """
+    metric string, region_id bigint, month_start date, metric_value double, source_row_id bigint, revisions int,
+    _first_value double
+"""
+
+
+def _join_runs(runs: DataFrame) -> DataFrame:
+    """A cell has at most one run per segment of the table, so this window is bounded."""
+    previous = F.lag("metric_value").over(Window.partitionBy(*CELL_KEY).orderBy("source_row_id"))
+    return runs.withColumn("changed", F.col("_first_value") != previous).groupBy(*CELL_KEY).agg(
+        F.min_by("_first_value", "source_row_id").alias("_first_value"),
         F.max_by("metric_value", "source_row_id").alias("metric_value"),
         F.max("source_row_id").alias("source_row_id"),
-        (F.sum("revisions") + F.count_if("changed")).alias("revisions"),
+        (F.sum("revisions") + F.count_if("changed")).cast("int").alias("revisions"),
     )
 
 
-def _overwrite(stored: DataFrame, runs: DataFrame) -> DataFrame:
-    """Apply at most one run per cell."""
-    run = F.struct("first_value", "metric_value", "source_row_id", "revisions")
-    return stored.join(runs.select(*CELL_KEY, run.alias("new")), CELL_KEY, "full").select(
-        *CELL_KEY,
-        F.coalesce("new.metric_value", "metric_value").alias("metric_value"),
-        F.coalesce("new.source_row_id", "source_row_id").alias("source_row_id"),
-        (
-            F.zeroifnull("revisions") + flag(F.expr("new.first_value != metric_value")) + F.zeroifnull("new.revisions")
-        ).alias("revisions"),
-    )
-
-
-def _merge_one_delivery(months: Iterable[date], stored: DataFrame, lines: DataFrame) -> DataFrame:
-    return _overwrite(stored, _as_runs(lines, months))
-
-
-def _merge_many_deliveries(months: Iterable[date], stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Reduce the deliveries to their net effect first. A line delivered very often is reduced in bounded pieces."""
-    pieces = _as_runs(lines, months).withColumn("piece", F.floor(F.col("delivery") / DELIVERIES_PER_PIECE))
-    return _overwrite(stored, _join_runs(_join_runs(pieces, [*CELL_KEY, "piece"]), CELL_KEY))
+def metric_table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, folder, SCHEMA, _join_runs)
 
 
 def _delivery_numbers(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -79,14 +47,6 @@ def _delivery_numbers(lines: DataFrame, stored: DataFrame) -> DataFrame:
     return running_sum(marked, pending, ["row_id"], "delivery", by=LINE_KEY).select("row_id", "delivery")
 
 
-def _commits(deliveries: int) -> Iterator[tuple[int, int]]:
-    """The first and last delivery of each commit. The rare later ones share a commit, which bounds the rewrites."""
-    for delivery in range(1, min(deliveries, SEPARATE_DELIVERIES) + 1):
-        yield delivery, delivery
-    if deliveries > SEPARATE_DELIVERIES:
-        yield SEPARATE_DELIVERIES + 1, deliveries
-
-
 def merge_deliveries(lines: DataFrame, table: StoredTable) -> None:
     """Apply every line's first delivery, then its second, and so on. A null cell leaves the stored value alone.
 
@@ -98,6 +58,5 @@ def merge_deliveries(lines: DataFrame, table: StoredTable) -> None:
     months = month_columns(lines)
     packed = spread(lines.select(*LINE_KEY, "row_id", month_cells(months)), "row_id")
     numbered = packed.join(exceptions, "row_id", "left").fillna(1, ["delivery"])
-    for first, last in _commits(exceptions.agg(F.max("delivery")).first()[0] or 1):
-        merge = partial(_merge_one_delivery if first == last else _merge_many_deliveries, months)
-        table.upsert(table.last_batch + 1, numbered.where(F.col("delivery").between(first, last)), LINE_KEY, merge)
+    cells = unpack_cells(numbered, months).withColumnRenamed("row_id", "source_row_id")
+    table.upsert_in_turn(cells.withColumns({"_first_value": F.col("metric_value"), "revisions": F.lit(0)}), "delivery")

@@ -43,6 +43,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def rename(self, old: str, new: str) -> None:
         """Give a file a name that is not yet taken."""
         if self.exists(new) or not self._fs.rename(self._child(old), self._child(new)):

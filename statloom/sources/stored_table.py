@@ -4,47 +4,77 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statloom.operators.ranking import one_per_key
 from statloom.sources.folders import Folder
-from statloom.workspace import collect_at_most, fits_broadcast, materialize, small_table
+from statloom.workspace import small_table
 
-MAX_PARTITIONS = 100_000
+MAX_SEGMENTS = 16
+# While many batches are committed in a row, compaction waits for this many.
+_MAX_WAITING_SEGMENTS = 1024
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Resolve = Callable[[DataFrame], DataFrame]
+"""Reduces rows to one per key; each has the number of its `_batch`. Reducing a run of batches first must not matter."""
+
+
+def latest(keys: Sequence[str], order: Sequence[str] = ()) -> Resolve:
+    """Of the rows with one key, the last in the given order wins, and then that of the last batch."""
+    return lambda versions: one_per_key(versions, keys, [*order, "_batch"], last=True)
 
 
 class StoredTable:
-    """A batch rewrites only the partitions it touches, into a new folder, and then records a commit.
+    """A batch is written as a segment of its own and then committed, so it costs its own size and not the table's.
 
-    The commit lists the current folder of every partition. Until it appears, readers see the previous state, so a
-    job that stops half way loses nothing and may simply apply the batch again. There must be one writer at a time.
+    Readers `resolve` the versions of a key. When segments pile up, the newest are compacted into one, along with any
+    older ones that are not much larger, so a row is rewritten only a logarithmic number of times.
 
-    `partition_by` is a SQL expression that gives every row a non-null integer and depends only on the row's key.
+    A commit lists the current segments. Until it appears, readers see the previous state, so a job that stops half way
+    loses nothing and may simply apply the batch again. There must be one writer at a time. Columns whose name starts
+    with an underscore serve `resolve` alone, and readers do not see them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType, partition_by: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, resolve: Resolve):
         self._spark = spark
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition_by = partition_by
+        self._schema = StructType.fromDDL(f"{schema}, _batch bigint")
+        self._resolve = resolve
         self._data = Folder(spark, f"{folder}/data")
         self._commits = Folder(spark, f"{folder}/commits")
 
     def _last_commit(self) -> dict:
         names = self._commits.names()
-        if not names:
-            return {"batch": -1, "partition_by": self._partition_by, "folders": {}}
-        return json.loads(self._commits.first_line(names[-1]))
+        return json.loads(self._commits.first_line(names[-1])) if names else {"number": 0, "batch": -1, "segments": []}
 
-    def _scan(self, folders: Mapping[str, str], partitions: Iterable[str]) -> DataFrame:
-        paths = [f"{self._data.path}/{folders[name]}/{name}" for name in partitions if name in folders]
-        if not paths:
+    def _commit(self, previous: dict, **changes) -> dict:
+        commit = {**previous, "number": previous["number"] + 1, **changes}
+        self._commits.create(f"{commit['number']:020d}.json", json.dumps(commit).encode())
+        return commit
+
+    def _resolved(self, segments: Sequence[str]) -> DataFrame:
+        if not segments:
             return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        versions = self._spark.read.schema(self._schema).parquet(*[f"{self._data.path}/{name}" for name in segments])
+        return self._resolve(versions) if len(segments) > 1 else versions
+
+    def _write(self, rows: DataFrame, *split_by: str) -> str:
+        name = f"segment-{uuid.uuid4().hex[:16]}"
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema], *split_by)
+        typed.write.partitionBy(*split_by).parquet(f"{self._data.path}/{name}")
+        return name
+
+    def _compact(self, commit: dict, most: int) -> dict:
+        segments = commit["segments"]
+        if len(segments) <= most:
+            return commit
+        sizes, first = [self._data.size(name) for name in segments], MAX_SEGMENTS - 1
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = self._resolved(segments[first:]).withColumn("_batch", F.lit(commit["batch"]))
+        return self._commit(commit, segments=[*segments[:first], self._write(merged)])
 
     @property
     def last_batch(self) -> int:
@@ -53,46 +83,30 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of the last commit."""
-        folders = self._last_commit()["folders"]
-        return self._scan(folders, folders)
+        shown = [name for name in self._schema.names if not name.startswith("_")]
+        return self._resolved(self._last_commit()["segments"]).select(*shown)
 
-    def upsert(self, batch_id: int, batch: DataFrame, keys: list[str], merge: Merge | None = None) -> None:
-        """Replace the stored rows that share `keys` with the batch, unless this batch is already in.
+    def upsert(self, batch_id: int, batch: DataFrame) -> None:
+        """Merge in a batch of at most one row per key, unless this batch is already in."""
+        commit = self._last_commit()
+        if batch_id > commit["batch"]:
+            segments = [*commit["segments"], self._write(batch.withColumn("_batch", F.lit(batch_id)))]
+            self._compact(self._commit(commit, batch=batch_id, segments=segments), MAX_SEGMENTS)
 
-        They are replaced by the batch, or by `merge(those rows, batch)`. The other rows of the touched partitions
-        are copied, without a shuffle if the batch's keys are few enough to broadcast.
-        """
+    def upsert_in_turn(self, batches: DataFrame, turn: str) -> None:
+        """Merge in the batches that the column `turn` numbers from 1. One job writes them, and each is committed alone."""
         commit = self._last_commit()
-        if batch_id <= commit["batch"]:
-            return
-        # The layout is fixed by the first commit: another one would file a key's new row apart from its old one.
-        partition = F.expr(commit["partition_by"]).cast("bigint")
-        batch = materialize(batch)
-        values = collect_at_most(batch.select(partition).distinct(), MAX_PARTITIONS, "table partitions")
-        touched = {f"part={value}" for (value,) in values}
-        stored, arriving = self._scan(commit["folders"], touched), batch.select(*keys)
-        arriving = F.broadcast(arriving) if fits_broadcast(arriving) else arriving.distinct().hint("merge")
-        merged = merge(stored.join(arriving, keys, "left_semi"), batch) if merge else batch
-        written = self._write(batch_id, stored.join(arriving, keys, "left_anti").unionByName(merged), partition)
-        folders = {name: folder for name, folder in commit["folders"].items() if name not in touched} | written
-        record = {**commit, "batch": batch_id, "folders": folders}
-        self._commits.create(f"{batch_id:020d}.json", json.dumps(record).encode())
-
-    def _write(self, batch_id: int, rows: DataFrame, partition: Column) -> dict[str, str]:
-        folder = f"batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
-        typed.withColumn("part", partition).write.partitionBy("part").parquet(f"{self._data.path}/{folder}")
-        return dict.fromkeys(self._data.names(folder), folder)
+        before = commit["batch"]
+        written = self._write(batches.withColumn("_batch", F.col(turn) + before), turn)
+        for number in sorted(int(name.removeprefix(f"{turn}=")) for name in self._data.names(written)):
+            segments = [*commit["segments"], f"{written}/{turn}={number}"]
+            commit = self._compact(self._commit(commit, batch=before + number, segments=segments), _MAX_WAITING_SEGMENTS)
+        self._compact(commit, MAX_SEGMENTS)
 
     def superseded(self) -> list[str]:
-        """The partition folders that the table no longer uses, for a retention policy to dispose of."""
-        current = self._last_commit()["folders"]
-        return [
-            f"{self._data.path}/{folder}/{name}"
-            for folder in self._data.names()
-            for name in self._data.names(folder)
-            if current.get(name) != folder
-        ]
+        """The folders that the table no longer uses, for a retention policy to dispose of."""
+        current = {segment.split("/")[0] for segment in self._last_commit()["segments"]}
+        return [f"{self._data.path}/{name}" for name in self._data.names() if name not in current]
 
 
 class AppendedTable:

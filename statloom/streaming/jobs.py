@@ -11,10 +11,15 @@ from statloom.streaming.runner import arriving_files
 
 
 def follow_login_counts(
-    spark: SparkSession, inbox: str, out_dir: str, files_per_batch: int = 1000, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str,
+    files_per_batch: int = 1000,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> Tables:
     """Keep quarter-hour login counts current as files of logins arrive."""
-    stream = arriving_files(spark, inbox, "logins", files_per_batch)
+    stream = arriving_files(spark, inbox, "logins", files_per_batch, state_partitions)
     logins.keep_login_counts(stream, out_dir, every).awaitTermination()
     return {"login_counts": logins.count_table(spark, out_dir).read()}
 
@@ -25,11 +30,11 @@ def follow_adopted_users(
     out_dir: str,
     files_per_batch: int = 1000,
     every: str | None = None,
-    buckets: int = 4,
+    state_partitions: int | None = None,
 ) -> Tables:
     """Keep the list of adopted users current as files of logins arrive."""
-    stream = arriving_files(spark, inbox, "logins", files_per_batch)
-    logins.keep_adopted_users(stream, out_dir, every, buckets).awaitTermination()
+    stream = arriving_files(spark, inbox, "logins", files_per_batch, state_partitions)
+    logins.keep_adopted_users(stream, out_dir, every).awaitTermination()
     return {"adopted_users": logins.adopter_table(spark, out_dir).read()}
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from statloom.operators.events import window_counts
 from statloom.plans.engagement.adoption import adoption_status
 from statloom.plans.engagement.demand import WINDOW_MINUTES
-from statloom.sources.stored_table import StoredTable
+from statloom.sources.stored_table import StoredTable, latest
 from statloom.streaming.runner import start
 
 COUNT_SCHEMA = "window_start timestamp_ntz, login_count bigint"
@@ -19,17 +19,17 @@ ADOPTER_SCHEMA = "user_id bigint, adopted_on date"
 
 
 def count_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/login_counts", COUNT_SCHEMA, "year(window_start)")
+    return StoredTable(spark, f"{folder}/login_counts", COUNT_SCHEMA, latest(["window_start"]))
 
 
-def adopter_table(spark: SparkSession, folder: str, buckets: int = 4) -> StoredTable:
-    return StoredTable(spark, f"{folder}/adopted_users", ADOPTER_SCHEMA, f"pmod(xxhash64(user_id), {buckets})")
+def adopter_table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/adopted_users", ADOPTER_SCHEMA, latest(["user_id"]))
 
 
-def _mirror(updates: DataFrame, table: StoredTable, key: str, folder: str, every: str | None) -> StreamingQuery:
+def _mirror(updates: DataFrame, table: StoredTable, folder: str, every: str | None) -> StreamingQuery:
     def store(batch: DataFrame, number: int) -> None:
         if number > table.last_batch:
-            table.upsert(number, batch, [key])
+            table.upsert(number, batch)
         else:
             # The table has this batch from before a stop, but Spark saves its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -40,11 +40,10 @@ def _mirror(updates: DataFrame, table: StoredTable, key: str, folder: str, every
 def keep_login_counts(logins: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep `count_table` equal to the number of logins so far in each quarter-hour."""
     counts = window_counts(logins, "time_stamp", WINDOW_MINUTES, "login_count")
-    return _mirror(counts, count_table(logins.sparkSession, folder), "window_start", f"{folder}/login_counts", every)
+    return _mirror(counts, count_table(logins.sparkSession, folder), f"{folder}/login_counts", every)
 
 
-def keep_adopted_users(logins: DataFrame, folder: str, every: str | None = None, buckets: int = 4) -> StreamingQuery:
+def keep_adopted_users(logins: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep `adopter_table` current. A late login may adopt a user or move the day of their adoption earlier."""
     adopters = adoption_status(logins).where("adopted").select("user_id", "adopted_on")
-    table = adopter_table(logins.sparkSession, folder, buckets)
-    return _mirror(adopters, table, "user_id", f"{folder}/adopted_users", every)
+    return _mirror(adopters, adopter_table(logins.sparkSession, folder), f"{folder}/adopted_users", every)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from statloom.operators.ranking import one_per_key
 from statloom.plans.feeds.prices import DAY_KEY, daily_prices, parse_responses, unreadable_responses
-from statloom.sources.stored_table import AppendedTable, StoredTable
+from statloom.sources.stored_table import AppendedTable, StoredTable, latest
 from statloom.streaming.runner import start
 from statloom.workspace import materialize, spread
 
@@ -19,18 +18,14 @@ PRICE_SCHEMA = """
 
 
 def price_table(spark: SparkSession, folder: str) -> StoredTable:
-    """Responses cover recent days, so filing by year leaves the earlier history untouched."""
-    return StoredTable(spark, f"{folder}/prices", PRICE_SCHEMA, "year(trade_date)")
+    """A day's prices are those of the response that was saved last, whenever it arrived."""
+    return StoredTable(spark, f"{folder}/prices", PRICE_SCHEMA, latest(DAY_KEY, ["saved_at", "file_id"]))
 
 
 def unreadable_table(spark: SparkSession, folder: str) -> AppendedTable:
     return AppendedTable(spark, f"{folder}/unreadable", UNREADABLE_SCHEMA)
 
 
-def _newest_wins(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    return one_per_key(stored.unionByName(arriving), DAY_KEY, ["saved_at", "file_id"], last=True)
-
-
 def keep_prices(files: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep `price_table` current, and set broken responses aside. An old response never overwrites a newer one."""
     prices, unreadable = price_table(files.sparkSession, folder), unreadable_table(files.sparkSession, folder)
@@ -38,6 +33,6 @@ def keep_prices(files: DataFrame, folder: str, every: str | None = None) -> Stre
     def merge(batch: DataFrame, number: int) -> None:
         responses = materialize(parse_responses(spread(batch, "file_id")))
         unreadable.append(number, unreadable_responses(responses))
-        prices.upsert(number, daily_prices(responses), DAY_KEY, _newest_wins)
+        prices.upsert(number, daily_prices(responses))
 
     return start(files, f"{folder}/prices", merge, every)

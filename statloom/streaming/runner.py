@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from statloom.sources.schemas import SCHEMAS
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
 
+def arriving_files(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000, state_partitions: int | None = None
+) -> DataFrame:
+    """The Parquet files in and below a folder, as a stream of rows of the named table.
 
-def arriving_files(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files in and below a folder, as a stream of rows of the named table."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    The stream runs in a session of its own, with the caller's settings but for the number of partitions. Every state
+    partition writes a file per batch and cannot be merged with others, so the default is one per core. Choose
+    `state_partitions` for the state to come: a stream keeps that number when it is resumed.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism)
+    reader = session.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.schema(SCHEMAS[table]).parquet(inbox)
 
 
@@ -24,17 +32,7 @@ def start(updates: DataFrame, folder: str, sink: Callable[[DataFrame, int], None
     """Send each batch of new or changed rows to the sink, which may see a batch twice after a failure.
 
     With `every`, such as "1 minute", the stream runs until stopped; without, it ends once it has caught up.
-
-    Every state partition writes a file per batch and cannot be merged with others, so a new stream gets one per
-    core instead of the many that suit batch jobs. It keeps that number when it is resumed.
     """
-    spark = updates.sparkSession
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _STARTING:
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-        try:
-            return writer.trigger(**trigger).foreachBatch(sink).start()
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+    return writer.trigger(**trigger).foreachBatch(sink).start()

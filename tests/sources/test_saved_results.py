@@ -1,8 +1,10 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from statloom.sources import stored_table
 from statloom.sources.outputs import Outputs
-from statloom.sources.stored_table import AppendedTable, StoredTable
+from statloom.sources.stored_table import AppendedTable, StoredTable, latest
 from tests.support import rows
 
 SCHEMA = "id int, value string"
@@ -24,31 +26,38 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, table, tmp_
     assert rows(outputs.read("result")) == [(3, "third")]
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), SCHEMA, "id div 10")
+def test_an_upsert_writes_only_its_batch(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, latest(["id"]))
     assert rows(stored.read()) == []
-    stored.upsert(0, table(SCHEMA, (1, "a"), (2, "b"), (11, "c")), ["id"])
-    untouched = {path for path in stored.read().inputFiles() if "part=1" in path}
-    stored.upsert(1, table(SCHEMA, (2, "B"), (21, "d")), ["id"])
-    stored.upsert(2, table(SCHEMA), ["id"])
-    assert rows(stored.read()) == [(1, "a"), (2, "B"), (11, "c"), (21, "d")]
-    assert untouched < set(stored.read().inputFiles())
-    assert [path.rsplit("/", 1)[1] for path in stored.superseded()] == ["part=0"]
+    stored.upsert(0, spark.range(500_000).withColumn("value", F.lit("old")))
+    stored.upsert(1, spark.range(499_990, 500_010).withColumn("value", F.lit("new")))
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet")) == 500_020
+    assert rows(stored.read().groupBy("value").count()) == [("new", 20), ("old", 499_990)]
+
+
+def test_compaction_merges_small_segments_and_leaves_a_large_one_alone(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_SEGMENTS", 3)
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, latest(["id"]))
+    stored.upsert(0, spark.range(50_000).withColumn("value", F.lit("old")))
+    large = set(stored.read().inputFiles())
+    for number, batch in enumerate([[(0, "a"), (1, "a")], [], [(1, "b"), (2, "b")], [(2, "c")]], 1):
+        stored.upsert(number, table(SCHEMA, *batch))
+    assert rows(stored.read().where("id < 4")) == [(0, "a"), (1, "b"), (2, "c"), (3, "old")]
+    assert large < set(stored.read().inputFiles()) and len(stored.superseded()) == 3
 
 
 def test_a_batch_counts_once_despite_replays_and_failures(spark, table, tmp_path):
-    def concatenate(old, new):
-        return old.union(new).groupBy("id").agg(F.concat_ws("", F.sort_array(F.collect_list("value"))).alias("value"))
+    def concatenate(versions):
+        return versions.groupBy("id").agg(F.concat_ws("", F.sort_array(F.collect_list("value"))).alias("value"))
 
-    stored = StoredTable(spark, str(tmp_path), SCHEMA, "id")
-    stored.upsert(0, table(SCHEMA, (1, "a")), ["id"], concatenate)
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, concatenate)
+    stored.upsert(0, table(SCHEMA, (1, "a")))
     with pytest.raises(Exception, match="stopped"):
-        stored.upsert(1, table(SCHEMA, (1, "b")), ["id"], lambda old, new: failing(concatenate(old, new)))
+        stored.upsert(1, failing(table(SCHEMA, (1, "b"))))
     assert rows(stored.read()) == [(1, "a")]
 
-    reopened_with_another_layout = StoredTable(spark, str(tmp_path), SCHEMA, "id + 5")
     for _ in range(2):
-        reopened_with_another_layout.upsert(1, table(SCHEMA, (1, "b")), ["id"], concatenate)
+        StoredTable(spark, str(tmp_path), SCHEMA, concatenate).upsert(1, table(SCHEMA, (1, "b")))
     assert rows(stored.read()) == [(1, "ab")]
 
 

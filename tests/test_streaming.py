@@ -81,3 +81,10 @@ def test_each_document_is_scored_once_despite_a_crash(spark, table, follow, tmp_
         follow(jobs.follow_documents, "documents", [dict(doc_id=1, text="BAD bad news")], **model)
     scores = follow(jobs.follow_documents, "documents", [dict(doc_id=2, text=None)], **model)["scores"]
     assert rows(scores, "doc_id", "known_tokens", "predicted") == [(1, 2, False), (2, 0, True)]
+
+
+def test_state_partitions_are_a_parameter_and_leave_the_session_alone(spark, follow, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    follow(jobs.follow_login_counts, "logins", logins(1, 1), state_partitions=3)
+    assert sorted(path.name for path in tmp_path.glob("out/login_counts/progress/state/0/[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
