@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,11 @@ def map_vectors(vector: Column | str, function: Callable[[np.ndarray], np.ndarra
     return mapped.asNondeterministic()(vector)
 
 
-def sum_batches(df: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
+def sum_batches(
+    df: DataFrame,
+    statistic: Callable[[pa.RecordBatch], np.ndarray],
+    add: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+) -> np.ndarray | None:
     """The flattened sum of a fixed-size statistic over all batches of `df`; None if it has no rows.
 
     Each task adds up its own batches and a tree of shuffles adds up the tasks, so at most `FAN_IN` arrays are
@@ -44,12 +49,12 @@ def sum_batches(df: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]
     """
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subtotal = sum(statistic(batch).ravel() for batch in batches if batch.num_rows)
-        if isinstance(subtotal, np.ndarray):
-            yield pa.record_batch({"sums": as_vectors(subtotal[None, :])})
+        parts = (statistic(batch).ravel() for batch in batches if batch.num_rows)
+        if (first := next(parts, None)) is not None:
+            yield pa.record_batch({"sums": as_vectors(reduce(add, parts, first)[None, :])})
 
     def in_order(parts: pa.Table) -> np.ndarray:
-        return as_matrix(parts.sort_by("part")["sums"]).sum(axis=0)
+        return reduce(add, as_matrix(parts.sort_by("part")["sums"]).copy())
 
     def across_tasks(key: tuple, parts: pa.Table) -> pa.Table:
         return pa.table({"sums": as_vectors(in_order(parts)[None, :]), "part": [key[0].as_py()]})

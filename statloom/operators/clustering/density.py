@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from statloom.functions.columns import all_present, as_column, finite
 from statloom.operators.clustering.components import connected_components
 from statloom.operators.clustering.points import Points
+from statloom.operators.joins import join_skewed_lookup
 from statloom.workspace import materialize
 
 MAX_GRID_DIMENSIONS = 3
@@ -155,8 +156,8 @@ def dbscan(df: DataFrame, key: str, columns: Sequence[str], radius: float, min_p
     clustered = materialize(cores.join(_cell_clusters(cores, grid), "cell").select("point_id", "cluster"))
     borders = sightings.join(lonely, "seeker").join(clustered, "point_id").groupBy("seeker").agg(F.min("cluster"))
     labels = clustered.withColumn("is_core", F.lit(True)).union(borders.withColumn("is_core", F.lit(False)))
-    labelled = points.join(labels, "point_id", "left").select("point", _kind(F.col("is_core")), "cluster")
-    return rows.join(labelled, "point").drop("point")
+    labelled = points.join(labels, "point_id", "left").select("point", "weight", _kind(F.col("is_core")), "cluster")
+    return join_skewed_lookup(rows, materialize(labelled), ["point"], "weight", "inner").drop("point", "weight")
 
 
 def _one_item_apart(points: DataFrame) -> DataFrame:

@@ -1,171 +1,97 @@
-"""Affinity propagation (Frey and Dueck, 2007) in the divide-and-conquer form of Zhang, Furtlehner and Sebag (2008).
+"""Affinity propagation (Frey and Dueck, 2007) as damped messages on the edges of the neighbour graph.
 
-Nearby points are dealt into blocks of bounded size, and each task passes messages within its block. The exemplars,
-weighted by their followers, go through the same again, until they fit one block or no longer get fewer.
+An edge holds how well a neighbour would suit a point as its exemplar (responsibility) and how available it is for that
+(availability). One window over each point's edges updates the first, and one over each candidate's edges the second.
+The graph bounds both.
 """
 
 from __future__ import annotations
 
-import math
+import warnings
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.batches import as_matrix, map_vectors
-from statloom.operators.clustering.points import Points, nearest, squared_distances
-from statloom.operators.ordered import number_rows_by
+from statloom.functions.randomness import uniform
+from statloom.operators.clustering.neighbours import curves_through, nearest_neighbours
+from statloom.operators.clustering.points import Points
 from statloom.operators.reshape import union_all
 from statloom.workspace import materialize
 
-BLOCK_SIZE = 400
-MAX_SHARED_EXEMPLARS = 20_000
+NEIGHBOURS = 20
 MAX_ITERATIONS = 200
-STABLE_ITERATIONS = 15
-_SAMPLE_SIZE = 1024
-_SHRINKS_ENOUGH = 0.9
-
-
-def _elect(similarity: np.ndarray, damping: float) -> np.ndarray:
-    """The indices of the exemplars, given similarities with each point's preference on the diagonal."""
-    size = len(similarity)
-    index = np.arange(size)
-    # Equally good candidates would otherwise take turns for ever.
-    similarity = similarity * (1 + 1e-6 * np.random.default_rng(0).random((size, size)))
-    responsibility, availability, update = np.zeros((3, size, size))
-    elected, unchanged = np.zeros(size, dtype=bool), 0
-    for _ in range(MAX_ITERATIONS):
-        np.add(availability, similarity, out=update)
-        favourite = update.argmax(axis=1)
-        best = update[index, favourite]
-        update[index, favourite] = -np.inf
-        runner_up = update.max(axis=1)
-        np.subtract(similarity, best[:, None], out=update)
-        update[index, favourite] = similarity[index, favourite] - runner_up
-        responsibility += (1 - damping) * (update - responsibility)
-
-        np.maximum(responsibility, 0, out=update)
-        update[index, index] = responsibility[index, index]
-        np.subtract(update.sum(axis=0), update, out=update)
-        backing = update[index, index]
-        np.minimum(update, 0, out=update)
-        update[index, index] = backing
-        availability += (1 - damping) * (update - availability)
-
-        evidence = responsibility[index, index] + availability[index, index]
-        unchanged = unchanged + 1 if np.array_equal(evidence > 0, elected) else 0
-        elected = evidence > 0
-        if elected.any() and unchanged * (1 - damping) >= STABLE_ITERATIONS / 2:
-            break
-    return np.flatnonzero(elected) if elected.any() else evidence.argmax(keepdims=True)
-
-
-def _cluster_block(block: pa.Table, preference: float) -> pa.Table:
-    """Add each point's `exemplar`: the member of its cluster with the least weighted squared distance to the rest."""
-    block = block.sort_by("point_id")
-    vectors, weights = as_matrix(block["vector"]), block["weight"].to_numpy()
-    leaders = np.arange(len(vectors))
-    if len(vectors) > 1:
-        squares = squared_distances(vectors, vectors)
-        similarity = -weights[:, None] * squares
-        np.fill_diagonal(similarity, preference)
-        elected = _elect(similarity, block["damping"][0].as_py())
-        clusters = squares[:, elected].argmin(axis=1)
-        for members in (np.flatnonzero(clusters == cluster) for cluster in np.unique(clusters)):
-            leaders[members] = members[np.argmin(weights[members] @ squares[np.ix_(members, members)])]
-    return block.append_column("exemplar", block["point_id"].take(leaders))
-
-
-def _median_similarity(vectors: np.ndarray, weights: np.ndarray) -> float:
-    """Minus the weighted median of the squared distances between different points."""
-    first, second = np.triu_indices(len(vectors), 1)
-    squares = squared_distances(vectors, vectors)[first, second]
-    return -float(np.quantile(squares, 0.5, weights=weights[first] * weights[second], method="inverted_cdf"))
-
-
-def _walk_order(vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The vectors, ordered by halving them again and again across their spread, so that neighbours stay close."""
-    if len(vectors) < 3:
-        return vectors
-    centred = vectors - vectors.mean(axis=0)
-    direction = centred.T @ (centred @ (centred.T @ random.standard_normal(len(vectors))))
-    halves = np.array_split(vectors[np.argsort(centred @ direction, kind="stable")], 2)
-    return np.vstack([_walk_order(half, random) for half in halves])
-
-
-def _in_blocks(candidates: DataFrame, most: int, sites: np.ndarray, block_size: int) -> DataFrame:
-    """Add `block`, which cuts each damping's candidates, in the order of their nearest sites, into even runs."""
-    if most <= block_size:
-        return candidates.withColumn("block", F.lit(0).cast("bigint"))
-    site = map_vectors("vector", lambda vectors: nearest(vectors, sites)[:, None], "bigint")[0]
-    ranked = number_rows_by(materialize(candidates.withColumn("site", site)), ["damping"], ["site", "point_id"])
-    run = F.ceil(F.col("n") / F.ceil(F.col("n") / block_size))
-    return ranked.select(*candidates.columns, F.floor((F.col("place") - 1) / run).alias("block"))
-
-
-def _run_level(blocks: DataFrame, block_count: int, preference: float) -> DataFrame:
-    """Cluster every block in a task, adding `exemplar`."""
-    # Blocks are few bytes but much work, so their number decides the tasks.
-    tasks = min(2 * block_count, 4 * blocks.sparkSession.sparkContext.defaultParallelism)
-    schema = blocks.withColumn("exemplar", F.col("point_id")).schema
-    grouped = blocks.repartition(tasks, "damping", "block").groupBy("damping", "block")
-    return materialize(grouped.applyInArrow(lambda block: _cluster_block(block, preference), schema))
-
-
-def _weighted_exemplars(level: DataFrame) -> DataFrame:
-    own_vector = F.first(F.when(F.col("point_id") == F.col("exemplar"), F.col("vector")), ignorenulls=True)
-    leaders = level.groupBy("damping", "exemplar").agg(own_vector.alias("vector"), F.sum("weight").alias("weight"))
-    return leaders.withColumnRenamed("exemplar", "point_id")
-
-
-def _follow_nearest(points: DataFrame, damping: float, exemplars: pa.Table) -> DataFrame:
-    own = exemplars.filter(pc.equal(exemplars["damping"], damping)).sort_by("point_id")
-    centres, names = as_matrix(own["vector"]), own["point_id"].to_numpy()
-    kind = points.schema["point_id"].dataType.simpleString()
-    followed = map_vectors("vector", lambda vectors: names[nearest(vectors, centres), None], kind)[0]
-    return points.withColumns({"damping": F.lit(damping), "cluster": followed})
-
-
-def _follow_chains(points: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    chains = levels[-1].select("damping", "point_id", "exemplar")
-    for level in reversed(levels[:-1]):
-        later = chains.toDF("damping", "exemplar", "final")
-        chains = level.join(later, ["damping", "exemplar"]).select("damping", "point_id", "final")
-    return points.join(chains.toDF("damping", "point_id", "cluster"), "point_id")
+# A result has settled once no more than this share of the points has joined or left the exemplars in any check, for as
+# many iterations as it takes the damped messages to renew themselves this often.
+SETTLED_SHARE, SETTLED_RENEWALS = 0.002, 2
+_ITERATIONS_PER_CHECK = 5
+
+_EDGE = ["damping", "point_id", "neighbour", "own", "similarity", "elected"]
+
+
+def _iterate(edges: DataFrame) -> DataFrame:
+    offers = "over (partition by damping, point_id order by offer desc rows between unbounded preceding and 1 following)"
+    rival = f"if(offer = first(offer) {offers}, nth_value(offer, 2) {offers}, first(offer) {offers})"
+    responsibility = f"damping * responsibility + (1 - damping) * (similarity - {rival}) as responsibility"
+    edges = edges.selectExpr("*", "similarity + availability as offer").selectExpr(*_EDGE, "availability", responsibility)
+    edges = edges.selectExpr("*", "if(own, responsibility, greatest(responsibility, 0)) as support")
+    backing = "least(sum(support) over (partition by damping, neighbour) - support, if(own, null, 0))"
+    return edges.selectExpr(*_EDGE, "responsibility", f"damping * availability + (1 - damping) * {backing} as availability")
+
+
+def _settle(edges: DataFrame, dampings: Sequence[float], n_points: int, max_iterations: int) -> DataFrame:
+    """Iterate each damping's edges until its exemplars stay the same; a point's own edge says if it is `elected`."""
+    calm, settled = dict.fromkeys(dampings, 0), []
+    for _ in range(0, max_iterations, _ITERATIONS_PER_CHECK):
+        for _ in range(_ITERATIONS_PER_CHECK):
+            edges = _iterate(edges)
+        elected = F.expr("own and responsibility + availability > 0")
+        edges = materialize(edges.withColumns({"changed": elected != F.col("elected"), "elected": elected}))
+        for damping, changes, any_elected in edges.groupBy("damping").agg(F.count_if("changed"), F.max("elected")).collect():
+            is_calm = any_elected and changes <= SETTLED_SHARE * n_points
+            calm[damping] = calm[damping] + _ITERATIONS_PER_CHECK if is_calm else 0
+            if round(calm[damping] * (1 - damping), 9) >= SETTLED_RENEWALS:
+                settled.append(edges.where(F.col("damping") == damping))
+                del calm[damping]
+        if not calm:
+            return union_all(settled)
+        edges = edges.where(F.col("damping").isin(*calm))
+    warnings.warn(f"The exemplars had not settled after {max_iterations} iterations at damping {[*calm]}.", stacklevel=3)
+    return union_all([*settled, edges])
 
 
 def exemplar_clusters(
     points: Points,
     dampings: Sequence[float] = (0.7,),
     preference: float | None = None,
-    block_size: int = BLOCK_SIZE,
+    neighbours: int = NEIGHBOURS,
+    max_iterations: int = MAX_ITERATIONS,
     seed: int = 0,
 ) -> DataFrame:
-    """The points once per `damping`, with the id of their exemplar as `cluster`.
+    """The points once per `damping`, with the id of their exemplar as `cluster`; a warning says if one did not settle.
 
-    Similarity is minus the squared distance. A lower `preference` gives fewer exemplars; the default is the median
-    similarity. A point follows its nearest exemplar or, if there are too many to send to every task, the one that
-    its own exemplars chose from level to level.
+    Similarity is minus the squared distance, counted once per copy of a point. A lower `preference` gives fewer
+    exemplars; the default is the mean similarity of all points. A point follows the nearest exemplar among its
+    `neighbours`, so more of those allow larger clusters, and it stands alone if there is none.
     """
-    dampings = [float(damping) for damping in dampings]
-    candidates = points.table.withColumn("damping", F.explode(F.lit(dampings)))
+    dampings = [float(damping) for damping in dict.fromkeys(dampings)]
     if points.count < 2:
-        return candidates.withColumn("cluster", F.col("point_id"))
-    sample, weights = points.sample(_SAMPLE_SIZE, seed)
-    preference = _median_similarity(sample, weights) if preference is None else preference
-    sites = _walk_order(sample, np.random.default_rng(seed))
-
-    levels, remaining, before = [], points.count, math.inf
-    while before > block_size and remaining < _SHRINKS_ENOUGH * before:
-        blocks = _in_blocks(candidates, remaining, sites, block_size)
-        levels.append(_run_level(blocks, len(dampings) * math.ceil(remaining / block_size), preference))
-        candidates, elected = _weighted_exemplars(levels[-1]), levels[-1].where("point_id = exemplar")
-        before, remaining = remaining, max(count for _, count in elected.groupBy("damping").count().collect())
-
-    if remaining > MAX_SHARED_EXEMPLARS:
-        return _follow_chains(points.table, levels)
-    exemplars = elected.toArrow()
-    return union_all(_follow_nearest(points.table, damping, exemplars) for damping in dampings)
+        return points.table.select("*", F.explode(F.lit(dampings)).alias("damping"), F.col("point_id").alias("cluster"))
+    preference = -2 * points.moments()[1].trace() if preference is None else preference
+    graph = nearest_neighbours(points, neighbours, curves_through(points, seed))
+    itself = points.table.select("point_id", "point_id", F.lit(float(preference)))
+    # Equally good candidates would otherwise take turns for ever.
+    nudge = 1 + 1e-3 * uniform("point_id", "neighbour", seed=seed, purpose="exemplar ties")
+    edges = graph.selectExpr("point_id", "neighbour", "-weight * cost as similarity").union(itself).withColumns(
+        {
+            "similarity": F.col("similarity") * nudge,
+            "own": F.col("point_id") == F.col("neighbour"),
+            "elected": F.lit(False),
+            "responsibility": F.lit(0.0),
+            "availability": F.lit(0.0),
+        }
+    )
+    edges = _settle(edges.withColumn("damping", F.explode(F.lit(dampings))), dampings, points.count, max_iterations)
+    standing = edges.selectExpr("*", "max(elected) over (partition by damping, neighbour) as stands").where("stands or own")
+    choices = standing.groupBy("damping", "point_id").agg(F.expr("max_by(neighbour, (stands, own, similarity)) as cluster"))
+    return points.table.join(choices, "point_id")

@@ -1,29 +1,35 @@
-"""Euclidean silhouettes. MLlib's evaluator offers only squared distances, which give different scores.
+"""Silhouettes, by Euclidean and by squared distance.
 
-The exact score needs the distance between every two distinct points. That work is cut into square tiles of bounded
-size and dealt across the cluster. No pair becomes a row: a tile returns at most four partial means per point.
+The exact Euclidean score needs the distance between every two distinct points. That work is cut into square tiles of
+bounded size and dealt across the cluster, and each tile serves the points on both its sides. No pair becomes a row: a
+tile returns at most four partial means per point. The score by squared distance needs only each cluster's mean and
+spread, so use that to compare many clusterings.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import all_present
 from statloom.operators.batches import as_matrix
-from statloom.operators.joins import with_group_aggregates
+from statloom.operators.clustering.kmeans import cluster_spread
+from statloom.operators.clustering.points import squared_distances
+from statloom.operators.joins import as_lookup, with_group_aggregates
 from statloom.operators.ordered import number_rows
 from statloom.workspace import materialize, small_table
 
 TILE_SIZE = 16_384
 _MIN_TILE_SIZE = 256
 _DISTANCES_AT_ONCE = 250_000
+_SUMS_PER_TILE = 2**22
 _MAX_TASKS = 100_000
 _CELLS_PER_GAP = 24
 
@@ -41,50 +47,66 @@ def _distances(left: np.ndarray, right: np.ndarray, right_squares: np.ndarray) -
     return np.sqrt(squares, out=squares)
 
 
-def _tile_means(tile: pa.Table) -> pa.Table:
-    """What the tile's targets add to each scored point's mean distance to their clusters.
+def _partial_means(points: pa.Table, sums: np.ndarray, clusters: pa.Table) -> pa.Table:
+    """What the points' summed distances to some clusters add to their mean distances to those.
 
-    Targets come in cluster order, so only the first and last cluster can continue in another tile. Of the clusters
-    in between, a point needs just its own and the nearest.
+    Clusters come in order, so only the first and last can continue in another tile. Of those in between, a point needs
+    just its own and the nearest.
     """
-    targets = tile.filter(pc.invert(tile["scored"])).sort_by("place")
-    clusters, starts = np.unique(targets["cluster_no"].to_numpy(), return_index=True)
-    weights, sizes = targets["weight"].to_numpy().astype(float), targets["size"].to_numpy()[starts]
-    origin = as_matrix(targets["vector"]).mean(axis=0)
-    vectors = as_matrix(targets["vector"]) - origin
-    squares, parts = (vectors**2).sum(axis=1), []
-    for scored in tile.filter(tile["scored"]).combine_chunks().to_batches(1 + _DISTANCES_AT_ONCE // len(targets)):
-        distances = _distances(as_matrix(scored["vector"]) - origin, vectors, squares)
-        own = scored["cluster_no"].to_numpy()[:, None] == clusters
-        means = np.add.reduceat(distances * weights, starts, axis=1) / np.maximum(sizes - own, 1)
-        wanted = own.copy()
-        wanted[:, [0, -1]] = True
-        wanted[np.arange(len(means)), np.where(wanted, np.inf, means).argmin(axis=1)] = True
-        rows, columns = np.nonzero(wanted)
-        figures = scored["place"].to_numpy()[rows], clusters[columns], own[wanted], means[wanted]
-        parts.append(pa.record_batch(list(figures), names=["place", "to", "own", "part"]))
-    return pa.Table.from_batches(parts).combine_chunks()
+    numbers = clusters["cluster_no"].to_numpy()
+    own = points["cluster_no"].to_numpy()[:, None] == numbers
+    means = sums / np.maximum(clusters["size"].to_numpy() - own, 1)
+    wanted = own.copy()
+    wanted[:, [0, -1]] = True
+    wanted[np.arange(len(means)), np.where(wanted, np.inf, means).argmin(axis=1)] = True
+    rows, columns = np.nonzero(wanted)
+    figures = points["place"].to_numpy()[rows], numbers[columns], own[wanted], means[wanted]
+    return pa.table(list(figures), names=["place", "to", "own", "part"])
+
+
+def _tile_means(tile: pa.Table) -> pa.Table:
+    """The partial means of the points on both sides of a tile. One on the diagonal has one side, and is halved."""
+    left, right = (tile.filter(pc.equal(tile["block"], tile[side])).sort_by("place") for side in ("row", "column"))
+    diagonal = tile["row"][0] == tile["column"][0]
+    (_, left_starts, left_cluster), (_, right_starts, right_cluster) = (
+        np.unique(side["cluster_no"].to_numpy(), return_index=True, return_inverse=True) for side in (left, right)
+    )
+    left_weights, right_weights = (side["weight"].to_numpy().astype(float) for side in (left, right))
+    origin = as_matrix(right["vector"]).mean(axis=0)
+    left_vectors, right_vectors = (as_matrix(side["vector"]) - origin for side in (left, right))
+    squares, step = (right_vectors**2).sum(axis=1), 1 + _DISTANCES_AT_ONCE // len(right)
+    to_right, to_left = np.zeros((len(left), len(right_starts))), np.zeros((len(right), len(left_starts)))
+    for start, end in pairwise(np.union1d(np.arange(0, len(left), step), [*left_starts, len(left)])):
+        first, done = (start, end) if diagonal else (0, 0)
+        distances = _distances(left_vectors[start:end], right_vectors[first:], squares[first:])
+        cuts = np.maximum(right_starts[right_cluster[first] :] - first, 0)
+        to_right[start:end, right_cluster[first] :] = np.add.reduceat(distances * right_weights[first:], cuts, axis=1)
+        to_left[done:, left_cluster[start]] += left_weights[start:end] @ distances[:, done - first :]
+    if diagonal:
+        return _partial_means(left, to_right + to_left, left.take(left_starts))
+    sides = (left, to_right, right.take(right_starts)), (right, to_left, left.take(left_starts))
+    return pa.concat_tables([_partial_means(*side) for side in sides])
 
 
 def _in_cluster_order(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give every clustered point a `place`, and add where its cluster and its clustering start and their sizes."""
     placed = number_rows(labelled.where(all_present("cluster")), [*by, "cluster", "point_id"])
-    placed = with_group_aggregates(placed, [*by, "cluster"], cluster_no=F.min("place"), size=F.sum("weight"))
-    return materialize(with_group_aggregates(placed, by, start=F.min("place"), points=F.count("*")))
+    placed = with_group_aggregates(placed, [*by, "cluster"], True, cluster_no=F.min("place"), size=F.sum("weight"))
+    return materialize(with_group_aggregates(placed, by, True, start=F.min("place"), points=F.count("*")))
 
 
 def _dealt_into_tiles(placed: DataFrame, tile_size: int) -> DataFrame:
-    """Copy each point into one row of its clustering's tiles to be scored, and into one column to be a target."""
+    """Copy each point into the tiles in which its block meets every block of its clustering."""
     cores = placed.sparkSession.sparkContext.defaultParallelism
-    distances = placed.agg(F.sum(F.col("points").cast("double"))).first()[0] or 0
-    # Large tiles mean fewer copies, but a small job should still have a few tiles per core.
-    side = min(tile_size, max(_MIN_TILE_SIZE, int(math.sqrt(distances / (4 * cores)))))
-    copies = placed.withColumn("other", F.expr(f"explode(sequence(0, (points - 1) div {side}))"))
-    block = f"(place - start) div {side}"
-    roles = f"stack(2, true, {block}, other, false, other, {block}) as (scored, row, column)"
-    tasks = min(max(2 * cores, int(distances / side**2)), _MAX_TASKS)
-    dealt = copies.selectExpr("start", roles, "place", "cluster_no", "size", "weight", "vector")
-    return dealt.repartition(tasks, *_TILE)
+    distances, clusters = placed.selectExpr("nvl(sum(points / 2), 0)", "count_if(place = cluster_no)").first()
+    # Large tiles mean fewer copies, but their sums must fit in memory, and a small job should have a few per core.
+    roomy = max(math.isqrt(_SUMS_PER_TILE), _SUMS_PER_TILE // max(clusters, 1))
+    side = min(tile_size, roomy, max(_MIN_TILE_SIZE, int(math.sqrt(distances / (4 * cores)))))
+    others = f"explode(sequence(0, (points - 1) div {side})) as other"
+    copies = placed.selectExpr("*", f"(place - start) div {side} as block", others)
+    tile = "start", "least(block, other) as row", "greatest(block, other) as column"
+    dealt = copies.selectExpr(*tile, "block", "place", "cluster_no", "size", "weight", "vector")
+    return dealt.repartition(min(max(2 * cores, int(distances / side**2)), _MAX_TASKS), *_TILE)
 
 
 def silhouettes(labelled: DataFrame, by: Sequence[str] = (), tile_size: int = TILE_SIZE) -> DataFrame:
@@ -111,6 +133,43 @@ def mean_silhouette(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
     return silhouettes(labelled, by).groupBy(*by).agg(mean.alias("silhouette"))
 
 
+def _nearest_spreads(points: pa.Table, clusters: pa.Table) -> pa.Table:
+    """Each point's mean squared distance to the rest of its own cluster and to the nearest other, among these."""
+    a, b = np.full((2, len(points)), np.inf)
+    if len(points) and len(clusters):
+        sizes = clusters["size"].to_numpy()
+        squares = squared_distances(as_matrix(points["vector"]), as_matrix(clusters["centre"]))
+        own = points["label"].to_numpy()[:, None] == clusters["label"].to_numpy()
+        means = (squares * sizes + clusters["inertia"].to_numpy()) / np.maximum(sizes - own, 1)
+        a, b = (means.min(axis=1, where=among, initial=np.inf) for among in (own & (sizes > 1), ~own))
+    return points.select(["clustering", "point_id", "weight"]).append_column("a", [a]).append_column("b", [b])
+
+
+def mean_squared_silhouette(labelled: DataFrame, by: Sequence[str], tile_size: int = 1024) -> DataFrame:
+    """(by, silhouette): each clustering's exact mean score with squared distances, which for 0/1 vectors count the
+    differing places. Points meet the summaries of clusters, never each other. Noise and loners are as in `silhouettes`.
+    """
+    rows = labelled.where(all_present("cluster")).withColumn("clustering", F.xxhash64(F.lit(0), *by))
+    spread = materialize(cluster_spread(rows, ["clustering"]))
+    counts = [F.ceil(count / tile_size) for count in (F.count("*"), F.count_distinct("cluster"))]
+    shapes = as_lookup(rows.groupBy(*by, "clustering").agg(*counts).toDF(*by, "clustering", "rows", "columns"))
+
+    def tiled(side: DataFrame, key: str, own: str, other: str, *columns: str) -> GroupedData:
+        places = f"pmod(xxhash64({key}), {own}) as {own}", f"explode(sequence(0, {other} - 1)) as {other}"
+        dealt = side.join(shapes, "clustering").selectExpr("clustering", *places, "xxhash64(cluster) as label", *columns)
+        # Both sides come from one table, so their columns need identities of their own.
+        return dealt.toDF(*dealt.columns).groupBy("clustering", "rows", "columns")
+
+    points = tiled(rows, "point_id", "rows", "columns", "point_id", "weight", "vector")
+    parts = points.cogroup(tiled(spread, "cluster", "columns", "rows", "size", "centre", "inertia")).applyInArrow(
+        _nearest_spreads, f"{rows.select('clustering', 'point_id', 'weight').schema.toNullable().toDDL()}, a double, b double"
+    )
+    nearest = parts.groupBy("clustering", "point_id", "weight").agg(F.min("a").alias("a"), F.min("b").alias("b"))
+    score = F.when(F.col("a") < math.inf, F.expr("nvl(try_divide(b - a, greatest(a, b)), 0)")).otherwise(0.0)
+    mean = (F.sum(score * F.col("weight")) / F.sum("weight")).alias("silhouette")
+    return nearest.where(F.col("b") < math.inf).join(shapes, "clustering").groupBy(*by).agg(mean)
+
+
 def coarsen(labelled: DataFrame, spread: DataFrame, dimensions: int) -> DataFrame:
     """Merge the points of the k-means clusters in `spread` into fine grid cells, each at its centre of mass.
 

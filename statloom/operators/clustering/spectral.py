@@ -1,26 +1,34 @@
-"""Spectral clustering of the full Gaussian similarity graph, without ever forming it.
+"""Spectral clustering of the neighbour graph, whose edges weigh by Gaussian similarity.
 
-The graph is factored through a bounded set of landmarks, W = C K^-1 C', where C holds each point's similarities to
-the landmarks and K theirs to each other (the Nystrom method of Fowlkes, Belongie, Chung and Malik, 2004). Degrees
-and eigenvectors then follow from two passes over the points. With every point a landmark, the result is exact.
+The leading eigenvectors of the normalised graph come from power iteration on a block of vectors. Each step is a join
+of the vectors with the edges and a sum per point. Shifting the steps by the roots of a Chebyshev polynomial suppresses
+the unwanted eigenvalues in few of them (Zhou, Saad, Tiago and Chelikowsky, 2006).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import warnings
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.randomness import uniform
 from statloom.operators.batches import as_matrix, map_vectors, sum_batches
 from statloom.operators.clustering.kmeans import kmeans
-from statloom.operators.clustering.points import Points, squared_distances
+from statloom.operators.clustering.neighbours import curves_through, nearest_neighbours
+from statloom.operators.clustering.points import Points
+from statloom.operators.joins import as_lookup, total
 from statloom.workspace import materialize
 
-LANDMARKS = 512
-REGULARISATION = 0.1
+NEIGHBOURS = 30
+REGULARISATION = 0.01
+MAX_CYCLES = 30
+_STEPS_PER_CYCLE = 8
+_RESIDUAL = 1e-3
+_TINY = 1e-150
 
 
 def _directions(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -28,52 +36,78 @@ def _directions(vectors: np.ndarray, k: int) -> np.ndarray:
     return vectors[:, :k] / np.maximum(np.linalg.norm(vectors[:, :k], axis=1, keepdims=True), np.finfo(float).tiny)
 
 
-def _embedding(points: Points, dimensions: int, gamma: float, landmarks: int, seed: int) -> Callable:
-    """The function from vectors to their direction among the leading eigenvectors of the normalised graph."""
-    sites, _ = points.sample(landmarks, seed)
-    table = points.table.select("vector", "weight")
-
-    def similarities(vectors: np.ndarray) -> np.ndarray:
-        return np.exp(-gamma * squared_distances(vectors, sites))
-
-    def site_degrees(batch: pa.RecordBatch) -> np.ndarray:
-        weights = batch["weight"].to_numpy()
-        return np.append(weights.sum(), weights @ similarities(as_matrix(batch["vector"])))
-
-    spectrum, basis = np.linalg.eigh(similarities(sites))
-    reliable = spectrum > 1e-8 * spectrum[-1]
-    root = basis[:, reliable] / np.sqrt(spectrum[reliable])
-    (total_weight,), reach = np.split(sum_batches(table, site_degrees), [1])
-    degree_weights = root @ (root.T @ reach)
-    # A stray point is tied to little but itself, which makes it a perfect cluster. Padding every degree takes that
-    # away and hardly touches real clusters (Qin and Rohe, 2013).
-    padding = 1 + REGULARISATION * (reach @ degree_weights) / total_weight
+def _normalised_graph(points: Points, neighbours: int, gamma: float, seed: int) -> DataFrame:
+    """(point_id, neighbour, factor) in both directions, and for each point an edge to itself with a null factor."""
+    affinity = (F.exp(-gamma * F.col("cost")) * F.col("weight") * F.col("neighbour_weight")).alias("affinity")
+    ends = "stack(2, point_id, neighbour, weight, neighbour, point_id, neighbour_weight) as (point_id, neighbour, weight)"
+    graph = nearest_neighbours(points, neighbours, curves_through(points, seed))
+    edges = materialize(graph.select(affinity, F.expr(ends)).dropDuplicates(["point_id", "neighbour"]))
+    # A few stray points are tied to little but each other, which makes them a perfect cluster. Padding every degree
+    # takes that away and hardly touches real clusters (Qin and Rohe, 2013).
+    padding = REGULARISATION * total(edges, F.sum("affinity")) / total(points.table, F.sum("weight")) + _TINY
+    degree = F.expr("sum(affinity) over (partition by point_id)") + F.col("weight") * padding
+    itself = "stack(2, point_id, neighbour, affinity, point_id, point_id, null) as (point_id, neighbour, affinity)"
+    both = edges.withColumn("degree", degree).selectExpr("degree", itself).dropDuplicates(["point_id", "neighbour"])
+    other_degree = "max(if(point_id = neighbour, degree, null)) over (partition by neighbour)"
+    return as_lookup(both.selectExpr("point_id", "neighbour", f"affinity / sqrt(degree * {other_degree}) as factor"))
+
+
+def _step(graph: DataFrame, block: DataFrame, shift: float) -> DataFrame:
+    """Multiply a block of vectors, one column each, by the graph less `shift` on its diagonal."""
+    sums = ", ".join(f"sum(factor * {name}) as {name}" for name in block.columns[1:])
+    shifted = graph.join(block, "point_id").fillna(-float(shift), ["factor"])
+    return shifted.groupBy("neighbour").agg(F.expr(f"struct({sums}) as x")).selectExpr("neighbour as point_id", "x.*")
+
+
+def _best_rotation(graph: DataFrame, block: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The combinations of the block's vectors that come closest to eigenvectors, their values and their residuals."""
+    width, packed = len(block.columns) - 1, F.array(*block.columns[1:])
+    pairs = block.select("point_id", packed.alias("x")).join(
+        _step(graph, block, 0).select("point_id", packed.alias("y")), "point_id"
+    )
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
-        to_sites = similarities(as_matrix(batch["vector"]))
-        degrees = np.maximum(to_sites @ degree_weights, 0) + padding
-        scaled = to_sites * np.sqrt(batch["weight"].to_numpy() / degrees)[:, None]
-        return scaled.T @ scaled
-
-    values, vectors = np.linalg.eigh(root.T @ sum_batches(table, products).reshape(len(sites), -1) @ root)
-    projection = (root @ (vectors / np.sqrt(np.maximum(values, 1e-12))))[:, ::-1][:, :dimensions]
-
-    def embed(vectors: np.ndarray) -> np.ndarray:
-        # Scaling a row's similarities keeps its direction, and stops those of a remote point from all rounding to 0.
-        squares = squared_distances(vectors, sites)
-        return _directions(np.exp(-gamma * (squares - squares.min(axis=1, keepdims=True))) @ projection, dimensions)
-
-    return embed
+        both = as_matrix(batch["both"])
+        return both.T @ both
+
+    sums = sum_batches(pairs.select(F.concat("x", "y").alias("both")), products).reshape(2 * width, -1)
+    sizes, axes = np.linalg.eigh(sums[:width, :width])
+    independent = sizes > 1e-12 * sizes[-1]
+    basis = axes[:, independent] / np.sqrt(sizes[independent])
+    values, vectors = np.linalg.eigh(basis.T @ sums[:width, width:] @ basis)
+    values, rotation = values[::-1], basis @ vectors[:, ::-1]
+    residuals = np.sqrt(np.abs((rotation * (sums[width:, width:] @ rotation)).sum(axis=0) - values**2))
+    return np.pad(rotation, [(0, 0), (0, width - len(values))]), values, residuals
+
+
+def _eigenvectors(points: Points, graph: DataFrame, count: int, seed: int) -> DataFrame:
+    """(point_id, vector): each point's entries in the leading eigenvectors, of which `count` are accurate."""
+    names = [f"x{number}" for number in range(2 * count)]
+    draws = [(uniform("point_id", seed=seed, purpose=f"eigenvector {name}") - 0.5).alias(name) for name in names]
+    block = points.table.select("point_id", *draws)
+    for _ in range(MAX_CYCLES):
+        rotation, values, residuals = _best_rotation(graph, block)
+        rotated = block.select("point_id", map_vectors(F.array(*names), rotation.__rmatmul__).alias("vector"))
+        if residuals[:count].max() < _RESIDUAL:
+            return rotated
+        # Eigenvalues from -1 to here are suppressed. A lower limit would let the first vector drown the others.
+        unwanted = max(min(values[-1], values[:count][-1] - 0.01), 0.2)
+        block = rotated.selectExpr("point_id", *[f"vector[{number}] as {name}" for number, name in enumerate(names)])
+        for root in np.polynomial.chebyshev.chebpts1(_STEPS_PER_CYCLE):
+            block = _step(graph, block, (root + 1) * (unwanted + 1) / 2 - 1)
+        block = materialize(block)
+    warnings.warn(f"The eigenvectors had not settled after {MAX_CYCLES * _STEPS_PER_CYCLE} steps.", stacklevel=3)
+    return rotated
 
 
 def spectral(
-    points: Points, ks: Sequence[int], gamma: float = 1.0, landmarks: int = LANDMARKS, seed: int = 0
+    points: Points, ks: Sequence[int], gamma: float = 1.0, neighbours: int = NEIGHBOURS, seed: int = 0
 ) -> DataFrame:
     """The points once per `k`, clustered by k-means on k eigenvectors of the graph exp(-gamma * distance ** 2)."""
     ks = [k for k in ks if 1 <= k <= points.count]
-    if not ks:
-        return points.labelled(ks, np.asarray)
-    coordinates = map_vectors("vector", _embedding(points, max(ks), gamma, landmarks, seed))
-    embedded = materialize(points.table.withColumns({"original": F.col("vector"), "vector": coordinates}))
+    if max(ks, default=1) == 1:
+        return kmeans(points, ks, seed=seed)
+    coordinates = _eigenvectors(points, _normalised_graph(points, neighbours, gamma, seed), max(*ks, 10), seed)
+    embedded = materialize(points.table.withColumnRenamed("vector", "original").join(coordinates, "point_id"))
     labelled = kmeans(Points(embedded, points.count), ks, seed=seed, view=_directions)
     return labelled.drop("vector").withColumnRenamed("original", "vector")

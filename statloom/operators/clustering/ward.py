@@ -1,8 +1,8 @@
-"""Ward's hierarchical clustering in two phases, as in BIRCH (Zhang, Ramakrishnan and Livny, 1996).
+"""Ward's hierarchical clustering by merging reciprocal nearest neighbours (Sumengen and others, 2021).
 
-Spark first summarises all points into a bounded number of tight cells, each with its exact weight and mean. Ward's
-criterion needs nothing else, so merging cells is exact from there on. With no more points than cells, every point
-is its own cell and the whole hierarchy is exact.
+Under Ward's criterion a merge never brings a cluster closer to a third one. All pairs of clusters that are each other's
+nearest can therefore be merged at once, which takes a steady share of the clusters away in every pass. Only the top of
+the hierarchy, four clusters per cluster asked for, is put in order locally.
 """
 
 from __future__ import annotations
@@ -10,20 +10,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from statloom.operators.batches import as_matrix, sum_batches
-from statloom.operators.clustering.kmeans import cluster_sums
-from statloom.operators.clustering.points import Points, nearest, squared_distances
+from statloom.operators.batches import as_matrix
+from statloom.operators.clustering.components import connected_components
+from statloom.operators.clustering.neighbours import Curves, curves_through, nearest_neighbours
+from statloom.operators.clustering.points import Points, squared_distances
+from statloom.operators.joins import total
+from statloom.operators.reshape import union_all
+from statloom.workspace import materialize, small_table
 
-MAX_CELLS = 1024
+
+def _merge_costs(squares: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How much the union of any two clusters would raise the sum of squared distances to the means."""
+    return squares / (1 / weights[:, None] + 1 / weights)
 
 
 def _merges(means: np.ndarray, weights: np.ndarray) -> list[tuple[int, int]]:
     """The pairs of cells that Ward's method unites, cheapest first, found along chains of nearest neighbours."""
     weights = weights.astype(float)
-    costs = squared_distances(means, means) / (1 / weights[:, None] + 1 / weights)
+    costs = _merge_costs(squared_distances(means, means), weights)
     costs = np.maximum(costs, costs.T)
     np.fill_diagonal(costs, np.inf)
     found, chain = [], [0]
@@ -56,20 +63,36 @@ def _cuts(merges: Sequence[tuple[int, int]], ks: Sequence[int]) -> np.ndarray:
     return np.column_stack([cuts[k] for k in ks])
 
 
-def ward(points: Points, ks: Sequence[int], max_cells: int = MAX_CELLS, seed: int = 0) -> DataFrame:
+def _merge_reciprocal(clusters: Points, curves: Curves, most: int) -> Points:
+    """One pass. A union takes the lesser id of its two parts, and names the other as `absorbed`."""
+    nearest = materialize(nearest_neighbours(clusters, 1, curves, _merge_costs).select("point_id", "neighbour", "cost"))
+    # The dearest merges wait, since they may be among the last `most`, which the cuts have to undo.
+    ceiling = total(nearest.orderBy(F.desc("cost")).limit(2 * most), F.min("cost"))
+    partner = F.when(F.col("cost") <= ceiling, F.col("neighbour")).otherwise(F.col("point_id"))
+    pairs = clusters.table.join(nearest, "point_id").withColumn("pair", F.sort_array(F.array("point_id", partner)))
+    parts = pairs.groupBy("pair").agg(F.expr("sort_array(collect_list(struct(point_id, weight, vector))) as parts"))
+    united = parts.selectExpr("parts[0] as a", "get(parts, 1) as b").selectExpr(
+        "a.point_id",
+        "nvl(zip_with(a.vector, b.vector, (x, y) -> x + (y - x) * b.weight / (a.weight + b.weight)), a.vector) as vector",
+        "a.weight + nvl(b.weight, 0) as weight",
+        "b.point_id as absorbed",
+    )
+    table = materialize(united)
+    return Points(table, table.count())
+
+
+def ward(points: Points, ks: Sequence[int], seed: int = 0) -> DataFrame:
     """The points once per `k`, in nested partitions of k clusters; a k above the number of points is left out."""
-    ks = [k for k in ks if 1 <= k <= min(points.count, max_cells)]
+    ks = [k for k in ks if 1 <= k <= points.count]
     if not ks:
         return points.labelled(ks, np.asarray)
-    sites, _ = points.sample(max_cells, seed)
-
-    def cell_sums(batch: pa.RecordBatch) -> np.ndarray:
-        vectors = as_matrix(batch["vector"])
-        return cluster_sums(vectors, batch["weight"].to_numpy(), nearest(vectors, sites), len(sites))
-
-    sums = sum_batches(points.table.select("vector", "weight"), cell_sums).reshape(len(sites), -1)
-    occupied = sums[:, 0] > 0
-    sites, sums = sites[occupied], sums[occupied]
-    ks = [k for k in ks if k <= len(sites)]
-    cuts = _cuts(_merges(sums[:, 1:] / sums[:, :1], sums[:, 0]), ks)
-    return points.labelled(ks, lambda vectors: cuts[nearest(vectors, sites)])
+    clusters, curves, links = points, curves_through(points, seed), [points.table.selectExpr("point_id", "point_id absorbed")]
+    while clusters.count > 4 * max(ks):
+        clusters = _merge_reciprocal(clusters, curves, max(ks))
+        links.append(clusters.table.select("point_id", "absorbed").dropna())
+    top = clusters.table.toArrow().sort_by("point_id")
+    cuts = _cuts(_merges(as_matrix(top["vector"]), top["weight"].to_numpy()), ks).tolist()
+    labels = [(name, *cut) for name, row in zip(top["point_id"].to_pylist(), cuts) for cut in zip(ks, row)]
+    schema = f"top {points.table.schema['point_id'].dataType.simpleString()}, k int, cluster int"
+    members = points.table.join(connected_components(union_all(links)).toDF("point_id", "top"), "point_id")
+    return members.join(F.broadcast(small_table(members.sparkSession, labels, schema)), "top").drop("top")

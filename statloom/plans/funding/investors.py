@@ -13,7 +13,7 @@ from statloom.operators.clustering.density import dbscan_indicators
 from statloom.operators.clustering.exemplars import exemplar_clusters
 from statloom.operators.clustering.kmeans import cluster_spread, elbow_curve, kmeans
 from statloom.operators.clustering.points import Points, collapse, label_rows, number_segments
-from statloom.operators.clustering.silhouette import mean_silhouette
+from statloom.operators.clustering.silhouette import mean_squared_silhouette
 from statloom.operators.clustering.spectral import spectral
 from statloom.operators.clustering.ward import ward
 from statloom.operators.joins import with_group_aggregates
@@ -71,7 +71,7 @@ class Portfolios:
     def exemplars(self, damping: float = 0.7, preference: float | None = None) -> DataFrame:
         """The investor that each one follows as its `exemplar`, and the size of that following."""
         labelled = exemplar_clusters(self.points, [damping], preference)
-        sized = with_group_aggregates(materialize(labelled), ["cluster"], cluster_size=F.sum("weight"))
+        sized = with_group_aggregates(materialize(labelled), ["cluster"], measure=True, cluster_size=F.sum("weight"))
         is_exemplar = (F.col(INVESTOR) == F.col("cluster")).alias("is_exemplar")
         return self._investors(sized).select(INVESTOR, F.col("cluster").alias("exemplar"), is_exemplar, "cluster_size")
 
@@ -83,8 +83,9 @@ class Portfolios:
     ) -> DataFrame:
         """Rank every method and setting by exact mean silhouette, with its number of clusters and of noise points.
 
-        `silhouette` is over the investors in a cluster. The ranking `score` counts noise as 0, so that a method
-        cannot win by leaving out everyone who is hard to place. A single cluster has neither.
+        The distance between two investors is the number of categories that only one of them has backed. `silhouette`
+        is over the investors in a cluster. The ranking `score` counts noise as 0, so that a method cannot win by
+        leaving out everyone who is hard to place. A single cluster has neither.
         """
         points = self.points
         methods = {
@@ -107,7 +108,7 @@ class Portfolios:
             F.sum("weight").alias("investors"),
             F.expr("sum(if(cluster is null, weight, 0))").alias("noise"),
         )
-        scored = sizes.join(mean_silhouette(labelled, trial), trial, "left")
+        scored = sizes.join(mean_squared_silhouette(labelled, trial), trial, "left")
         scored = scored.withColumn("score", F.expr("silhouette * (investors - noise) / investors"))
         trials = sum(len(settings) for _, _, settings in methods.values())
         return top_k(scored, trials, [F.round("score", 12).desc_nulls_last(), *trial]).select("place", *scored.columns)

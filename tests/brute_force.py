@@ -37,10 +37,10 @@ def best_kmeans_inertia(points: np.ndarray, k: int, runs: int = 20) -> float:
     return min(costs)
 
 
-def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def silhouettes(points: np.ndarray, labels: np.ndarray, power: int = 1) -> np.ndarray:
     _, own = np.unique(labels, return_inverse=True)
     sizes, scores = np.bincount(own), []
-    for row, cluster in zip(distances(points), own):
+    for row, cluster in zip(distances(points) ** power, own):
         sums = np.bincount(own, row)
         a, b = sums[cluster] / max(sizes[cluster] - 1, 1), np.delete(sums / sizes, cluster).min()
         scores.append((b - a) / max(a, b) if sizes[cluster] > 1 and max(a, b) > 0 else 0.0)
@@ -63,6 +63,27 @@ def ward_partitions(points: np.ndarray) -> dict[int, np.ndarray]:
     return partitions
 
 
+def ward_inertias(points: np.ndarray) -> dict[int, float]:
+    """The inertia of exact Ward clustering for every number of clusters, from the costs of its merges."""
+    means, sizes, costs, one = points.copy(), np.ones(len(points)), [], 0
+
+    def cheapest(cluster: int) -> tuple[int, float]:
+        rises = ((means - means[cluster]) ** 2).sum(axis=1) / (1 / sizes + 1 / sizes[cluster])
+        rises[cluster] = np.inf
+        return rises.argmin(), rises.min()
+
+    while len(means) > 1:
+        other, cost = cheapest(one)
+        if cheapest(other)[1] < cost:
+            one = other
+            continue
+        means[one] = np.average(means[[one, other]], axis=0, weights=sizes[[one, other]])
+        sizes[one] += sizes[other]
+        means, sizes, one = np.delete(means, other, axis=0), np.delete(sizes, other), one - (other < one)
+        costs.append(cost)
+    return dict(zip(range(len(points) - 1, 0, -1), np.cumsum(sorted(costs))))
+
+
 def dbscan(ids: list, points: np.ndarray, radius: float, min_points: int) -> dict:
     near = distances(points) <= radius
     core = near.sum(axis=1) >= min_points

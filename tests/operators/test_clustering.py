@@ -2,13 +2,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from statloom.operators.clustering import density
-from statloom.operators.clustering import kmeans as kmeans_module
+from statloom.operators.clustering import components, density
 from statloom.operators.clustering.components import connected_components
 from statloom.operators.clustering.exemplars import exemplar_clusters
 from statloom.operators.clustering.kmeans import cluster_spread, elbow_curve, kmeans
+from statloom.operators.clustering.neighbours import curves_through, nearest_neighbours
 from statloom.operators.clustering.points import collapse, label_rows, number_segments
-from statloom.operators.clustering.silhouette import coarsen, mean_silhouette, silhouettes
+from statloom.operators.clustering.silhouette import coarsen, mean_silhouette, mean_squared_silhouette, silhouettes
 from statloom.operators.clustering.spectral import spectral
 from statloom.operators.clustering.ward import ward
 from statloom.operators.pca import principal_components
@@ -20,6 +20,7 @@ PLANTED = np.repeat(np.arange(4), 60)
 BLOBS = np.array([[0, 0], [9, 0], [0, 9], [9, 9]])[PLANTED] + RANDOM.normal(size=(240, 2)) * 0.6
 # A third of these rows are copies of one point.
 CLOUD = np.vstack([RANDOM.lognormal(size=(400, 2)), np.ones((200, 2))])
+OVERLAPPING = 2 * RANDOM.normal(size=(6, 4))[RANDOM.integers(0, 6, 5200)] + RANDOM.normal(size=(5200, 4))
 
 
 class Sample:
@@ -43,20 +44,19 @@ def test_kmeans_recovers_planted_clusters_in_order_of_their_first_row(table):
     assert list(sample.labels(number_segments(kmeans(sample.points, [4])), column="segment")[4]) == list(PLANTED)
 
 
-def test_kmeans_converges_on_all_points_when_started_from_a_small_sample(table, monkeypatch):
-    monkeypatch.setattr(kmeans_module, "SAMPLE_SIZE", 150)
-    sample = Sample(table, CLOUD)
+@pytest.mark.parametrize("matrix", [CLOUD, OVERLAPPING])
+def test_kmeans_converges_and_is_as_tight_as_many_plain_runs(table, matrix):
+    sample = Sample(table, matrix)
     labelled = kmeans(sample.points, [3, 6])
     inertias = dict(rows(elbow_curve(cluster_spread(labelled))))
     for k, labels in sample.labels(labelled).items():
         assert len(set(labels)) == k
-        assert brute_force.share_nearest_own_mean(CLOUD, labels) >= 0.99
-        assert inertias[k] == pytest.approx(brute_force.inertia(CLOUD, labels))
-        assert inertias[k] <= 1.1 * brute_force.best_kmeans_inertia(CLOUD, k)
+        assert brute_force.share_nearest_own_mean(matrix, labels) >= 0.99
+        assert inertias[k] == pytest.approx(brute_force.inertia(matrix, labels))
+        assert inertias[k] <= 1.1 * brute_force.best_kmeans_inertia(matrix, k)
 
 
-def test_kmeans_finds_a_few_remote_points_that_a_uniform_sample_would_miss(table, monkeypatch):
-    monkeypatch.setattr(kmeans_module, "SAMPLE_SIZE", 50)
+def test_kmeans_finds_a_few_remote_points(table):
     matrix = np.vstack([np.random.default_rng(1).normal(size=(3000, 2)), [[500, 0], [0, -500]]])
     sample = Sample(table, matrix)
     assert sorted(np.bincount(sample.labels(kmeans(sample.points, [3]))[3])) == [1, 1, 3000]
@@ -69,40 +69,54 @@ def test_no_more_clusters_than_distinct_points(table, clusterer):
     assert {k: len(set(labels)) for k, labels in found.items()} == {1: 1, 2: 2}
 
 
-def test_ward_is_exact_while_every_point_has_its_own_cell(table):
+def test_ward_equals_merging_one_pair_at_a_time(table):
     matrix = CLOUD[340:440]
     sample, expected = Sample(table, matrix), brute_force.ward_partitions(matrix)
     for k, labels in sample.labels(ward(sample.points, range(2, 11))).items():
         assert same_partition(labels, expected[k])
 
 
-def test_ward_over_few_cells_still_merges_the_cheapest_pair(table):
-    sample = Sample(table, BLOBS)
-    found = sample.labels(ward(sample.points, range(2, 7), max_cells=30))
-    assert same_partition(found[4], PLANTED)
-    for k in range(2, 6):
-        rise = brute_force.inertia(BLOBS, found[k]) - brute_force.inertia(BLOBS, found[k + 1])
-        assert rise == pytest.approx(brute_force.merge_costs(BLOBS, found[k + 1]).min())
+def test_ward_over_many_overlapping_points_is_as_tight_as_the_exact_hierarchy(table):
+    sample, exact = Sample(table, OVERLAPPING), brute_force.ward_inertias(OVERLAPPING)
+    found = sample.labels(ward(sample.points, range(2, 11)))
+    spread = {k: brute_force.inertia(OVERLAPPING, labels) for k, labels in found.items()}
+    assert all(spread[k] <= 1.1 * exact[k] for k in range(2, 11))
+    for k in range(2, 10):
+        assert spread[k] - spread[k + 1] == pytest.approx(brute_force.merge_costs(OVERLAPPING, found[k + 1]).min())
+
 
+def test_the_neighbour_graph_holds_most_true_neighbours(table):
+    points = Sample(table, OVERLAPPING).points
+    found = to_pandas(nearest_neighbours(points, 10, curves_through(points))).groupby("point_id").neighbour.agg(set)
+    true = [np.linalg.norm(OVERLAPPING - point, axis=1).argsort()[1:11] for point in OVERLAPPING[:500]]
+    assert found.map(len).eq(10).all() and len(found) == len(OVERLAPPING)
+    assert np.mean([len(found[number] & set(others)) / 10 for number, others in enumerate(true)]) >= 0.9
 
-@pytest.mark.parametrize("landmarks", [300, 120])
-def test_spectral_clustering_separates_rings(table, landmarks):
+
+@pytest.mark.parametrize("neighbours", [30, 100])
+def test_spectral_clustering_separates_rings(table, neighbours):
     ring, angle = np.repeat([0, 1], 150), np.linspace(0, 4 * np.pi, 300)
     sample = Sample(table, (1 + 3 * ring[:, None]) * np.column_stack([np.cos(angle), np.sin(angle)]))
-    assert same_partition(sample.labels(spectral(sample.points, [2], landmarks=landmarks))[2], ring)
+    assert same_partition(sample.labels(spectral(sample.points, [2], neighbours=neighbours))[2], ring)
 
 
-@pytest.mark.parametrize("block_size, shared", [(400, 100), (50, 100), (50, 0)])
-def test_exemplars_are_members_of_the_planted_clusters(table, monkeypatch, block_size, shared):
-    monkeypatch.setattr("statloom.operators.clustering.exemplars.MAX_SHARED_EXEMPLARS", shared)
+def test_exemplars_are_members_of_the_planted_clusters(table):
     sample = Sample(table, BLOBS)
-    labelled = exemplar_clusters(sample.points, [0.7, 0.9], block_size=block_size)
+    labelled = exemplar_clusters(sample.points, [0.7, 0.9], neighbours=60)
     for exemplars in sample.labels(labelled, "damping").values():
         assert same_partition(exemplars, PLANTED)
         assert list(exemplars[exemplars]) == list(exemplars)
 
 
-def test_components_of_long_chains_and_a_hub(spark):
+def test_exemplars_that_have_not_settled_are_reported(table):
+    points = Sample(table, BLOBS).points
+    with pytest.warns(UserWarning, match="not settled after 5 iterations"):
+        assert exemplar_clusters(points, max_iterations=5).count() == len(BLOBS)
+
+
+@pytest.mark.parametrize("last_task_edges", [0, 10**6])
+def test_components_of_long_chains_and_a_hub(spark, monkeypatch, last_task_edges):
+    monkeypatch.setattr(components, "LAST_TASK_EDGES", last_task_edges)
     scrambled = "id * 7919 % 3001"
     chains = spark.range(3000).where("id % 1000 != 999").selectExpr(scrambled, "(id + 1) * 7919 % 3001")
     hub = spark.range(4000, 5500).selectExpr("id", "5000L")
@@ -151,6 +165,8 @@ def test_silhouettes_across_tiles_with_copies_loners_and_noise(table):
     assert found.silhouette.values == pytest.approx(brute_force.silhouettes(matrix, clusters)[found.point_id])
     assert list(found.point_id[found.a.isna()]) == [40] and len(found) == 22
     assert rows(silhouettes(df.withColumn("cluster", F.lit(1)))) == []
+    by_squares = mean_squared_silhouette(df.withColumn("k", F.lit(8)), ["k"], tile_size=3)
+    assert rows(by_squares) == [(8, pytest.approx(brute_force.silhouettes(matrix, clusters, power=2).mean()))]
 
 
 def test_coarse_cells_keep_the_mean_silhouette(table):
