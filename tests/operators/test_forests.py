@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators import evaluation
 from statloom.operators.forest_nodes import node_table
-from statloom.operators.forest_tuning import SearchPlan, search
+from statloom.operators.forest_tuning import SearchPlan, SettingsGrid, refine, search
 from statloom.operators.forests import ForestSettings, experiment
 from tests.support import rows, to_pandas
 
@@ -23,7 +23,10 @@ def planted(spark):
 
 def test_a_planted_signal_is_found_and_predicted(planted):
     with experiment(planted, "id", "class", FEATURES, 0.3) as study:
-        forest = study.fit(ForestSettings(max_depth=100))
+        with pytest.warns(UserWarning, match="grown to depth 30"):
+            (deepest,) = SettingsGrid([10], [40, 100], [2]).all()
+        forest = study.fit(deepest)
+        assert deepest.max_depth == 30
         assert forest.strong_features(0.5) == forest.strong_features(2.0) == ["signal"]
         assert forest.importances()["flat"] == 0 and sum(forest.importances().values()) == pytest.approx(1)
         assert study.accuracy(forest, study.rows, F.col("is_test"))[0] > 0.97
@@ -48,6 +51,18 @@ def test_search_prefers_settings_that_can_learn(planted):
     assert best == [("grid", 4, 1.0), ("random", 4, 1.0)] and found.candidates.count() == 5
 
 
+def test_the_refined_grid_is_centred_on_the_random_winner(planted):
+    space = {"trees": [3], "max_depth": [1, 4], "min_leaf": [11], "bootstrap": [True]}
+    plan = SearchPlan.of(2, ranges=space, grid=space)
+    with experiment(planted, "id", "class", FEATURES, 0.3, folds=2) as study:
+        searched = search(study, FEATURES, plan).candidates.where("stage = 'random' and best").first()
+        grid = to_pandas(refine(study, FEATURES, plan, [3, 5]).candidates, "min_leaf", "trees")
+    assert list(zip(grid.min_leaf, grid.trees)) == [(leaf, trees) for leaf in (9, 11, 13) for trees in (3, 5)]
+    shared = ["trees", "max_depth", "min_leaf", "accuracy_1", "accuracy_2"]
+    assert grid[grid.is_centre][shared].values.tolist() == [[searched[name] for name in shared]]
+    assert list(grid.index[grid.best]) == [grid.mean_accuracy.idxmax()] == list(grid.test_accuracy.dropna().index)
+
+
 def test_the_node_table_routes_rows_as_the_model_does(planted):
     with experiment(planted, "id", "class", FEATURES, 0.3) as study:
         tree = study.fit(ForestSettings(trees=1, max_depth=2), ["signal"])

@@ -64,6 +64,7 @@ def test_early_funding_matters_most_in_both_forests(features):
 def test_more_flexible_forests_fit_the_training_rows_better(features):
     curves = to_pandas(outcomes.accuracy_curves(features)).set_index(["curve", "setting"])
     assert curves.train_accuracy["depth", 20] > curves.train_accuracy["depth", 1]
+    assert curves.train_accuracy["depth", 20] > curves.test_accuracy["depth", 20] + 0.05
     assert curves.train_accuracy["leaf_share", 0.05] >= curves.train_accuracy["leaf_share", 0.45]
     assert curves.test_accuracy["trees", 201] >= 0.75 and len(curves) == 9
 
@@ -131,11 +132,11 @@ def test_the_sweep_scores_the_same_clusterings_that_the_methods_give(portfolios,
     sweep = to_pandas(portfolios.rank_methods(), "place").set_index(["method", "setting"])
     assert sweep.score.dropna().round(9).is_monotonic_decreasing and len(sweep) == 34
     spectral = to_pandas(portfolios.spectral_clusters(), "investor_name").segment.values
-    assert sweep.silhouette["spectral", 5] == pytest.approx(brute_force.silhouettes(points, spectral).mean())
+    assert sweep.silhouette["spectral", 5] == pytest.approx(brute_force.silhouettes(points, spectral, power=2).mean())
     assert sweep.silhouette["spectral", 5] > 0.9 * sweep.silhouette["kmeans", 5]
 
     followers = to_pandas(portfolios.exemplars(), "investor_name")
-    scores = brute_force.silhouettes(points, followers.exemplar)
+    scores = brute_force.silhouettes(points, followers.exemplar, power=2)
     assert sweep.silhouette["exemplar", 0.7] == pytest.approx(scores.mean())
     assert set(followers.exemplar) == set(followers.investor_name[followers.is_exemplar])
     assert followers.cluster_size.equals(followers.groupby("exemplar").exemplar.transform("size"))
