@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import all_present, quoted, zero_if_tiny
 from statloom.functions.distributions import normal_cdf, normal_density
+from statloom.operators.features import code_table, with_codes
 from statloom.operators.joins import as_lookup
 from statloom.operators.profile import column_pairs
 from statloom.operators.reshape import wide_to_long
-from statloom.workspace import small_table
+from statloom.workspace import concurrently, small_table
 
 # Keeps a value that lies on a bin's lower edge in that bin despite rounding.
 _EDGE_SLACK = 1e-9
@@ -65,14 +66,33 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int | None = 10) ->
     return figures.select("column_name", "bin_no", "bin_low", "bin_high", "bin_centre", "n", "pct")
 
 
-def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
-    """The number of rows in each occupied cell of a bins-by-bins grid, for every two columns."""
-    pairs = list(combinations(sorted(columns), 2))
-    binned = df.select(*[axis.bin_no() for axis in _axes(df, columns, bins)])
+def binned_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 10) -> DataFrame:
+    """The occupied cells of a bins-by-bins grid for each pair of numeric columns, with their lower edges, their number
+    of rows and its percent of the rows that have both values. A column paired with itself gives its histogram.
+    """
+    axes = {axis.column: axis for axis in _axes(df, sorted({name for pair in pairs for name in pair}), bins)}
+    binned = df.select(*[axis.bin_no() for axis in axes.values()])
     cells = column_pairs(binned, pairs).groupBy("pair", F.col("x").alias("bin_a"), F.col("y").alias("bin_b"))
-    column_a, column_b = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
-    counts = cells.agg(F.count("*").alias("n"))
-    return counts.select(column_a.alias("column_a"), column_b.alias("column_b"), "bin_a", "bin_b", "n")
+    labels, edges = [], []
+    for side, names in zip("ab", zip(*pairs)):
+        low, high = (F.lit([getattr(axes[name], end) for name in names])[F.col("pair")] for end in ("low", "high"))
+        labels.append(F.lit(list(names))[F.col("pair")].alias(f"column_{side}"))
+        edges.append((low + F.col(f"bin_{side}") * (high - low) / bins).alias(f"low_{side}"))
+    pct = 100.0 * F.col("n") / F.sum("n").over(Window.partitionBy("pair"))
+    return cells.agg(F.count("*").alias("n")).select(*labels, "bin_a", "bin_b", *edges, "n", pct.alias("pct"))
+
+
+def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
+    """The number of rows in each occupied cell of a bins-by-bins grid, for every two columns.
+
+    A text counts as its position among the column's sorted distinct values, and null text as -1.
+    """
+    texts = [name for name, kind in df.dtypes if name in columns and kind == "string"]
+    tables = concurrently(df.sparkSession, lambda name: code_table(df, name, "_code"), texts)
+    coded = df
+    for name, codes in zip(texts, tables):
+        coded = with_codes(coded, codes).drop(name).withColumnRenamed("_code", name)
+    return binned_pairs(coded, list(combinations(sorted(columns), 2)), bins).drop("low_a", "low_b", "pct")
 
 
 def density_curves(df: DataFrame, column: str, by: Sequence[str], points: int = 100) -> DataFrame:

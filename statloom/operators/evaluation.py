@@ -31,7 +31,8 @@ def confusion_matrix(df: DataFrame, truth: str, prediction: str) -> DataFrame:
     counts = materialize(pairs.groupBy(*sides).agg(F.count("*").alias("n")))
     seen = counts.select(F.explode(F.array(*sides))).distinct()
     classes = [name for (name,) in collect_at_most(seen, MAX_MATRIX_CLASSES, "classes")]
-    cells = small_table(df.sparkSession, [(a, b) for a in classes for b in classes], pairs.schema)
+    listed = small_table(df.sparkSession, [(classes,)], f"classes array<{seen.dtypes[0][1]}>")
+    cells = listed.select(*[F.explode("classes").alias(side) for side in sides])
     return cells.join(counts, sides, "left").fillna(0, ["n"])
 
 

@@ -12,6 +12,7 @@ from statloom.operators import moments
 from statloom.operators.joins import with_group_aggregates
 from statloom.operators.ordered import number_rows
 from statloom.operators.quantiles import exact_median
+from statloom.workspace import fits_broadcast
 
 
 def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,7 +47,7 @@ def code_table(df: DataFrame, column: str, name: str) -> DataFrame:
 def with_codes(df: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the code from a `code_table`. Null and unknown values get -1."""
     column, name = codes.columns
-    return df.join(codes, column, "left").fillna(-1, [name])
+    return df.join(codes.hint("broadcast" if fits_broadcast(codes) else "merge"), column, "left").fillna(-1, [name])
 
 
 def substring_flags(column: str, needles: Mapping[str, str]) -> dict[str, Column]:

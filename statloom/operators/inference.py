@@ -80,7 +80,9 @@ def two_sample_t(
 
 
 def _outcome_counts(df: DataFrame, outcome: str, arm: str, arms: Sequence, by: Sequence[str]) -> DataFrame:
-    counts = _two_arms(df, F.col(outcome).cast("boolean"), arm, arms, by, n=F.count, yes=F.count_if)
+    value = F.col(outcome).cast("double")
+    is_yes = F.when(~value.isin(0, 1), F.raise_error(f"{outcome} must be boolean, 0 or 1.")).otherwise(value == 1)
+    counts = _two_arms(df, is_yes, arm, arms, by, n=F.count, yes=F.count_if)
     rates = {f"rate_{side}": F.try_divide(f"yes_{side}", f"n_{side}") for side in "ab"}
     return counts.where("n_a > 0 and n_b > 0").withColumns(rates)
 
@@ -160,12 +162,13 @@ def pairwise_z(groups: DataFrame, key: str, alpha: float = 0.01, fixed_n: int |
 def significant_pairs(groups: DataFrame, key: str, alpha: float = 0.01) -> DataFrame:
     """The rejected rows of `pairwise_z`, with their `significant_share` of all pairs.
 
-    Pairs that are clearly short of the critical value are dropped in the join, before any tail is computed.
+    Pairs that are clearly short of the critical value are dropped in the join, before any tail is computed. No pair is
+    stored: one pass only counts them, and another streams them out.
     """
     groups = materialize(groups)
     near_critical = NormalDist().inv_cdf(1 - alpha / 2) - 1e-6
     candidates = _mean_differences(groups, key, None).where(F.abs("z") > near_critical)
-    rejected = materialize(_decide_on_z(candidates, alpha)).where("rejected")
+    rejected = _decide_on_z(candidates, alpha).where("rejected")
     all_pairs = total(groups, F.count("*") * (F.count("*") - 1.0) / 2)
     return rejected.withColumn("significant_share", F.try_divide(total(rejected, F.count("*")), all_pairs))
 

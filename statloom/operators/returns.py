@@ -16,6 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.batches import as_matrix
+
+# Beyond this, the binomial coefficients of the basis overflow.
+MAX_PERIODS = 1000
 _CELLS_PER_CHUNK = 1_000_000
 _MAX_HALVINGS = 60
 _ROUNDING = 8 * np.finfo(float).eps
@@ -96,6 +100,8 @@ def _without_leading_zeros(rows: np.ndarray) -> np.ndarray:
 
 def rates_of_return(flows: np.ndarray) -> np.ndarray:
     """For each row of flows at times 0, 1, ..., the rate above -1 nearest zero that discounts them to 0, or NaN."""
+    if flows.shape[1] > MAX_PERIODS + 1:
+        raise ValueError(f"A series may have at most {MAX_PERIODS} periods.")
     usable = np.isfinite(flows).all(axis=1) & flows.any(axis=1)
     # Rates from 0 up are roots in 1 / (1 + r); negative rates are roots of the reversed flows in 1 + r.
     gain = 1 / _largest_roots(_without_leading_zeros(flows[usable])) - 1
@@ -105,6 +111,16 @@ def rates_of_return(flows: np.ndarray) -> np.ndarray:
     return rates
 
 
+def irr(flows: Column | str) -> Column:
+    """The rate per period of equally long arrays of flows at times 0, 1, ...; null if one is null or no rate exists."""
+
+    @F.arrow_udf("double")
+    def solve(series: pa.Array) -> pa.Array:
+        return pa.array(rates_of_return(as_matrix(series)), from_pandas=True)
+
+    return solve.asNondeterministic()(flows)
+
+
 def _running_rates(outlay: pa.Array, flows: pa.Array, final_flows: pa.Array) -> pa.Array:
     """For each investment and period k, the rate of: the outlay, k - 1 ordinary flows, and the k-th final flow."""
     lengths = flows.value_lengths().to_numpy()

@@ -60,6 +60,10 @@ class Series:
         """The total so far; null where the row's own value is."""
         return F.when(as_column(value).isNotNull(), F.sum(value).over(self._so_far))
 
+    def recent(self, value: Column | str, rows: int) -> Column:
+        """The non-null values of the last `rows` rows as an array, this row's last."""
+        return F.collect_list(value).over(self._ordered.rowsBetween(1 - rows, Window.currentRow))
+
     def rolling_sum(self, value: Column | str, rows: int, min_rows: int | None = None) -> Column:
         """The total of the last `rows` rows; null unless `min_rows` of them, by default all, have a value."""
         frame = self._ordered.rowsBetween(1 - rows, Window.currentRow)

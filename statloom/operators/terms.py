@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.columns import tokens
-from statloom.operators.joins import join_skewed_lookup, total
+from statloom.functions.columns import quoted, tokens
+from statloom.operators.joins import as_lookup, join_skewed_lookup, total
 from statloom.operators.ordered import number_rows
 from statloom.workspace import materialize
 
@@ -35,8 +35,11 @@ def document_frequencies(documents: DataFrame, text: str) -> DataFrame:
     return held.groupBy("term").agg(F.count("*").alias("df"))
 
 
-def _document_count(documents: DataFrame, text: str) -> Column:
-    return total(documents, F.count(text))
+def _stored_bags(documents: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame, Column]:
+    """Tokenise once: the bags, and from them the document frequencies and the number of documents with a text."""
+    bags = materialize(term_bags(documents.select(key, text), text))
+    frequencies = bags.select(F.explode("bag.term").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+    return bags, frequencies, total(bags, F.count("bag"))
 
 
 def bag_of_words(documents: DataFrame, key: str, text: str, min_documents: int | float = 1) -> DataFrame:
@@ -44,21 +47,25 @@ def bag_of_words(documents: DataFrame, key: str, text: str, min_documents: int |
 
     `term_index` is the term's position, from 0, in the sorted vocabulary.
     """
-    needed = _document_count(documents, text) * min_documents if isinstance(min_documents, float) else min_documents
-    vocabulary = number_rows(document_frequencies(documents, text).where(F.col("df") >= needed), ["term"])
-    counts = term_counts(term_bags(documents.select(key, text), text))
-    known = join_skewed_lookup(counts, vocabulary, ["term"], "df", "inner")
+    bags, frequencies, n_documents = _stored_bags(documents, key, text)
+    needed = n_documents * min_documents if isinstance(min_documents, float) else min_documents
+    vocabulary = number_rows(frequencies.where(F.col("df") >= needed), ["term"])
+    known = join_skewed_lookup(term_counts(bags), vocabulary, ["term"], "df", "inner")
     return known.select(key, "term", (F.col("place") - 1).alias("term_index"), "n")
 
 
 def tfidf(documents: DataFrame, key: str, text: str, stop_words: Sequence[str] = ()) -> DataFrame:
     """(key, term, tf, df, weight), where a document's weights tf * (ln((1 + N) / (1 + df)) + 1) have unit length."""
-    counts = term_counts(term_bags(documents.select(key, text), text))
-    counts = counts.where(F.col("term").isNotNull() & ~F.col("term").isin(*stop_words))
+    bags, frequencies, n_documents = _stored_bags(documents, key, text)
     # Most terms occur in a single document and need no looking up.
-    shared = materialize(document_frequencies(documents, text).where(F.col("df") > 1))
-    weighted = join_skewed_lookup(counts, shared, ["term"], "df", "left").fillna(1, ["df"])
-    raw = F.col("n") * (F.log((_document_count(documents, text) + 1) / (F.col("df") + 1)) + 1)
-    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
-    weight = (F.col("raw") / length).alias("weight")
-    return weighted.withColumn("raw", raw).select(key, "term", F.col("n").alias("tf"), "df", weight)
+    shared = materialize(frequencies.where(F.col("df") > 1))
+    raw = F.col("n") * (F.log((n_documents + 1) / (F.col("df") + 1)) + 1)
+
+    def weighted(rows: DataFrame) -> DataFrame:
+        counts = term_counts(rows).where(F.col("term").isNotNull() & ~F.col("term").isin(*stop_words))
+        return join_skewed_lookup(counts, shared, ["term"], "df", "left").fillna(1, ["df"]).withColumn("raw", raw)
+
+    # The squares are summed before the shuffle, so one row per document moves instead of one per term.
+    lengths = weighted(bags).groupBy(key).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("length"))
+    scaled = weighted(bags.join(as_lookup(lengths), key))
+    return scaled.selectExpr(quoted(key), "term", "n as tf", "df", "raw / length as weight")

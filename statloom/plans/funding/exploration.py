@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import EXACT_INTEGER, all_present, whole_number, without_placeholders
+from statloom.operators.charts import binned_pairs
 from statloom.operators.inference import pairwise_z, rejection_summary
 from statloom.operators.joins import flag_membership, total
 from statloom.operators.moments import group_moments
@@ -76,6 +79,17 @@ def leading_regions(companies: DataFrame, investments: DataFrame, k: int = 10) -
     return stack_labelled(leaders, "side").select("side", "place", *columns)
 
 
+def span_distributions(milestones: DataFrame) -> DataFrame:
+    """Two charts of the spans: the `matrix` of all pairs, and histograms of the companies that `waited` for funding."""
+    spans = materialize(milestones.select(*SPANS))
+    waits = [(name, name) for name in ("found_to_fund_days", "first_to_last_fund_days")]
+    charts = {
+        "matrix": binned_pairs(spans, list(combinations_with_replacement(sorted(SPANS), 2))),
+        "waited": binned_pairs(spans.where("found_to_fund_days > 0"), waits),
+    }
+    return stack_labelled(charts, "chart")
+
+
 def span_quartiles(master: DataFrame) -> DataFrame:
     """The exact quartiles, in days, of each span between milestones, per company status."""
     spans = master.where(all_present("status")).withColumns(span_days())

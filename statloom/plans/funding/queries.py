@@ -42,6 +42,11 @@ def milestone_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.span_quartiles(inputs.master(spark, data_dir))
 
 
+def milestone_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms and pairwise densities of the days between companies' milestones."""
+    return exploration.span_distributions(company_milestones(spark, data_dir))
+
+
 def funding_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's declared funding beside the recorded one."""
     return exploration.reconcile_funding(*read_tables(spark, data_dir, "companies", "rounds", "investments"))

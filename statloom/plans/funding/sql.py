@@ -1,6 +1,6 @@
 """The funding results as DuckDB SQL."""
 
-from statloom.plans.sql import normal_tail, zero_if_tiny
+from statloom.plans.sql import binned, normal_tail, zero_if_tiny
 
 
 def _day(text: str) -> str:
@@ -251,3 +251,24 @@ LEFT JOIN (SELECT row_id, total_usd FROM ({_DECLARED})) USING (row_id)
 LEFT JOIN recorded USING (company_name)
 WHERE company_name IS NOT NULL QUALIFY row_id = min(row_id) OVER (PARTITION BY company_name)
 """
+
+
+def _span_chart(chart: str, companies: str, pairs: str) -> str:
+    spans = f"SELECT company_name, COLUMNS('_days$')::DOUBLE FROM milestones WHERE {companies}"
+    cells = binned(f"FROM ({spans}) UNPIVOT (x FOR column_name IN (COLUMNS('_days$')))")
+    return f"""
+    SELECT '{chart}' AS chart, a.column_name AS column_a, b.column_name AS column_b, a.bin AS bin_a, b.bin AS bin_b,
+        a.lo + a.bin * (a.hi - a.lo) / 10 AS low_a, b.lo + b.bin * (b.hi - b.lo) / 10 AS low_b, count(*) AS n
+    FROM ({cells}) a JOIN ({cells}) b USING (company_name) WHERE {pairs} GROUP BY ALL
+    """
+
+
+_WAITS = "a.column_name = b.column_name AND a.column_name IN ('found_to_fund_days', 'first_to_last_fund_days')"
+
+MILESTONE_DISTRIBUTIONS = f"""
+WITH milestones AS MATERIALIZED ({COMPANY_MILESTONES})
+SELECT *, 100 * n / sum(n) OVER (PARTITION BY chart, column_a, column_b) AS pct FROM (
+    {_span_chart("matrix", "true", "a.column_name <= b.column_name")}
+    UNION ALL {_span_chart("waited", "found_to_fund_days > 0", _WAITS)}
+)
+"""

@@ -17,8 +17,11 @@ def region_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_region_months(align_metrics(metric_lines(spark, data_dir)))
 
 
-def panel(spark: SparkSession, data_dir: str, tax_sheet_dir: str | None = None) -> DataFrame:
-    """The panel, built from the tables or with the taxes from a folder of per-state CSV exports instead."""
+def panel(
+    spark: SparkSession, data_dir: str, tax_sheet_dir: str | None = None, aligned: DataFrame | None = None
+) -> DataFrame:
+    """The panel, built from the tables, or with the taxes from per-state CSV exports or metrics already `aligned`."""
     readings, insurance = read_tables(spark, data_dir, "mortgage_rates", "state_insurance")
     sheets = read_tax_sheets(spark, tax_sheet_dir) if tax_sheet_dir else read_table(spark, data_dir, "county_taxes")
-    return build_panel(region_months(spark, data_dir), readings, sheets, insurance)
+    months = region_months(spark, data_dir) if aligned is None else fill_region_months(aligned)
+    return build_panel(months, readings, sheets, insurance)

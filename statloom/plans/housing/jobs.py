@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statloom.operators.profile import null_counts
 from statloom.plans.housing import inputs, markets, metrics, refresh, screening
-from statloom.plans.housing.cash_flows import Assumptions, cash_flows, returns
+from statloom.plans.housing.cash_flows import Assumptions, backtest_purchases, cash_flows, returns
 from statloom.plans.housing.panel import read_panel
 from statloom.sources.outputs import Outputs, Tables
-from statloom.workspace import side_by_side
+from statloom.workspace import cached, side_by_side
 
 
 def _saved_panel(spark: SparkSession, panel_dir: str) -> DataFrame:
@@ -25,9 +25,9 @@ def load_metric_files(spark: SparkSession, csv_dir: str, out_dir: str, encoding:
     return Outputs(spark, out_dir).publish_all({"metrics": long})
 
 
-def refresh_metrics(spark: SparkSession, data_dir: str, out_dir: str, buckets: int = 8) -> Tables:
+def refresh_metrics(spark: SparkSession, data_dir: str, out_dir: str) -> Tables:
     """Merge all delivered lines into the stored long table. Run it again after a stop or when more lines arrive."""
-    table = refresh.metric_table(spark, f"{out_dir}/stored_metrics", buckets)
+    table = refresh.metric_table(spark, f"{out_dir}/stored_metrics")
     refresh.merge_deliveries(inputs.metric_lines(spark, data_dir), table)
     return {"stored_metrics": table.read()}
 
@@ -35,12 +35,12 @@ def refresh_metrics(spark: SparkSession, data_dir: str, out_dir: str, buckets: i
 def save_panel(spark: SparkSession, data_dir: str, out_dir: str, tax_sheet_dir: str | None = None) -> Tables:
     """Build the region-by-month panel and save it as headed CSV, with the null counts found before cleaning."""
     outputs = Outputs(spark, out_dir)
-    gaps = null_counts(metrics.align_metrics(inputs.metric_lines(spark, data_dir)))
-    saved = side_by_side(
-        spark,
-        lambda: outputs.publish_csv("null_counts", gaps),
-        lambda: outputs.publish_csv("panel", inputs.panel(spark, data_dir, tax_sheet_dir)),
-    )
+    with cached(metrics.align_metrics(inputs.metric_lines(spark, data_dir))) as aligned:
+        saved = side_by_side(
+            spark,
+            lambda: outputs.publish_csv("null_counts", null_counts(aligned)),
+            lambda: outputs.publish_csv("panel", inputs.panel(spark, data_dir, tax_sheet_dir, aligned)),
+        )
     return dict(zip(("null_counts", "panel"), saved))
 
 
@@ -57,6 +57,14 @@ def model_returns(spark: SparkSession, panel_dir: str, out_dir: str, **assumptio
     return Outputs(spark, out_dir).publish_all({"returns": returns(flows, terms)})
 
 
+def backtest_panel(
+    spark: SparkSession, panel_dir: str, out_dir: str, holding_months: int = 36, **assumptions
+) -> Tables:
+    """Rank the regions of a saved panel by return, for every purchase month. Options are the fields of `Assumptions`."""
+    ranked = backtest_purchases(_saved_panel(spark, panel_dir), holding_months, Assumptions(**assumptions))
+    return Outputs(spark, out_dir).publish_all({"backtest": ranked})
+
+
 def screen_panel(
     spark: SparkSession,
     panel: DataFrame | str,

@@ -88,6 +88,12 @@ def _from_latest_line(value: Column | str, metric: str) -> Column:
     return F.max_by(value, F.when(F.col("metric") == metric, F.col("row_id")))
 
 
+def region_metros(lines: DataFrame) -> DataFrame:
+    """(region_id, metro) from each region's latest home-value line, spelt as in the long table."""
+    latest = lines.where(F.col("metric") == "home_value").groupBy("region_id")
+    return latest.agg(replace_all(F.max_by("metro", "row_id"), METRO_SPELLING).alias("metro"))
+
+
 def align_metrics(lines: DataFrame, since: date = FIRST_MONTH) -> DataFrame:
     """One row per region and month that has a value, with a column per panel metric and the home-value line's labels.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,7 @@ PANEL_SCHEMA = """
 
 # A tax sheet starts with two lines of preamble and a header.
 TAX_SHEET_HEADER_LINES = 3
+TAX_FIGURES = ("avg_home_val", "avg_re_tax", "county_avg", "hi_lo_ratio", "lowest_tract", "highest_tract")
 
 MAX_BROADCAST_STATES = 2000
 
@@ -54,14 +55,28 @@ def read_tax_sheets(spark: SparkSession, folder: str, encoding: str = "utf-8") -
     return read_sheets(spark, folder, cells, encoding).withColumn("row_id", F.col("line_no"))
 
 
+def _figure(cell: str) -> Column:
+    """A cell of plain digits, with or without decimals, as a number; anything else is null."""
+    return F.when(F.col(cell).rlike(r"\A *[0-9]+(\.[0-9]+)? *\z"), F.col(cell).try_cast("double")).alias(cell)
+
+
+def _county_lines(sheets: DataFrame) -> DataFrame:
+    return sheets.where((F.col("line_no") > TAX_SHEET_HEADER_LINES) & all_present("county_name"))
+
+
+def county_figures(sheets: DataFrame) -> DataFrame:
+    """Every county line of the tax sheets with its state and typed figures, without preambles, blanks and footnotes."""
+    name = F.substring_index("county_name", ",", 1).alias("county_name")
+    return _county_lines(sheets).select(F.col("sheet").alias("state_code"), "county_fip", name, *map(_figure, TAX_FIGURES))
+
+
 def county_rates(sheets: DataFrame) -> DataFrame:
     """The yearly property tax as a share of value, per state and county, from the first line that gives a number."""
-    is_figure = F.col("county_avg").rlike(r"\A *[0-9]+(\.[0-9]+)? *\z")
-    lines = sheets.where((F.col("line_no") > TAX_SHEET_HEADER_LINES) & all_present("county_name") & is_figure).select(
+    lines = _county_lines(sheets).where(_figure("county_avg").isNotNull()).select(
         F.col("sheet").alias("state_code"),
         replace_all(F.substring_index("county_name", ",", 1), COUNTY_SPELLING).alias("county_name"),
         "county_fip",
-        (F.col("county_avg").try_cast("double") / 1000).alias("tax_rate"),
+        (_figure("county_avg") / 1000).alias("tax_rate"),
         "row_id",
     )
     return one_per_key(lines, ["state_code", "county_name"], ["row_id"]).drop("row_id")

@@ -59,6 +59,15 @@ def rental_running_irr(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash_flows.returns(cash_flows.cash_flows(inputs.panel(spark, data_dir)))
 
 
+def rental_purchase_backtest(spark: SparkSession, data_dir: str, holding_months: int = 36, **assumptions) -> DataFrame:
+    """Where and when buying paid best: the regions ranked by return, for every purchase month.
+
+    `jobs.backtest_panel` starts from the saved panel. Further options are the fields of `Assumptions`.
+    """
+    terms = cash_flows.Assumptions(**assumptions)
+    return cash_flows.backtest_purchases(inputs.panel(spark, data_dir), holding_months, terms)
+
+
 def rental_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affordable regions with good cash flow, as saved."""
     return jobs.screen_panel(spark, inputs.panel(spark, data_dir), new_folder(spark, "screen"))["screen"]
@@ -101,6 +110,12 @@ def ratio_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataF
     return charts.histograms(ratios, ratios.columns, bins)
 
 
+def market_scatter_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bin counts behind a scatter matrix of the panel's coded place names, tax rate and price-to-rent ratio."""
+    metros = metrics.region_metros(inputs.metric_lines(spark, data_dir))
+    return markets.scatter_matrix(inputs.panel(spark, data_dir), metros)
+
+
 def rent_outlier_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhoods behind the panel's outlying rents."""
     return markets.rent_outliers(inputs.panel(spark, data_dir))

@@ -1,6 +1,6 @@
 """The housing results as DuckDB SQL."""
 
-from statloom.plans.sql import histograms, normal_tail, zero_if_tiny
+from statloom.plans.sql import binned, histograms, normal_tail, zero_if_tiny
 
 _LATEST_LINES = """
 SELECT * FROM region_metrics QUALIFY row_number() OVER (PARTITION BY metric, region_id ORDER BY row_id DESC) = 1
@@ -248,3 +248,22 @@ SELECT * FROM (
     WHERE state_code IS NOT NULL AND metric IN {_METRICS}
 ) PIVOT (avg(metric_value) FOR metric IN {_METRICS})
 """
+
+_SCATTER_CELLS = f"""
+WITH panel AS MATERIALIZED (
+    SELECT region_id, month_end, city, county_name, state_code, metro, tax_rate, price_to_rent FROM ({RENTAL_PANEL})
+    JOIN (SELECT region_id, translate(metro, '/-.', '__') AS metro FROM ({_LATEST_LINES}) WHERE metric = 'home_value')
+    USING (region_id)
+)
+SELECT region_id, month_end, column_name, x FROM panel UNPIVOT (x FOR column_name IN (tax_rate, price_to_rent))
+UNION ALL
+SELECT region_id, month_end, column_name,
+    if(name IS NULL, -1, dense_rank() OVER (PARTITION BY column_name ORDER BY name NULLS LAST) - 1)
+FROM panel UNPIVOT INCLUDE NULLS (name FOR column_name IN (city, county_name, state_code, metro))
+"""
+
+MARKET_SCATTER_MATRIX = f"""
+WITH cells AS MATERIALIZED ({binned(_SCATTER_CELLS)})
+SELECT a.column_name AS column_a, b.column_name AS column_b, a.bin AS bin_a, b.bin AS bin_b, count(*) AS n
+FROM cells a JOIN cells b USING (region_id, month_end) WHERE a.column_name < b.column_name GROUP BY ALL
+"""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from statloom.functions.columns import flag
 from statloom.sources.json_documents import read_json_records
 from statloom.sources.schemas import SCHEMAS
 from statloom.sources.tables import check_format, read_table
@@ -15,3 +17,8 @@ def riders(spark: SparkSession, data_dir: str, file_format: str = "parquet") ->
     if file_format == "json":
         return read_json_records(spark, f"{data_dir}/riders.json", SCHEMAS["riders"])
     return read_table(spark, data_dir, "riders")
+
+
+def rider_records(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
+    """Like `riders`, with `premium` as 1 or 0 in place of a flag that may be missing."""
+    return riders(spark, data_dir, file_format).withColumn("premium", flag(F.col("premium_user"))).drop("premium_user")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.operators import charts, features, inference, logistic, profile, regression, sampling
+from statloom.operators import charts, features, inference, logistic, permutations, profile, regression, sampling
 from statloom.operators.clustering.density import dbscan
 from statloom.operators.normality import shapiro_wilk
 from statloom.operators.reshape import stack_labelled
@@ -72,6 +74,11 @@ def permutation_test(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
     return inference.permutation_test(riders(spark, data_dir), PREMIUM, "phone", PHONES, ["city"], seed=seed)
 
 
+def mean_permutation_test(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """How often does chance alone give a larger gap in mean trip distance between the phones in each city?"""
+    return permutations.mean_permutation_test(riders(spark, data_dir), "avg_dist", "phone", PHONES, ["city"], seed=seed)
+
+
 def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Are trip distances log-normal within each city and sign-up day?"""
     logged = riders(spark, data_dir).where(F.col("avg_dist") > 0).withColumn("log_dist", F.log("avg_dist"))
@@ -171,6 +178,13 @@ def retention_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.search_settings(riders(spark, data_dir)).candidates
 
 
+def retention_refined_grid(
+    spark: SparkSession, data_dir: str, other_trees: Sequence[int] = retention.OTHER_TREES
+) -> DataFrame:
+    """A cross-validated grid around the randomised search's winner, and how its best does on held-out riders."""
+    return retention.refine_settings(riders(spark, data_dir), other_trees=other_trees).candidates
+
+
 def retention_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each rider stays, as predicted by a base forest and two tuned ones.
 

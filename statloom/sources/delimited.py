@@ -85,20 +85,19 @@ def file_set_name() -> Column:
     return F.when(on_disk == _EMPTY_NAME, "").otherwise(name)
 
 
-def write_named_files(df: DataFrame, folder: str, name_column: str) -> None:
-    """Write one set of files per value of `name_column`, called `<value>.<number>.csv`.
-
-    A large set is split over many files and tasks. The column itself is not written.
-    """
+def _with_file_stems(df: DataFrame, name_column: str) -> DataFrame:
     escaped = replace_all(F.url_encode(name_column), {"+": "%20", ".": "%2E", "*": "%2A"})
     stem = (
         F.when(F.col(name_column).isNull(), F.raise_error(f"A null {name_column} cannot name a file."))
         .when(F.col(name_column) == "", _EMPTY_NAME)
         .otherwise(F.regexp_replace(escaped, "^_", "%5F"))
     )
+    return df.withColumn(name_column, stem)
+
+
+def _write_by_stem(df: DataFrame, folder: str, name_column: str, **options: object) -> None:
     parts = f"_parts-{uuid.uuid4().hex[:12]}"
-    by_set = df.withColumn(name_column, stem).hint("rebalance", name_column)
-    by_set.write.options(**WRITE_OPTIONS).partitionBy(name_column).csv(f"{folder}/{parts}")
+    df.write.options(**WRITE_OPTIONS | options).partitionBy(name_column).csv(f"{folder}/{parts}")
     target = Folder(df.sparkSession, folder)
     for partition in target.names(parts):
         name = unquote(partition.split("=", 1)[1])
@@ -106,6 +105,20 @@ def write_named_files(df: DataFrame, folder: str, name_column: str) -> None:
             target.rename(f"{parts}/{partition}/{part}", f"{name}.{number:05d}.csv")
 
 
+def write_named_files(df: DataFrame, folder: str, name_column: str) -> None:
+    """Write one set of files per value of `name_column`, called `<value>.<number>.csv`.
+
+    A large set is split over many files and tasks. The column itself is not written.
+    """
+    _write_by_stem(_with_file_stems(df, name_column).hint("rebalance", name_column), folder, name_column)
+
+
+def write_sheets(df: DataFrame, folder: str, name_column: str, order: Sequence[str]) -> None:
+    """Write each sheet of a workbook as one file without a header, named after it. `order` sorts but is not written."""
+    lines = _with_file_stems(df, name_column).repartition(name_column).sortWithinPartitions(name_column, *order)
+    _write_by_stem(lines.drop(*order), folder, name_column, header=False, maxRecordsPerFile=0)
+
+
 def read_named_files(
     spark: SparkSession,
     folder: str,

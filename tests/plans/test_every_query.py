@@ -4,6 +4,8 @@ import re
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from statloom.cli import entry_points
 from tests.support import assert_same_rows, data_dir, emptied, run_ahead, run_sql
@@ -21,11 +23,27 @@ DEFINED = [name for name in QUERIES if definition(name)]
 
 @pytest.fixture(scope="module")
 def results(spark, rough_dir):
+    """Every query's rows, and the plans of its result and of everything that it stored or collected on the way."""
+    plans = {name: [] for name in QUERIES}
+
+    def recorded(action, frame_of=lambda df: df):
+        def record(subject, *arguments, **options):
+            plan = frame_of(subject)._jdf.queryExecution().executedPlan().toString()
+            plans[spark.sparkContext.getLocalProperty("query")].append(plan)
+            return action(subject, *arguments, **options)
+
+        return record
+
     def run(name):
-        df = QUERIES[name](spark, rough_dir)
-        return df.toArrow(), df._jdf.queryExecution().executedPlan().toString()
+        spark.sparkContext.setLocalProperty("query", name)
+        return QUERIES[name](spark, rough_dir).toArrow(), "\n".join(plans[name])
 
-    return run_ahead(run, DEFINED)
+    with pytest.MonkeyPatch.context() as patch:
+        for action in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(DataFrame, action, recorded(getattr(DataFrame, action)))
+        for action in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, action, recorded(getattr(DataFrameWriter, action), lambda writer: writer._df))
+        return run_ahead(run, QUERIES)
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -33,11 +51,11 @@ def test_equals_its_sql_definition(results, rough_dir, name):
     assert_same_rows(results[name].result()[0], run_sql(definition(name), rough_dir))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_plan_has_no_step_that_cannot_scale(results, name):
-    plan = results[name].result()[1]
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_has_a_step_that_cannot_scale(results, name):
+    plans = results[name].result()[1]
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plans)
 
 
 @pytest.fixture(scope="module")

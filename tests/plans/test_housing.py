@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.plans.housing import cash_flows, jobs, markets, panel, queries, refresh, sql
+from statloom.sources import stored_table
 from statloom.sources.outputs import Outputs
 from tests import brute_force
 from tests.support import assert_same_rows, data_dir, read_pandas, rows, run_sql, to_pandas
@@ -70,6 +71,21 @@ def test_running_returns_equal_polynomial_roots(spark, panel_dir, tmp_path):
             assert (row.irr_hold, row.irr_sale) == pytest.approx(expected, abs=1e-9, nan_ok=True)
 
 
+def test_a_backtest_equals_buying_in_one_month_at_a_time(spark, panel_dir, saved_panel, tmp_path):
+    found = to_pandas(jobs.backtest_panel(spark, panel_dir, str(tmp_path), 24, down_payment=0.3)["backtest"], "region_id")
+    months = [month for (month,) in rows(saved_panel.select("month_end").distinct())]
+    assert sorted(set(found.purchase_date)) == months[:-23]
+    for month in (months[0], months[-24]):
+        flows = to_pandas(cash_flows.cash_flows(saved_panel, cash_flows.Assumptions(month, down_payment=0.3)), "period")
+        purchases = found[found.purchase_date == month]
+        for row, (region_id, held) in zip(purchases.itertuples(), flows.groupby("region_id"), strict=True):
+            series = [-0.3 * held.home_value.iloc[0], *held.net_cf[:23], held.cf_with_sale.iloc[23]]
+            assert (row.region_id, row.sale_date) == (region_id, held.month_end.iloc[23])
+            assert (row.profit, row.irr) == pytest.approx((sum(series), brute_force.irr(series)), nan_ok=True)
+        places = purchases.dropna(subset="irr").sort_values("irr", ascending=False, kind="stable").place
+        assert list(places) == list(range(1, len(places) + 1)) and purchases.place.isna().equals(purchases.irr.isna())
+
+
 def standardised(regions):
     values = regions[["net_cf", "home_value"]].values
     return (values - values.mean(axis=0)) / values.std(axis=0)
@@ -131,7 +147,7 @@ def test_a_new_metric_and_month_load_from_windows_files(spark, tmp_path):
 
 
 def test_refresh_resumes_without_losing_or_doubling_a_delivery(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(refresh, "DELIVERIES_PER_PIECE", 3)
+    monkeypatch.setattr(stored_table, "MAX_SEGMENTS", 3)
     often = [1.0, 1.0, 2.0, None, 2.0, 3.0, 1.0, 1.0, None, 4.0, 5.0, None]
     lines = table(
         "row_id bigint, metric string, region_id bigint, m2011_01 double, m2011_02 double",
@@ -141,6 +157,7 @@ def test_refresh_resumes_without_losing_or_doubling_a_delivery(spark, table, tmp
     stored = refresh.metric_table(spark, str(tmp_path))
     for arrived in (lines.where("row_id <= 6"), lines, lines.where("row_id in (2, 6)")):
         refresh.merge_deliveries(arrived, stored)
+    assert stored.last_batch == max(number for number, value in enumerate(often) if value)
     assert rows(stored.read().withColumn("month_start", F.month("month_start")).drop("metric")) == [
         (1, 1, 5.0, 10, 5),
         (1, 2, 9.0, 5, 0),

@@ -67,6 +67,23 @@ def test_a_document_must_be_valid_as_a_whole(table):
     assert parsed == [[1, None, 3]] + [None] * len(broken)
 
 
+def test_a_repeated_key_voids_nothing_and_excuses_nothing(table):
+    valid = '[{"a": [1, "x", {}]}, 7, {"b": 0, "b": 1, "a": 5}, {"a": [2], "a":\n [3]}]'
+    # Deliberately corrupted documents, made up for the test.
+    broken = [f"{valid} x", f"{valid}]", valid[:-1], valid.replace("7", "NaN"), valid.replace('"x"', "'x'")]
+    broken += [valid.replace("7,", "7"), valid.replace("[3]", "[3,]")]
+    bodies = table("body string", *zip([valid, *broken]))
+    parsed = bodies.select(json_documents.parse_document("body", "array<struct<a: array<int>>>")).toArrow()[0]
+    assert parsed.to_pylist() == [[{"a": [1, None, None]}, None, {"a": None}, {"a": [3]}]] + [None] * len(broken)
+
+
+def test_written_sheets_keep_their_order_and_texts(spark, table, tmp_path):
+    lines = [(sheet, n + 1, text, "x") for sheet in ("a.b", "MN") for n, text in enumerate(AWKWARD) if text != ""]
+    delimited.write_sheets(table("sheet string, n int, a string, b string", *lines[::-1]), str(tmp_path), "sheet", ["n"])
+    found = rows(delimited.read_sheets(spark, str(tmp_path), ["a", "b"]))
+    assert [(sheet, text) for sheet, _, text, _ in found] == [(sheet, text) for sheet, _, text, _ in sorted(lines)]
+
+
 def test_parallel_arrays_become_rows(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps({"id": [1, 2], "at": ["2013-10-20 00:30:00"]}, indent=1))
     (tmp_path / "b.json").write_text(json.dumps({"id": [3]}))
