@@ -15,9 +15,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.joins import with_group_aggregates
+from statloom.operators.joins import join_skewed_lookup, with_group_aggregates
 from statloom.workspace import materialize
 
+# Once no more disagreements than this are left, one task settles them.
+LAST_TASK_EDGES = 1_000_000
+
 
 def _contract(salt: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(node, root) for one partition of edges. A root has its component's least hash, so tasks tend to agree."""
@@ -40,21 +43,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of a two-column edge table; a component is named by its least node."""
     edges = edges.toDF("node", "root")
     schema, levels = edges.schema, []
-    while True:
+    while not levels or edges.count() > LAST_TASK_EDGES:
         both_ways = edges.selectExpr("stack(2, node, root, root, node) as (node, root)")
         # Rebalancing bounds every partition: it splits the edges of a hub, and merges a graph that has become small.
-        found = materialize(both_ways.hint("rebalance", "node").mapInPandas(partial(_contract, len(levels)), schema))
-        if found.rdd.getNumPartitions() <= 1:
-            levels.append(found)
-            break
-        owners = found.groupBy("node").agg(F.min("root").alias("owner"))
-        levels.append(owners.toDF("node", "root"))
-        disputes = found.join(owners, "node").where("root != owner")
-        edges = materialize(disputes.selectExpr("owner as node", "root").distinct())
-        if edges.isEmpty():
-            break
-    roots = levels.pop()
+        found = both_ways.hint("rebalance", "node").mapInPandas(partial(_contract, len(levels)), schema)
+        claims = materialize(found.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
+        levels.append(claims.selectExpr("node", "roots[0] as root"))
+        edges = claims.selectExpr("roots[0] as node", "explode(slice(roots, 2, size(roots))) as root")
+    roots = edges.coalesce(1).mapInPandas(partial(_contract, len(levels)), schema)
     for level in reversed(levels):
-        merged = level.join(roots.toDF("root", "later"), "root", "left")
-        roots = materialize(merged.select("node", F.coalesce("later", "root").alias("root")))
-    return with_group_aggregates(roots, ["root"], component=F.min("node")).drop("root")
+        parts = level.groupBy("root").agg(F.count("*").alias("n"), F.min("node").alias("least"))
+        parts = parts.join(roots.toDF("root", "whole"), "root", "left").withColumn("whole", F.coalesce("whole", "root"))
+        if level is levels[0]:
+            named = with_group_aggregates(materialize(parts), ["whole"], measure=True, name=F.min("least"))
+            parts = named.withColumn("whole", F.col("name"))
+        roots = join_skewed_lookup(level, materialize(parts), ["root"], "n", "inner").select("node", "whole")
+    return roots.toDF("node", "component")
