@@ -64,7 +64,8 @@ class Vocabulary:
 def load_vocabulary(path: str | None = None, pattern: str = PATTERN) -> Vocabulary:
     """Read a file of "base64 rank" lines; by default `DEFAULT_RANKS` in the folder that TOKENIZER_DIR names."""
     lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes().splitlines()
-    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}, pattern)
+    entries = (line.split() for line in lines if line)
+    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
 def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -100,7 +100,8 @@ def _words_of(name: Column) -> Column:
 def name_parts(name: Column, given_names: GivenNames) -> Column:
     """A full name's words as (value, style): whether each is a female or male given name, or a family name."""
     words = _words_of(name)
-    implied = F.when(name.rlike(rf"^(?:{TITLES[FEMALE]})\.? "), FEMALE).when(name.rlike(rf"^(?:{TITLES[MALE]})\.? "), MALE)
+    her, his = (name.rlike(rf"^(?:{TITLES[gender]})\.? ") for gender in (FEMALE, MALE))
+    implied = F.when(her, FEMALE).when(his, MALE)
 
     def part(word: Column, place: Column) -> Column:
         female, male = (word.rlike(f"^(?:{'|'.join(_listed(given_names, gender))})$") for gender in (FEMALE, MALE))

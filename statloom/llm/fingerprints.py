@@ -95,7 +95,7 @@ def _signature_likeness(left: Column, right: Column) -> Column:
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
-    """How alike two fingerprints are: 1 if equal, 0 if unrelated or of incompatible block sizes, null if one is null."""
+    """How alike two fingerprints are: 1 if equal, 0 if unrelated or of incompatible block sizes, null for a null."""
     left, right = as_column(left), as_column(right)
     (size, fine, coarse), (other_size, other_fine, other_coarse) = (
         [F.split_part(side, F.lit(":"), F.lit(part)) for part in (1, 2, 3)] for side in (left, right)

@@ -19,7 +19,7 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates. Without one, a public key keeps trial runs repeatable, and a warning says so."""
+    """The session's key for surrogates. Without one, a public key keeps trial runs repeatable, with a warning."""
     key = spark.conf.get(KEY_SETTING, None)
     if not key:
         warnings.warn(f"{KEY_SETTING} is not set, so anyone can test guesses at the replaced data.", stacklevel=2)

@@ -120,7 +120,7 @@ def _read_words(texts: pa.Array, script_table: np.ndarray) -> _Words:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, most frequent first: the log-probability of each n-gram bucket, and the scripts it is written in."""
+    """Per language, most frequent first: the log-probability of each n-gram bucket, and the scripts that it uses."""
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
@@ -264,7 +264,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     return docs.select("doc_id", language_of("text", model, switch_penalty).alias("found")).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose text is in a learned language with at least this score; "und" never is."""
     judged = docs.select(F.struct("*").alias("document"), language_of("text", model).alias("found"))
     return judged.where((F.col("found.score") >= min_score) & (F.size("found.spans") > 0)).select("document.*")

@@ -76,8 +76,8 @@ def plan_mix(
 
     Returns one row per input row: document (the whole input row as a struct, so no column name can clash), size,
     source_size, target, rate and copies. The draws depend on the seed and doc_id alone, so reruns agree, and rows with
-    the same or a null id draw alike. Null is a source of its own. A null size or text has size 0. A source of size 0, or
-    without a positive weight, gets no copies; one listed twice has its larger weight. An empty table gives no rows.
+    the same or a null id draw alike. Null is a source of its own. A null size or text has size 0. A source of size 0,
+    or without a positive weight, gets no copies; one listed twice has its larger weight. An empty table gives no rows.
     """
     size = word_count("text") if size is None else F.coalesce(size.cast("bigint"), F.lit(0))
     draw = uniform("doc_id", seed=seed, purpose="mix")

@@ -48,7 +48,8 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
         for ids, hashes, offsets in _shingled(width, batches):
             digests = [hashlib.sha256(hashes[start:end]).digest()[:16] for start, end in pairwise(offsets)]
             registers = [row.tobytes() for row in hyperminhash.sketch(hashes, offsets)]
-            yield pa.record_batch({"id": ids, "n_shingles": np.diff(offsets), "digest": digests, "registers": registers})
+            sizes = np.diff(offsets)
+            yield pa.record_batch({"id": ids, "n_shingles": sizes, "digest": digests, "registers": registers})
 
     sketches = texts.mapInArrow(sketch_texts, "id bigint, n_shingles bigint, digest binary, registers binary")
     numbered = sketches.withColumn("row", F.monotonically_increasing_id())
@@ -154,7 +155,8 @@ def near_duplicate_classes(
     hopeful = _screened(neighbours, sets_of, percent, block_documents)
     weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.lit(1.0)) / block_documents
     evidence = materialize(hopeful.drop("group").dropDuplicates(["id"]).join(sets_of(hopeful), "id"))
-    links = link_within_groups(hopeful.select("group", "id", weight.alias("weight")), evidence, partial(_exact_test, percent))
+    seats = hopeful.select("group", "id", weight.alias("weight"))
+    links = link_within_groups(seats, evidence, partial(_exact_test, percent))
 
     classes = as_lookup(connected_components(links).toDF("id", "least"))
     led = copies.withColumnRenamed("original", "id").join(classes, "id", "left")

@@ -45,7 +45,8 @@ def _draw(seed: Column, place: Column | int, choices: Column | int) -> Column:
 
 
 def _script(text: Column) -> Column:
-    return F.when(text.rlike(r"\p{IsCyrillic}"), "Cyrillic").when(text.rlike(r"\p{IsGreek}"), "Greek").otherwise("Latin")
+    cyrillic, greek = text.rlike(r"\p{IsCyrillic}"), text.rlike(r"\p{IsGreek}")
+    return F.when(cyrillic, "Cyrillic").when(greek, "Greek").otherwise("Latin")
 
 
 def _scrambled(template: Column, seed: Column, hexadecimal: Column) -> Column:
@@ -67,8 +68,9 @@ def _scrambled(template: Column, seed: Column, hexadecimal: Column) -> Column:
 
 def _name(stem: Column, seed: Column, attempt: int, given_names: GivenNames) -> Column:
     value, style, script = F.col("value"), F.col("style"), _script(F.col("value"))
+    inherited = F.regexp_extract(value, _GENDERED_ENDING, 0)
     endings = {
-        name: by_key(style, {FEMALE: F.lit(female), MALE: F.lit(male), FAMILY: F.regexp_extract(value, _GENDERED_ENDING, 0)})
+        name: by_key(style, {FEMALE: F.lit(female), MALE: F.lit(male), FAMILY: inherited})
         for name, (*_, female, male) in _LETTERS.items()
     }
     pools = {f"{name}{gender}": F.lit(" ".join(names.lower().split())) for (name, gender), names in given_names.items()}
@@ -119,11 +121,12 @@ def _proposals(pending: DataFrame, key: str, attempt: int, given_names: GivenNam
         "ipv4": _ipv4(seed, attempt),
     }
     drawing = {"drawn": _scrambled(F.col("template"), seed, F.col("hexadecimal")), "site_seed": _keyed(key, domain)}
-    return seeded.withColumns(drawing).select(*pending.columns, by_key(kind, surrogates).otherwise(drawn).alias("surrogate"))
+    surrogate = by_key(kind, surrogates).otherwise(drawn)
+    return seeded.withColumns(drawing).select(*pending.columns, surrogate.alias("surrogate"))
 
 
 def assign_surrogates(known: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
-    """(kind, value, uses, surrogate) for stored entities (kind, value, style, uses), one to one and never a real value."""
+    """(kind, value, uses, surrogate) for stored entities (kind, value, style, uses): one to one, never a real value."""
     pending, taken, settled = known, known.select("kind", F.col("value").alias("surrogate")), []
     for attempt in count():
         claims = _proposals(pending, key, attempt, given_names).groupBy("kind", "surrogate")
@@ -167,11 +170,13 @@ def _replacements(rows: DataFrame, key: str, given_names: GivenNames) -> DataFra
         .withColumn("value", entities.canonical(kind, F.col("body")))
     )
     personal = mentions.where(kind.isNotNull())
-    parts = found.select(F.explode("names").alias("name")).select(F.inline(entities.name_parts(F.col("name"), given_names)))
-    uses = personal.select("kind", "value").unionByName(parts.withColumn("kind", F.lit("name")), allowMissingColumns=True)
+    names = found.select(F.explode("names").alias("name"))
+    parts = names.select(F.lit("name").alias("kind"), F.inline(entities.name_parts(F.col("name"), given_names)))
+    uses = personal.select("kind", "value").unionByName(parts, allowMissingColumns=True)
     known = materialize(uses.groupBy("kind", "value").agg(F.min("style").alias("style"), F.count("*").alias("uses")))
 
-    paired = join_skewed_lookup(personal, assign_surrogates(known, key, given_names), ["kind", "value"], "uses", "inner")
+    assigned = assign_surrogates(known, key, given_names)
+    paired = join_skewed_lookup(personal, assigned, ["kind", "value"], "uses", "inner")
     replaced = paired.withColumn("surrogate", F.concat("lead", _rendered(kind, F.col("body"), F.col("surrogate"))))
     untouched = mentions.where(kind.isNull()).withColumn("surrogate", mention)
     in_order = F.sort_array(F.collect_list(F.struct("place", "kind", "surrogate")))
@@ -196,6 +201,7 @@ def replace_personal_data(
     rewritten = F.when(replacements.isNull(), text).otherwise(_woven(gaps, replacements["surrogate"]))
     document = F.col("document").withField("text", rewritten)
     if report:
-        made = F.transform(F.filter(replacements, lambda one: one["kind"].isNotNull()), lambda one: one.dropFields("place"))
+        personal = F.filter(replacements, lambda one: one["kind"].isNotNull())
+        made = F.transform(personal, lambda one: one.dropFields("place"))
         document = document.withField(report, F.coalesce(made, F.array()))
     return joined.select(document.alias("document")).select("document.*")

@@ -1,8 +1,8 @@
 """Web archives in WARC 1.1 format that are read through their index.
 
 Each task writes one archive, in which every record is a gzip member of its own, and reports each record's offset,
-length, URL and digest. These rows are the index, a Parquet table. To read, select from the index; the chosen byte ranges
-are sorted, neighbouring ones are coalesced into single reads, and nothing else of the archives is touched.
+length, URL and digest. These rows are the index, a Parquet table. To read, select from the index; the chosen byte
+ranges are sorted, neighbouring ones are coalesced into single reads, and nothing else of the archives is touched.
 
 An archive appears under its name only when complete, and the name depends on its content. A task that is run again
 therefore does no harm, and the index only ever names whole files.
@@ -106,13 +106,13 @@ def write_archives(
 ) -> DataFrame:
     """Write one record per row of `pages` (page_id, url, html) into a new folder, and return the index.
 
-    Of pages with equal payloads of at least `min_revisit_bytes`, the one with the least id is a response, and the others
-    are revisits that refer to it and hold no payload. The index has page_id, url, record_type, refers_to, payload_bytes,
-    payload_digest (both of the full payload), file, offset and length.
+    Of pages with equal payloads of at least `min_revisit_bytes`, the one with the least id is a response, and the
+    others are revisits that refer to it and hold no payload. The index has page_id, url, record_type, refers_to,
+    payload_bytes, payload_digest (both of the full payload), file, offset and length.
 
     Null html is an empty payload. In the record, a null or empty URL is "about:blank", and characters that a URI cannot
-    hold are percent-encoded. A page with a null id revisits an equal page that has an id. Repeated rows are each written,
-    as the same type of record. Other columns are ignored, and an empty table gives an empty index.
+    hold are percent-encoded. A page with a null id revisits an equal page that has an id. Repeated rows are each
+    written, as the same type of record. Other columns are ignored, and an empty table gives an empty index.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names():
@@ -152,7 +152,8 @@ def coalesce_ranges(ranges: Iterable[Range], max_gap: int = MAX_GAP, max_read: i
     for file, offset, length in sorted(set(ranges)):
         if reads:
             (_, start, _), (last_file, last_offset, last_length) = reads[-1][0], reads[-1][-1]
-            if file == last_file and offset - last_offset - last_length <= max_gap and offset + length - start <= max_read:
+            is_near = file == last_file and offset - last_offset - last_length <= max_gap
+            if is_near and offset + length - start <= max_read:
                 reads[-1].append((file, offset, length))
                 continue
         reads.append([(file, offset, length)])

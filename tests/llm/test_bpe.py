@@ -41,7 +41,8 @@ def test_texts_are_split_once_and_decoding_shuffles_nothing(texts, vocabulary):
 
 def test_awkward_rows_make_the_round_trip(awkward, empty, vocabulary):
     decoded = bpe.decode(bpe.encode(awkward, vocabulary).withColumn("decoded", F.lit(0)), vocabulary)
-    assert rows(decoded, "doc_id", "decoded") == [(n, (text or "").encode()) for n, text in rows(awkward, "doc_id", "text")]
+    expected = [(doc_id, (text or "").encode()) for doc_id, text in rows(awkward, "doc_id", "text")]
+    assert rows(decoded, "doc_id", "decoded") == expected
     assert rows(bpe.decode(bpe.encode(empty, vocabulary), vocabulary)) == []
 
 

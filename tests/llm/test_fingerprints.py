@@ -31,7 +31,8 @@ def test_likeness_falls_with_the_share_that_was_changed(table):
     text, other = prose(1, 900), prose(2, 900)
     versions = [text, edited(text, 0, 1), text[:3600] + other[3600:], text + " " + other[:3000], other, prose(3, 9)]
     pairs = table("n int, text string, other string", *[(n, text, version) for n, version in enumerate(versions)])
-    near = [value for _, value in rows(fingerprints.compare_texts(pairs, "text", {"other": "other"}), "n", "near_other")]
+    compared = fingerprints.compare_texts(pairs, "text", {"other": "other"})
+    near = dict(rows(compared, "n", "near_other"))
     assert near[0] == 1 and near[1] > 0.9 and near[4] == near[5] == 0
     assert near[2] == pytest.approx(2 / 3, abs=0.15) and near[3] == pytest.approx(2 / 3, abs=0.15)
 

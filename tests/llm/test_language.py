@@ -34,9 +34,8 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 def test_a_foreign_passage_starts_a_span_but_a_stray_word_does_not(texts, model):
     one, two, east = prose(50, 60, LETTERS["one"]), prose(51, 20, LETTERS["two"]), prose(52, 1, LETTERS["east"])
-    mixed, stray, scripts = sorted(
-        language.identify_languages(texts(f"😀 {one}. {two}!", f"{one} zuzopor {one}".upper(), f"{two} {east}"), model).collect()
-    )
+    docs = texts(f"😀 {one}. {two}!", f"{one} zuzopor {one}".upper(), f"{two} {east}")
+    mixed, stray, scripts = sorted(language.identify_languages(docs, model).collect())
     middle = 2 + len(one)
     assert [tuple(span) for span in mixed.spans] == [(2, middle, "one"), (middle + 2, middle + 2 + len(two), "two")]
     assert mixed.lang == "one" and mixed.score == pytest.approx(0.75, abs=0.05)

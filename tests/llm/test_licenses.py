@@ -24,7 +24,7 @@ def test_expressions_are_evaluated(expression, restriction, labels):
     assert licenses.evaluate(expression) == (restriction, labels)
 
 
-@pytest.mark.parametrize("expression", ["", "MIT OR", "AND MIT", "(MIT", "MIT)", "MIT ISC", "()", "(MIT OR ISC) WITH x"])
+@pytest.mark.parametrize("expression", ["", "MIT OR", "AND MIT", "(MIT", "MIT)", "MIT ISC", "()", "(a OR b) WITH x"])
 def test_malformed_expressions_are_refused(expression):
     with pytest.raises(ValueError):
         licenses.evaluate(expression)
@@ -40,7 +40,7 @@ def test_phrases_and_tags_are_found_as_whole_words(texts):
         "SPDX-License-Identifier: MIT OR\néspdx license identifier: ISC",
     )
     found = sorted(licenses.scan_licenses(docs).collect())
-    assert [(notice.word, notice.label) for notice in found[0].notices] == [(1, "mit"), (5, "cc-by-nc"), (8, "cc-by-nc")]
+    assert [(word, label) for word, _, label in found[0].notices] == [(1, "mit"), (5, "cc-by-nc"), (8, "cc-by-nc")]
     assert [(row.labels, row.expression, row.restriction) for row in found] == [
         (["cc-by-nc", "mit"], "mit and cc-by-nc", 0.8),
         ([], None, 0.0),

@@ -19,7 +19,7 @@ def test_only_ascii_white_space_parts_words(texts):
 
 def test_the_excess_is_reshared_until_no_source_is_over_its_limit(spark, table):
     """Of 20,000 words, a is held at 300 at once, and b at 6,000 only after a's excess has been reshared."""
-    source = "CASE WHEN id < 100 THEN 'a' WHEN id < 2100 THEN 'b' WHEN id < 7100 THEN 'c' WHEN id < 19000 THEN NULL ELSE 'e' END"
+    source = "if(id < 100, 'a', if(id < 2100, 'b', if(id < 7100, 'c', if(id < 19000, null, 'e'))))"
     docs = spark.range(20_000).selectExpr("id AS doc_id", f"{source} AS source", "'word' AS text")
     weights = table("source string, weight double", ("a", 1.0), ("b", 1.0), ("c", 1.0), (None, 1.0), ("absent", 5.0))
     plan = mixing.plan_mix(docs, weights)
@@ -36,7 +36,8 @@ def test_awkward_rows_are_emitted_whole_as_often_as_planned(awkward):
     plan = mixing.plan_mix(awkward, mixing.cyclic_weights(awkward))
     planned = plan.collect()
     assert len(planned) == awkward.count() and {row.size for row in planned if row.document.doc_id in (1, 2, 3)} == {0}
-    assert Counter(rows(mixing.emit_copies(plan))) == Counter(tuple(row[0]) for row in planned for _ in range(row.copies))
+    expected = Counter(tuple(row.document) for row in planned for _ in range(row.copies))
+    assert Counter(rows(mixing.emit_copies(plan))) == expected
 
 
 def test_without_words_nothing_is_emitted(empty, awkward):

@@ -26,13 +26,15 @@ def brute_force(texts):
 
 
 def hard_corpus():
-    """A large group of near copies with a fringe, a chain, a common passage, exact copies and pairs on the threshold."""
+    """Many near copies with a fringe, a chain, a common passage, exact copies and pairs on the threshold."""
     base, passage, chain = prose(1, 150), prose(2, 70), prose(3, 300).split()
     fringe = edited(base, 999, 6)
-    texts = [edited(base, seed, 1 + seed % 7) for seed in range(120)] + [edited(fringe, seed, 1) for seed in range(200, 215)]
+    texts = [edited(base, seed, 1 + seed % 7) for seed in range(120)]
+    texts += [edited(fringe, seed, 1) for seed in range(200, 215)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 10)]
     texts += [f"{passage} {prose(300 + seed, 12 + seed % 30)}" for seed in range(100)] + [texts[-1].upper()] * 60
-    return [*texts, "a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v", "A b", "a  B", "a b c", "É", "é"]
+    texts += ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v"]
+    return [*texts, "A b", "a  B", "a b c", "É", "é"]
 
 
 @pytest.mark.parametrize("block_documents, broadcast_bytes", [(16, 0), (1024, 2**24)])

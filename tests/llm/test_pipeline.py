@@ -48,7 +48,8 @@ def test_every_stage_takes_effect(runs):
 
 def test_letterless_texts_and_copies_go(runs):
     _, identified, distinct, *_ = runs["awkward"].result()
-    assert list(identified.doc_id.dropna()) == [-10, 4, 5, 6, 7, 7, 8] and list(distinct.doc_id.dropna()) == [-10, 4, 5, 6, 7]
+    assert list(identified.doc_id.dropna()) == [-10, 4, 5, 6, 7, 7, 8]
+    assert list(distinct.doc_id.dropna()) == [-10, 4, 5, 6, 7]
 
 
 def test_the_public_key_is_only_used_with_a_warning(spark):

@@ -43,9 +43,9 @@ def test_the_strength_of_a_planted_prior_is_recovered(table):
 
 
 def test_features_of_a_hand_worked_text(texts):
-    found = dict(zip(quality.FEATURES, texts("Aa Aa ##\nlonger 12.").select(quality.surface_features("text")).first()[0]))
+    (found,) = texts("Aa Aa ##\nlonger 12.").select(quality.surface_features("text")).first()
     expected = [np.log(6), np.log(3), np.log(3.5), 4 / 5, 4 / 5, 1 / 5, 2 / 15, 2 / 15, 1 / 15, 2 / 15]
-    assert found == pytest.approx(dict(zip(quality.FEATURES, expected)))
+    assert found == pytest.approx(expected) and len(found) == len(quality.FEATURES)
 
 
 @pytest.mark.parametrize("labels", [[], [(7, 1), (6, 0), (4, 0), (4, 1), (5, None), (None, 1)]])

@@ -47,7 +47,8 @@ def test_base_notices_equal_their_sql(results, folder):
 
 
 def test_token_digests_are_those_of_tiktoken(with_documents):
-    library = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=bpe.load_vocabulary().ranks, special_tokens={})
+    ranks = bpe.load_vocabulary().ranks
+    library = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     for row in with_documents("token_round_trip").itertuples():
         ids = library.encode_ordinary(row.text)
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row.text)]
@@ -56,7 +57,8 @@ def test_token_digests_are_those_of_tiktoken(with_documents):
 
 def test_the_mix_shares_out_all_words(with_documents):
     mix = with_documents("source_mix")
-    sources = mix.groupby("source", dropna=False).agg(size=("size", "sum"), given=("source_size", "max"), target=("target", "max"))
+    by_source = mix.groupby("source", dropna=False)
+    sources = by_source.agg(size=("size", "sum"), given=("source_size", "max"), target=("target", "max"))
     assert (mix["size"] == [len(text.encode().split()) for text in mix.text]).all()
     assert (sources["size"] == sources.given).all() and sources.target.sum() == pytest.approx(mix["size"].sum())
     assert (sources.target <= 3 * sources.given).all() and (mix.taken == mix["size"] * mix.copies).all()
@@ -76,6 +78,7 @@ def test_every_document_gets_a_quality_score_and_a_language(with_documents):
 
 
 def test_held_out_languages_are_predicted_rightly(spark):
-    found = queries.document_languages(spark, data_dir("sf0.01")).toPandas().merge(read_pandas(data_dir("sf0.01"), "documents"))
+    folder = data_dir("sf0.01")
+    found = queries.document_languages(spark, folder).toPandas().merge(read_pandas(folder, "documents"))
     assert (found.held_out == [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in found.doc_id]).all()
     assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.97

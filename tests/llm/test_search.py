@@ -25,16 +25,19 @@ def brute_force(queries, corpus, k):
 @pytest.mark.parametrize("postings_per_task", [100, 10**6])
 def test_the_search_equals_brute_force_however_it_is_cut(table, postings_per_task):
     draw = random.Random(0)
-    sizes = [draw.randint(0, 8) for _ in range(200)]
-    corpus = [(n, draw.choices(range(30), range(30), k=s), draw.choices(range(-2, 3), k=s)) for n, s in enumerate(sizes)]
+    corpus = []
+    for number in range(200):
+        size = draw.randint(0, 8)
+        corpus.append((number, draw.choices(range(30), range(30), k=size), draw.choices(range(-2, 3), k=size)))
     corpus += [(200 + n, [29, 28], [2, 2]) for n in range(100)]
     found = search.exact_top_k(table(SPARSE, *corpus[::7]), table(SPARSE, *corpus), 5, True, postings_per_task)
     assert rows(found) == brute_force(corpus[::7], corpus, 5)
 
 
 def test_unusable_vectors_take_no_part_and_the_rest_are_floored(table):
-    vectors = [(0, [0.5, -0.001]), (1, None), (2, [None, 1.0]), (3, [math.nan]), (4, [math.inf]), (5, []), (6, [1.0, 1.0, 9.0])]
-    given = table("id bigint, vector array<float>, terms string", *[(*row, "mine") for row in [*vectors, (None, [1.0])]])
+    usable = [(0, [0.5, -0.001]), (5, []), (6, [1.0, 1.0, 9.0])]
+    unusable = [(1, None), (2, [None, 1.0]), (3, [math.nan]), (4, [math.inf]), (None, [1.0])]
+    given = table("id bigint, vector array<float>, terms string", *[(*row, "mine") for row in usable + unusable])
     sparse = search.quantize(given.unionAll(given), "id", "vector")
     found = search.exact_top_k(sparse.where("id = 0"), sparse, 5, exclude_self=True)
     assert rows(found) == [(0, 1, 6, 128 * 256 - 256), (0, 2, 5, 0)]

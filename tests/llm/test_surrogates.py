@@ -64,7 +64,8 @@ def test_names_keep_their_gender_script_and_coreference(texts):
     assert len({her, family, him, "Emma", "Peter", "Quorn"}) == 6
     assert her in GIVEN_NAMES["Latin", FEMALE] or her.endswith("a")
     assert him in GIVEN_NAMES["Latin", MALE] or him.endswith("o")
-    assert re.fullmatch(r"[А-Я][а-я]+[ая] [А-Я][а-я]+ева и [А-Я][а-я]+[^ая] [А-Я][а-я]+ев", cyrillic) and "Звер" not in cyrillic
+    assert re.fullmatch(r"[А-Я][а-я]+[ая] [А-Я][а-я]+ева и [А-Я][а-я]+[^ая] [А-Я][а-я]+ев", cyrillic)
+    assert "Звер" not in cyrillic
     given = re.fullmatch(rf"Mrs (\w+) {family}", titled)[1]
     assert given != "Ylva" and (given in GIVEN_NAMES["Latin", FEMALE] or given.endswith("a"))
 
@@ -83,7 +84,7 @@ def test_surrogates_depend_on_the_key_alone_and_need_no_python(texts):
 
 
 def test_texts_without_personal_data_are_unchanged(texts, awkward, empty):
-    clean = ["Apache License, Version 2.0.", "from 1999-2004 at 12:30:45, v1.2.3.4.5 or 999.1.1.1", "a token: of thanks"]
+    clean = ["Apache License, Version 2.0.", "1999-2004 at 12:30:45, v1.2.3.4.5 or 999.1.1.1", "a token: of thanks"]
     assert rewritten(texts(*clean)) == clean
     assert rows(replace_personal_data(awkward, KEY, report=None)) == rows(awkward)
     assert rewritten(empty) == []

@@ -24,8 +24,10 @@ def test_pages_make_the_round_trip_with_revisits_resolved(table, tmp_path):
     assert [(page_id, payload) for page_id, *_, payload in found] == [
         (page_id, (html or "").encode()) for page_id, html in rows(table(PAGES, *pages), "page_id", "html")
     ]
-    assert [record[:3] for record in found if record[1:3] != ("response", None)] == [(None, "revisit", 2), (5, "revisit", 2)]
-    assert rows(records.where("page_id >= 10"), "url") == [("about:blank",), ("http://site.test/%C3%A9%0D%0AWARC-Type:%20x",)]
+    revisits = [record[:3] for record in found if record[1:3] != ("response", None)]
+    assert revisits == [(None, "revisit", 2), (5, "revisit", 2)]
+    urls = dict(rows(records, "page_id", "url"))
+    assert (urls[10], urls[11]) == ("about:blank", "http://site.test/%C3%A9%0D%0AWARC-Type:%20x")
     assert rows(warc.read_records(index.where("page_id = 5"), str(tmp_path)), "payload") == [(large.encode(),)]
 
 
