@@ -10,7 +10,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.randomness import uniform
@@ -26,17 +26,22 @@ MAX_ITERATIONS = 200
 SETTLED_SHARE, SETTLED_RENEWALS = 0.002, 2
 _ITERATIONS_PER_CHECK = 5
 
-_EDGE = ["damping", "point_id", "neighbour", "own", "similarity", "elected"]
+
+def _damped(message: str, update: Column) -> Column:
+    return F.expr(f"damping * {message}") + F.expr("1 - damping") * update
 
 
 def _iterate(edges: DataFrame) -> DataFrame:
-    offers = "over (partition by damping, point_id order by offer desc rows between unbounded preceding and 1 following)"
-    rival = f"if(offer = first(offer) {offers}, nth_value(offer, 2) {offers}, first(offer) {offers})"
-    responsibility = f"damping * responsibility + (1 - damping) * (similarity - {rival}) as responsibility"
-    edges = edges.selectExpr("*", "similarity + availability as offer").selectExpr(*_EDGE, "availability", responsibility)
-    edges = edges.selectExpr("*", "if(own, responsibility, greatest(responsibility, 0)) as support")
-    backing = "least(sum(support) over (partition by damping, neighbour) - support, if(own, null, 0))"
-    return edges.selectExpr(*_EDGE, "responsibility", f"damping * availability + (1 - damping) * {backing} as availability")
+    """One damped update of all responsibilities and then all availabilities."""
+    ranked = Window.partitionBy("damping", "point_id").orderBy(F.desc("offer"))
+    offers = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    best, second = F.first("offer").over(offers), F.nth_value("offer", 2).over(offers)
+    rival = F.when(F.col("offer") == best, second).otherwise(best)
+    edges = edges.withColumn("offer", F.expr("similarity + availability"))
+    edges = edges.withColumn("responsibility", _damped("responsibility", F.col("similarity") - rival))
+    edges = edges.withColumn("support", F.expr("if(own, responsibility, greatest(responsibility, 0))"))
+    backing = F.expr("least(sum(support) over (partition by damping, neighbour) - support, if(own, null, 0))")
+    return edges.withColumn("availability", _damped("availability", backing)).drop("offer", "support")
 
 
 def _settle(edges: DataFrame, dampings: Sequence[float], n_points: int, max_iterations: int) -> DataFrame:
@@ -47,7 +52,8 @@ def _settle(edges: DataFrame, dampings: Sequence[float], n_points: int, max_iter
             edges = _iterate(edges)
         elected = F.expr("own and responsibility + availability > 0")
         edges = materialize(edges.withColumns({"changed": elected != F.col("elected"), "elected": elected}))
-        for damping, changes, any_elected in edges.groupBy("damping").agg(F.count_if("changed"), F.max("elected")).collect():
+        progress = edges.groupBy("damping").agg(F.count_if("changed"), F.max("elected"))
+        for damping, changes, any_elected in progress.collect():
             is_calm = any_elected and changes <= SETTLED_SHARE * n_points
             calm[damping] = calm[damping] + _ITERATIONS_PER_CHECK if is_calm else 0
             if round(calm[damping] * (1 - damping), 9) >= SETTLED_RENEWALS:
@@ -56,7 +62,7 @@ def _settle(edges: DataFrame, dampings: Sequence[float], n_points: int, max_iter
         if not calm:
             return union_all(settled)
         edges = edges.where(F.col("damping").isin(*calm))
-    warnings.warn(f"The exemplars had not settled after {max_iterations} iterations at damping {[*calm]}.", stacklevel=3)
+    warnings.warn(f"Exemplars had not settled after {max_iterations} iterations at damping {[*calm]}.", stacklevel=3)
     return union_all([*settled, edges])
 
 
@@ -92,6 +98,7 @@ def exemplar_clusters(
         }
     )
     edges = _settle(edges.withColumn("damping", F.explode(F.lit(dampings))), dampings, points.count, max_iterations)
-    standing = edges.selectExpr("*", "max(elected) over (partition by damping, neighbour) as stands").where("stands or own")
-    choices = standing.groupBy("damping", "point_id").agg(F.expr("max_by(neighbour, (stands, own, similarity)) as cluster"))
+    standing = edges.withColumn("stands", F.max("elected").over(Window.partitionBy("damping", "neighbour")))
+    followed = F.max_by("neighbour", F.struct("stands", "own", "similarity"))
+    choices = standing.where("stands or own").groupBy("damping", "point_id").agg(followed.alias("cluster"))
     return points.table.join(choices, "point_id")

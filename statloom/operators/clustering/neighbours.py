@@ -66,7 +66,8 @@ def _nearest_in_stretch(k: int, cost: Cost, stretch: pa.Table) -> pa.Table:
 def nearest_neighbours(points: Points, k: int, curves: Curves, cost: Cost = lambda squares, _: squares) -> DataFrame:
     """(point_id, weight, cost, neighbour, neighbour_weight) for each point's k cheapest others that the curves find."""
     positions = F.posexplode(map_vectors("vector", curves, "bigint")).alias("curve", "position")
-    placed = number_rows(points.table.select("point_id", "vector", "weight", positions), ["curve", "position", "point_id"])
+    on_curves = points.table.select("point_id", "vector", "weight", positions)
+    placed = number_rows(on_curves, ["curve", "position", "point_id"])
     length = math.ceil(points.count / math.ceil(points.count / STRETCH))
     # Each curve is cut at other places, so that curves which run alike do not part the same neighbours.
     stretch = F.expr(f"(place - 1 + curve * {STRETCH // CURVES}) % {points.count} div {length} as stretch")

@@ -156,14 +156,15 @@ def mean_squared_silhouette(labelled: DataFrame, by: Sequence[str], tile_size: i
 
     def tiled(side: DataFrame, key: str, own: str, other: str, *columns: str) -> GroupedData:
         places = f"pmod(xxhash64({key}), {own}) as {own}", f"explode(sequence(0, {other} - 1)) as {other}"
-        dealt = side.join(shapes, "clustering").selectExpr("clustering", *places, "xxhash64(cluster) as label", *columns)
+        label = "xxhash64(cluster) as label"
+        dealt = side.join(shapes, "clustering").selectExpr("clustering", *places, label, *columns)
         # Both sides come from one table, so their columns need identities of their own.
         return dealt.toDF(*dealt.columns).groupBy("clustering", "rows", "columns")
 
     points = tiled(rows, "point_id", "rows", "columns", "point_id", "weight", "vector")
-    parts = points.cogroup(tiled(spread, "cluster", "columns", "rows", "size", "centre", "inertia")).applyInArrow(
-        _nearest_spreads, f"{rows.select('clustering', 'point_id', 'weight').schema.toNullable().toDDL()}, a double, b double"
-    )
+    clusters = tiled(spread, "cluster", "columns", "rows", "size", "centre", "inertia")
+    schema = f"clustering bigint, point_id {dict(rows.dtypes)['point_id']}, weight bigint, a double, b double"
+    parts = points.cogroup(clusters).applyInArrow(_nearest_spreads, schema)
     nearest = parts.groupBy("clustering", "point_id", "weight").agg(F.min("a").alias("a"), F.min("b").alias("b"))
     score = F.when(F.col("a") < math.inf, F.expr("nvl(try_divide(b - a, greatest(a, b)), 0)")).otherwise(0.0)
     mean = (F.sum(score * F.col("weight")) / F.sum("weight")).alias("silhouette")

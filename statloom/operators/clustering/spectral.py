@@ -39,7 +39,8 @@ def _directions(vectors: np.ndarray, k: int) -> np.ndarray:
 def _normalised_graph(points: Points, neighbours: int, gamma: float, seed: int) -> DataFrame:
     """(point_id, neighbour, factor) in both directions, and for each point an edge to itself with a null factor."""
     affinity = (F.exp(-gamma * F.col("cost")) * F.col("weight") * F.col("neighbour_weight")).alias("affinity")
-    ends = "stack(2, point_id, neighbour, weight, neighbour, point_id, neighbour_weight) as (point_id, neighbour, weight)"
+    both_ways = "point_id, neighbour, weight, neighbour, point_id, neighbour_weight"
+    ends = f"stack(2, {both_ways}) as (point_id, neighbour, weight)"
     graph = nearest_neighbours(points, neighbours, curves_through(points, seed))
     edges = materialize(graph.select(affinity, F.expr(ends)).dropDuplicates(["point_id", "neighbour"]))
     # A few stray points are tied to little but each other, which makes them a perfect cluster. Padding every degree

@@ -71,9 +71,10 @@ def _merge_reciprocal(clusters: Points, curves: Curves, most: int) -> Points:
     partner = F.when(F.col("cost") <= ceiling, F.col("neighbour")).otherwise(F.col("point_id"))
     pairs = clusters.table.join(nearest, "point_id").withColumn("pair", F.sort_array(F.array("point_id", partner)))
     parts = pairs.groupBy("pair").agg(F.expr("sort_array(collect_list(struct(point_id, weight, vector))) as parts"))
+    mean = "zip_with(a.vector, b.vector, (x, y) -> x + (y - x) * b.weight / (a.weight + b.weight))"
     united = parts.selectExpr("parts[0] as a", "get(parts, 1) as b").selectExpr(
         "a.point_id",
-        "nvl(zip_with(a.vector, b.vector, (x, y) -> x + (y - x) * b.weight / (a.weight + b.weight)), a.vector) as vector",
+        f"nvl({mean}, a.vector) as vector",
         "a.weight + nvl(b.weight, 0) as weight",
         "b.point_id as absorbed",
     )
@@ -86,7 +87,8 @@ def ward(points: Points, ks: Sequence[int], seed: int = 0) -> DataFrame:
     ks = [k for k in ks if 1 <= k <= points.count]
     if not ks:
         return points.labelled(ks, np.asarray)
-    clusters, curves, links = points, curves_through(points, seed), [points.table.selectExpr("point_id", "point_id absorbed")]
+    clusters, curves = points, curves_through(points, seed)
+    links = [points.table.selectExpr("point_id", "point_id as absorbed")]
     while clusters.count > 4 * max(ks):
         clusters = _merge_reciprocal(clusters, curves, max(ks))
         links.append(clusters.table.select("point_id", "absorbed").dropna())

@@ -56,6 +56,21 @@ def _block_sums(replicates: int, block_rows: int, values: pa.Table) -> pa.Table:
     return pa.table({"group": [group], "sums": [sums]})
 
 
+def _in_blocks(rows: DataFrame, groups: DataFrame, block_rows: int) -> DataFrame:
+    """Each group's distinct values, less its mean, with their copies per block. A frequent value fills many blocks."""
+    counted = rows.groupBy("group", "value").agg(F.count("*").alias("copies"))
+    ordered = running_sum(counted, "copies", ["value"], "upto", ["group"]).withColumn("start", F.expr("upto - copies"))
+    reached = F.expr(f"explode(sequence(start div {block_rows}, (upto - 1) div {block_rows}))")
+    return join_skewed_lookup(ordered, groups, ["group"], "n", "inner").withColumn("block", reached).selectExpr(
+        "group",
+        "block",
+        "n",
+        "n_a",
+        f"least(upto, (block + 1) * {block_rows}) - greatest(start, block * {block_rows}) as copies",
+        "value - (mean_a * n_a + mean_b * n_b) / n as value",
+    )
+
+
 def mean_permutation_test(
     df: DataFrame,
     column: str,
@@ -68,23 +83,20 @@ def mean_permutation_test(
 ) -> DataFrame:
     """Per group that has both `arms`: their sizes and means, the `observed` absolute difference, and its p-value.
 
-    That is the share of random relabellings, into arms of the same sizes, whose difference is larger. Ties do not count.
-    Null and non-finite values are left out.
+    That is the share of random relabellings, into arms of the same sizes, whose difference is larger. Ties do not
+    count. Null and non-finite values are left out.
     """
     value = F.col(column).cast("double")
     rows = df.where(all_present(finite(value), *by) & F.col(arm).isin(*arms)).select(
         *by, F.xxhash64(F.lit(seed), *by).alias("group"), value.alias("value"), (F.col(arm) == arms[0]).alias("in_a")
     )
     sides = {"a": F.when(F.col("in_a"), F.col("value")), "b": F.when(~F.col("in_a"), F.col("value"))}
-    figures = [f(sides[side]).alias(f"{name}_{side}") for name, f in [("n", F.count), ("mean", moments.mean)] for side in sides]
+    figures = [F.count(values).alias(f"n_{side}") for side, values in sides.items()]
+    figures += [moments.mean(values).alias(f"mean_{side}") for side, values in sides.items()]
     groups = rows.groupBy(*by, "group").agg(*figures, F.count("*").alias("n"), F.max(F.abs("value")).alias("largest"))
     groups = materialize(groups.where("n_a > 0 and n_b > 0").withColumn("observed", F.expr("abs(mean_a - mean_b)")))
 
-    counted = rows.groupBy("group", "value").agg(F.count("*").alias("copies"))
-    placed = join_skewed_lookup(running_sum(counted, "copies", ["value"], "upto", ["group"]), groups, ["group"], "n", "inner")
-    reached = placed.selectExpr("*", f"explode(sequence((upto - copies) div {block_rows}, (upto - 1) div {block_rows})) as block")
-    within = f"least(upto, (block + 1) * {block_rows}) - greatest(upto - copies, block * {block_rows}) as copies"
-    blocks = reached.selectExpr("group", "block", "n", "n_a", within, "value - (mean_a * n_a + mean_b * n_b) / n as value")
+    blocks = _in_blocks(rows, groups, block_rows)
     draw = partial(_block_sums, replicates, block_rows)
     sums = (
         blocks.repartition(shuffle_partitions(df.sparkSession), "group", "block")

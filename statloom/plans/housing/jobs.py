@@ -60,7 +60,7 @@ def model_returns(spark: SparkSession, panel_dir: str, out_dir: str, **assumptio
 def backtest_panel(
     spark: SparkSession, panel_dir: str, out_dir: str, holding_months: int = 36, **assumptions
 ) -> Tables:
-    """Rank the regions of a saved panel by return, for every purchase month. Options are the fields of `Assumptions`."""
+    """Rank a saved panel's regions by return, for every purchase month. Options are the fields of `Assumptions`."""
     ranked = backtest_purchases(_saved_panel(spark, panel_dir), holding_months, Assumptions(**assumptions))
     return Outputs(spark, out_dir).publish_all({"backtest": ranked})
 

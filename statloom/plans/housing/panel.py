@@ -67,7 +67,8 @@ def _county_lines(sheets: DataFrame) -> DataFrame:
 def county_figures(sheets: DataFrame) -> DataFrame:
     """Every county line of the tax sheets with its state and typed figures, without preambles, blanks and footnotes."""
     name = F.substring_index("county_name", ",", 1).alias("county_name")
-    return _county_lines(sheets).select(F.col("sheet").alias("state_code"), "county_fip", name, *map(_figure, TAX_FIGURES))
+    state = F.col("sheet").alias("state_code")
+    return _county_lines(sheets).select(state, "county_fip", name, *map(_figure, TAX_FIGURES))
 
 
 def county_rates(sheets: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _parse_by_level(text: Column, kind: DataType) -> Column:
-    """Parse one level of nesting at a time, keeping its parts as text, so that a part of another type spoils no other."""
+    """Parse one level of nesting at a time, with its parts as text, so that a part of another type spoils no other."""
     if isinstance(kind, ArrayType):
         elements = F.when(text.startswith("["), F.from_json(text, "array<string>", _STRICT))
         return F.transform(elements, lambda element: _parse_by_level(element, kind.elementType))

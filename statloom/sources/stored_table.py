@@ -94,13 +94,14 @@ class StoredTable:
             self._compact(self._commit(commit, batch=batch_id, segments=segments), MAX_SEGMENTS)
 
     def upsert_in_turn(self, batches: DataFrame, turn: str) -> None:
-        """Merge in the batches that the column `turn` numbers from 1. One job writes them, and each is committed alone."""
+        """Merge in the batches that the column `turn` numbers from 1. One job writes them; each is committed alone."""
         commit = self._last_commit()
         before = commit["batch"]
         written = self._write(batches.withColumn("_batch", F.col(turn) + before), turn)
         for number in sorted(int(name.removeprefix(f"{turn}=")) for name in self._data.names(written)):
             segments = [*commit["segments"], f"{written}/{turn}={number}"]
-            commit = self._compact(self._commit(commit, batch=before + number, segments=segments), _MAX_WAITING_SEGMENTS)
+            commit = self._commit(commit, batch=before + number, segments=segments)
+            commit = self._compact(commit, _MAX_WAITING_SEGMENTS)
         self._compact(commit, MAX_SEGMENTS)
 
     def superseded(self) -> list[str]:

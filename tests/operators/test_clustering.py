@@ -12,14 +12,17 @@ from statloom.operators.clustering.silhouette import coarsen, mean_silhouette, m
 from statloom.operators.clustering.spectral import spectral
 from statloom.operators.clustering.ward import ward
 from statloom.operators.pca import principal_components
+from statloom.workspace import small_table
 from tests import brute_force
-from tests.support import rows, to_pandas
+from tests.support import rows, run_ahead, to_pandas
 
 RANDOM = np.random.default_rng(0)
 PLANTED = np.repeat(np.arange(4), 60)
 BLOBS = np.array([[0, 0], [9, 0], [0, 9], [9, 9]])[PLANTED] + RANDOM.normal(size=(240, 2)) * 0.6
 # A third of these rows are copies of one point.
 CLOUD = np.vstack([RANDOM.lognormal(size=(400, 2)), np.ones((200, 2))])
+RING, ANGLE = np.repeat([0, 1], 150), np.linspace(0, 4 * np.pi, 300)
+RINGS = (1 + 3 * RING[:, None]) * np.column_stack([np.cos(ANGLE), np.sin(ANGLE)])
 OVERLAPPING = 2 * RANDOM.normal(size=(6, 4))[RANDOM.integers(0, 6, 5200)] + RANDOM.normal(size=(5200, 4))
 
 
@@ -39,6 +42,26 @@ def same_partition(left, right):
     return len(set(zip(left, right))) == len(set(left)) == len(set(right))
 
 
+@pytest.fixture(scope="module")
+def iterated(spark):
+    """The labels of the clusterings that take many small passes, computed side by side."""
+    cases = {
+        "small ward": (CLOUD[340:440], "k", lambda points: ward(points, range(2, 11))),
+        "large ward": (OVERLAPPING, "k", lambda points: ward(points, range(2, 11))),
+        "rings 30": (RINGS, "k", lambda points: spectral(points, [2], neighbours=30)),
+        "rings 100": (RINGS, "k", lambda points: spectral(points, [2], neighbours=100)),
+        "exemplars": (BLOBS, "damping", lambda points: exemplar_clusters(points, [0.7, 0.9], neighbours=60)),
+    }
+
+    def run(name):
+        matrix, setting, clusterer = cases[name]
+        sample = Sample(lambda schema, *records: small_table(spark, records, schema), matrix)
+        return sample.labels(clusterer(sample.points), setting)
+
+    ahead = run_ahead(run, cases)
+    return lambda name: ahead[name].result()
+
+
 def test_kmeans_recovers_planted_clusters_in_order_of_their_first_row(table):
     sample = Sample(table, BLOBS)
     assert list(sample.labels(number_segments(kmeans(sample.points, [4])), column="segment")[4]) == list(PLANTED)
@@ -69,16 +92,14 @@ def test_no_more_clusters_than_distinct_points(table, clusterer):
     assert {k: len(set(labels)) for k, labels in found.items()} == {1: 1, 2: 2}
 
 
-def test_ward_equals_merging_one_pair_at_a_time(table):
-    matrix = CLOUD[340:440]
-    sample, expected = Sample(table, matrix), brute_force.ward_partitions(matrix)
-    for k, labels in sample.labels(ward(sample.points, range(2, 11))).items():
+def test_ward_equals_merging_one_pair_at_a_time(iterated):
+    expected = brute_force.ward_partitions(CLOUD[340:440])
+    for k, labels in iterated("small ward").items():
         assert same_partition(labels, expected[k])
 
 
-def test_ward_over_many_overlapping_points_is_as_tight_as_the_exact_hierarchy(table):
-    sample, exact = Sample(table, OVERLAPPING), brute_force.ward_inertias(OVERLAPPING)
-    found = sample.labels(ward(sample.points, range(2, 11)))
+def test_ward_over_many_overlapping_points_is_as_tight_as_the_exact_hierarchy(iterated):
+    found, exact = iterated("large ward"), brute_force.ward_inertias(OVERLAPPING)
     spread = {k: brute_force.inertia(OVERLAPPING, labels) for k, labels in found.items()}
     assert all(spread[k] <= 1.1 * exact[k] for k in range(2, 11))
     for k in range(2, 10):
@@ -94,16 +115,12 @@ def test_the_neighbour_graph_holds_most_true_neighbours(table):
 
 
 @pytest.mark.parametrize("neighbours", [30, 100])
-def test_spectral_clustering_separates_rings(table, neighbours):
-    ring, angle = np.repeat([0, 1], 150), np.linspace(0, 4 * np.pi, 300)
-    sample = Sample(table, (1 + 3 * ring[:, None]) * np.column_stack([np.cos(angle), np.sin(angle)]))
-    assert same_partition(sample.labels(spectral(sample.points, [2], neighbours=neighbours))[2], ring)
+def test_spectral_clustering_separates_rings(iterated, neighbours):
+    assert same_partition(iterated(f"rings {neighbours}")[2], RING)
 
 
-def test_exemplars_are_members_of_the_planted_clusters(table):
-    sample = Sample(table, BLOBS)
-    labelled = exemplar_clusters(sample.points, [0.7, 0.9], neighbours=60)
-    for exemplars in sample.labels(labelled, "damping").values():
+def test_exemplars_are_members_of_the_planted_clusters(iterated):
+    for exemplars in iterated("exemplars").values():
         assert same_partition(exemplars, PLANTED)
         assert list(exemplars[exemplars]) == list(exemplars)
 

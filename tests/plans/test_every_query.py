@@ -42,7 +42,7 @@ def results(spark, rough_dir):
         for action in ("checkpoint", "collect", "toArrow"):
             patch.setattr(DataFrame, action, recorded(getattr(DataFrame, action)))
         for action in ("parquet", "csv"):
-            patch.setattr(DataFrameWriter, action, recorded(getattr(DataFrameWriter, action), lambda writer: writer._df))
+            patch.setattr(DataFrameWriter, action, recorded(getattr(DataFrameWriter, action), lambda write: write._df))
         return run_ahead(run, QUERIES)
 
 

@@ -3,7 +3,7 @@ import pytest
 
 from statloom.plans.funding import companies, inputs, jobs, outcomes, sql
 from tests import brute_force
-from tests.support import assert_same_rows, data_dir, rows, run_sql, to_pandas, write_table
+from tests.support import assert_same_rows, data_dir, rows, run_ahead, run_sql, to_pandas, write_table
 
 DATA = data_dir("sf0.01")
 
@@ -93,8 +93,12 @@ def test_rejected_category_pairs_are_listed_and_counted(spark, tmp_path):
 
 
 @pytest.fixture(scope="module")
-def portfolios(spark):
-    return inputs.portfolios(spark, DATA)
+def clustered(spark):
+    """The results of the clusterers that take many small passes, computed side by side."""
+    portfolios = inputs.portfolios(spark, DATA)
+    methods = "rank_methods", "exemplars", "ward_clusters", "spectral_clusters"
+    ahead = run_ahead(lambda method: to_pandas(getattr(portfolios, method)()), methods)
+    return lambda method, order="investor_name": ahead[method].result().sort_values(order, ignore_index=True)
 
 
 @pytest.fixture(scope="module")
@@ -117,8 +121,8 @@ def test_investor_segments_and_their_reports(spark, points, tmp_path):
     assert shares == pytest.approx(np.array([points[labels == segment].mean(axis=0) for segment in range(5)]))
 
 
-def test_ward_cuts_are_nested_and_as_tight_as_the_exact_hierarchy(portfolios, points):
-    found = {k: cut.segment.values for k, cut in to_pandas(portfolios.ward_clusters(), "investor_name").groupby("k")}
+def test_ward_cuts_are_nested_and_as_tight_as_the_exact_hierarchy(clustered, points):
+    found = {k: cut.segment.values for k, cut in clustered("ward_clusters").groupby("k")}
     exact = brute_force.ward_partitions(points)
     for k in range(2, 10):
         spread = brute_force.inertia(points, found[k])
@@ -128,14 +132,14 @@ def test_ward_cuts_are_nested_and_as_tight_as_the_exact_hierarchy(portfolios, po
         assert spread - brute_force.inertia(points, found[k + 1]) == pytest.approx(cheapest_merge)
 
 
-def test_the_sweep_scores_the_same_clusterings_that_the_methods_give(portfolios, points):
-    sweep = to_pandas(portfolios.rank_methods(), "place").set_index(["method", "setting"])
+def test_the_sweep_scores_the_same_clusterings_that_the_methods_give(clustered, points):
+    sweep = clustered("rank_methods", "place").set_index(["method", "setting"])
     assert sweep.score.dropna().round(9).is_monotonic_decreasing and len(sweep) == 34
-    spectral = to_pandas(portfolios.spectral_clusters(), "investor_name").segment.values
+    spectral = clustered("spectral_clusters").segment.values
     assert sweep.silhouette["spectral", 5] == pytest.approx(brute_force.silhouettes(points, spectral, power=2).mean())
     assert sweep.silhouette["spectral", 5] > 0.9 * sweep.silhouette["kmeans", 5]
 
-    followers = to_pandas(portfolios.exemplars(), "investor_name")
+    followers = clustered("exemplars")
     scores = brute_force.silhouettes(points, followers.exemplar, power=2)
     assert sweep.silhouette["exemplar", 0.7] == pytest.approx(scores.mean())
     assert set(followers.exemplar) == set(followers.investor_name[followers.is_exemplar])

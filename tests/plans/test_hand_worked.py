@@ -21,9 +21,12 @@ def test_filled_months_and_the_panel(spark, table, tmp_path):
     cells += [("home_value", 2, 300.0, 600.0), ("rent", 2, None, 5.0)]
     columns = "region_name string, city string, state_code string, county_name string"
     schema = f"row_id bigint, metric string, region_id bigint, m2011_11 double, m2011_12 double, {columns}"
-    table(schema, *[(n, *line, *labels) for n, line in enumerate(cells)]).write.parquet(f"{tmp_path}/region_metrics.parquet")
-    write_table(tmp_path, "mortgage_rates", numbered(dict(rate_date=date(2011, 11, 30), rate_pct=4.0), dict(rate_date=date(2011, 12, 30))))
-    write_table(tmp_path, "county_taxes", numbered(dict(sheet="MN", line_no=4, county_name="St. Elm, X", county_avg=" 20")))
+    lines = table(schema, *[(number, *line, *labels) for number, line in enumerate(cells)])
+    lines.write.parquet(f"{tmp_path}/region_metrics.parquet")
+    readings = dict(rate_date=date(2011, 11, 30), rate_pct=4.0), dict(rate_date=date(2011, 12, 30))
+    write_table(tmp_path, "mortgage_rates", numbered(*readings))
+    county = dict(sheet="MN", line_no=4, county_name="St. Elm, X", county_avg=" 20")
+    write_table(tmp_path, "county_taxes", numbered(county))
     folder = write_table(tmp_path, "state_insurance", [dict(state_code="MN", monthly_insurance=80.0)])
 
     filled = rows(housing.filled_region_months(spark, folder), "region_id", "home_value", "rent", "months")

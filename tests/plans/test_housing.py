@@ -72,7 +72,8 @@ def test_running_returns_equal_polynomial_roots(spark, panel_dir, tmp_path):
 
 
 def test_a_backtest_equals_buying_in_one_month_at_a_time(spark, panel_dir, saved_panel, tmp_path):
-    found = to_pandas(jobs.backtest_panel(spark, panel_dir, str(tmp_path), 24, down_payment=0.3)["backtest"], "region_id")
+    saved = jobs.backtest_panel(spark, panel_dir, str(tmp_path), 24, down_payment=0.3)
+    found = to_pandas(saved["backtest"], "region_id")
     months = [month for (month,) in rows(saved_panel.select("month_end").distinct())]
     assert sorted(set(found.purchase_date)) == months[:-23]
     for month in (months[0], months[-24]):

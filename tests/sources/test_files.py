@@ -79,7 +79,8 @@ def test_a_repeated_key_voids_nothing_and_excuses_nothing(table):
 
 def test_written_sheets_keep_their_order_and_texts(spark, table, tmp_path):
     lines = [(sheet, n + 1, text, "x") for sheet in ("a.b", "MN") for n, text in enumerate(AWKWARD) if text != ""]
-    delimited.write_sheets(table("sheet string, n int, a string, b string", *lines[::-1]), str(tmp_path), "sheet", ["n"])
+    backwards = table("sheet string, n int, a string, b string", *lines[::-1])
+    delimited.write_sheets(backwards, str(tmp_path), "sheet", ["n"])
     found = rows(delimited.read_sheets(spark, str(tmp_path), ["a", "b"]))
     assert [(sheet, text) for sheet, _, text, _ in found] == [(sheet, text) for sheet, _, text, _ in sorted(lines)]
 
