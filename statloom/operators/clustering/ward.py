@@ -17,7 +17,7 @@ from statloom.operators.batches import as_matrix
 from statloom.operators.clustering.components import connected_components
 from statloom.operators.clustering.neighbours import Curves, curves_through, nearest_neighbours
 from statloom.operators.clustering.points import Points, squared_distances
-from statloom.operators.joins import total
+from statloom.operators.joins import join_many, total
 from statloom.operators.reshape import union_all
 from statloom.workspace import materialize, small_table
 
@@ -69,7 +69,9 @@ def _merge_reciprocal(clusters: Points, curves: Curves, most: int) -> Points:
     # The dearest merges wait, since they may be among the last `most`, which the cuts have to undo.
     ceiling = total(nearest.orderBy(F.desc("cost")).limit(2 * most), F.min("cost"))
     partner = F.when(F.col("cost") <= ceiling, F.col("neighbour")).otherwise(F.col("point_id"))
-    pairs = clusters.table.join(nearest, "point_id").withColumn("pair", F.sort_array(F.array("point_id", partner)))
+    # A plain join would square Spark's size estimate in every pass, until computing that number stalls the planner.
+    joined = join_many([clusters.table, nearest], ["point_id"])
+    pairs = joined.withColumn("pair", F.sort_array(F.array("point_id", partner)))
     parts = pairs.groupBy("pair").agg(F.expr("sort_array(collect_list(struct(point_id, weight, vector))) as parts"))
     mean = "zip_with(a.vector, b.vector, (x, y) -> x + (y - x) * b.weight / (a.weight + b.weight))"
     united = parts.selectExpr("parts[0] as a", "get(parts, 1) as b").selectExpr(
