@@ -43,9 +43,10 @@ BLOCK_POSITIONS = 2**23
 BLOCK_WORDS = 2**19
 
 # A row holds either a block's layout and the shard of each of its words, or the words that a block sends to a shard.
-# Blocks have the keys from 0 up, and shards those below.
-_PARTS = "key bigint, block bigint, words array<binary>, layout binary, shards array<int>"
-_ANSWERS = "key bigint, shard bigint, sizes array<int>, ids array<int>"
+# Blocks have the keys from 0 up, and shards those below. A key's remainder is its partition, so that every task gets
+# one shard and the blocks of one input partition, where hashing would give some tasks several and others none.
+_PARTS = "key int, block int, words array<binary>, layout binary, shards array<int>"
+_ANSWERS = "key int, shard int, sizes array<int>, ids array<int>"
 _ENCODED = pa.schema({"doc_id": pa.int64(), "token_ids": pa.list_(pa.int32())})
 
 
@@ -118,9 +119,10 @@ def _packed(layout: pa.Table) -> bytes:
 
 
 def _split(pattern: str, positions: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = pa.int64(), pa.int64(), pa.list_(pa.binary()), pa.binary(), pa.list_(pa.int32())
+    kinds = pa.int32(), pa.int32(), pa.list_(pa.binary()), pa.binary(), pa.list_(pa.int32())
     schema = pa.schema(zip(("key", "block", "words", "layout", "shards"), kinds))
-    for block, (layout, words) in enumerate(_blocks(pattern, positions, batches), TaskContext.get().partitionId() << 32):
+    keys = count(TaskContext.get().partitionId(), n_shards)
+    for block, (layout, words) in zip(keys, _blocks(pattern, positions, batches)):
         shards = (np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % n_shards).astype(np.int32)
         yield pa.record_batch([[block], [block], [None], [_packed(layout)], [shards]], schema=schema)
         reached, sizes = np.unique(shards, return_counts=True)
@@ -175,14 +177,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_positions: int = BLOCK
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     partitions = max(shuffle_partitions(docs.sparkSession), texts.rdd.getNumPartitions())
-    split, ranks = partial(_split, vocabulary.pattern, block_positions, 8 * partitions), vocabulary.ranks
+    split, ranks = partial(_split, vocabulary.pattern, block_positions, partitions), vocabulary.ranks
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _encode_shard(ranks, batches)
 
     # The sort makes a task that is run again cut the same blocks. Both uses of `parts` read the same shuffle.
-    parts = texts.sortWithinPartitions("doc_id", "text").mapInArrow(split, _PARTS).repartition(partitions, "key")
-    answers = parts.groupBy("key").applyInArrow(encode_shard, _ANSWERS)
+    parts = texts.sortWithinPartitions("doc_id", "text").mapInArrow(split, _PARTS).repartitionById(partitions, "key")
+    answers = parts.groupBy("key").applyInArrow(encode_shard, _ANSWERS).repartitionById(partitions, "key")
     joined = parts.groupBy("key").cogroup(answers.groupBy("key"))
     return joined.applyInArrow(_reassemble, "doc_id bigint, token_ids array<int>")
 
