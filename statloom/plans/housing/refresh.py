@@ -58,5 +58,5 @@ def merge_deliveries(lines: DataFrame, table: StoredTable) -> None:
     months = month_columns(lines)
     packed = spread(lines.select(*LINE_KEY, "row_id", month_cells(months)), "row_id")
     numbered = packed.join(exceptions, "row_id", "left").fillna(1, ["delivery"])
-    cells = unpack_cells(numbered, months).withColumnRenamed("row_id", "source_row_id")
+    cells = unpack_cells(numbered.where("delivery > 0"), months).withColumnRenamed("row_id", "source_row_id")
     table.upsert_in_turn(cells.withColumns({"_first_value": F.col("metric_value"), "revisions": F.lit(0)}), "delivery")
