@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from typing import NamedTuple
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +21,14 @@ class _Node(NamedTuple):
     prediction: object
 
 
-def _read_trees(spark: SparkSession, forest: Forest) -> list[dict[int, _Node]]:
+def _read_trees(spark: SparkSession, forest: Forest, grove: RandomForestClassificationModel) -> list[dict[int, _Node]]:
     """Each tree's nodes by heap number. MLlib exposes them only in the files of a saved model."""
     folder = new_folder(spark, "forest")
-    forest.model.save(folder)
+    grove.save(folder)
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     saved = collect_at_most(nodes, MAX_NODES, "tree nodes")
     by_id = {(node.treeID, node.id): node for node in saved}
-    trees = [{} for _ in range(forest.model.getNumTrees)]
+    trees = [{} for _ in range(grove.getNumTrees)]
     pending = [(tree, 0, 1) for tree in range(len(trees))]
     while pending:
         tree, saved_id, number = pending.pop()
@@ -54,7 +55,7 @@ def node_table(forest: Forest, rows: DataFrame) -> DataFrame:
     The root is node 1. Node i sends rows whose feature is at most its threshold to node 2i and the rest to 2i + 1.
     """
     spark = rows.sparkSession
-    trees = _read_trees(spark, forest) if forest.model else []
+    trees = [tree for grove in forest.groves for tree in _read_trees(spark, forest, grove)]
     reached = Counter()
     if trees:
         leaves = rows.select(F.posexplode(F.array(*map(_leaf_reached, trees))))

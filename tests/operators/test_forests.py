@@ -1,10 +1,11 @@
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from statloom.operators import evaluation
 from statloom.operators.forest_nodes import node_table
 from statloom.operators.forest_tuning import SearchPlan, SettingsGrid, refine, search
-from statloom.operators.forests import ForestSettings, experiment
+from statloom.operators.forests import GROVE_TREES, ForestSettings, experiment
 from tests.support import rows, to_pandas
 
 FEATURES = ["signal", "noise", "flat"]
@@ -42,6 +43,18 @@ def test_neither_layout_nor_held_out_rows_influence_the_forest(planted):
     assert importances(planted.join(held_out, "id", "left_anti").unionByName(altered).repartition(7))[0] == original
 
 
+def test_the_groves_of_a_large_forest_differ_and_vote_as_one(planted):
+    trees = 2 * GROVE_TREES + 1
+    with experiment(planted, "id", "class", FEATURES, 0.3) as study:
+        forest = study.fit(ForestSettings(trees, max_depth=2), ["noise"])
+        predicted = dict(rows(forest.predict(study.rows, "guess").select("noise", "guess").distinct()))
+        roots = node_table(forest, study.rows).where("node_id = 1")
+        assert rows(roots, "tree_no", "reached") == [(number + 1, 890) for number in range(trees)]
+    ballots = {noise: [g.predictRaw(Vectors.dense(noise)).toArray() for g in forest.groves] for noise in predicted}
+    assert predicted == {noise: forest.classes[sum(votes).argmax()] for noise, votes in ballots.items()}
+    assert len({tuple(votes) for votes in ballots[0]}) == 3 and sum(ballots[0]).sum() == pytest.approx(trees)
+
+
 def test_search_prefers_settings_that_can_learn(planted):
     space = {"trees": [3], "max_depth": [1, 4], "min_leaf": [1], "bootstrap": [False]}
     with experiment(planted, "id", "class", FEATURES, 0.3, folds=2) as study:
