@@ -38,12 +38,10 @@ def number_rows(df: DataFrame, order: Order, name: str = "place") -> DataFrame:
     """Number all rows from 1 in the given order."""
     rows = _sorted_slices(df, order)
     index = F.col("_seq").bitwiseAND(2**_INDEX_BITS - 1)
-    sizes = sorted(rows.groupBy("_slice").count().collect())
-    if len(sizes) > 1:
-        starts = zip((number for number, _ in sizes), accumulate((size for _, size in sizes), initial=0))
-        rows = rows.join(F.broadcast(small_table(df.sparkSession, starts, "_slice int, _start bigint")), "_slice")
-        index = index + F.col("_start")
-    return rows.withColumn(name, index + 1).drop("_seq", "_slice", "_start")
+    sizes = dict(rows.groupBy("_slice").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    start = F.expr(f"array({', '.join(f'{place}L' for place in starts)})")[F.col("_slice")]
+    return rows.withColumn(name, start + index).drop("_seq", "_slice")
 
 
 def number_rows_by(df: DataFrame, by: Sequence[str], order: Order, name: str = "place", size: str = "n") -> DataFrame:
