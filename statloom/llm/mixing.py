@@ -3,6 +3,9 @@
 Sizes are summed per source, the sums give each source a repetition rate, and the rates are joined back. A document is
 emitted floor(rate) times, and once more if a draw seeded by its hash falls below the rate's fraction. The documents
 are not shuffled while the table of sources fits a broadcast; beyond that, only those of small sources are.
+
+Where a few long documents hold much of a source, their draws alone can take it far from its target. Such a source
+draws again with the next seed (rejective sampling; Fuller, 2009). One aggregate over the sizes tries all the seeds.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from statloom.operators.joins import join_skewed_lookup
 from statloom.operators.ordered import number_rows
 from statloom.workspace import materialize
 
+ATTEMPTS = 16
+
 
 def word_count(text: Column | str) -> Column:
     """The number of stretches between ASCII white space; 0 for null."""
@@ -61,6 +66,22 @@ def _rates(sized: DataFrame, weights: DataFrame, budget: float, max_repeats: flo
     return sources.select("key", "documents", "source_size", target.alias("target"), rate.alias("rate"))
 
 
+def _copies(attempt: Column, seed: int) -> Column:
+    """floor(rate), and one more with the probability of the rate's fraction."""
+    draw = uniform("doc_id", attempt, seed=seed, purpose="mix")
+    return (F.floor("rate") + (draw < F.col("rate") % 1).cast("int")).cast("int")
+
+
+def _with_attempts(sized: DataFrame, rates: DataFrame, tolerance: float, seed: int) -> DataFrame:
+    """Add each source's first `attempt` whose draws come within the tolerance of its target, or else its closest."""
+    rated = join_skewed_lookup(sized, rates, ["key"], "documents", "inner")
+    taken = F.array(*[F.sum(F.col("size") * _copies(F.lit(attempt), seed)) for attempt in range(ATTEMPTS)])
+    tried, target = rated.groupBy(*rates.columns).agg(taken.alias("taken")), F.col("target")
+    misses = F.transform("taken", lambda amount: F.greatest(F.abs(amount - target), tolerance * target))
+    attempt = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
+    return materialize(tried.select(*rates.columns, attempt.alias("attempt")))
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
@@ -68,23 +89,30 @@ def plan_mix(
     budget: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
+    tolerance: float | None = 0.05,
 ) -> DataFrame:
     """Decide how often the mix takes each row of `docs` (doc_id, source, text), given `weights` (source, weight).
 
     The sources share `budget` times the corpus's size by weight. No target exceeds `max_repeats` times its source's
-    size; the excess goes to the other sources by weight. `size` defaults to the text's number of words.
+    size; the excess goes to the other sources by weight. `size` defaults to the text's number of words. A source
+    that misses its target by more than the share `tolerance` draws again, and after `ATTEMPTS` tries takes the closest.
+    With None, every first draw stands, so that the draws are independent.
 
     Returns one row per input row: document (the whole input row as a struct, so no column name can clash), size,
-    source_size, target, rate and copies. The draws depend on the seed and doc_id alone, so reruns agree, and rows with
-    the same or a null id draw alike. Null is a source of its own. A null size or text has size 0. A source of size 0,
-    or without a positive weight, gets no copies; one listed twice has its larger weight. An empty table gives no rows.
+    source_size, target, rate and copies. The draws are hashes of doc_id, so reruns agree, and a source's rows with the
+    same or a null id draw alike. Null is a source of its own. A null size or text has size 0. A source of size 0, or
+    without a positive weight, gets no copies; one listed twice has its larger weight. An empty table gives no rows.
     """
     size = word_count("text") if size is None else F.coalesce(size.cast("bigint"), F.lit(0))
-    draw = uniform("doc_id", seed=seed, purpose="mix")
-    sized = docs.select(F.struct("*").alias("document"), _source_key(), size.alias("size"), draw.alias("draw"))
-    rated = join_skewed_lookup(sized, _rates(sized, weights, budget, max_repeats), ["key"], "documents", "inner")
-    copies = F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("int")
-    return rated.select("document", "size", "source_size", "target", "rate", copies.cast("int").alias("copies"))
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", _source_key(), size.alias("size"))
+    sized = materialize(rows.drop("document"))
+    rates = _rates(sized, weights, budget, max_repeats)
+    if tolerance is None:
+        rates = rates.withColumn("attempt", F.lit(0))
+    else:
+        rates = _with_attempts(sized, rates, tolerance, seed)
+    rated, copies = join_skewed_lookup(rows, rates, ["key"], "documents", "inner"), _copies(F.col("attempt"), seed)
+    return rated.select("document", "size", "source_size", "target", "rate", copies.alias("copies"))
 
 
 def emit_copies(plan: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from statloom.llm import mixing
 from tests.support import rows, to_pandas
@@ -32,6 +33,22 @@ def test_the_excess_is_reshared_until_no_source_is_over_its_limit(spark, table):
     assert not re.search("Python|Arrow|Pandas|hashpartitioning", plan._jdf.queryExecution().executedPlan().toString())
 
 
+def test_only_sources_that_miss_their_target_draw_again(spark):
+    """Every source wants half of its words. Four documents hold nearly all of each small source's."""
+    source, size = "if(id < 480, string(id % 20), 'large') AS source", "if(id < 80, 1000, 1) AS words"
+    docs = spark.range(20_480).selectExpr("id AS doc_id", source, size)
+    weights = docs.groupBy("source").agg(F.sum("words").alias("weight"))
+
+    def planned(tolerance):
+        plan = mixing.plan_mix(docs, weights, F.col("words"), budget=0.5, tolerance=tolerance)
+        found = to_pandas(plan.selectExpr("document.*", "copies", "size * copies / target AS share"), "doc_id")
+        return found, (found.groupby("source").share.sum() - 1).abs()
+
+    (first, first_miss), (final, final_miss) = planned(None), planned(0.05)
+    assert first_miss.max() > 0.4 and final_miss.max() <= 0.05 and first_miss["large"] <= 0.05
+    assert ((first.copies != final.copies).groupby(first.source).any() == (first_miss > 0.05)).all()
+
+
 def test_awkward_rows_are_emitted_whole_as_often_as_planned(awkward):
     plan = mixing.plan_mix(awkward, mixing.cyclic_weights(awkward))
     planned = plan.collect()
