@@ -37,6 +37,8 @@ _SECRET_LABEL = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? {0,3}[=:]
 _SECRET_BRAND = r"(?:AKIA|gh[pousr]_|sk_live_|xox[abp]-)"
 _TITLE = rf"(?:{'|'.join(TITLES.values())})\.? "
 _NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+)?"
+# Initials, and the particles of family names. They may stand between the words of a name, and are left in place.
+_FILLER = r"(?:\p{Lu}\. ?|(?:van|von) (?:de[nr] )?)"
 
 # The formats of each kind of identifier. Where two could start at one place, the earlier wins.
 PATTERNS = {
@@ -89,12 +91,18 @@ def full_names(text: Column, given_names: GivenNames) -> Column:
     """The distinct names in a text: capitalised words that follow a title or a known given name."""
     given = "|".join(_listed(given_names, FEMALE, MALE))
     opening = f"(?:(?:{_TITLE}){{1,3}}|(?:{given}) )"
-    pattern = rf"(?=\p{{Lu}}){_START}{opening}{_NAME_WORD}(?: {_NAME_WORD})?{_END}"
+    word = f"{_FILLER}{{0,3}}{_NAME_WORD}"
+    pattern = rf"(?=\p{{Lu}}){_START}{opening}{word}(?: {word})?{_END}"
     return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
 def _words_of(name: Column) -> Column:
-    return F.split(F.regexp_replace(name, f"^(?:{_TITLE})+", ""), " ")
+    return F.split(F.regexp_replace(name, f"^(?:{_TITLE})+|{_START}{_FILLER}", ""), " ")
+
+
+def _folded(word: Column) -> Column:
+    """A word in lower case by way of its capitals, in which "ß" and "ss" are the same."""
+    return F.lower(F.upper(word))
 
 
 def name_parts(name: Column, given_names: GivenNames) -> Column:
@@ -106,14 +114,15 @@ def name_parts(name: Column, given_names: GivenNames) -> Column:
     def part(word: Column, place: Column) -> Column:
         female, male = (word.rlike(f"^(?:{'|'.join(_listed(given_names, gender))})$") for gender in (FEMALE, MALE))
         style = F.when(female, FEMALE).when(male, MALE).when(place < F.size(words) - 1, implied)
-        return F.struct(F.lower(word).alias("value"), F.coalesce(style, F.lit(FAMILY)).alias("style"))
+        return F.struct(_folded(word).alias("value"), F.coalesce(style, F.lit(FAMILY)).alias("style"))
 
     return F.transform(words, part)
 
 
 def mention_pattern(names: Column) -> Column:
-    """A pattern for all identifiers, and for every word of the given full names even where it stands alone."""
+    """A pattern for all identifiers, and for every word of the given full names, even alone or in capitals."""
     words = F.array_distinct(F.flatten(F.transform(names, _words_of)))
+    words = F.transform(words, lambda word: F.concat_ws("|", word, F.upper(word)))
     identifiers = "|".join(PATTERNS.values())
     return F.concat_ws("|", F.lit(rf"{_START}(?:{identifiers}|(?=\p{{Lu}})(?:(?!)"), words, F.lit(f"(?!))){_END}"))
 
@@ -128,7 +137,7 @@ def kind_of(mention: Column) -> Column:
     kind = F.when(mention.rlike(f"^{_NAME_WORD}$"), "name")
     for name, pattern in PATTERNS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), F.when(checks.get(name, F.lit(True)), name))
-    return kind
+    return kind.when(mention.rlike(r"^[\p{Lu}'-]+$"), "name")
 
 
 def lead_of(kind: Column, mention: Column) -> Column:
@@ -138,4 +147,5 @@ def lead_of(kind: Column, mention: Column) -> Column:
 
 def canonical(kind: Column, body: Column) -> Column:
     """The value that all spellings of an entity share, given a mention without its lead."""
-    return F.when(kind.isin(*GROUPED_KINDS), _ungrouped(body)).when(kind == "secret", body).otherwise(F.lower(body))
+    spelt = by_key(kind, {"secret": body, "name": _folded(body)})
+    return spelt.when(kind.isin(*GROUPED_KINDS), _ungrouped(body)).otherwise(F.lower(body))

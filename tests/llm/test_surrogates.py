@@ -70,6 +70,17 @@ def test_names_keep_their_gender_script_and_coreference(texts):
     assert given != "Ylva" and (given in GIVEN_NAMES["Latin", FEMALE] or given.endswith("a"))
 
 
+def test_names_are_found_behind_initials_and_particles_and_in_capitals(texts):
+    initial, titled, particle, sharp = rewritten(
+        texts("Emma J. Quorn signed as QUORN.", "Dr. A.B. Quorn", "Peter van der Quorn", "Herr Straßel, or STRASSEL")
+    )
+    her, family, loud = re.fullmatch(r"(\w+) J\. (\w+) signed as (\w+)\.", initial).groups()
+    assert her != "Emma" and family != "Quorn" and loud == family.upper() and titled == f"Dr. A.B. {family}"
+    assert re.fullmatch(rf"(?!Peter)\w+ van der {family}", particle)
+    plain, capitals = re.fullmatch(r"Herr (\w+), or (\w+)", sharp).groups()
+    assert plain.upper() == capitals != "STRASSEL"
+
+
 def test_entities_stay_distinct_when_their_format_has_no_room(texts):
     addresses = [".".join(f"{number:04d}") for number in range(1000, 7000)]
     (text,) = rewritten(texts(" ".join(addresses)))
