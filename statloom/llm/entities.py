@@ -102,7 +102,8 @@ def _words_of(name: Column) -> Column:
 
 def _folded(word: Column) -> Column:
     """A word in lower case by way of its capitals, in which "ß" and "ss" are the same."""
-    return F.lower(F.upper(word))
+    # Without a step between them, the optimiser would reduce the two conversions to the outer one.
+    return F.lower(F.trim(F.upper(word)))
 
 
 def name_parts(name: Column, given_names: GivenNames) -> Column:
@@ -137,7 +138,7 @@ def kind_of(mention: Column) -> Column:
     kind = F.when(mention.rlike(f"^{_NAME_WORD}$"), "name")
     for name, pattern in PATTERNS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), F.when(checks.get(name, F.lit(True)), name))
-    return kind.when(mention.rlike(r"^[\p{Lu}'-]+$"), "name")
+    return kind.when(mention.rlike(r"^[\p{Lu}\p{M}'-]+$"), "name")
 
 
 def lead_of(kind: Column, mention: Column) -> Column:
