@@ -4,8 +4,11 @@ A hash rolls over the text's last seven bytes and ends a piece about once per bl
 a signature, so an edit changes only the symbols of the pieces that it touches. A fingerprint reads
 "block size:signature:signature at twice that size", which lets texts of somewhat different lengths be compared.
 
-The block size is the smallest of 3, 6, 12, ... that gives at most 64 pieces. No signature is cut off, so all parts of a
-text weigh alike. Fingerprints are computed where the texts lie, and compared by Spark's own functions.
+The block size is the smallest of 3, 6, 12, ... of which 64 cover the text, so texts within a factor of two in length
+can always be compared. A repetitive stretch triggers either all the time or never. A trigger that closely follows
+another is therefore passed over, and a stretch without any is cut at fixed steps (Muthitacharoen et al., 2001).
+
+No signature is cut off. Fingerprints are computed where the texts lie, and compared by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -23,13 +26,12 @@ from statloom.llm import buffers
 
 WINDOW = 7
 SMALLEST_BLOCK = 3
-MAX_PIECES = 64
+BLOCKS_PER_TEXT = 64
 COMMON_RUN = 7
 
 _SYMBOLS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
-_LEVELS = 40
-# A window ends a piece at level n, whose block size is 3 * 2^n, if its hash is below the nth of these from the end.
-_TRIGGERS = np.array([2**64 // (SMALLEST_BLOCK << level) for level in reversed(range(_LEVELS))], np.uint64)
+_BLOCK_SIZES = SMALLEST_BLOCK << np.arange(40)
+_LARGEST_HASH = np.uint64(2**64 - 1)
 
 
 def _rolling_hashes(data: np.ndarray) -> np.ndarray:
@@ -41,42 +43,40 @@ def _rolling_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _signatures(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, level: np.ndarray) -> pa.Array:
-    """One symbol for every piece of every text, given all places where a piece ends inside a text."""
-    edges = np.sort(np.concatenate([offsets, cuts]))
-    bounds = np.searchsorted(edges, offsets)
-    salt = np.repeat(level, np.diff(bounds)).astype(np.uint64)
-    symbols = _SYMBOLS[buffers.mix(buffers.hash_spans(data, edges[:-1], edges[1:]) + salt) >> np.uint64(58)]
-    return pa.StringArray.from_buffers(len(level), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(symbols))
+def _triggered_cuts(hashes: np.ndarray, offsets: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The ends of the windows that trigger at their text's block size, more than half a block after the last one."""
+    at = np.flatnonzero(hashes < np.repeat(_LARGEST_HASH // blocks.astype(np.uint64), np.diff(offsets)))
+    owner = np.searchsorted(offsets, at, "right") - 1
+    stands_clear = (np.diff(at, prepend=0) > blocks[owner] // 2) | (np.diff(owner, prepend=-1) > 0)
+    return at[stands_clear] + WINDOW
+
+
+def _signatures(data: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, blocks: np.ndarray) -> pa.Array:
+    """One symbol for every piece of every text. No piece is longer than two blocks."""
+    edges = np.sort(np.concatenate([offsets, _triggered_cuts(hashes, offsets, blocks)]))
+    longest = 2 * blocks[np.searchsorted(offsets, edges[:-1], "right") - 1]
+    counts = -(-np.diff(edges) // longest)
+    step, longest = buffers.ranges(np.zeros_like(counts), counts), np.repeat(longest, counts)
+    starts = np.repeat(edges[:-1], counts) + step * longest
+    # Counting the steps keeps equal pieces from giving a run of one symbol, which unrelated texts would often share.
+    salt = (longest + step).astype(np.uint64)
+    pieces = buffers.hash_spans(data, starts, np.append(starts[1:], len(data)))
+    symbols, bounds = _SYMBOLS[buffers.mix(pieces + salt) >> np.uint64(58)], np.searchsorted(starts, offsets)
+    return pa.StringArray.from_buffers(len(blocks), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(symbols))
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
     data, offsets = buffers.flatten(texts)
     hashes = _rolling_hashes(data)
     # Windows that reach past the end of their text never trigger.
-    hashes[np.maximum(offsets[1:, None] - 1 - np.arange(WINDOW), offsets[:-1, None])] = _TRIGGERS[-1]
-    at, level = np.flatnonzero(hashes < _TRIGGERS[-1]), np.zeros(len(texts), np.int64)
-    cuts = []
-    while len(at):
-        counts = np.diff(np.searchsorted(at, offsets))
-        crowded = counts >= MAX_PIECES
-        level += crowded
-        doubled = np.repeat(crowded, counts)
-        cuts.append(at[~doubled])
-        trigger = _TRIGGERS[-1 - len(cuts)] if len(cuts) < _LEVELS - 1 else 0
-        at = at[np.flatnonzero(doubled & (hashes[at] < trigger))]
-    at = np.concatenate([at, *cuts])
-    coarse = hashes[at] < _TRIGGERS[-2 - level[np.searchsorted(offsets, at, "right") - 1]]
-    return pc.binary_join_element_wise(
-        pa.array(SMALLEST_BLOCK << level).cast(pa.string()),
-        _signatures(data, offsets, at + WINDOW, level),
-        _signatures(data, offsets, at[coarse] + WINDOW, level + 1),
-        ":",
-    )
+    hashes[np.maximum(offsets[1:, None] - 1 - np.arange(WINDOW), offsets[:-1, None])] = _LARGEST_HASH
+    blocks = _BLOCK_SIZES[np.searchsorted(BLOCKS_PER_TEXT * _BLOCK_SIZES, buffers.byte_lengths(texts))]
+    fine, coarse = (_signatures(data, offsets, hashes, sizes) for sizes in (blocks, 2 * blocks))
+    return pc.binary_join_element_wise(pa.array(blocks).cast(pa.string()), fine, coarse, ":")
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a whole text, at most about 140 characters long. Null counts as the empty text."""
+    """The fingerprint of a whole text: about 60 characters, and 210 at the very most. Null counts as the empty text."""
 
     @F.arrow_udf("string")
     def piecewise_hash(texts: pa.Array) -> pa.Array:

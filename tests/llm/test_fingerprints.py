@@ -1,3 +1,6 @@
+import math
+from itertools import pairwise
+
 import pytest
 
 from statloom.llm import fingerprints
@@ -7,15 +10,20 @@ from tests.support import rows
 
 def piece_counts(text):
     """The block size and both numbers of pieces, by rolling over the text one byte at a time."""
-    hashes, window = [], 0
-    for place, byte in enumerate(text.encode()):
+    data, hashes, window, block = text.encode(), {}, 0, 3
+    for end, byte in enumerate(data, 1):
         window = window >> 16 << 8 | byte << 56
-        if place >= 6:
-            hashes.append(((window ^ window >> 32) + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    block = 3
-    while sum(value < 2**64 // block for value in hashes) >= 64:
+        if end >= 7:
+            hashes[end] = ((window ^ window >> 32) + 1) * 0x9E3779B97F4A7C15 % 2**64
+    while 64 * block < len(data):
         block *= 2
-    return block, *(1 + sum(value < 2**64 // size for value in hashes) for size in (block, 2 * block))
+
+    def pieces(size):
+        triggers = [end for end, value in hashes.items() if value < 2**64 // size]
+        cuts = [end for last, end in pairwise([-size, *triggers]) if end - last > size // 2]
+        return sum(math.ceil((end - start) / (2 * size)) for start, end in pairwise([0, *cuts, len(data) + 1]))
+
+    return block, pieces(block), pieces(2 * block)
 
 
 def test_pieces_are_those_of_a_plain_rolling_hash_wherever_a_text_stands(texts):
@@ -37,6 +45,15 @@ def test_likeness_falls_with_the_share_that_was_changed(table):
     assert near[2] == pytest.approx(2 / 3, abs=0.15) and near[3] == pytest.approx(2 / 3, abs=0.15)
 
 
+def test_repetitive_texts_resemble_their_edits_and_not_each_other(table):
+    chants = [(f"{prose(seed, 1 + seed % 3)} " * 2000)[:4500] for seed in range(300)]
+    cases = [(chant, chant[:3000] + prose(n, 400)[:1500], chants[n - 1]) for n, chant in enumerate(chants)]
+    versions = table("text string, edit string, other string", *cases)
+    compared = fingerprints.compare_texts(versions, "text", {"edit": "edit", "other": "other"})
+    near_edit, near_other = zip(*rows(compared, "near_edit", "near_other"))
+    assert min(near_edit) > 0.3 and max(near_other) == 0
+
+
 def test_only_compatible_block_sizes_are_compared(table):
     cases = {
         ("6:abcdefghij:klmnop", "6:abcdefghXY:qrstuv"): 0.8,
