@@ -39,6 +39,20 @@ _TITLE = rf"(?:{'|'.join(TITLES.values())})\.? "
 _NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+)?"
 # Initials, and the particles of family names. They may stand between the words of a name, and are left in place.
 _FILLER = r"(?:\p{Lu}\. ?|(?:van|von) (?:de[nr] )?)"
+# The words for a street: after its name in English, before it in French and Spanish, and joined to it in German.
+_STREETS = {
+    "en": "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St",
+    "fr": "allée|avenue|boulevard|chemin|impasse|quai|rue",
+    "es": "Avenida|Calle|Paseo|Plaza",
+    "de": "allee|gasse|platz|strasse|straße",
+}
+_PARTICLE = r"(?:de la |de los |del |des |de |du |de l'|d')?"
+_HOUSE, _STREET_NAME = r"[1-9]\d{0,4}+[A-Za-z]?+", rf"{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
+STREET_WORD = (
+    rf"(?iu)(?<= )(?:{_STREETS['en']})$|(?:{_STREETS['de']})(?= \d)"
+    rf"|(?<![^ ])(?:{_STREETS['fr']}|{_STREETS['es']}) {_PARTICLE}"
+)
+"""The part of an address that makes it read as one, and that its surrogate keeps."""
 
 # The formats of each kind of identifier. Where two could start at one place, the earlier wins.
 PATTERNS = {
@@ -53,6 +67,10 @@ PATTERNS = {
         r"(?=[\d+(])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}|0\d(?:[ .]\d\d){4})"
     ),
+    "address": (
+        rf"{_HOUSE}(?: {_STREET_NAME} (?:{_STREETS['en']})|,? (?:{_STREETS['fr']}) {_PARTICLE}{_STREET_NAME})"
+        rf"|(?=\p{{Lu}})(?:(?:{_STREETS['es']}) {_PARTICLE}{_STREET_NAME},?|{_NAME_WORD}(?<={_STREETS['de']})) {_HOUSE}"
+    ),
 }
 # The start of a mention that says nothing about the person, and is left in place.
 _LEADS = {"secret": f"^(?:{_SECRET_LABEL})?{_SECRET_BRAND}?", "phone": r"^(?:\+\d{1,3}(?=\D)|\+\d|1(?=\D)|0(?=\d\D))"}

@@ -91,6 +91,13 @@ def _ipv4(seed: Column, attempt: int) -> Column:
     return F.array_join(F.transform(F.split("value", r"\."), octet).cast("array<string>"), ".")
 
 
+def _address(drawn: Column) -> Column:
+    """A scrambled address with its word for a street put back, and a house number that does not start with 0."""
+    street = F.lit(entities.STREET_WORD)
+    restored = F.overlay(drawn, F.regexp_substr("value", street), F.regexp_instr("value", street))
+    return F.regexp_replace(F.coalesce(restored, drawn), r"(?<![^ ])0", "1")
+
+
 def _proposals(pending: DataFrame, key: str, attempt: int, given_names: GivenNames) -> DataFrame:
     """Add a candidate `surrogate`, in canonical form, to entities (kind, value, style)."""
     kind, value, seed, drawn = F.col("kind"), F.col("value"), F.col("seed"), F.col("drawn")
@@ -119,6 +126,7 @@ def _proposals(pending: DataFrame, key: str, attempt: int, given_names: GivenNam
         "iban": F.concat(country, iban_check, account),
         "phone": F.overlay(drawn, (2 + _draw(seed, -1, 8)).cast("string"), 1),
         "ipv4": _ipv4(seed, attempt),
+        "address": _address(drawn),
     }
     drawing = {"drawn": _scrambled(F.col("template"), seed, F.col("hexadecimal")), "site_seed": _keyed(key, domain)}
     surrogate = by_key(kind, surrogates).otherwise(drawn)
@@ -143,10 +151,20 @@ def _woven(gaps: Column, fillings: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
 
 
+def _cased_like(model: Column, text: Column) -> Column:
+    """The text with a capital wherever the model has one."""
+
+    def cased(old: Column, new: Column) -> Column:
+        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
+    return F.array_join(F.zip_with(characters(model), characters(text), cased), "")
+
+
 def _rendered(kind: Column, body: Column, surrogate: Column) -> Column:
     """A surrogate in the spelling of one mention: with its separators, or in its case."""
     return (
         F.when(kind.isin(*entities.GROUPED_KINDS), _woven(F.split(body, r"[A-Z\d]"), characters(surrogate)))
+        .when(kind == "address", _cased_like(body, surrogate))
         .when((kind != "secret") & (body != F.lower(body)) & (body == F.upper(body)), F.upper(surrogate))
         .when(kind == "name", F.initcap(surrogate))
         .otherwise(surrogate)
@@ -186,8 +204,10 @@ def _replacements(rows: DataFrame, key: str, given_names: GivenNames) -> DataFra
 def replace_personal_data(
     docs: DataFrame, key: str, report: str | None = "replaced", given_names: GivenNames = GIVEN_NAMES
 ) -> DataFrame:
-    """`docs` (doc_id, text, ...) with names, e-mail and IP addresses, secrets and phone, card, bank account and social
-    security numbers in `text` replaced. Whoever has the `key`, or sees the query's plan, can test guesses at originals.
+    """`docs` (doc_id, text, ...) with the personal data in `text` replaced.
+
+    That is names, secrets, street, e-mail and IP addresses, and phone, card, bank account and social security numbers.
+    Whoever has the `key`, or sees the query's plan, can test guesses at the originals.
 
     The column named by `report` lists each replacement's kind and surrogate in order, in place of any column of that
     name; all others stay as they are. A null text stays null, and one without personal data is unchanged. Every input

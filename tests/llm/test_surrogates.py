@@ -17,6 +17,10 @@ SHAPES = {
     "+49 30 1234567": ("phone", r"\+49 \d\d \d{7}"),
     "4111 1111 1111 1111": ("card", r"41\d\d( \d{4}){3}"),
     "GB82 WEST 1234 5698 7654 32": ("iban", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d"),
+    "221B Quorn Hill Street": ("address", r"[1-9]\d\d[A-Z] [A-Z][a-z]{4} [A-Z][a-z]{3} Street"),
+    "12, rue de la Brume": ("address", r"[1-9]\d, rue de la [A-Z][a-z]{4}"),
+    "Calle del Zumbo 7": ("address", r"Calle del [A-Z][a-z]{4} [1-9]"),
+    "Quornstraße 14a": ("address", r"[A-Z][a-z]{4}straße [1-9]\d[a-z]"),
     "078-05-1120": ("ssn", r"9\d\d-\d\d-\d{4}"),
     "192.0.2.44": ("ipv4", r"[12]\d\d\.\d\.\d\.\d\d"),
     "2001:db8::8a2e:7334": ("ipv6", r"\d{4}:[a-f]{2}\d::[\da-f]{4}:\d{4}"),
@@ -96,6 +100,7 @@ def test_surrogates_depend_on_the_key_alone_and_need_no_python(texts):
 
 def test_texts_without_personal_data_are_unchanged(texts, awkward, empty):
     clean = ["Apache License, Version 2.0.", "1999-2004 at 12:30:45, v1.2.3.4.5 or 999.1.1.1", "a token: of thanks"]
+    clean += ["Chapter 12 Of The Story", "3 Long Roads and 1 rue", "Die Straße 5 km weiter"]
     assert rewritten(texts(*clean)) == clean
     assert rows(replace_personal_data(awkward, KEY, report=None)) == rows(awkward)
     assert rewritten(empty) == []
