@@ -5,19 +5,22 @@ length, URL and digest. These rows are the index, a Parquet table. To read, sele
 ranges are sorted, neighbouring ones are coalesced into single reads, and nothing else of the archives is touched.
 
 An archive appears under its name only when complete, and the name depends on its content. A task that is run again
-therefore does no harm, and the index only ever names whole files.
+therefore does no harm, and the index only ever names whole files. Archives that a crawler wrote get the same index from
+one streaming pass over each file.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
+import io
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,9 +32,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from statloom.llm import buffers
 from statloom.operators.joins import join_skewed_lookup
 from statloom.sources.folders import Folder, open_in_task
-from statloom.workspace import materialize, shuffle_partitions
+from statloom.workspace import materialize, shuffle_partitions, small_table
 
 MIN_REVISIT_BYTES = 100
+DAMAGED = "damaged"
 # Reading over a gap of this size is cheaper than a second request; no single read grows beyond the other.
 MAX_GAP, MAX_READ = 2**16, 2**23
 
@@ -47,6 +51,8 @@ RECORDS = pa.schema({**_COMMON, "payload": pa.binary()})
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_START, _GZIP_WINDOW = b"\x1f\x8b\x08", zlib.MAX_WBITS | 16
+_SCAN_STEP, _ENTRIES_PER_BATCH = 2**14, 10_000
 
 
 def _record_id(*identity: object) -> str:
@@ -141,9 +147,9 @@ def write_archives(
     return read_index(pages.sparkSession, folder)
 
 
-def read_index(spark: SparkSession, folder: str) -> DataFrame:
+def read_index(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
     """The index of a folder of archives. Filter or join it to choose the records to read."""
-    return spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{folder}/index")
+    return spark.read.schema(from_arrow_schema(INDEX)).parquet(index_path or f"{folder}/index")
 
 
 def coalesce_ranges(ranges: Iterable[Range], max_gap: int = MAX_GAP, max_read: int = MAX_READ) -> list[list[Range]]:
@@ -160,11 +166,104 @@ def coalesce_ranges(ranges: Iterable[Range], max_gap: int = MAX_GAP, max_read: i
     return reads
 
 
-def _parse(member: bytes) -> tuple[dict[str, str], bytes]:
-    """A record's WARC headers and its HTTP payload."""
-    head, _, rest = zlib.decompress(member, zlib.MAX_WBITS | 16).partition(_BLANK_LINE)
-    headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return headers, rest[: int(headers["Content-Length"])].partition(_BLANK_LINE)[2]
+def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
+    """A record's WARC headers, by their names in lower case, and its payload: its block without any HTTP headers."""
+    head, _, rest = record.partition(_BLANK_LINE)
+    version, *lines = head.decode(errors="replace").split("\r\n")
+    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    size = int(headers.get("content-length", -1))
+    if not version.startswith("WARC/") or not 0 <= size <= len(rest) or rest[size:].strip():
+        raise ValueError("A gzip member does not hold exactly one WARC record.")
+    is_http = headers.get("content-type", "").startswith("application/http")
+    return headers, rest[:size].partition(_BLANK_LINE)[2] if is_http else rest[:size]
+
+
+def _described(headers: dict[str, str]) -> dict[str, object]:
+    """The columns that index entries and records have in common."""
+    page_id, refers_to = (headers.get(name) for name in ("warc-page-id", "warc-refers-to-page-id"))
+    return {
+        "page_id": int(page_id) if page_id else None,
+        "url": headers.get("warc-target-uri", "").strip("<>") or None,
+        "record_type": headers.get("warc-type", "unknown"),
+        "refers_to": int(refers_to) if refers_to else None,
+    }
+
+
+def _checked_digest(headers: dict[str, str], payload: bytes | None) -> str | None:
+    """The stated digest in hex, which the payload must have; if the record states none, the payload's SHA-256."""
+    algorithm, _, stated = headers.get("warc-payload-digest", "sha256:").partition(":")
+    actual = hashlib.new(algorithm.lower().replace("-", ""), payload or b"").hexdigest()
+    if not stated:
+        return None if payload is None else actual
+    stated = stated.rstrip("=").lower()
+    if len(stated) != len(actual):
+        stated = base64.b32decode(stated + "=" * (-len(stated) % 8), casefold=True).hex()
+    if payload is not None and stated != actual:
+        raise ValueError(f"The payload of the record {headers.get('warc-record-id')} does not have its digest.")
+    return stated
+
+
+def _inflate(archive: io.BufferedReader, offset: int) -> tuple[bytes, int]:
+    """The content of the gzip member at an offset, and where the member ends."""
+    archive.seek(offset)
+    inflater, parts = zlib.decompressobj(_GZIP_WINDOW), []
+    while not inflater.eof:
+        if not (data := archive.read1(_SCAN_STEP)):
+            raise ValueError("The archive ends inside a record.")
+        parts.append(inflater.decompress(data))
+    return b"".join(parts), archive.tell() - len(inflater.unused_data)
+
+
+def _next_start(archive: io.BufferedReader, offset: int) -> int:
+    """The first place after an offset that looks like the start of a gzip member, or else the end of the archive."""
+    archive.seek(offset + 1)
+    window = b""
+    while data := archive.read1(_SCAN_STEP):
+        window = window[1 - len(_GZIP_START) :] + data
+        if (found := window.find(_GZIP_START)) >= 0:
+            return archive.tell() - len(window) + found
+    return archive.tell()
+
+
+def _entries(uri: str, file: str) -> Iterator[dict[str, object]]:
+    """The index entries of one archive, which together cover all its bytes."""
+    system, root = open_in_task(uri)
+    with io.BufferedReader(system.open_input_file(f"{root}/{file}"), MAX_READ) as archive:
+        offset, size = 0, archive.raw.size()
+        while offset < size:
+            try:
+                record, end = _inflate(archive, offset)
+                headers, payload = _parse(record)
+                entry = _described(headers)
+                if entry["record_type"] == "revisit":
+                    entry["payload_digest"] = _checked_digest(headers, None)
+                else:
+                    entry |= {"payload_bytes": len(payload), "payload_digest": _checked_digest(headers, payload)}
+            except (zlib.error, ValueError):
+                entry, end = {"record_type": DAMAGED}, _next_start(archive, offset)
+            yield entry | {"file": file, "offset": offset, "length": end - offset}
+            offset = end
+
+
+def _index_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (entry for batch in batches for file in batch["file"].to_pylist() for entry in _entries(uri, file))
+    while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, INDEX)
+
+
+def index_archives(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
+    """Index the *.warc.gz files that a crawler wrote into a folder, one gzip member per record, and return the index.
+
+    It is saved beside them, or under `index_path` if their folder is read-only. Records of every type are listed, with
+    their stated digest in hex; a revisit has no payload_bytes. Bytes that are cut off, corrupt or at odds with their
+    digest are listed as "damaged", and the scan goes on at the next record. No archives give an empty index.
+    """
+    source = Folder(spark, folder)
+    names = [(name,) for name in source.names() if name.endswith(".warc.gz")]
+    files = small_table(spark, names, "file string").repartition(max(len(names), 1))
+    index = files.mapInArrow(partial(_index_files, source.uri), from_arrow_schema(INDEX))
+    index.write.parquet(index_path or f"{source.path}/index")
+    return read_index(spark, folder, index_path)
 
 
 def _fetch(uri: str, ranges: Iterable[Range]) -> dict[Range, tuple[dict[str, str], bytes]]:
@@ -174,38 +273,40 @@ def _fetch(uri: str, ranges: Iterable[Range]) -> dict[Range, tuple[dict[str, str
             for read in reads:
                 start = read[0][1]
                 data = archive.read_at(read[-1][1] + read[-1][2] - start, start)
-                records |= {(file, at, size): _parse(data[at - start : at - start + size]) for _, at, size in read}
+                for _, at, size in read:
+                    member = data[at - start : at - start + size]
+                    records[file, at, size] = _parse(zlib.decompress(member, _GZIP_WINDOW))
     return records
 
 
 def _read_ranges(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in (batch[rows] for batch in batches for rows in buffers.chunks(batch["size"].to_numpy(), MAX_READ)):
         own, full = (list(zip(*(part.to_pylist() for part in chunk[name].flatten()))) for name in ("own", "full"))
-        fetched, records = _fetch(uri, own + full), []
+        fetched, records = _fetch(uri, own + [place for place in full if place[0]]), []
         for own_range, full_range in zip(own, full):
-            headers, payload = fetched[own_range][0], fetched[full_range][1]
-            if headers["WARC-Payload-Digest"] != f"sha256:{hashlib.sha256(payload).hexdigest()}":
-                raise ValueError(f"The payload of the record at {own_range} does not have its digest.")
-            page_id, refers_to = headers.get("WARC-Page-ID"), headers.get("WARC-Refers-To-Page-ID")
-            url, kind = headers["WARC-Target-URI"], headers["WARC-Type"]
-            records.append((page_id and int(page_id), url, kind, refers_to and int(refers_to), payload))
-        yield pa.record_batch([list(column) for column in zip(*records)], schema=RECORDS)
+            headers, payload = fetched[own_range][0], fetched[full_range][1] if full_range[0] else None
+            _checked_digest(headers, payload)
+            records.append(_described(headers) | {"payload": payload})
+        yield pa.RecordBatch.from_pylist(records, RECORDS)
 
 
-def read_records(selected: DataFrame, folder: str) -> DataFrame:
+def read_records(selected: DataFrame, folder: str, index_path: str | None = None) -> DataFrame:
     """(page_id, url, record_type, refers_to, payload) from the archives, for each selected row of their index.
 
-    A revisit comes with the payload of the response that it refers to, whether or not that was selected. Every payload
-    is checked against its record's digest. A row selected twice is returned twice.
+    A revisit comes with the payload of the response that it refers to, whether or not that was selected, and with null
+    if these archives lack it. Every payload is checked against its record's digest. A row selected twice is returned
+    twice, and a "damaged" one, which is no record, not at all.
     """
     spark, place = selected.sparkSession, F.struct(*_PLACE)
     rows = selected.select("payload_digest", "record_type", F.col("payload_bytes").alias("size"), place.alias("own"))
     revisits = rows.where("record_type = 'revisit'")
     wanted = revisits.groupBy("payload_digest").agg(F.count("*").alias("n"))
-    responses = read_index(spark, folder).where("record_type = 'response'").join(wanted, "payload_digest")
-    sources = materialize(responses.groupBy("payload_digest", "n").agg(F.min(place).alias("full")))
-    resolved = join_skewed_lookup(revisits, sources, ["payload_digest"], "n", "left").select("size", "own", "full")
-    ranges = rows.where("record_type = 'response'").selectExpr("size", "own", "own as full").unionByName(resolved)
+    responses = read_index(spark, folder, index_path).where("record_type = 'response'").join(wanted, "payload_digest")
+    original = F.min(place).alias("full"), F.max("payload_bytes").alias("size")
+    sources = materialize(responses.groupBy("payload_digest", "n").agg(*original))
+    resolved = join_skewed_lookup(revisits.drop("size"), sources, ["payload_digest"], "n", "left").fillna({"size": 0})
+    whole = rows.where(~F.col("record_type").isin("revisit", DAMAGED)).selectExpr("size", "own", "own as full")
+    ranges = whole.unionByName(resolved.select("size", "own", "full"))
     stretches = ranges.repartition(shuffle_partitions(spark), F.col("own.file"), F.expr(f"own.offset div {MAX_READ}"))
     read = partial(_read_ranges, Folder(spark, folder).uri)
     return stretches.sortWithinPartitions("own.file", "own.offset").mapInArrow(read, from_arrow_schema(RECORDS))

@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 import re
@@ -49,6 +50,48 @@ def test_the_index_points_at_standard_records_and_only_selected_ones_are_read(ta
     assert rows(warc.read_records(index.where("page_id != 1"), str(tmp_path)), "page_id") == [(0,), (2,), (3,)]
 
 
+def crawled(kind, url, payload, digest_of=None):
+    """A made-up record in a crawler's style: WARC 1.0, with a SHA-1 digest in base 32."""
+    digest = base64.b32encode(hashlib.sha1(digest_of or payload).digest()).decode()
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+    fields = [f"warc-type:{kind}", f"WARC-Target-URI: <{url}>", f"WARC-Payload-Digest: sha1:{digest}"]
+    fields += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
+    return gzip.compress("\r\n".join(["WARC/1.0", *fields, "", ""]).encode() + block + b"\r\n\r\n", mtime=0)
+
+
+def test_a_crawl_is_indexed_and_read_around_its_damage(spark, tmp_path):
+    page, huge = b"<p>a page</p>", prose(0, 50_000).encode()
+    # The third, fifth and last members are deliberately cut off or given a wrong digest.
+    members = [
+        crawled("response", "a", page),
+        crawled("revisit", "b", b"", digest_of=huge),
+        crawled("response", "c", huge)[:999],
+        crawled("revisit", "d", b"", digest_of=b"from an earlier crawl"),
+        crawled("response", "e", page, digest_of=b"another page"),
+        crawled("response", "f", TRICKY.encode()),
+        crawled("response", "g", page)[:-9],
+    ]
+    (crawl := tmp_path / "crawl").mkdir()
+    (crawl / "1.warc.gz").write_bytes(b"".join(members))
+    (crawl / "2.warc.gz").write_bytes(crawled("response", "h", huge))
+    (crawl / "3.warc.gz").touch()
+    places = str(crawl), str(tmp_path / "index")
+    index = warc.index_archives(spark, *places)
+    entries = rows(index.where("file = '1.warc.gz'"), "offset", "length", "record_type")
+    assert [length for _, length, _ in entries] == [len(member) for member in members]
+    assert [number for number, entry in enumerate(entries) if entry[2] == warc.DAMAGED] == [2, 4, 6]
+    payloads = dict(rows(warc.read_records(index, *places), "url", "payload"))
+    assert payloads == {"a": page, "b": huge, "d": None, "f": TRICKY.encode(), "h": huge}
+
+
+def test_scanning_written_archives_gives_their_index_again(spark, table, tmp_path):
+    pages = table(PAGES, *[(n, f"http://site.test/{n}", prose(n % 7, 50 * (n % 7)), 0) for n in range(30)])
+    written = warc.write_archives(pages, str(tmp_path))
+    scanned = warc.index_archives(spark, str(tmp_path), str(tmp_path / "again")).where("record_type != 'warcinfo'")
+    assert rows(scanned.drop("payload_bytes")) == rows(written.drop("payload_bytes"))
+    assert rows(warc.index_archives(spark, str(tmp_path / "nothing"))) == []
+
+
 def test_near_ranges_share_a_read_of_bounded_size():
     ranges = [("b", 0, 5), ("a", 12, 8), ("a", 0, 10), ("a", 0, 10), ("a", 20, 15), ("a", 99, 1)]
     assert warc.coalesce_ranges(ranges, max_gap=5, max_read=30) == [
