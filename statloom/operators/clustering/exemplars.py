@@ -3,24 +3,35 @@
 An edge holds how well a neighbour would suit a point as its exemplar (responsibility) and how available it is for that
 (availability). One window over each point's edges updates the first, and one over each candidate's edges the second.
 The graph bounds both.
+
+An exemplar can only win the points that have it as a neighbour, so one election splits a large group. The exemplars
+therefore stand again among themselves, weighted by their followers, until none gives way (Zhang, Furtlehner and Sebag,
+2008). Every point is then compared with all that remain, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.randomness import uniform
+from statloom.operators.batches import as_matrix
 from statloom.operators.clustering.neighbours import curves_through, nearest_neighbours
-from statloom.operators.clustering.points import Points
+from statloom.operators.clustering.points import Points, nearest
+from statloom.operators.joins import join_many
 from statloom.operators.reshape import union_all
-from statloom.workspace import materialize
+from statloom.workspace import concurrently, materialize
 
 NEIGHBOURS = 20
 MAX_ITERATIONS = 200
+TILE_SIZE = 4096
 # A result has settled once no more than this share of the points has joined or left the exemplars in any check, for as
 # many iterations as it takes the damped messages to renew themselves this often.
 SETTLED_SHARE, SETTLED_RENEWALS = 0.002, 2
@@ -66,24 +77,13 @@ def _settle(edges: DataFrame, dampings: Sequence[float], n_points: int, max_iter
     return union_all([*settled, edges])
 
 
-def exemplar_clusters(
-    points: Points,
-    dampings: Sequence[float] = (0.7,),
-    preference: float | None = None,
-    neighbours: int = NEIGHBOURS,
-    max_iterations: int = MAX_ITERATIONS,
-    seed: int = 0,
+def _elect(
+    points: Points, dampings: list[float], preference: float, neighbours: int, max_iterations: int, seed: int
 ) -> DataFrame:
-    """The points once per `damping`, with the id of their exemplar as `cluster`; a warning says if one did not settle.
+    """(damping, point_id, vector, weight): the exemplars of one election, each as heavy as its following.
 
-    Similarity is minus the squared distance, counted once per copy of a point. A lower `preference` gives fewer
-    exemplars; the default is the mean similarity of all points. A point follows the nearest exemplar among its
-    `neighbours`, so more of those allow larger clusters, and it stands alone if there is none.
+    A point with no exemplar among its neighbours stays in the running.
     """
-    dampings = [float(damping) for damping in dict.fromkeys(dampings)]
-    if points.count < 2:
-        return points.table.select("*", F.explode(F.lit(dampings)).alias("damping"), F.col("point_id").alias("cluster"))
-    preference = -2 * points.moments()[1].trace() if preference is None else preference
     graph = nearest_neighbours(points, neighbours, curves_through(points, seed))
     itself = points.table.select("point_id", "point_id", F.lit(float(preference)))
     # Equally good candidates would otherwise take turns for ever.
@@ -101,4 +101,71 @@ def exemplar_clusters(
     standing = edges.withColumn("stands", F.max("elected").over(Window.partitionBy("damping", "neighbour")))
     followed = F.max_by("neighbour", F.struct("stands", "own", "similarity"))
     choices = standing.where("stands or own").groupBy("damping", "point_id").agg(followed.alias("cluster"))
+    voters = points.table.withColumn("damping", F.explode(F.lit(dampings)))
+    followings = join_many([voters, choices], ["damping", "point_id"]).groupBy("damping", "cluster")
+    own_vector = F.expr("first(if(point_id = cluster, vector, null), true) as vector")
+    exemplars = followings.agg(own_vector, F.sum("weight").alias("weight"))
+    return materialize(exemplars.withColumnRenamed("cluster", "point_id"))
+
+
+def _nearest_in_tile(points: pa.Table, exemplars: pa.Table) -> pa.Table:
+    """Each point's nearest among these exemplars, and the squared distance to it."""
+    names = ["point_id", "cluster", "square"]
+    if not len(points) or not len(exemplars):
+        return pa.table([points["point_id"][:0], exemplars["point_id"][:0], pa.array([], pa.float64())], names=names)
+    exemplars = exemplars.sort_by("point_id")
+    vectors, centres, ids = as_matrix(points["vector"]), as_matrix(exemplars["vector"]), exemplars["point_id"]
+    # An exemplar follows itself, even if rounding cannot tell it from another.
+    chosen = pc.coalesce(pc.index_in(points["point_id"], ids), pa.array(nearest(vectors, centres))).to_numpy()
+    return pa.table([points["point_id"], ids.take(chosen), ((vectors - centres[chosen]) ** 2).sum(axis=1)], names=names)
+
+
+def _follow_nearest(points: Points, exemplars: Points) -> DataFrame:
+    """The points with the nearest of all exemplars as `cluster`; of equally near ones, that with the least id."""
+    blocks = {"row": math.ceil(points.count / TILE_SIZE), "column": math.ceil(exemplars.count / TILE_SIZE)}
+
+    def tiled(side: Points, own: str, other: str) -> GroupedData:
+        home = f"pmod(xxhash64(point_id), {blocks[own]}) as {own}"
+        dealt = side.table.selectExpr("*", home, f"explode(sequence(0L, {blocks[other] - 1})) as {other}")
+        # Both sides may come from one table, so their columns need identities of their own.
+        return dealt.toDF(*dealt.columns).groupBy(*blocks)
+
+    kind = dict(points.table.dtypes)["point_id"]
+    tiles = tiled(points, "row", "column").cogroup(tiled(exemplars, "column", "row"))
+    parts = tiles.applyInArrow(_nearest_in_tile, f"point_id {kind}, cluster {kind}, square double")
+    choices = parts.groupBy("point_id").agg(F.min_by("cluster", F.struct("square", "cluster")).alias("cluster"))
     return points.table.join(choices, "point_id")
+
+
+def exemplar_clusters(
+    points: Points,
+    dampings: Sequence[float] = (0.7,),
+    preference: float | None = None,
+    neighbours: int = NEIGHBOURS,
+    max_iterations: int = MAX_ITERATIONS,
+    seed: int = 0,
+) -> DataFrame:
+    """The points once per `damping`, with the id of their exemplar as `cluster`; a warning says if one did not settle.
+
+    Similarity is minus the squared distance, counted once per copy of a point. A lower `preference` gives fewer
+    exemplars; the default is the mean similarity of all points. Every point follows the nearest of all exemplars.
+    `neighbours` is how many candidates a point weighs in one election, and does not limit the size of a cluster.
+    """
+    dampings = [float(damping) for damping in dict.fromkeys(dampings)]
+    if points.count < 2:
+        return points.table.select("*", F.explode(F.lit(dampings)).alias("damping"), F.col("point_id").alias("cluster"))
+    preference = -2 * points.moments()[1].trace() if preference is None else preference
+    elect = partial(_elect, preference=preference, neighbours=neighbours, max_iterations=max_iterations, seed=seed)
+    first = elect(points, dampings)
+
+    def clusters(damping: float) -> DataFrame:
+        standing, elected = points.count, first
+        while True:
+            table = elected.where(F.col("damping") == damping).drop("damping")
+            exemplars = Points(table, table.count())
+            if exemplars.count in (1, standing):
+                labelled = _follow_nearest(points, exemplars)
+                return labelled.select(*points.table.columns, F.lit(damping).alias("damping"), "cluster")
+            standing, elected = exemplars.count, elect(exemplars, [damping])
+
+    return union_all(concurrently(points.table.sparkSession, clusters, dampings))

@@ -50,7 +50,8 @@ def iterated(spark):
         "large ward": (OVERLAPPING, "k", lambda points: ward(points, range(2, 11))),
         "rings 30": (RINGS, "k", lambda points: spectral(points, [2], neighbours=30)),
         "rings 100": (RINGS, "k", lambda points: spectral(points, [2], neighbours=100)),
-        "exemplars": (BLOBS, "damping", lambda points: exemplar_clusters(points, [0.7, 0.9], neighbours=60)),
+        "exemplars": (BLOBS, "damping", lambda points: exemplar_clusters(points, [0.7, 0.9])),
+        "exemplars 60": (BLOBS, "damping", lambda points: exemplar_clusters(points, [0.7, 0.9], neighbours=60)),
     }
 
     def run(name):
@@ -119,12 +120,23 @@ def test_spectral_clustering_separates_rings(iterated, neighbours):
     assert same_partition(iterated(f"rings {neighbours}")[2], RING)
 
 
-def test_exemplars_are_members_of_the_planted_clusters(iterated):
-    for exemplars in iterated("exemplars").values():
+@pytest.mark.parametrize("case", ["exemplars", "exemplars 60"])
+def test_exemplars_are_members_of_the_planted_clusters(iterated, case):
+    for exemplars in iterated(case).values():
         assert same_partition(exemplars, PLANTED)
         assert list(exemplars[exemplars]) == list(exemplars)
 
 
+def test_every_point_follows_the_nearest_of_all_exemplars(table, monkeypatch):
+    monkeypatch.setattr("statloom.operators.clustering.exemplars.TILE_SIZE", 3)
+    matrix = CLOUD[300:420]
+    sample = Sample(table, matrix)
+    followed = sample.labels(exemplar_clusters(sample.points, neighbours=5), "damping")[0.7]
+    exemplars = np.unique(followed)
+    assert len(exemplars) > 3
+    assert list(followed) == list(exemplars[np.linalg.norm(matrix[:, None] - matrix[exemplars], axis=2).argmin(axis=1)])
+
+
 def test_exemplars_that_have_not_settled_are_reported(table):
     points = Sample(table, BLOBS).points
     with pytest.warns(UserWarning, match="not settled after 5 iterations"):
