@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.randomness import uniform
 from statloom.operators.batches import as_matrix
-from statloom.operators.clustering.neighbours import curves_through, nearest_neighbours
+from statloom.operators.clustering.neighbours import neighbour_graph
 from statloom.operators.clustering.points import Points, nearest
 from statloom.operators.joins import join_many
 from statloom.operators.reshape import union_all
@@ -84,7 +84,7 @@ def _elect(
 
     A point with no exemplar among its neighbours stays in the running.
     """
-    graph = nearest_neighbours(points, neighbours, curves_through(points, seed))
+    graph = neighbour_graph(points, neighbours, seed)
     itself = points.table.select("point_id", "point_id", F.lit(float(preference)))
     # Equally good candidates would otherwise take turns for ever.
     nudge = 1 + 1e-3 * uniform("point_id", "neighbour", seed=seed, purpose="exemplar ties")

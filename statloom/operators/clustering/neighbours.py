@@ -3,14 +3,16 @@
 The points are sorted along several Z-order curves, each through its own random directions. Every curve is cut into
 short stretches, and a point is compared with those of its stretch on each curve (Connor and Kumar, 2010). The work is
 linear in the points, and so bounded per point that not even a hub has many edges. The search is approximate: a true
-neighbour is missed if no curve puts it nearby.
+neighbour is missed if no curve puts it nearby. That happens more often as the points grow in number, so
+`neighbour_graph` measures the loss against brute force, and searches longer stretches of new curves until it is small.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -18,12 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.batches import as_matrix, map_vectors
+from statloom.functions.randomness import uniform
+from statloom.operators.batches import as_matrix, map_vectors, sum_batches
 from statloom.operators.clustering.points import Points
 from statloom.operators.ordered import number_rows
+from statloom.workspace import materialize, shuffle_partitions, small_table
 
 CURVES = 6
 STRETCH = 192
+# A longer stretch than this is searched in tiles, one for every two of its blocks.
+BLOCK = 768
+RECALL, PROBES = 0.95, 512
 _DIRECTIONS = 12
 _POSITION_BITS = 60
 
@@ -49,10 +56,18 @@ def curves_through(points: Points, seed: int = 0) -> Curves:
     return positions
 
 
+def _squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Squared distances from plain differences, which give a pair the same value wherever it meets."""
+    squares, gaps = np.zeros((2, len(left), len(right)))
+    for own, other in zip(np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)):
+        squares += np.square(np.subtract(own[:, None], other, out=gaps), out=gaps)
+    return squares
+
+
 def _nearest_in_stretch(k: int, cost: Cost, stretch: pa.Table) -> pa.Table:
     vectors, weights, tickets = as_matrix(stretch["vector"]), stretch["weight"].to_numpy(), stretch["ticket"].to_numpy()
-    # Plain differences give a pair the same cost in every stretch, and a tiny draw per pair breaks ties evenly.
-    squares = sum((axis[:, None] - axis) ** 2 for axis in np.ascontiguousarray(vectors.T))
+    squares = _squares(vectors, vectors)
+    # A tiny draw per pair breaks ties evenly.
     draws = pd.util.hash_array((tickets[:, None] ^ tickets).ravel()).reshape(squares.shape) / 2.0**64
     costs = cost(squares, weights) * (1 + 1e-9 * draws)
     np.fill_diagonal(costs, np.inf)
@@ -63,22 +78,75 @@ def _nearest_in_stretch(k: int, cost: Cost, stretch: pa.Table) -> pa.Table:
     return pa.table(list(columns), names=["point_id", "weight", "neighbour", "neighbour_weight", "cost"])
 
 
-def nearest_neighbours(points: Points, k: int, curves: Curves, cost: Cost = lambda squares, _: squares) -> DataFrame:
-    """(point_id, weight, cost, neighbour, neighbour_weight) for each point's k cheapest others that the curves find."""
+def _candidates(points: Points, k: int, curves: Curves, cost: Cost, longest: int) -> DataFrame:
+    """Each point's k cheapest others in every tile of its stretches, which have at most `longest` points."""
     positions = F.posexplode(map_vectors("vector", curves, "bigint")).alias("curve", "position")
     on_curves = points.table.select("point_id", "vector", "weight", positions)
     placed = number_rows(on_curves, ["curve", "position", "point_id"])
-    length = math.ceil(points.count / math.ceil(points.count / STRETCH))
+    length = math.ceil(points.count / math.ceil(points.count / longest))
     # Each curve is cut at other places, so that curves which run alike do not part the same neighbours.
-    stretch = F.expr(f"(place - 1 + curve * {STRETCH // CURVES}) % {points.count} div {length} as stretch")
+    stretch = F.expr(f"(place - 1 + curve * {longest // CURVES}L) % {points.count} div {length} as stretch")
+    blocks, tile = math.ceil(length / BLOCK), F.lit(0)
+    if blocks > 1:
+        own = F.col("place") % blocks
+        others = F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)), own)
+        tile = F.explode(F.transform(others, lambda other: F.least(own, other) * blocks + F.greatest(own, other)))
+    ticket, keys = F.xxhash64("point_id").alias("ticket"), ["curve", "stretch", "tile"]
+    dealt = placed.select("curve", stretch, tile.alias("tile"), "point_id", "vector", "weight", ticket)
+    if longest > STRETCH:
+        dealt = dealt.repartition(shuffle_partitions(dealt.sparkSession), *keys)
     kind, search = points.table.schema["point_id"].dataType.simpleString(), partial(_nearest_in_stretch, k, cost)
-    found = (
-        placed.select("curve", stretch, "point_id", "vector", "weight", F.xxhash64("point_id").alias("ticket"))
-        .groupBy("curve", "stretch")
-        .applyInArrow(
-            lambda rows: search(rows),
-            f"point_id {kind}, weight bigint, neighbour {kind}, neighbour_weight bigint, cost double",
-        )
+    return dealt.groupBy(*keys).applyInArrow(
+        lambda rows: search(rows),
+        f"point_id {kind}, weight bigint, neighbour {kind}, neighbour_weight bigint, cost double",
     )
+
+
+def _cheapest(found: DataFrame, k: int) -> DataFrame:
     best = F.slice(F.sort_array(F.collect_set(F.struct("cost", "neighbour", "neighbour_weight"))), 1, k)
     return found.groupBy("point_id", "weight").agg(best.alias("best")).select("point_id", "weight", F.inline("best"))
+
+
+def nearest_neighbours(points: Points, k: int, curves: Curves, cost: Cost = lambda squares, _: squares) -> DataFrame:
+    """(point_id, weight, cost, neighbour, neighbour_weight) for each point's k cheapest others that the curves find."""
+    return _cheapest(_candidates(points, k, curves, cost, STRETCH), k)
+
+
+def _probes(points: Points, k: int, seed: int) -> DataFrame:
+    """(point_id, reach) for `PROBES` drawn points: the squared distance to their k-th nearest among all others."""
+    draw = uniform("point_id", seed=seed, purpose="neighbour probes")
+    probes = points.table.orderBy(draw, "point_id").limit(PROBES).toArrow()
+    vectors = as_matrix(probes["vector"])
+
+    def least(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        both = np.hstack([side.reshape(len(vectors), -1) for side in (left, right)])
+        # One more than k, since every probe also meets itself.
+        return np.partition(both, k, axis=1)[:, : k + 1].ravel()
+
+    def least_in(batch: pa.RecordBatch) -> np.ndarray:
+        chunks = np.array_split(as_matrix(batch["vector"]), math.ceil(batch.num_rows / STRETCH))
+        return reduce(least, (_squares(vectors, chunk) for chunk in chunks), np.full((len(vectors), k + 1), np.inf))
+
+    reaches = sum_batches(points.table.select("vector"), least_in, least).reshape(len(vectors), -1).max(axis=1)
+    schema = f"point_id {dict(points.table.dtypes)['point_id']}, reach double"
+    return small_table(points.table.sparkSession, zip(probes["point_id"].to_pylist(), reaches.tolist()), schema)
+
+
+def neighbour_graph(points: Points, k: int, seed: int = 0, recall: float = RECALL) -> DataFrame:
+    """`nearest_neighbours` by squared distance, widened until drawn points have the share `recall` of their true ones.
+
+    A neighbour is true if it is no further than the k-th nearest of all points. Every pass doubles the stretches, so
+    at worst the last one compares all pairs.
+    """
+    k, graph, probes = min(k, points.count - 1), None, None
+    for attempt in count():
+        longest = STRETCH * 2**attempt
+        found = _candidates(points, k, curves_through(points, seed + attempt), lambda squares, _: squares, longest)
+        graph = _cheapest(found if graph is None else found.unionByName(graph), k)
+        if longest >= points.count:
+            return graph
+        graph, probes = materialize(graph), _probes(points, k, seed) if probes is None else probes
+        # The margin covers the draw that breaks ties.
+        true = graph.join(F.broadcast(probes), "point_id").where("cost <= reach * (1 + 2e-9)").count()
+        if true >= recall * k * min(PROBES, points.count):
+            return graph

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from statloom.functions.randomness import uniform
 from statloom.operators.batches import as_matrix, map_vectors, sum_batches
 from statloom.operators.clustering.kmeans import kmeans
-from statloom.operators.clustering.neighbours import curves_through, nearest_neighbours
+from statloom.operators.clustering.neighbours import neighbour_graph
 from statloom.operators.clustering.points import Points
 from statloom.operators.joins import as_lookup, total
 from statloom.workspace import materialize
@@ -41,7 +41,7 @@ def _normalised_graph(points: Points, neighbours: int, gamma: float, seed: int)
     affinity = (F.exp(-gamma * F.col("cost")) * F.col("weight") * F.col("neighbour_weight")).alias("affinity")
     both_ways = "point_id, neighbour, weight, neighbour, point_id, neighbour_weight"
     ends = f"stack(2, {both_ways}) as (point_id, neighbour, weight)"
-    graph = nearest_neighbours(points, neighbours, curves_through(points, seed))
+    graph = neighbour_graph(points, neighbours, seed)
     edges = materialize(graph.select(affinity, F.expr(ends)).dropDuplicates(["point_id", "neighbour"]))
     # A few stray points are tied to little but each other, which makes them a perfect cluster. Padding every degree
     # takes that away and hardly touches real clusters (Qin and Rohe, 2013).

@@ -6,7 +6,7 @@ from statloom.operators.clustering import components, density
 from statloom.operators.clustering.components import connected_components
 from statloom.operators.clustering.exemplars import exemplar_clusters
 from statloom.operators.clustering.kmeans import cluster_spread, elbow_curve, kmeans
-from statloom.operators.clustering.neighbours import curves_through, nearest_neighbours
+from statloom.operators.clustering.neighbours import curves_through, nearest_neighbours, neighbour_graph
 from statloom.operators.clustering.points import collapse, label_rows, number_segments
 from statloom.operators.clustering.silhouette import coarsen, mean_silhouette, mean_squared_silhouette, silhouettes
 from statloom.operators.clustering.spectral import spectral
@@ -115,6 +115,25 @@ def test_the_neighbour_graph_holds_most_true_neighbours(table):
     assert np.mean([len(found[number] & set(others)) / 10 for number, others in enumerate(true)]) >= 0.9
 
 
+def share_of_true_neighbours(matrix, graph, k):
+    found = to_pandas(graph).groupby("point_id").neighbour.agg(set)
+    assert found.map(len).eq(k).all() and len(found) == len(matrix)
+    squares = (((matrix - point) ** 2).sum(axis=1) for point in matrix[:500])
+    return np.mean([row[list(found[number])] <= np.sort(row)[k] for number, row in enumerate(squares)])
+
+
+def test_the_neighbour_graph_keeps_its_recall_on_many_indicator_vectors(table):
+    random = np.random.default_rng(0)
+    matrix = random.permutation(np.unique(random.random((6000, 30)) < 0.2, axis=0)).astype(float)
+    assert share_of_true_neighbours(matrix, neighbour_graph(Sample(table, matrix).points, 30), 30) >= 0.9
+
+
+def test_the_tiles_of_a_long_stretch_hold_every_pair(table, monkeypatch):
+    monkeypatch.setattr("statloom.operators.clustering.neighbours.BLOCK", 40)
+    matrix = np.random.default_rng(0).normal(size=(190, 30))
+    assert share_of_true_neighbours(matrix, neighbour_graph(Sample(table, matrix).points, 10), 10) == 1
+
+
 @pytest.mark.parametrize("neighbours", [30, 100])
 def test_spectral_clustering_separates_rings(iterated, neighbours):
     assert same_partition(iterated(f"rings {neighbours}")[2], RING)
