@@ -106,11 +106,12 @@ def _listed(given_names: GivenNames, *genders: int) -> list[str]:
 
 
 def full_names(text: Column, given_names: GivenNames) -> Column:
-    """The distinct names in a text: capitalised words that follow a title or a known given name."""
+    """The distinct names in a text: whole runs of capitalised words that follow a title or a known given name."""
     given = "|".join(_listed(given_names, FEMALE, MALE))
     opening = f"(?:(?:{_TITLE}){{1,3}}|(?:{given}) )"
-    word = f"{_FILLER}{{0,3}}{_NAME_WORD}"
-    pattern = rf"(?=\p{{Lu}}){_START}{opening}{word}(?: {word})?{_END}"
+    # The repeats are possessive, or a long run would overflow the matcher's stack. A title starts the next name.
+    word = f"{_FILLER}*+{_NAME_WORD}{_END}"
+    pattern = rf"(?=\p{{Lu}}){_START}{opening}{word}(?: (?!{_TITLE}{word}){word})*+"
     return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
@@ -128,11 +129,12 @@ def name_parts(name: Column, given_names: GivenNames) -> Column:
     """A full name's words as (value, style): whether each is a female or male given name, or a family name."""
     words = _words_of(name)
     her, his = (name.rlike(rf"^(?:{TITLES[gender]})\.? ") for gender in (FEMALE, MALE))
+    # A title tells the gender of the first word only: a later one may be the first of two family names.
     implied = F.when(her, FEMALE).when(his, MALE)
 
     def part(word: Column, place: Column) -> Column:
         female, male = (word.rlike(f"^(?:{'|'.join(_listed(given_names, gender))})$") for gender in (FEMALE, MALE))
-        style = F.when(female, FEMALE).when(male, MALE).when(place < F.size(words) - 1, implied)
+        style = F.when(female, FEMALE).when(male, MALE).when((place == 0) & (F.size(words) > 1), implied)
         return F.struct(_folded(word).alias("value"), F.coalesce(style, F.lit(FAMILY)).alias("style"))
 
     return F.transform(words, part)

@@ -85,6 +85,28 @@ def test_names_are_found_behind_initials_and_particles_and_in_capitals(texts):
     assert plain.upper() == capitals != "STRASSEL"
 
 
+def test_middle_names_and_second_family_names_are_replaced_wherever_they_stand(texts):
+    middle, double, untitled, adjacent = rewritten(
+        texts(
+            "Mr. John Paul Quorn came. Later Quorn left.",
+            "Dr. Juan Carlos Zumbo Brumez came. Later Zumbo and BRUMEZ left.",
+            "Emma Ylva Zumbo Brumez",
+            "Mr. John Paul Quorn Dr. Zumbo",
+        )
+    )
+    assert not re.search("(?i)Quorn|Zumbo|Brumez|Ylva", middle + double + untitled + adjacent)
+    given, family = re.fullmatch(r"Mr\. (\w+ \w+) (\w+) came\. Later \2 left\.", middle).groups()
+    first, second, loud = re.fullmatch(r"Dr\. \w+ \w+ (\w+) (\w+) came\. Later \1 and (\w+) left\.", double).groups()
+    assert loud == second.upper() and untitled.endswith(f" {first} {second}")
+    assert adjacent == f"Mr. {given} {family} Dr. {first}"
+
+
+def test_a_name_may_have_any_number_of_words_and_initials(texts):
+    long, initials = rewritten(texts("Mrs " + "Ylva " * 5000 + "Quorn", "Dr. A.B.C.D. Zumbo"))
+    assert len(long.split()) == 5002 and not {"Ylva", "Quorn"} & set(long.split())
+    assert re.fullmatch(r"Dr\. A\.B\.C\.D\. (?!Zumbo)\w+", initials)
+
+
 def test_entities_stay_distinct_when_their_format_has_no_room(texts):
     addresses = [".".join(f"{number:04d}") for number in range(1000, 7000)]
     (text,) = rewritten(texts(" ".join(addresses)))
