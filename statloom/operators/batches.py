@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -26,6 +26,22 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def as_row(**values: object) -> pa.RecordBatch:
+    """A batch of one row, in which every NumPy or Arrow array is one value of an array column."""
+
+    def column(value: object) -> pa.Array:
+        if isinstance(value, (np.ndarray, pa.Array)):
+            return pa.ListArray.from_arrays([0, len(value)], value)
+        return pa.array([value])
+
+    return pa.record_batch({name: column(value) for name, value in values.items()})
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows of some batches one by one, for tables whose rows each hold a whole block of data."""
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
 def map_vectors(vector: Column | str, function: Callable[[np.ndarray], np.ndarray], element: str = "double") -> Column:
     """Apply a function from a matrix to a matrix with as many rows to a column of vectors, batch by batch."""
 
