@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm import bpe, language, licenses, mixing, near_duplicates, quality, search, surrogates, warc
+from statloom.llm import (
+    bpe,
+    extraction,
+    language,
+    lexical,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    search,
+    surrogates,
+    warc,
+)
 from statloom.llm.inputs import read_corpus, surrogate_key
 from statloom.sources.tables import read_table
 from statloom.workspace import materialize, new_folder, spread
@@ -106,3 +118,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where("not held_out"))
     found = docs.select("doc_id", "held_out", language.language_of("text", model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, taken from where most pages of its host keep theirs."""
+    pages = extraction.extract_articles(spread(read_table(spark, data_dir, "pages"), "page_id"))
+    n_chars = F.length("article.text").cast("bigint").alias("n_chars")
+    return pages.select("page_id", "url", "article.text", n_chars, "article.path", "article.by_consensus")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """For each benchmark item, the k documents that match its words best by BM25: where to look for leaked tests."""
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id as query_id", "text")
+    found = lexical.rank_documents(spread(read_corpus(spark, data_dir), "doc_id"), items, k)
+    return found.withColumnRenamed("query_id", "item_id")

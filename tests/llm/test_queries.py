@@ -1,4 +1,6 @@
 import hashlib
+import html
+import re
 import zlib
 
 import pytest
@@ -9,7 +11,7 @@ from tests.support import assert_same_rows, data_dir, read_pandas, roughen, run_
 
 NAMES = """
     document_quality nearest_embeddings license_report surrogate_texts duplicate_classes token_round_trip
-    archive_round_trip source_mix document_languages
+    archive_round_trip source_mix document_languages page_articles benchmark_matches
 """.split()
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*is not set, so anyone")
@@ -36,7 +38,7 @@ def with_documents(results, folder):
     return joined
 
 
-@pytest.mark.parametrize("name", ["nearest_embeddings", "duplicate_classes", "archive_round_trip"])
+@pytest.mark.parametrize("name", ["nearest_embeddings", "duplicate_classes", "archive_round_trip", "benchmark_matches"])
 def test_exact_results_equal_their_sql(results, folder, name):
     assert_same_rows(results(name), run_sql(getattr(sql, name.upper()), folder))
 
@@ -46,6 +48,15 @@ def test_base_notices_equal_their_sql(results, folder):
     assert_same_rows(results("license_report").select(expected.column_names), expected)
 
 
+def test_every_page_yields_the_blocks_of_its_article_element(results, folder):
+    pages = read_pandas(folder, "pages").merge(results("page_articles").to_pandas(), on="page_id", validate="1:1")
+    assert len(pages) == results("page_articles").num_rows > 0
+    for page in pages.itertuples():
+        article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1] if page.html else ""
+        blocks = [" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article)]
+        assert page.text == "\n\n".join(filter(None, blocks)) and page.n_chars == len(page.text)
+
+
 def test_token_digests_are_those_of_tiktoken(with_documents):
     ranks = bpe.load_vocabulary().ranks
     library = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
