@@ -1,8 +1,9 @@
 """Ward's hierarchical clustering by merging reciprocal nearest neighbours (Sumengen and others, 2021).
 
 Under Ward's criterion a merge never brings a cluster closer to a third one. All pairs of clusters that are each other's
-nearest can therefore be merged at once, which takes a steady share of the clusters away in every pass. Only the top of
-the hierarchy, four clusters per cluster asked for, is put in order locally.
+nearest can therefore be merged at once, which takes a steady share of the clusters away in every pass. A ball index
+proves each cluster's nearest, so every merge is one that merging a pair at a time could make too. Only the top of the
+hierarchy, four clusters per cluster asked for, is put in order locally.
 """
 
 from __future__ import annotations
@@ -15,22 +16,22 @@ from pyspark.sql import functions as F
 
 from statloom.operators.batches import as_matrix
 from statloom.operators.clustering.components import connected_components
-from statloom.operators.clustering.neighbours import Curves, curves_through, nearest_neighbours
+from statloom.operators.clustering.index import CELL_POINTS, build_index, nearest_points
 from statloom.operators.clustering.points import Points, squared_distances
 from statloom.operators.joins import join_many, total
 from statloom.operators.reshape import union_all
 from statloom.workspace import materialize, small_table
 
 
-def _merge_costs(squares: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """How much the union of any two clusters would raise the sum of squared distances to the means."""
-    return squares / (1 / weights[:, None] + 1 / weights)
+def merge_factor(weight: np.ndarray, other_weight: np.ndarray) -> np.ndarray:
+    """How much the union of two clusters raises the sum of squares, per unit of squared distance between them."""
+    return 1 / (1 / weight + 1 / other_weight)
 
 
 def _merges(means: np.ndarray, weights: np.ndarray) -> list[tuple[int, int]]:
     """The pairs of cells that Ward's method unites, cheapest first, found along chains of nearest neighbours."""
     weights = weights.astype(float)
-    costs = _merge_costs(squared_distances(means, means), weights)
+    costs = squared_distances(means, means) * merge_factor(weights[:, None], weights)
     costs = np.maximum(costs, costs.T)
     np.fill_diagonal(costs, np.inf)
     found, chain = [], [0]
@@ -63,9 +64,9 @@ def _cuts(merges: Sequence[tuple[int, int]], ks: Sequence[int]) -> np.ndarray:
     return np.column_stack([cuts[k] for k in ks])
 
 
-def _merge_reciprocal(clusters: Points, curves: Curves, most: int) -> Points:
+def _merge_reciprocal(clusters: Points, most: int, cell_points: int, seed: int) -> Points:
     """One pass. A union takes the lesser id of its two parts, and names the other as `absorbed`."""
-    nearest = materialize(nearest_neighbours(clusters, 1, curves, _merge_costs).select("point_id", "neighbour", "cost"))
+    nearest = materialize(nearest_points(build_index(clusters, cell_points, seed), scale=merge_factor))
     # The dearest merges wait, since they may be among the last `most`, which the cuts have to undo.
     ceiling = total(nearest.orderBy(F.desc("cost")).limit(2 * most), F.min("cost"))
     partner = F.when(F.col("cost") <= ceiling, F.col("neighbour")).otherwise(F.col("point_id"))
@@ -84,15 +85,17 @@ def _merge_reciprocal(clusters: Points, curves: Curves, most: int) -> Points:
     return Points(table, table.count())
 
 
-def ward(points: Points, ks: Sequence[int], seed: int = 0) -> DataFrame:
-    """The points once per `k`, in nested partitions of k clusters; a k above the number of points is left out."""
+def ward(points: Points, ks: Sequence[int], seed: int = 0, cell_points: int = CELL_POINTS) -> DataFrame:
+    """The points once per `k`, in nested partitions of k clusters; a k above the number of points is left out.
+
+    The `seed` and `cell_points` of the index decide only between merges that cost the same.
+    """
     ks = [k for k in ks if 1 <= k <= points.count]
     if not ks:
         return points.labelled(ks, np.asarray)
-    clusters, curves = points, curves_through(points, seed)
-    links = [points.table.selectExpr("point_id", "point_id as absorbed")]
+    clusters, links = points, [points.table.selectExpr("point_id", "point_id as absorbed")]
     while clusters.count > 4 * max(ks):
-        clusters = _merge_reciprocal(clusters, curves, max(ks))
+        clusters = _merge_reciprocal(clusters, max(ks), cell_points, seed)
         links.append(clusters.table.select("point_id", "absorbed").dropna())
     top = clusters.table.toArrow().sort_by("point_id")
     cuts = _cuts(_merges(as_matrix(top["vector"]), top["weight"].to_numpy()), ks).tolist()
