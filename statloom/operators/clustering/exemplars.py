@@ -1,12 +1,13 @@
 """Affinity propagation (Frey and Dueck, 2007) as damped messages on the edges of the neighbour graph.
 
 An edge holds how well a neighbour would suit a point as its exemplar (responsibility) and how available it is for that
-(availability). One window over each point's edges updates the first, and one over each candidate's edges the second.
-The graph bounds both.
+(availability). The edges of a block of nearby points stay together, and are updated several times per pass. All that a
+block needs from the others is how much they support the candidates that it shares with them, so between passes Spark
+sums and delivers only the changes in that support.
 
 An exemplar can only win the points that have it as a neighbour, so one election splits a large group. The exemplars
 therefore stand again among themselves, weighted by their followers, until none gives way (Zhang, Furtlehner and Sebag,
-2008). Every point is then compared with all that remain, in tiles of bounded size.
+2008). Every point then finds the nearest of those that remain through an index.
 """
 
 from __future__ import annotations
@@ -14,127 +15,187 @@ from __future__ import annotations
 import math
 import warnings
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.randomness import uniform
-from statloom.operators.batches import as_matrix
-from statloom.operators.clustering.neighbours import neighbour_graph
-from statloom.operators.clustering.points import Points, nearest
-from statloom.operators.joins import join_many
+from statloom.operators.batches import as_matrix, as_row, each_row
+from statloom.operators.clustering.index import build_index, nearest_points
+from statloom.operators.clustering.neighbours import Graph, neighbour_graph
+from statloom.operators.clustering.points import Points
+from statloom.operators.joins import as_lookup
 from statloom.operators.reshape import union_all
-from statloom.workspace import concurrently, materialize
+from statloom.operators.tiles import Batches
+from statloom.workspace import concurrently, materialize, shuffle_partitions
 
 NEIGHBOURS = 20
-MAX_ITERATIONS = 200
-TILE_SIZE = 4096
-# A result has settled once no more than this share of the points has joined or left the exemplars in any check, for as
-# many iterations as it takes the damped messages to renew themselves this often.
-SETTLED_SHARE, SETTLED_RENEWALS = 0.002, 2
-_ITERATIONS_PER_CHECK = 5
-
-
-def _damped(message: str, update: Column) -> Column:
-    return F.expr(f"damping * {message}") + F.expr("1 - damping") * update
-
-
-def _iterate(edges: DataFrame) -> DataFrame:
-    """One damped update of all responsibilities and then all availabilities."""
-    ranked = Window.partitionBy("damping", "point_id").orderBy(F.desc("offer"))
-    offers = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    best, second = F.first("offer").over(offers), F.nth_value("offer", 2).over(offers)
-    rival = F.when(F.col("offer") == best, second).otherwise(best)
-    edges = edges.withColumn("offer", F.expr("similarity + availability"))
-    edges = edges.withColumn("responsibility", _damped("responsibility", F.col("similarity") - rival))
-    edges = edges.withColumn("support", F.expr("if(own, responsibility, greatest(responsibility, 0))"))
-    backing = F.expr("least(sum(support) over (partition by damping, neighbour) - support, if(own, null, 0))")
-    return edges.withColumn("availability", _damped("availability", backing)).drop("offer", "support")
-
-
-def _settle(edges: DataFrame, dampings: Sequence[float], n_points: int, max_iterations: int) -> DataFrame:
-    """Iterate each damping's edges until its exemplars stay the same; a point's own edge says if it is `elected`."""
-    calm, settled = dict.fromkeys(dampings, 0), []
-    for _ in range(0, max_iterations, _ITERATIONS_PER_CHECK):
-        for _ in range(_ITERATIONS_PER_CHECK):
-            edges = _iterate(edges)
-        elected = F.expr("own and responsibility + availability > 0")
-        edges = materialize(edges.withColumns({"changed": elected != F.col("elected"), "elected": elected}))
-        progress = edges.groupBy("damping").agg(F.count_if("changed"), F.max("elected"))
-        for damping, changes, any_elected in progress.collect():
-            is_calm = any_elected and changes <= SETTLED_SHARE * n_points
-            calm[damping] = calm[damping] + _ITERATIONS_PER_CHECK if is_calm else 0
-            if round(calm[damping] * (1 - damping), 9) >= SETTLED_RENEWALS:
-                settled.append(edges.where(F.col("damping") == damping))
-                del calm[damping]
-        if not calm:
-            return union_all(settled)
-        edges = edges.where(F.col("damping").isin(*calm))
-    warnings.warn(f"Exemplars had not settled after {max_iterations} iterations at damping {[*calm]}.", stacklevel=3)
-    return union_all([*settled, edges])
+MAX_ITERATIONS = 1000
+BLOCK_POINTS = 4096
+# A result has settled once no more than this share of the points has joined or left the exemplars in any renewal, the
+# iterations that it takes damped messages to be replaced, for so many renewals in a row.
+SETTLED_SHARE, SETTLED_RENEWALS = 0.002, 4
+RENEWALS_PER_PASS = 4
+# Support is passed on in steps of about this share of the preference; smaller changes are not sent.
+_RESOLUTION = 0.01
+_ARRAYS = {
+    "bigint": ("weights", "candidates", "choices", "follows"),
+    "double": ("similarity", "responsibility", "availability", "outside", "told", "news"),
+}
+_BLOCK = ", ".join(
+    ["damping double, block bigint, iterations bigint, changes array<bigint>"]
+    + [f"{name} array<{kind}>" for kind, names in _ARRAYS.items() for name in names]
+)
+
+
+@dataclass
+class _Block:
+    """The edges of some points. Row i of `choices` lists point i and its neighbours, as indices of `candidates`.
+
+    Per candidate it has the support from `outside`, the support that it has `told` the other blocks of, and the `news`:
+    what it last added to that. `changes` counts the points that changed their role in each of the last renewals.
+    """
 
+    damping: float
+    block: int
+    iterations: int
+    changes: np.ndarray
+    weights: np.ndarray
+    candidates: np.ndarray
+    choices: np.ndarray
+    follows: np.ndarray
+    similarity: np.ndarray
+    responsibility: np.ndarray
+    availability: np.ndarray
+    outside: np.ndarray
+    told: np.ndarray
+    news: np.ndarray
+
+    @classmethod
+    def of(cls, points: pa.Table, preference: float, seed: int) -> _Block:
+        points = points.sort_by("number")
+        numbers, weights = points["number"].to_numpy(), points["weight"].to_numpy()
+        listed = np.column_stack([numbers, as_matrix(points["neighbours"]).astype(np.int64)])
+        similarity = np.insert(-weights[:, None] * as_matrix(points["squares"]), 0, preference, axis=1).ravel()
+        # Equally good candidates would otherwise take turns for ever.
+        draws = pd.util.hash_array((pd.util.hash_array(numbers + seed).view(np.int64)[:, None] + listed).ravel())
+        similarity *= 1 + 1e-3 * draws / 2.0**64
+        candidates, choices = np.unique(listed.ravel(), return_inverse=True)
+        names = points["damping"][0].as_py(), points["block"][0].as_py(), 0, np.full(SETTLED_RENEWALS, len(numbers))
+        messages = *np.zeros((2, len(choices))), *np.zeros((3, len(candidates)))
+        return cls(*names, weights, candidates, choices, numbers, similarity, *messages)
+
+    def receive(self, candidates: np.ndarray, changes: np.ndarray) -> None:
+        """Take in the summed news of all blocks on some candidates, less its own."""
+        places = np.searchsorted(self.candidates, candidates)
+        self.outside[places] += changes - self.news[places]
+
+    def renew(self, iterations: int) -> np.ndarray:
+        """Update all responsibilities and then all availabilities so many times, and return its own support."""
+        shape, points = (len(self.weights), -1), np.arange(len(self.weights))
+        choices, similarity = self.choices.reshape(shape), self.similarity.reshape(shape)
+        responsibility, availability = self.responsibility.reshape(shape), self.availability.reshape(shape)
+        was_elected = responsibility[:, 0] + availability[:, 0] > 0
+        for _ in range(iterations):
+            offers = similarity + availability
+            best = offers.argmax(axis=1)
+            rivals = np.repeat(offers[points, best][:, None], offers.shape[1], axis=1)
+            offers[points, best] = -np.inf
+            rivals[points, best] = offers.max(axis=1)
+            responsibility += (1 - self.damping) * (similarity - rivals - responsibility)
+            support = np.column_stack([responsibility[:, 0], np.maximum(responsibility[:, 1:], 0)])
+            own_support = np.bincount(self.choices, support.ravel())
+            standing = (own_support + self.outside)[choices]
+            backing = np.minimum(standing - support, np.append(np.inf, np.zeros(support.shape[1] - 1)))
+            availability += (1 - self.damping) * (backing - availability)
+        is_elected = responsibility[:, 0] + availability[:, 0] > 0
+        # A point with no exemplar among its neighbours stays in the running.
+        followed = np.where(is_elected, 0, np.where(standing > 0, similarity, -np.inf)[:, 1:].argmax(axis=1) + 1)
+        followed[standing[points, followed] <= 0] = 0
+        changed = (is_elected != was_elected).sum() if (standing > 0).any() else len(points)
+        self.follows, self.changes = self.candidates[choices[points, followed]], np.append(self.changes[1:], changed)
+        self.iterations += iterations
+        return own_support
+
+    def advance(self, is_alone: bool, max_iterations: int, step: float) -> None:
+        """One pass. A block that shares no candidate need not wait for news, and goes on until it has settled."""
+        renewal, renewals = math.ceil(round(1 / (1 - self.damping), 9)), RENEWALS_PER_PASS if self.iterations else 1
+        for _ in range(max_iterations if is_alone else renewals):
+            support = self.renew(min(renewal, max_iterations - self.iterations))
+            if self.iterations == max_iterations or is_alone and self.changes.max() <= SETTLED_SHARE * len(self.weights):
+                break
+        # Other blocks hear of half the change, since all react at once. Whole steps keep Spark's sums exact.
+        self.news = np.trunc((support - self.told) / (2 * step)) * step
+        self.told += self.news
+
+
+def _advance_blocks(is_alone: bool, max_iterations: int, step: float, batches: Batches) -> Batches:
+    for row in each_row(batches):
+        values = {
+            name: np.array(value.values) if pa.types.is_list(value.type) else value.as_py()
+            for name, value in row.items()
+            if name != "mail"
+        }
+        block = _Block(**values)
+        if "mail" in row and row["mail"].is_valid:
+            block.receive(*(part.to_numpy() for part in row["mail"].values.flatten()))
+        block.advance(is_alone, max_iterations, step)
+        yield as_row(**vars(block))
 
-def _elect(
-    points: Points, dampings: list[float], preference: float, neighbours: int, max_iterations: int, seed: int
-) -> DataFrame:
-    """(damping, point_id, vector, weight): the exemplars of one election, each as heavy as its following.
 
-    A point with no exemplar among its neighbours stays in the running.
-    """
-    graph = neighbour_graph(points, neighbours, seed)
-    itself = points.table.select("point_id", "point_id", F.lit(float(preference)))
-    # Equally good candidates would otherwise take turns for ever.
-    nudge = 1 + 1e-3 * uniform("point_id", "neighbour", seed=seed, purpose="exemplar ties")
-    edges = graph.selectExpr("point_id", "neighbour", "-weight * cost as similarity").union(itself).withColumns(
-        {
-            "similarity": F.col("similarity") * nudge,
-            "own": F.col("point_id") == F.col("neighbour"),
-            "elected": F.lit(False),
-            "responsibility": F.lit(0.0),
-            "availability": F.lit(0.0),
-        }
+def _mail(blocks: DataFrame, readers: DataFrame) -> DataFrame:
+    """Per block, the summed changes in support for those of its shared candidates that have any."""
+    news = blocks.select("damping", F.inline(F.arrays_zip("candidates", "news")).alias("candidate", "change"))
+    sums = news.where("change != 0").groupBy("damping", "candidate").agg(F.sum("change").alias("change"))
+    letters = sums.join(readers, "candidate").groupBy("damping", "block")
+    return as_lookup(letters.agg(F.collect_list(F.struct("candidate", "change")).alias("mail")))
+
+
+def _settle(
+    blocks: DataFrame, readers: DataFrame | None, n_points: int, preference: float, max_iterations: int
+) -> DataFrame:
+    """Advance the blocks of each damping until its exemplars stay the same. `readers` share their candidates."""
+    step, settled = 2.0 ** math.floor(math.log2(_RESOLUTION * abs(preference) or _RESOLUTION)), []
+    advance = partial(_advance_blocks, readers is None, max_iterations, step)
+    unrest = F.greatest(*[F.sum(F.col("changes")[renewal]) for renewal in range(SETTLED_RENEWALS)])
+    while True:
+        blocks = materialize(blocks.mapInArrow(advance, _BLOCK))
+        progress = blocks.groupBy("damping").agg(unrest > SETTLED_SHARE * n_points, F.max("iterations")).collect()
+        restless = {damping: iterations for damping, is_restless, iterations in progress if is_restless}
+        going = [damping for damping, iterations in restless.items() if iterations < max_iterations]
+        if given_up := sorted(set(restless) - set(going)):
+            message = f"Exemplars had not settled after {max_iterations} iterations at damping {given_up}."
+            warnings.warn(message, stacklevel=4)
+        settled.append(blocks.where(~F.col("damping").isin(going)))
+        if not going:
+            return union_all(settled)
+        blocks = blocks.where(F.col("damping").isin(going))
+        blocks = blocks.join(_mail(blocks, readers), ["damping", "block"], "left")
+
+
+def _elect(graph: Graph, n_points: int, dampings: list[float], preference: float, most: int, seed: int) -> DataFrame:
+    """(damping, point_id, vector, weight): the exemplars of one election, each as heavy as its following."""
+    n_blocks, readers = math.ceil(n_points / BLOCK_POINTS), None
+    block = F.expr(f"number div {math.ceil(n_points / n_blocks)} as block")
+    lists = graph.table.select("number", "weight", "neighbours", "squares", block)
+    if n_blocks > 1:
+        interests = lists.selectExpr("block", "explode(array_append(neighbours, number)) as candidate").distinct()
+        shared = interests.groupBy("candidate").count().where("count > 1")
+        readers = as_lookup(interests.join(shared, "candidate", "left_semi"))
+    tasks = min(n_blocks * len(dampings), shuffle_partitions(lists.sparkSession))
+    dealt = lists.withColumn("damping", F.explode(F.lit(dampings))).repartition(tasks, "damping", "block")
+    blocks = dealt.groupBy("damping", "block").applyInArrow(
+        lambda points: pa.table(as_row(**vars(_Block.of(points, preference, seed)))), _BLOCK
     )
-    edges = _settle(edges.withColumn("damping", F.explode(F.lit(dampings))), dampings, points.count, max_iterations)
-    standing = edges.withColumn("stands", F.max("elected").over(Window.partitionBy("damping", "neighbour")))
-    followed = F.max_by("neighbour", F.struct("stands", "own", "similarity"))
-    choices = standing.where("stands or own").groupBy("damping", "point_id").agg(followed.alias("cluster"))
-    voters = points.table.withColumn("damping", F.explode(F.lit(dampings)))
-    followings = join_many([voters, choices], ["damping", "point_id"]).groupBy("damping", "cluster")
-    own_vector = F.expr("first(if(point_id = cluster, vector, null), true) as vector")
-    exemplars = followings.agg(own_vector, F.sum("weight").alias("weight"))
-    return materialize(exemplars.withColumnRenamed("cluster", "point_id"))
-
-
-def _nearest_in_tile(points: pa.Table, exemplars: pa.Table) -> pa.Table:
-    """Each point's nearest among these exemplars, and the squared distance to it."""
-    names = ["point_id", "cluster", "square"]
-    if not len(points) or not len(exemplars):
-        return pa.table([points["point_id"][:0], exemplars["point_id"][:0], pa.array([], pa.float64())], names=names)
-    exemplars = exemplars.sort_by("point_id")
-    vectors, centres, ids = as_matrix(points["vector"]), as_matrix(exemplars["vector"]), exemplars["point_id"]
-    # An exemplar follows itself, even if rounding cannot tell it from another.
-    chosen = pc.coalesce(pc.index_in(points["point_id"], ids), pa.array(nearest(vectors, centres))).to_numpy()
-    return pa.table([points["point_id"], ids.take(chosen), ((vectors - centres[chosen]) ** 2).sum(axis=1)], names=names)
-
-
-def _follow_nearest(points: Points, exemplars: Points) -> DataFrame:
-    """The points with the nearest of all exemplars as `cluster`; of equally near ones, that with the least id."""
-    blocks = {"row": math.ceil(points.count / TILE_SIZE), "column": math.ceil(exemplars.count / TILE_SIZE)}
-
-    def tiled(side: Points, own: str, other: str) -> GroupedData:
-        home = f"pmod(xxhash64(point_id), {blocks[own]}) as {own}"
-        dealt = side.table.selectExpr("*", home, f"explode(sequence(0L, {blocks[other] - 1})) as {other}")
-        # Both sides may come from one table, so their columns need identities of their own.
-        return dealt.toDF(*dealt.columns).groupBy(*blocks)
-
-    kind = dict(points.table.dtypes)["point_id"]
-    tiles = tiled(points, "row", "column").cogroup(tiled(exemplars, "column", "row"))
-    parts = tiles.applyInArrow(_nearest_in_tile, f"point_id {kind}, cluster {kind}, square double")
-    choices = parts.groupBy("point_id").agg(F.min_by("cluster", F.struct("square", "cluster")).alias("cluster"))
-    return points.table.join(choices, "point_id")
+    ballots = F.inline(F.arrays_zip("follows", "weights")).alias("number", "weight")
+    votes = _settle(blocks, readers, n_points, preference, most).select("damping", ballots)
+    followings = votes.groupBy("damping", "number").agg(F.sum("weight").alias("weight"))
+    exemplars = followings.join(graph.table.select("number", "point_id", "vector"), "number")
+    return materialize(exemplars.select("damping", "point_id", "vector", "weight"))
 
 
 def exemplar_clusters(
@@ -144,19 +205,22 @@ def exemplar_clusters(
     neighbours: int = NEIGHBOURS,
     max_iterations: int = MAX_ITERATIONS,
     seed: int = 0,
+    graph: Graph | None = None,
 ) -> DataFrame:
     """The points once per `damping`, with the id of their exemplar as `cluster`; a warning says if one did not settle.
 
     Similarity is minus the squared distance, counted once per copy of a point. A lower `preference` gives fewer
     exemplars; the default is the mean similarity of all points. Every point follows the nearest of all exemplars.
-    `neighbours` is how many candidates a point weighs in one election, and does not limit the size of a cluster.
+    `neighbours` is how many candidates a point weighs in one election, and does not limit the size of a cluster. A
+    `graph` of the points that is at hand spares the first election its search.
     """
     dampings = [float(damping) for damping in dict.fromkeys(dampings)]
     if points.count < 2:
         return points.table.select("*", F.explode(F.lit(dampings)).alias("damping"), F.col("point_id").alias("cluster"))
-    preference = -2 * points.moments()[1].trace() if preference is None else preference
-    elect = partial(_elect, preference=preference, neighbours=neighbours, max_iterations=max_iterations, seed=seed)
-    first = elect(points, dampings)
+    preference = float(-2 * points.moments()[1].trace() if preference is None else preference)
+    elect = partial(_elect, preference=preference, most=max_iterations, seed=seed)
+    graph = graph.narrowed(neighbours) if graph else neighbour_graph(points, neighbours, seed)
+    first = elect(graph, points.count, dampings)
 
     def clusters(damping: float) -> DataFrame:
         standing, elected = points.count, first
@@ -164,8 +228,10 @@ def exemplar_clusters(
             table = elected.where(F.col("damping") == damping).drop("damping")
             exemplars = Points(table, table.count())
             if exemplars.count in (1, standing):
-                labelled = _follow_nearest(points, exemplars)
-                return labelled.select(*points.table.columns, F.lit(damping).alias("damping"), "cluster")
-            standing, elected = exemplars.count, elect(exemplars, [damping])
+                choices = nearest_points(build_index(exemplars, seed=seed), points)
+                chosen = choices.select("point_id", F.lit(damping).alias("damping"), F.col("neighbour").alias("cluster"))
+                return points.table.join(chosen, "point_id")
+            standing = exemplars.count
+            elected = elect(neighbour_graph(exemplars, neighbours, seed), standing, [damping])
 
     return union_all(concurrently(points.table.sparkSession, clusters, dampings))

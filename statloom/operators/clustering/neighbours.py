@@ -1,16 +1,17 @@
-"""A sparse graph of every point's nearest neighbours, found without comparing all pairs.
+"""A sparse graph of every point's nearest neighbours, by NN-descent (Dong, Charikar and Li, 2011).
 
-The points are sorted along several Z-order curves, each through its own random directions. Every curve is cut into
-short stretches, and a point is compared with those of its stretch on each curve (Connor and Kumar, 2010). The work is
-linear in the points, and so bounded per point that not even a hub has many edges. The search is approximate: a true
-neighbour is missed if no curve puts it nearby. That happens more often as the points grow in number, so
-`neighbour_graph` measures the loss against brute force, and searches longer stretches of new curves until it is small.
+First guesses come from short stretches of several Z-order curves, each through its own random directions (Connor and
+Kumar, 2010). In every round after that, a point introduces its neighbours, and as many of the points that have it as a
+neighbour, to each other, and all keep the nearest that they have met. A round thus costs the same for every point, hubs
+included, however many points there are. Rounds go on until drawn points have enough of their true neighbours.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
 
@@ -22,26 +23,50 @@ from pyspark.sql import functions as F
 
 from statloom.functions.randomness import uniform
 from statloom.operators.batches import as_matrix, map_vectors, sum_batches
-from statloom.operators.clustering.points import Points
+from statloom.operators.clustering.points import Points, squared_distances
 from statloom.operators.ordered import number_rows
-from statloom.workspace import materialize, shuffle_partitions, small_table
+from statloom.operators.ranking import top_k_per_group
+from statloom.operators.tiles import Batches, meet
+from statloom.workspace import materialize, shuffle_partitions, side_by_side, small_table
 
 CURVES = 6
-STRETCH = 192
-# A longer stretch than this is searched in tiles, one for every two of its blocks.
-BLOCK = 768
+STRETCH = 256
 RECALL, PROBES = 0.95, 512
-_DIRECTIONS = 12
-_POSITION_BITS = 60
+# A round that adds less than this to the recall doubles the lists that are worked with, up to so many times k.
+STALLED, WIDEST = 0.01, 4
+# Points are worked on in blocks of this many coordinates or list entries.
+BLOCK_NUMBERS = 2**16
+_DIRECTIONS, _POSITION_BITS, _PAIRS_PER_CHUNK = 12, 60, 2**18
+_LISTS = "neighbours array<bigint>, squares array<double>"
 
-Curves = Callable[[np.ndarray], np.ndarray]
-"""The position of each of a block of vectors on every curve."""
-Cost = Callable[[np.ndarray, np.ndarray], np.ndarray]
-"""A symmetric cost between all points of a block, given their squared distances and their weights."""
+Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
+"""The numbers of points, the numbers of their neighbours, and the squared distances between them."""
 
 
-def curves_through(points: Points, seed: int = 0) -> Curves:
-    """Curves whose directions are drawn in proportion to how far the points spread in them."""
+@dataclass(frozen=True)
+class Graph:
+    """The points with a `number`, from 0, and their `neighbours`' numbers and `squares` of distance, nearest first.
+
+    Points with close numbers tend to be close. `recall` is the measured share of true neighbours after all `rounds`.
+    """
+
+    table: DataFrame
+    recall: float
+    rounds: int
+
+    def narrowed(self, k: int) -> Graph:
+        """The graph with only the first k neighbours of each point."""
+        lists = {name: F.slice(name, 1, k) for name in ("neighbours", "squares")}
+        return Graph(self.table.withColumns(lists), self.recall, self.rounds)
+
+    def edges(self) -> DataFrame:
+        """(number, weight, neighbour, square)."""
+        pairs = F.inline(F.arrays_zip("neighbours", "squares")).alias("neighbour", "square")
+        return self.table.select("number", "weight", pairs)
+
+
+def _curves_through(points: Points, seed: int) -> tuple[Callable[[np.ndarray], np.ndarray], int]:
+    """The positions of vectors on curves whose directions follow the spread of the points, and their dimension."""
     mean, covariance = points.moments()
     width = min(len(mean), _DIRECTIONS)
     directions = covariance @ np.random.default_rng(seed).standard_normal((len(mean), CURVES * width))
@@ -53,69 +78,128 @@ def curves_through(points: Points, seed: int = 0) -> Curves:
         cells = (shares * (2**bits - 0.5)).astype(np.int64).reshape(len(vectors), CURVES, width)
         return sum(((cells >> bit & 1) << bit * width + np.arange(width)).sum(axis=2) for bit in range(bits))
 
-    return positions
-
-
-def _squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances from plain differences, which give a pair the same value wherever it meets."""
-    squares, gaps = np.zeros((2, len(left), len(right)))
-    for own, other in zip(np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)):
-        squares += np.square(np.subtract(own[:, None], other, out=gaps), out=gaps)
-    return squares
-
-
-def _nearest_in_stretch(k: int, cost: Cost, stretch: pa.Table) -> pa.Table:
-    vectors, weights, tickets = as_matrix(stretch["vector"]), stretch["weight"].to_numpy(), stretch["ticket"].to_numpy()
-    squares = _squares(vectors, vectors)
-    # A tiny draw per pair breaks ties evenly.
-    draws = pd.util.hash_array((tickets[:, None] ^ tickets).ravel()).reshape(squares.shape) / 2.0**64
-    costs = cost(squares, weights) * (1 + 1e-9 * draws)
-    np.fill_diagonal(costs, np.inf)
-    k = min(k, len(costs) - 1)
-    own, other = np.repeat(np.arange(len(costs)), k), np.argpartition(costs, k, axis=1)[:, :k].ravel()
-    ids = stretch["point_id"]
-    columns = ids.take(own), weights[own], ids.take(other), weights[other], costs[own, other]
-    return pa.table(list(columns), names=["point_id", "weight", "neighbour", "neighbour_weight", "cost"])
-
-
-def _candidates(points: Points, k: int, curves: Curves, cost: Cost, longest: int) -> DataFrame:
-    """Each point's k cheapest others in every tile of its stretches, which have at most `longest` points."""
-    positions = F.posexplode(map_vectors("vector", curves, "bigint")).alias("curve", "position")
-    on_curves = points.table.select("point_id", "vector", "weight", positions)
-    placed = number_rows(on_curves, ["curve", "position", "point_id"])
-    length = math.ceil(points.count / math.ceil(points.count / longest))
+    return positions, len(mean)
+
+
+def _places_within(groups: np.ndarray) -> np.ndarray:
+    """The place of each of some sorted values among its equals, from 0."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def _nearest_edges(k: int, *found: Edges) -> Edges:
+    """Each point's k nearest distinct neighbours among the edges, in order. A draw per pair breaks ties evenly."""
+    own, other, squares = map(np.concatenate, zip(*found))
+    order = np.lexsort((pd.util.hash_array(own + other), squares, own))
+    order = order[(np.diff(own[order], prepend=-1) != 0) | (np.diff(other[order], prepend=-1) != 0)]
+    order = order[_places_within(own[order]) < k]
+    return own[order], other[order], squares[order]
+
+
+def _as_lists(edges: Edges) -> pa.RecordBatch:
+    starts = np.flatnonzero(np.diff(edges[0], prepend=-1))
+    neighbours, squares = (pa.ListArray.from_arrays(np.append(starts, len(part)), part) for part in edges[1:])
+    return pa.record_batch({"number": edges[0][starts], "neighbours": neighbours, "squares": squares})
+
+
+def _as_edges(lists: pa.RecordBatch) -> Edges:
+    own = np.repeat(lists["number"].to_numpy(), lists["neighbours"].value_lengths().to_numpy())
+    return own, lists["neighbours"].flatten().to_numpy(), lists["squares"].flatten().to_numpy()
+
+
+def _measured(numbers: np.ndarray, vectors: np.ndarray, own: np.ndarray, other: np.ndarray) -> Edges:
+    """Edges with distances from plain differences, which give a pair the same value wherever it meets."""
+    return numbers[own], numbers[other], np.square(vectors[own] - vectors[other]).sum(axis=1)
+
+
+def _nearest_in_stretch(k: int, stretch: pa.Table) -> pa.Table:
+    stretch = stretch.sort_by("number")
+    numbers, vectors = stretch["number"].to_numpy(), as_matrix(stretch["vector"])
+    squares = squared_distances(vectors, vectors)
+    squares *= 1 + 1e-9 * pd.util.hash_array((numbers[:, None] + numbers).ravel()).reshape(squares.shape) / 2.0**64
+    np.fill_diagonal(squares, np.inf)
+    own, other = np.repeat(np.arange(len(numbers)), k), np.argpartition(squares, k, axis=1)[:, :k].ravel()
+    return pa.table(_as_lists(_measured(numbers, vectors, own, other)))
+
+
+def _first_guesses(numbered: DataFrame, n_points: int, k: int) -> DataFrame:
+    """Each point's k nearest others in its stretch of every curve."""
+    on_curves = numbered.select("number", "vector", F.posexplode("positions").alias("curve", "position"))
+    length = n_points / math.ceil(n_points / max(STRETCH, 4 * k))
     # Each curve is cut at other places, so that curves which run alike do not part the same neighbours.
-    stretch = F.expr(f"(place - 1 + curve * {longest // CURVES}L) % {points.count} div {length} as stretch")
-    blocks, tile = math.ceil(length / BLOCK), F.lit(0)
-    if blocks > 1:
-        own = F.col("place") % blocks
-        others = F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)), own)
-        tile = F.explode(F.transform(others, lambda other: F.least(own, other) * blocks + F.greatest(own, other)))
-    ticket, keys = F.xxhash64("point_id").alias("ticket"), ["curve", "stretch", "tile"]
-    dealt = placed.select("curve", stretch, tile.alias("tile"), "point_id", "vector", "weight", ticket)
-    if longest > STRETCH:
-        dealt = dealt.repartition(shuffle_partitions(dealt.sparkSession), *keys)
-    kind, search = points.table.schema["point_id"].dataType.simpleString(), partial(_nearest_in_stretch, k, cost)
-    return dealt.groupBy(*keys).applyInArrow(
-        lambda rows: search(rows),
-        f"point_id {kind}, weight bigint, neighbour {kind}, neighbour_weight bigint, cost double",
-    )
+    stretch = F.floor((F.col("place") - 1 + F.col("curve") * int(length / CURVES)) % n_points / length)
+    placed = number_rows(on_curves, ["curve", "position", "number"]).withColumn("stretch", stretch)
+    dealt = placed.repartition(_tasks(numbered, CURVES * n_points / length), "curve", "stretch")
+    search = partial(_nearest_in_stretch, k)
+    return dealt.groupBy("curve", "stretch").applyInArrow(lambda rows: search(rows), f"number bigint, {_LISTS}")
+
+
+def _tasks(df: DataFrame, groups: float) -> int:
+    return min(math.ceil(groups), shuffle_partitions(df.sparkSession))
+
 
+def _keep_nearest(points: DataFrame, offers: DataFrame, k: int, block: int, n_blocks: int) -> DataFrame:
+    """The points, each with the k nearest among all the lists that are offered to it."""
 
-def _cheapest(found: DataFrame, k: int) -> DataFrame:
-    best = F.slice(F.sort_array(F.collect_set(F.struct("cost", "neighbour", "neighbour_weight"))), 1, k)
-    return found.groupBy("point_id", "weight").agg(best.alias("best")).select("point_id", "weight", F.inline("best"))
+    def within_block(hosts: pa.RecordBatch, guests: Batches) -> Batches:
+        edges = ()
+        for batch in guests:
+            edges = (_nearest_edges(k, *edges, _as_edges(batch)),)
+        hosts, lists = hosts.drop_columns("tile").sort_by("number"), _as_lists(*edges)
+        yield hosts.append_column("neighbours", lists["neighbours"]).append_column("squares", lists["squares"])
 
+    hosts, guests = (side.withColumn("tile", F.expr(f"number div {block}")) for side in (points, offers))
+    schema = points.selectExpr("*", "array(bigint(null)) as neighbours", "array(double(null)) as squares").schema
+    return materialize(meet(hosts, guests, n_blocks, within_block, schema))
 
-def nearest_neighbours(points: Points, k: int, curves: Curves, cost: Cost = lambda squares, _: squares) -> DataFrame:
-    """(point_id, weight, cost, neighbour, neighbour_weight) for each point's k cheapest others that the curves find."""
-    return _cheapest(_candidates(points, k, curves, cost, STRETCH), k)
 
+def _introductions(k: int, block: int, salt: int, members: pa.Table) -> pa.Table:
+    """The new, nearer neighbours that the points of one block can show to those in their circles."""
+    members = members.sort_by("number").combine_chunks().to_batches()[0]
+    numbers, vectors, reaches = members["number"].to_numpy(), as_matrix(members["vector"]), members["reach"].to_numpy()
+    listed = members["neighbours"].flatten().to_numpy()
+    own = members["neighbours"].value_parent_indices().to_numpy()
+    other = np.minimum(np.searchsorted(numbers, listed), len(numbers) - 1)
+    own, other = (side[numbers[other] == listed] for side in (own, other))
+    known = np.sort(np.concatenate([own * len(numbers) + other, np.arange(len(numbers)) * (len(numbers) + 1)]))
 
-def _probes(points: Points, k: int, seed: int) -> DataFrame:
-    """(point_id, reach) for `PROBES` drawn points: the squared distance to their k-th nearest among all others."""
+    first, last = np.searchsorted(numbers, block * (members["block"][0].as_py() + np.arange(2)))
+    circles = np.repeat(np.arange(first, last)[:, None], 2 * k + 1, axis=1)
+    for offset, (centres, around) in ((1, (own, other)), (1 + k, (other, own))):
+        centres, around = (side[(first <= centres) & (centres < last)] for side in (centres, around))
+        order = np.lexsort((pd.util.hash_array(numbers[around] + salt), centres))
+        places = _places_within(centres[order])
+        circles[centres[order][places < k] - first, offset + places[places < k]] = around[order][places < k]
+
+    found = []
+    for chunk in np.array_split(circles, math.ceil(circles.size * circles.shape[1] / _PAIRS_PER_CHUNK)):
+        offsets = vectors[chunk] - vectors[chunk[:, :1]]
+        halves = np.square(offsets).sum(axis=2) / 2
+        needed = halves - reaches[chunk] * (1 - 1e-9) / 2
+        circle, one, another = np.nonzero(offsets @ offsets.transpose(0, 2, 1) - halves[:, None] > needed[:, :, None])
+        pairs = np.sort(chunk[circle, one] * len(numbers) + chunk[circle, another])
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        fresh = pairs[known[np.searchsorted(known, pairs)] != pairs]
+        found.append(_measured(numbers, vectors, *np.divmod(fresh, len(numbers))))
+    return pa.table(_as_lists(_nearest_edges(k, *found)))
+
+
+def _round_of_introductions(lists: DataFrame, k: int, block: int, n_blocks: int, salt: int) -> DataFrame:
+    """Bring every block the points in its circles, each once, and return the lists that it offers them."""
+    edges = lists.select("number", F.explode("neighbours").alias("neighbour"))
+    admirers = top_k_per_group(edges, ["neighbour"], k, [F.xxhash64("number", "neighbour", F.lit(salt))])
+    ahead = lists.selectExpr(f"number div {block} as block", "explode(array_append(neighbours, number)) as number")
+    wanted = ahead.union(admirers.selectExpr(f"neighbour div {block}", "number")).distinct()
+    reach = F.coalesce(F.get("squares", k - 1), F.lit(math.inf)).alias("reach")
+    members = wanted.join(lists.select("number", "vector", "neighbours", reach), "number")
+    introduce = partial(_introductions, k, block, salt)
+    blocks = members.repartition(_tasks(lists, 2 * n_blocks - 1), "block").groupBy("block")
+    return blocks.applyInArrow(lambda rows: introduce(rows), f"number bigint, {_LISTS}")
+
+
+def _probes(numbered: DataFrame, k: int, seed: int) -> DataFrame:
+    """(number, reach) for `PROBES` drawn points: the squared distance to their k-th nearest among all others."""
     draw = uniform("point_id", seed=seed, purpose="neighbour probes")
-    probes = points.table.orderBy(draw, "point_id").limit(PROBES).toArrow()
+    probes = numbered.orderBy(draw, "point_id").limit(PROBES).select("number", "vector").toArrow()
     vectors = as_matrix(probes["vector"])
 
     def least(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -124,29 +208,54 @@ def _probes(points: Points, k: int, seed: int) -> DataFrame:
         return np.partition(both, k, axis=1)[:, : k + 1].ravel()
 
     def least_in(batch: pa.RecordBatch) -> np.ndarray:
-        chunks = np.array_split(as_matrix(batch["vector"]), math.ceil(batch.num_rows / STRETCH))
-        return reduce(least, (_squares(vectors, chunk) for chunk in chunks), np.full((len(vectors), k + 1), np.inf))
+        chunks = np.array_split(as_matrix(batch["vector"]), math.ceil(batch.num_rows * PROBES / _PAIRS_PER_CHUNK))
+        squares = (squared_distances(vectors, chunk) for chunk in chunks)
+        return reduce(least, squares, np.full((len(vectors), k + 1), np.inf))
+
+    reaches = sum_batches(numbered.select("vector"), least_in, least).reshape(len(vectors), -1).max(axis=1)
+    found = zip(probes["number"].to_pylist(), reaches.tolist())
+    return small_table(numbered.sparkSession, found, "number bigint, reach double")
 
-    reaches = sum_batches(points.table.select("vector"), least_in, least).reshape(len(vectors), -1).max(axis=1)
-    schema = f"point_id {dict(points.table.dtypes)['point_id']}, reach double"
-    return small_table(points.table.sparkSession, zip(probes["point_id"].to_pylist(), reaches.tolist()), schema)
 
+def _graph_of_one_stretch(points: Points, k: int) -> Graph:
+    """So few points are one stretch of any curve, which gives all their true neighbours at once."""
+    in_order = points.table.repartition(1).sortWithinPartitions("point_id")
+    numbered = in_order.withColumn("number", F.monotonically_increasing_id())
+    stretch = numbered.select("number", "vector", F.lit(0).alias("stretch")).groupBy("stretch")
+    offers = stretch.applyInArrow(lambda rows: _nearest_in_stretch(k, rows), f"number bigint, {_LISTS}")
+    return Graph(_keep_nearest(numbered, offers, k, points.count, 1), 1.0, 0)
 
-def neighbour_graph(points: Points, k: int, seed: int = 0, recall: float = RECALL) -> DataFrame:
-    """`nearest_neighbours` by squared distance, widened until drawn points have the share `recall` of their true ones.
 
-    A neighbour is true if it is no further than the k-th nearest of all points. Every pass doubles the stretches, so
-    at worst the last one compares all pairs.
+def neighbour_graph(points: Points, k: int, seed: int = 0, recall: float = RECALL) -> Graph:
+    """Each of two or more points with k near others, of which at least the share `recall` are among its k nearest.
+
+    The share is measured by brute force for `PROBES` drawn points, and must clear the mark by twice its standard error.
+    Ties count as hits. A warning says if the widest lists stall short of it.
     """
-    k, graph, probes = min(k, points.count - 1), None, None
-    for attempt in count():
-        longest = STRETCH * 2**attempt
-        found = _candidates(points, k, curves_through(points, seed + attempt), lambda squares, _: squares, longest)
-        graph = _cheapest(found if graph is None else found.unionByName(graph), k)
-        if longest >= points.count:
-            return graph
-        graph, probes = materialize(graph), _probes(points, k, seed) if probes is None else probes
-        # The margin covers the draw that breaks ties.
-        true = graph.join(F.broadcast(probes), "point_id").where("cost <= reach * (1 + 2e-9)").count()
-        if true >= recall * k * min(PROBES, points.count):
-            return graph
+    spark, k = points.table.sparkSession, min(k, points.count - 1)
+    if points.count <= STRETCH:
+        return _graph_of_one_stretch(points, k)
+    curves, dimensions = _curves_through(points, seed)
+    placed = materialize(points.table.withColumn("positions", map_vectors("vector", curves, "bigint")))
+    numbered = number_rows(placed, [F.col("positions")[0], "point_id"], "number")
+    numbered = numbered.withColumn("number", F.col("number") - 1)
+    offers, probes = side_by_side(
+        spark, partial(_first_guesses, numbered, points.count, k), partial(_probes, numbered, k, seed)
+    )
+    hits = F.expr(f"size(filter(slice(squares, 1, {k}), square -> square <= reach * (1 + 1e-6))) / {k}")
+    lists, width, before = None, k, 0.0
+    for rounds in count():
+        block = math.ceil(BLOCK_NUMBERS * k / (width * max(dimensions, width)))
+        sizes = width, block, math.ceil(points.count / block)
+        if rounds:
+            offers = offers.union(_round_of_introductions(lists, *sizes, salt=seed + rounds))
+        lists = _keep_nearest(numbered.drop("positions"), offers, *sizes)
+        found, error = lists.join(F.broadcast(probes), "number").agg(F.avg(hits), F.std(hits) / PROBES**0.5).first()
+        is_met, is_stalled = found - 2 * error >= recall, found - before < STALLED
+        if is_met or is_stalled and width >= WIDEST * k:
+            break
+        offers, before = lists.select("number", "neighbours", "squares"), found
+        width *= 2 if is_stalled else 1
+    if not is_met:
+        warnings.warn(f"The neighbour graph stalled at a recall of {found:.3f}.", stacklevel=2)
+    return Graph(lists, found, rounds).narrowed(k)

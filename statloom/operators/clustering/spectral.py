@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from statloom.functions.randomness import uniform
 from statloom.operators.batches import as_matrix, map_vectors, sum_batches
 from statloom.operators.clustering.kmeans import kmeans
-from statloom.operators.clustering.neighbours import neighbour_graph
+from statloom.operators.clustering.neighbours import Graph, neighbour_graph
 from statloom.operators.clustering.points import Points
-from statloom.operators.joins import as_lookup, total
+from statloom.operators.joins import as_lookup, join_skewed_lookup, total
 from statloom.workspace import materialize
 
 NEIGHBOURS = 30
@@ -36,35 +36,36 @@ def _directions(vectors: np.ndarray, k: int) -> np.ndarray:
     return vectors[:, :k] / np.maximum(np.linalg.norm(vectors[:, :k], axis=1, keepdims=True), np.finfo(float).tiny)
 
 
-def _normalised_graph(points: Points, neighbours: int, gamma: float, seed: int) -> DataFrame:
-    """(point_id, neighbour, factor) in both directions, and for each point an edge to itself with a null factor."""
-    affinity = (F.exp(-gamma * F.col("cost")) * F.col("weight") * F.col("neighbour_weight")).alias("affinity")
-    both_ways = "point_id, neighbour, weight, neighbour, point_id, neighbour_weight"
-    ends = f"stack(2, {both_ways}) as (point_id, neighbour, weight)"
-    graph = neighbour_graph(points, neighbours, seed)
-    edges = materialize(graph.select(affinity, F.expr(ends)).dropDuplicates(["point_id", "neighbour"]))
+def _normalised_graph(graph: Graph, gamma: float) -> DataFrame:
+    """(number, neighbour, factor) in both directions, and for each point an edge to itself with a null factor."""
+    weights = graph.table.select("number", "weight")
+    weighed = graph.edges().join(as_lookup(weights.toDF("neighbour", "neighbour_weight")), "neighbour")
+    affinity = (F.exp(-gamma * F.col("square")) * F.expr("double(weight) * neighbour_weight")).alias("affinity")
+    ends = F.expr("stack(2, number, neighbour, neighbour, number) as (number, neighbour)")
+    edges = materialize(weighed.select(ends, affinity).distinct())
     # A few stray points are tied to little but each other, which makes them a perfect cluster. Padding every degree
     # takes that away and hardly touches real clusters (Qin and Rohe, 2013).
-    padding = REGULARISATION * total(edges, F.sum("affinity")) / total(points.table, F.sum("weight")) + _TINY
-    degree = F.expr("sum(affinity) over (partition by point_id)") + F.col("weight") * padding
-    itself = "stack(2, point_id, neighbour, affinity, point_id, point_id, null) as (point_id, neighbour, affinity)"
-    both = edges.withColumn("degree", degree).selectExpr("degree", itself).dropDuplicates(["point_id", "neighbour"])
-    other_degree = "max(if(point_id = neighbour, degree, null)) over (partition by neighbour)"
-    return as_lookup(both.selectExpr("point_id", "neighbour", f"affinity / sqrt(degree * {other_degree}) as factor"))
+    padding = REGULARISATION * total(edges, F.sum("affinity")) / total(weights, F.sum("weight")) + _TINY
+    sums = edges.groupBy("number").agg(F.sum("affinity").alias("tied"), F.count("*").alias("n")).join(weights, "number")
+    degrees = materialize(sums.select("number", "n", (F.col("tied") + F.col("weight") * padding).alias("degree")))
+    for end in ("number", "neighbour"):
+        edges = join_skewed_lookup(edges, degrees.withColumnRenamed("number", end), [end], "n", "inner")
+        edges = edges.selectExpr("number", "neighbour", "affinity / sqrt(degree) as affinity")
+    return as_lookup(edges.toDF("number", "neighbour", "factor").union(weights.selectExpr("number", "number", "null")))
 
 
 def _step(graph: DataFrame, block: DataFrame, shift: float) -> DataFrame:
     """Multiply a block of vectors, one column each, by the graph less `shift` on its diagonal."""
     sums = ", ".join(f"sum(factor * {name}) as {name}" for name in block.columns[1:])
-    shifted = graph.join(block, "point_id").fillna(-float(shift), ["factor"])
-    return shifted.groupBy("neighbour").agg(F.expr(f"struct({sums}) as x")).selectExpr("neighbour as point_id", "x.*")
+    shifted = graph.join(block, "number").fillna(-float(shift), ["factor"])
+    return shifted.groupBy("neighbour").agg(F.expr(f"struct({sums}) as x")).selectExpr("neighbour as number", "x.*")
 
 
 def _best_rotation(graph: DataFrame, block: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The combinations of the block's vectors that come closest to eigenvectors, their values and their residuals."""
     width, packed = len(block.columns) - 1, F.array(*block.columns[1:])
-    pairs = block.select("point_id", packed.alias("x")).join(
-        _step(graph, block, 0).select("point_id", packed.alias("y")), "point_id"
+    pairs = block.select("number", packed.alias("x")).join(
+        _step(graph, block, 0).select("number", packed.alias("y")), "number"
     )
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
@@ -81,19 +82,19 @@ def _best_rotation(graph: DataFrame, block: DataFrame) -> tuple[np.ndarray, np.n
     return np.pad(rotation, [(0, 0), (0, width - len(values))]), values, residuals
 
 
-def _eigenvectors(points: Points, graph: DataFrame, count: int, seed: int) -> DataFrame:
-    """(point_id, vector): each point's entries in the leading eigenvectors, of which `count` are accurate."""
-    names = [f"x{number}" for number in range(2 * count)]
+def _eigenvectors(points: DataFrame, graph: DataFrame, count: int, seed: int) -> DataFrame:
+    """(number, vector): each point's entries in the leading eigenvectors, of which `count` are accurate."""
+    names = [f"x{column}" for column in range(2 * count)]
     draws = [(uniform("point_id", seed=seed, purpose=f"eigenvector {name}") - 0.5).alias(name) for name in names]
-    block = points.table.select("point_id", *draws)
+    block = points.select("number", *draws)
     for _ in range(MAX_CYCLES):
         rotation, values, residuals = _best_rotation(graph, block)
-        rotated = block.select("point_id", map_vectors(F.array(*names), rotation.__rmatmul__).alias("vector"))
+        rotated = block.select("number", map_vectors(F.array(*names), rotation.__rmatmul__).alias("vector"))
         if residuals[:count].max() < _RESIDUAL:
             return rotated
         # Eigenvalues from -1 to here are suppressed. A lower limit would let the first vector drown the others.
         unwanted = max(min(values[-1], values[:count][-1] - 0.01), 0.2)
-        block = rotated.selectExpr("point_id", *[f"vector[{number}] as {name}" for number, name in enumerate(names)])
+        block = rotated.selectExpr("number", *[f"vector[{column}] as {name}" for column, name in enumerate(names)])
         for root in np.polynomial.chebyshev.chebpts1(_STEPS_PER_CYCLE):
             block = _step(graph, block, (root + 1) * (unwanted + 1) / 2 - 1)
         block = materialize(block)
@@ -102,13 +103,23 @@ def _eigenvectors(points: Points, graph: DataFrame, count: int, seed: int) -> Da
 
 
 def spectral(
-    points: Points, ks: Sequence[int], gamma: float = 1.0, neighbours: int = NEIGHBOURS, seed: int = 0
+    points: Points,
+    ks: Sequence[int],
+    gamma: float = 1.0,
+    neighbours: int = NEIGHBOURS,
+    seed: int = 0,
+    graph: Graph | None = None,
 ) -> DataFrame:
-    """The points once per `k`, clustered by k-means on k eigenvectors of the graph exp(-gamma * distance ** 2)."""
+    """The points once per `k`, clustered by k-means on k eigenvectors of the graph exp(-gamma * distance ** 2).
+
+    A `graph` of the points that is at hand spares the search for their `neighbours`.
+    """
     ks = [k for k in ks if 1 <= k <= points.count]
     if max(ks, default=1) == 1:
         return kmeans(points, ks, seed=seed)
-    coordinates = _eigenvectors(points, _normalised_graph(points, neighbours, gamma, seed), max(*ks, 10), seed)
-    embedded = materialize(points.table.withColumnRenamed("vector", "original").join(coordinates, "point_id"))
+    graph = graph.narrowed(neighbours) if graph else neighbour_graph(points, neighbours, seed)
+    coordinates = _eigenvectors(graph.table, _normalised_graph(graph, gamma), max(*ks, 10), seed)
+    originals = graph.table.selectExpr("number", "point_id", "vector as original", "weight")
+    embedded = materialize(originals.join(coordinates, "number").drop("number"))
     labelled = kmeans(Points(embedded, points.count), ks, seed=seed, view=_directions)
     return labelled.drop("vector").withColumnRenamed("original", "vector")

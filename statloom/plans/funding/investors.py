@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from statloom.functions.columns import all_present
 from statloom.operators.clustering.density import dbscan_indicators
 from statloom.operators.clustering.exemplars import exemplar_clusters
 from statloom.operators.clustering.kmeans import cluster_spread, elbow_curve, kmeans
+from statloom.operators.clustering.neighbours import neighbour_graph
 from statloom.operators.clustering.points import Points, collapse, label_rows, number_segments
 from statloom.operators.clustering.silhouette import mean_squared_silhouette
-from statloom.operators.clustering.spectral import spectral
+from statloom.operators.clustering.spectral import NEIGHBOURS, spectral
 from statloom.operators.clustering.ward import ward
 from statloom.operators.joins import with_group_aggregates
 from statloom.operators.pca import principal_components
@@ -88,12 +89,13 @@ class Portfolios:
         leaving out everyone who is hard to place. A single cluster has neither.
         """
         points = self.points
+        graph = neighbour_graph(points, NEIGHBOURS) if points.count > 1 else None
         methods = {
             "kmeans": (kmeans, "k", ks),
-            "spectral": (spectral, "k", ks),
+            "spectral": (partial(spectral, graph=graph), "k", ks),
             "ward": (ward, "k", ks),
             "density": (dbscan_indicators, "min_points", min_points),
-            "exemplar": (exemplar_clusters, "damping", dampings),
+            "exemplar": (partial(exemplar_clusters, graph=graph), "damping", dampings),
         }
         trial, columns = ["method", "parameter", "setting"], points.table.columns
 

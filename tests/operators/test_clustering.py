@@ -1,12 +1,14 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from statloom.operators.clustering import components, density
+from statloom.operators.clustering import components, density, exemplars
 from statloom.operators.clustering.components import connected_components
 from statloom.operators.clustering.exemplars import exemplar_clusters
 from statloom.operators.clustering.kmeans import cluster_spread, elbow_curve, kmeans
-from statloom.operators.clustering.neighbours import curves_through, nearest_neighbours, neighbour_graph
+from statloom.operators.clustering.neighbours import neighbour_graph
 from statloom.operators.clustering.points import collapse, label_rows, number_segments
 from statloom.operators.clustering.silhouette import coarsen, mean_silhouette, mean_squared_silhouette, silhouettes
 from statloom.operators.clustering.spectral import spectral
@@ -47,6 +49,7 @@ def iterated(spark):
     """The labels of the clusterings that take many small passes, computed side by side."""
     cases = {
         "small ward": (CLOUD[340:440], "k", lambda points: ward(points, range(2, 11))),
+        "indexed ward": (CLOUD[340:440], "k", lambda points: ward(points, range(2, 5), cell_points=6)),
         "large ward": (OVERLAPPING, "k", lambda points: ward(points, range(2, 11))),
         "rings 30": (RINGS, "k", lambda points: spectral(points, [2], neighbours=30)),
         "rings 100": (RINGS, "k", lambda points: spectral(points, [2], neighbours=100)),
@@ -93,43 +96,49 @@ def test_no_more_clusters_than_distinct_points(table, clusterer):
     assert {k: len(set(labels)) for k, labels in found.items()} == {1: 1, 2: 2}
 
 
-def test_ward_equals_merging_one_pair_at_a_time(iterated):
+@pytest.mark.parametrize("case", ["small ward", "indexed ward"])
+def test_ward_equals_merging_one_pair_at_a_time(iterated, case):
     expected = brute_force.ward_partitions(CLOUD[340:440])
-    for k, labels in iterated("small ward").items():
+    for k, labels in iterated(case).items():
         assert same_partition(labels, expected[k])
 
 
 def test_ward_over_many_overlapping_points_is_as_tight_as_the_exact_hierarchy(iterated):
     found, exact = iterated("large ward"), brute_force.ward_inertias(OVERLAPPING)
     spread = {k: brute_force.inertia(OVERLAPPING, labels) for k, labels in found.items()}
-    assert all(spread[k] <= 1.1 * exact[k] for k in range(2, 11))
+    assert spread == pytest.approx({k: exact[k] for k in range(2, 11)})
     for k in range(2, 10):
         assert spread[k] - spread[k + 1] == pytest.approx(brute_force.merge_costs(OVERLAPPING, found[k + 1]).min())
 
 
-def test_the_neighbour_graph_holds_most_true_neighbours(table):
-    points = Sample(table, OVERLAPPING).points
-    found = to_pandas(nearest_neighbours(points, 10, curves_through(points))).groupby("point_id").neighbour.agg(set)
-    true = [np.linalg.norm(OVERLAPPING - point, axis=1).argsort()[1:11] for point in OVERLAPPING[:500]]
-    assert found.map(len).eq(10).all() and len(found) == len(OVERLAPPING)
-    assert np.mean([len(found[number] & set(others)) / 10 for number, others in enumerate(true)]) >= 0.9
-
-
 def share_of_true_neighbours(matrix, graph, k):
-    found = to_pandas(graph).groupby("point_id").neighbour.agg(set)
-    assert found.map(len).eq(k).all() and len(found) == len(matrix)
+    lists = to_pandas(graph.table, "number")
+    found = dict(zip(lists.point_id, lists.point_id.values[np.vstack(lists.neighbours)]))
+    assert len(found) == len(matrix) and all(len(set(others) - {own}) == k for own, others in found.items())
     squares = (((matrix - point) ** 2).sum(axis=1) for point in matrix[:500])
-    return np.mean([row[list(found[number])] <= np.sort(row)[k] for number, row in enumerate(squares)])
+    return np.mean([row[found[number]] <= np.sort(row)[k] for number, row in enumerate(squares)])
+
 
+def test_the_neighbour_graph_holds_most_true_neighbours(table):
+    assert share_of_true_neighbours(OVERLAPPING, neighbour_graph(Sample(table, OVERLAPPING).points, 10), 10) >= 0.95
 
-def test_the_neighbour_graph_keeps_its_recall_on_many_indicator_vectors(table):
+
+def test_descent_brings_many_indicator_vectors_and_their_hub_to_the_recall_asked_for(table):
     random = np.random.default_rng(0)
     matrix = random.permutation(np.unique(random.random((6000, 30)) < 0.2, axis=0)).astype(float)
-    assert share_of_true_neighbours(matrix, neighbour_graph(Sample(table, matrix).points, 30), 30) >= 0.9
+    graph = neighbour_graph(Sample(table, matrix).points, 30)
+    assert graph.rounds > 0 and not matrix.any(axis=1).all()
+    assert 0.95 <= share_of_true_neighbours(matrix, graph, 30) == pytest.approx(graph.recall, abs=0.01)
+
+
+def test_a_recall_that_is_out_of_reach_is_reported(table):
+    matrix = np.random.default_rng(0).normal(size=(1500, 100))
+    with pytest.warns(UserWarning, match="stalled at a recall"):
+        graph = neighbour_graph(Sample(table, matrix).points, 1, recall=1.0)
+    assert 0.5 < share_of_true_neighbours(matrix, graph, 1) < 1
 
 
-def test_the_tiles_of_a_long_stretch_hold_every_pair(table, monkeypatch):
-    monkeypatch.setattr("statloom.operators.clustering.neighbours.BLOCK", 40)
+def test_one_stretch_holds_every_pair(table):
     matrix = np.random.default_rng(0).normal(size=(190, 30))
     assert share_of_true_neighbours(matrix, neighbour_graph(Sample(table, matrix).points, 10), 10) == 1
 
@@ -141,19 +150,29 @@ def test_spectral_clustering_separates_rings(iterated, neighbours):
 
 @pytest.mark.parametrize("case", ["exemplars", "exemplars 60"])
 def test_exemplars_are_members_of_the_planted_clusters(iterated, case):
-    for exemplars in iterated(case).values():
-        assert same_partition(exemplars, PLANTED)
-        assert list(exemplars[exemplars]) == list(exemplars)
+    for followed in iterated(case).values():
+        assert same_partition(followed, PLANTED)
+        assert list(followed[followed]) == list(followed)
+
+
+def test_blocks_that_exchange_messages_elect_as_well_as_one_block(table, monkeypatch):
+    matrix = CLOUD[:250]
+    sample, merits = Sample(table, matrix), []
+    for block_points in (250, 70):
+        monkeypatch.setattr(exemplars, "BLOCK_POINTS", block_points)
+        followed = sample.labels(exemplar_clusters(sample.points, preference=-10), "damping")[0.7]
+        merits.append(-10 * len(set(followed)) - np.square(matrix - matrix[followed]).sum())
+    assert merits[1] == pytest.approx(merits[0], rel=0.05)
 
 
 def test_every_point_follows_the_nearest_of_all_exemplars(table, monkeypatch):
-    monkeypatch.setattr("statloom.operators.clustering.exemplars.TILE_SIZE", 3)
+    monkeypatch.setattr(exemplars, "build_index", partial(exemplars.build_index, cell_points=1))
     matrix = CLOUD[300:420]
     sample = Sample(table, matrix)
     followed = sample.labels(exemplar_clusters(sample.points, neighbours=5), "damping")[0.7]
-    exemplars = np.unique(followed)
-    assert len(exemplars) > 3
-    assert list(followed) == list(exemplars[np.linalg.norm(matrix[:, None] - matrix[exemplars], axis=2).argmin(axis=1)])
+    elected = np.unique(followed)
+    assert len(elected) > 3
+    assert list(followed) == list(elected[np.linalg.norm(matrix[:, None] - matrix[elected], axis=2).argmin(axis=1)])
 
 
 def test_exemplars_that_have_not_settled_are_reported(table):
