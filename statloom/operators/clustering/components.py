@@ -22,6 +22,17 @@ from statloom.workspace import materialize
 LAST_TASK_EDGES = 1_000_000
 
 
+def unite(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's root, the least node that it is tied to, after more edges. They are the rows of `ends`."""
+    ends = roots[ends]
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(roots, jumped := roots[roots]):
+            roots = jumped
+        ends = roots[ends]
+    return roots
+
+
 def _contract(salt: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(node, root) for one partition of edges. A root has its component's least hash, so tasks tend to agree."""
     batches = list(batches)
@@ -30,13 +41,7 @@ def _contract(salt: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
     ends, nodes = pd.factorize(pd.concat(batches).to_numpy().ravel(), sort=True)
     order = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(salt)), kind="stable")
     nodes, ends = nodes[order], np.argsort(order)[ends].reshape(-1, 2)
-    parent = np.arange(len(nodes))
-    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-        np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(parent, jumped := parent[parent]):
-            parent = jumped
-        ends = parent[ends]
-    yield pd.DataFrame({"node": nodes, "root": nodes[parent]})
+    yield pd.DataFrame({"node": nodes, "root": nodes[unite(np.arange(len(nodes)), ends)]})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

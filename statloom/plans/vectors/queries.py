@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import all_present
+from statloom.operators.clustering.metric_density import dbscan_vectors
+from statloom.operators.clustering.points import collapse, label_rows
 from statloom.operators.clustering.silhouette import silhouettes
-from statloom.operators.joins import with_group_aggregates
+from statloom.operators.joins import join_skewed_lookup, with_group_aggregates
 from statloom.operators.pca import is_complete_vector, principal_components, variance_table
 from statloom.sources.tables import read_table
 from statloom.workspace import materialize, small_table
@@ -15,8 +19,8 @@ from statloom.workspace import materialize, small_table
 DIMENSIONS = 64
 
 
-def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "embeddings").where(is_complete_vector("embedding", DIMENSIONS))
+def _embeddings(spark: SparkSession, data_dir: str, dimensions: int = DIMENSIONS) -> DataFrame:
+    return read_table(spark, data_dir, "embeddings").where(is_complete_vector("embedding", dimensions))
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +46,22 @@ def silhouette_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = with_group_aggregates(materialize(silhouettes(points)), overall_mean=mean)
     scored = rows.join(with_group_aggregates(scored, ["cluster"], cluster_mean=mean), ["cluster", "vector"])
     return scored.selectExpr("vec_id", "cluster as label", "a", "b", "silhouette", "cluster_mean", "overall_mean")
+
+
+def embedding_dbscan(
+    spark: SparkSession,
+    data_dir: str,
+    radii: Sequence[float] = (0.5, 1.05, 1.15),
+    min_points: Sequence[int] = (1, 2, 3, 5),
+    dimensions: int = DIMENSIONS,
+) -> DataFrame:
+    """Dense groups of vectors at every radius and neighbour count; noise has cluster -1."""
+    vectors = _embeddings(spark, data_dir, dimensions).select("vec_id", "embedding")
+    points = collapse(vectors, "vec_id", "embedding")
+    # The slack keeps decimal values that are exactly one radius apart neighbours in binary arithmetic.
+    labelled = dbscan_vectors(points, radii, min_points, slack=1e-9).fillna({"cluster": -1})
+    outcomes = F.collect_list(F.struct("radius", "min_points", "kind", "cluster")).alias("outcomes")
+    per_point = materialize(labelled.groupBy("point_id", "weight").agg(outcomes))
+    copies = label_rows(vectors, "embedding", points.table).select("vec_id", "point_id")
+    found = join_skewed_lookup(copies, per_point, ["point_id"], "weight", "inner").select("vec_id", F.inline("outcomes"))
+    return found.selectExpr("radius", "min_points", "vec_id", "kind", "cluster as cluster_id")

@@ -15,3 +15,25 @@ WITH points AS MATERIALIZED (
 SELECT *, avg(silhouette) OVER (PARTITION BY label) AS cluster_mean, avg(silhouette) OVER () AS overall_mean
 FROM scores WHERE b IS NOT NULL
 """
+
+EMBEDDING_DBSCAN = """
+WITH RECURSIVE points AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(embedding) = 64 AND len([x for x in embedding if isfinite(x)]) = 64
+), near AS MATERIALIZED (
+    SELECT radius, min_points, p.vec_id, q.vec_id AS other
+    FROM points p, points q, unnest([0.5, 1.05, 1.15]::DOUBLE[]) r(radius), unnest([1, 2, 3, 5]) m(min_points)
+    WHERE list_distance(p.v, q.v) <= radius + 1e-9
+), crowds AS MATERIALIZED (
+    SELECT radius, min_points, vec_id, count(*) >= min_points AS is_core FROM near GROUP BY radius, min_points, vec_id
+), reach(radius, min_points, vec_id, origin) AS (
+    SELECT radius, min_points, vec_id, vec_id FROM crowds WHERE is_core
+    UNION
+    SELECT radius, min_points, other, origin
+    FROM reach JOIN crowds USING (radius, min_points, vec_id) JOIN near USING (radius, min_points, vec_id)
+    WHERE is_core AND origin <= vec_id
+)
+SELECT radius, min_points, vec_id, if(is_core, 'core', if(count(origin) > 0, 'border', 'noise')) AS kind,
+    coalesce(min(origin), -1) AS cluster_id
+FROM crowds LEFT JOIN reach USING (radius, min_points, vec_id) GROUP BY radius, min_points, vec_id, is_core
+"""
