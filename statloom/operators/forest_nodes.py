@@ -1,70 +1,127 @@
-"""A small forest as a table of splits and leaves, in place of pictures of its trees."""
+"""A forest of any size as a table of splits and leaves: to query, to save, and to score from later."""
 
 from __future__ import annotations
 
-from collections import Counter
-from typing import NamedTuple
+import json
+from collections.abc import Iterator
+from dataclasses import asdict, fields
 
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.operators.batches import as_matrix, as_row, as_vectors, each_row
+from statloom.operators.forest_growth import GROVES, Forests
+from statloom.operators.forest_votes import Arrival, route_rows
 from statloom.operators.forests import Forest
-from statloom.workspace import collect_at_most, new_folder, small_table
+from statloom.operators.tiles import Batches
+from statloom.operators.trees import LEAF, ForestSettings, Grove, Planting
+from statloom.sources.outputs import Outputs
+from statloom.workspace import small_table
 
-MAX_NODES = 10_000
+_PLACE = ["grove", "lot", "place"]
+_NODES = """grove bigint, lot bigint, place bigint, tree int, node_id bigint, depth int, feature int, threshold double,
+    to_lot int, to_place int, left_id bigint, gain double, class_rows array<bigint>"""
 
 
-class _Node(NamedTuple):
-    feature: str | None
-    threshold: float | None
-    prediction: object
+def _unpacked(groves: Batches) -> Batches:
+    for row in each_row(groves):
+        grove = Grove.unpack(row["nodes"].as_buffer())
+        places = np.arange(len(grove))
+        columns = {name: np.full(len(grove), row[name].as_py()) for name in ("grove", "lot")} | {"place": places}
+        columns |= {name: getattr(grove, name) for name in ("tree", "node_id", "depth", "feature", "threshold")}
+        columns |= {"to_lot": grove.lot, "to_place": grove.entry, "left_id": grove.left_ids(places)}
+        yield pa.record_batch(columns | {"gain": grove.gains(), "class_rows": as_vectors(grove.counts.astype(np.int64))})
 
 
-def _read_trees(spark: SparkSession, forest: Forest, grove: RandomForestClassificationModel) -> list[dict[int, _Node]]:
-    """Each tree's nodes by heap number. MLlib exposes them only in the files of a saved model."""
-    folder = new_folder(spark, "forest")
-    grove.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    saved = collect_at_most(nodes, MAX_NODES, "tree nodes")
-    by_id = {(node.treeID, node.id): node for node in saved}
-    trees = [{} for _ in range(grove.getNumTrees)]
-    pending = [(tree, 0, 1) for tree in range(len(trees))]
-    while pending:
-        tree, saved_id, number = pending.pop()
-        node = by_id[tree, saved_id]
-        split = None, None
-        if node.leftChild >= 0:
-            split = forest.features[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
-            pending += [(tree, node.leftChild, 2 * number), (tree, node.rightChild, 2 * number + 1)]
-        trees[tree][number] = _Node(*split, forest.classes[int(node.prediction)])
-    return trees
+def _packed(nodes: pa.Table) -> pa.Table:
+    nodes = nodes.sort_by("place")
+    names = "tree", "node_id", "depth", "feature", "threshold", "to_lot", "to_place"
+    grove = Grove(*(nodes[name].to_numpy() for name in names), as_matrix(nodes["class_rows"]))
+    return pa.table(as_row(forest=0, grove=nodes["grove"][0].as_py(), lot=nodes["lot"][0].as_py(), nodes=grove.pack()))
 
 
-def _leaf_reached(tree: dict[int, _Node], number: int = 1) -> Column:
-    feature, threshold, _ = tree[number]
-    if feature is None:
-        return F.lit(number)
-    left, right = _leaf_reached(tree, 2 * number), _leaf_reached(tree, 2 * number + 1)
-    return F.when(F.col(feature) <= threshold, left).otherwise(right)
+def _nodes_and_links(forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """The nodes, and the copies of buds by which a crown leads to its lots."""
+    feature = F.get(F.lit(list(forest.features)), "feature")
+    commonest = F.array_position("class_rows", F.array_max("class_rows")).cast("int")
+    rows = forest.grown.groves.mapInArrow(_unpacked, _NODES).select(
+        (F.col("tree") + 1).alias("tree_no"),
+        "node_id",
+        "depth",
+        feature.isNull().alias("is_leaf"),
+        feature.alias("feature"),
+        F.when(feature.isNotNull(), F.col("threshold")).alias("threshold"),
+        F.when(feature.isNotNull(), F.col("left_id")).alias("left_id"),
+        F.when(feature.isNotNull(), F.col("left_id") + 1).alias("right_id"),
+        F.try_element_at(F.lit(list(forest.classes)), commonest).cast(forest.class_type).alias("prediction"),
+        "class_rows",
+        "gain",
+        *_PLACE,
+        "to_lot",
+        "to_place",
+    )
+    return rows.where("to_lot = 0").drop("to_lot", "to_place"), rows.where("to_lot > 0")
 
 
-def node_table(forest: Forest, rows: DataFrame) -> DataFrame:
-    """One row per tree and node, with the number of `rows` that the splits send there.
+def _arrived(forest: int, rows: pa.RecordBatch, arrivals: Iterator[Arrival]) -> Batches:
+    """How many of the rows end at or pass through each node."""
+    for number, lot, grove, ends in arrivals:
+        reached, splits = np.bincount(ends.ravel(), minlength=len(grove)), grove.splits
+        below = reached[grove.n_entries :].reshape(-1, 2)
+        for depth in np.unique(grove.depth[splits])[::-1]:
+            level = grove.depth[splits] == depth
+            reached[splits[level]] = below[level].sum(axis=1)
+        places = np.flatnonzero(reached)
+        columns = np.full(len(places), number), np.full(len(places), lot), places, reached[places]
+        yield pa.record_batch(list(columns), names=[*_PLACE, "reached"])
 
-    The root is node 1. Node i sends rows whose feature is at most its threshold to node 2i and the rest to 2i + 1.
+
+def node_table(forest: Forest, rows: DataFrame | None = None) -> DataFrame:
+    """One row per `tree_no` and `node_id`; if `rows` are given, with the number of them that have `reached` it.
+
+    The root is node 1. A split sends the rows whose `feature` is at most its `threshold` to `left_id` and the rest to
+    `right_id`, which down to depth 61 are 2i and 2i + 1 for node i. `class_rows` counts the rows that grew the node, in
+    the order of the classes, and `gain` is the impurity that it removes. Grove, lot and place say where it is stored.
     """
-    spark = rows.sparkSession
-    trees = [tree for grove in forest.groves for tree in _read_trees(spark, forest, grove)]
-    reached = Counter()
-    if trees:
-        leaves = rows.select(F.posexplode(F.array(*map(_leaf_reached, trees))))
-        for tree, number, count in leaves.groupBy("pos", "col").count().collect():
-            reached.update({(tree, number >> level): count for level in range(number.bit_length())})
-    nodes = [
-        (index + 1, number, node.feature is None, *node, reached[index, number])
-        for index, tree in enumerate(trees)
-        for number, node in sorted(tree.items())
-    ]
-    splits = "tree_no int, node_id int, is_leaf boolean, feature string, threshold double"
-    return small_table(spark, nodes, f"{splits}, prediction {forest.class_type}, reached bigint")
+    nodes, _ = _nodes_and_links(forest)
+    if rows is None:
+        return nodes
+    voters = forest.voters(rows).withColumn("voter", F.struct("_number"))
+    schema = "grove bigint, lot bigint, place bigint, reached bigint"
+    parts = route_rows(forest.grown, voters, voters.count(), _arrived, schema)
+    reached = parts.groupBy(*_PLACE).agg(F.sum("reached").alias("reached"))
+    return nodes.join(reached, _PLACE, "left").select(*nodes.columns, F.coalesce("reached", F.lit(0)).alias("reached"))
+
+
+def save_forest(forest: Forest, folder: str) -> DataFrame:
+    """Publish a forest's `nodes`, its `links` and, last, a `forest` row that ties them together. Return the nodes."""
+    grown, spark = forest.grown, forest.grown.groves.sparkSession
+    outputs = Outputs(spark, folder)
+    saved = outputs.publish_all(dict(zip(("nodes", "links"), _nodes_and_links(forest))))
+    about = {
+        "tables": [outputs.path(name).removeprefix(folder.rstrip("/")) for name in saved],
+        "planting": asdict(forest.planting),
+        "layout": {field.name: getattr(grown, field.name) for field in fields(grown)[2:]},
+        "constant_features": forest.constant_features,
+    }
+    schema = f"classes array<{forest.class_type}>, about string"
+    outputs.publish("forest", small_table(spark, [(list(forest.classes), json.dumps(about))], schema))
+    return saved["nodes"]
+
+
+def load_forest(spark: SparkSession, folder: str) -> Forest:
+    """The last forest that was saved in the folder in full. It scores from the table of its nodes."""
+    header = Outputs(spark, folder).read("forest")
+    classes, about = header.first()
+    about, class_type = json.loads(about), header.schema["classes"].dataType.elementType.simpleString()
+    settings, features = ForestSettings(**about["planting"]["settings"]), about["planting"]["features"]
+    nodes, links = (spark.read.parquet(folder.rstrip("/") + table) for table in about["tables"])
+    feature = F.array_position(F.lit(features), F.col("feature")).cast("int") - 1
+    coded = links.unionByName(nodes, True).withColumns({"tree": F.col("tree_no") - 1, "feature": feature})
+    filled = coded.fillna({"feature": LEAF, "threshold": 0.0, "to_lot": 0, "to_place": 0})
+    groves = filled.groupBy("grove", "lot").applyInArrow(_packed, GROVES)
+    planting = Planting(settings, tuple(features), seed=about["planting"]["seed"])
+    grown = Forests(groves, (planting,), **about["layout"])
+    return Forest(grown, tuple(classes), class_type, tuple(about["constant_features"]))

@@ -10,8 +10,9 @@ from statloom.functions.dates import elapsed_days, from_epoch
 from statloom.operators.evaluation import compare_accuracy
 from statloom.operators.events import active_days, first_burst
 from statloom.operators.features import code_table, with_codes
-from statloom.operators.forests import RANKING_FOREST, ForestSettings, experiment, importance_table
+from statloom.operators.forests import RANKING_FOREST, experiment, importance_table
 from statloom.operators.series import Series
+from statloom.operators.trees import ForestSettings
 
 LOGIN_DAYS = 4
 SPAN_DAYS = 7

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.operators.forest_nodes import load_forest, save_forest
 from statloom.operators.forest_tuning import SearchPlan, held_out_reports
 from statloom.plans.funding import exploration, inputs, outcomes
 from statloom.sources.outputs import Outputs, Tables
@@ -26,12 +29,30 @@ def summarise_funding_rounds(spark: SparkSession, features_dir: str, out_dir: st
 
 
 def model_outcomes(spark: SparkSession, features_dir: str, out_dir: str, seed: int = 0, **search) -> Tables:
-    """Predict company outcomes from the saved features, with all reports. Options are those of `SearchPlan.of`."""
+    """Predict company outcomes from the saved features, with all reports. Options are `SearchPlan.changed`'s."""
     outputs, features = Outputs(spark, out_dir), _saved_features(spark, features_dir)
-    saved = outputs.publish_all(outcomes.predict_outcomes(features, SearchPlan.of(**search), seed))
+    saved = outputs.publish_all(outcomes.predict_outcomes(features, SearchPlan().changed(**search), seed))
     return saved | outputs.publish_all(held_out_reports(saved["predictions"], "status"))
 
 
+def search_outcome_settings(spark: SparkSession, features_dir: str, out_dir: str, seed: int = 0, **search) -> Tables:
+    """Run the full-size search on the saved features, and trace accuracy over trees, depth, leaf and split sizes."""
+    plan, features = outcomes.FULL_SEARCH.changed(**search), _saved_features(spark, features_dir)
+    return Outputs(spark, out_dir).publish_all(outcomes.tune_in_full(features, plan, seed=seed))
+
+
+def save_outcome_forest(spark: SparkSession, features_dir: str, out_dir: str, seed: int = 0, **settings) -> Tables:
+    """Grow the outcome forest from the saved features and store it as a table. Options are `ForestSettings`."""
+    settings, features = replace(outcomes.PROSPECT_FOREST, **settings), _saved_features(spark, features_dir)
+    return {"nodes": save_forest(outcomes.grow_outcome_forest(features, settings, seed), out_dir)}
+
+
+def score_prospects(spark: SparkSession, features_dir: str, out_dir: str, forest_dir: str | None = None) -> Tables:
+    """Rank the saved companies by the forest stored in `forest_dir`, or else in the output folder. Nothing is trained."""
+    prospects = outcomes.rank_prospects(_saved_features(spark, features_dir), load_forest(spark, forest_dir or out_dir))
+    return Outputs(spark, out_dir).publish_all({"prospects": prospects})
+
+
 def compare_categories(spark: SparkSession, data_dir: str, out_dir: str, alpha: float = 0.01) -> Tables:
     """Test every two company categories on declared funding, and list and count the pairs that differ."""
     outputs = Outputs(spark, out_dir)

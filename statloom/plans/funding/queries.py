@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators import profile
+from statloom.operators.forest_nodes import load_forest, save_forest
 from statloom.operators.ranking import trim_ends
 from statloom.operators.reshape import crosstab
 from statloom.plans.funding import companies, exploration, inputs, outcomes
 from statloom.sources.tables import read_table, read_tables
+from statloom.workspace import materialize, new_folder
 
 
 def company_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +134,24 @@ def outcome_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.shallow_trees(inputs.features(spark, data_dir))
 
 
+def outcome_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hundred random and 36 grid settings of the outcome forest, cross-validated, with each stage's best tested.
+
+    `jobs.search_outcome_settings` starts from the saved feature table, and also saves the four accuracy curves.
+    """
+    return outcomes.tune_in_full(inputs.features(spark, data_dir), curves={})["candidates"]
+
+
+def acquisition_prospects(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Each company's chance of acquisition by a stored forest, with the operating companies ranked by it.
+
+    Options are `ForestSettings`. `jobs.save_outcome_forest` and `jobs.score_prospects` run the two halves apart.
+    """
+    features, folder = materialize(inputs.features(spark, data_dir)), new_folder(spark, "outcome-forest")
+    save_forest(outcomes.grow_outcome_forest(features, replace(outcomes.PROSPECT_FOREST, **settings)), folder)
+    return outcomes.rank_prospects(features, load_forest(spark, folder))
+
+
 def investor_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that each investor has backed, as a 0/1 array."""
     matrix = inputs.portfolios(spark, data_dir).matrix

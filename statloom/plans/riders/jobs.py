@@ -24,9 +24,9 @@ PREMIUM_PREDICTORS = ("avg_dist", "trips_in_first_30_days")
 def model_retention(
     spark: SparkSession, data_dir: str, out_dir: str, file_format: str = "parquet", seed: int = 0, **search
 ) -> Tables:
-    """Predict who stays, from Parquet or JSON, with all reports. Further options are those of `SearchPlan.of`."""
+    """Predict who stays, from Parquet or JSON, with all reports. Further options are `SearchPlan.changed`'s."""
     outputs, riders = Outputs(spark, out_dir), inputs.riders(spark, data_dir, file_format)
-    saved = outputs.publish_all(retention.predict_retention(riders, SearchPlan.of(**search), seed))
+    saved = outputs.publish_all(retention.predict_retention(riders, SearchPlan().changed(**search), seed))
     return saved | outputs.publish_all(held_out_reports(saved["predictions"], "active"))
 
 

@@ -175,7 +175,7 @@ def rider_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated accuracy of every candidate setting of the retention forest."""
-    return retention.search_settings(riders(spark, data_dir)).candidates
+    return retention.search_settings(riders(spark, data_dir)).candidates.drop("min_split")
 
 
 def retention_refined_grid(

@@ -108,6 +108,29 @@ def principal_axes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return singular**2 / (len(points) - 1), axes * signs[:, None]
 
 
+def best_gini_gain(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> float:
+    def impurity(some: np.ndarray) -> float:
+        return len(some) - sum(n * n for n in Counter(some).values()) / len(some)
+
+    cuts = [column <= threshold for column in values.T for threshold in set(column)]
+    allowed = [left for left in cuts if min(left.sum(), (~left).sum()) >= min_leaf]
+    return max((impurity(labels) - impurity(labels[left]) - impurity(labels[~left]) for left in allowed), default=0.0)
+
+
+def forest_shares(nodes: list[dict], records: list[dict]) -> np.ndarray:
+    """Each record's mean share of every class in its leaves, walking down the table of nodes tree by tree."""
+    by_id = {(node["tree_no"], node["node_id"]): node for node in nodes}
+
+    def shares(tree: int, record: dict) -> np.ndarray:
+        node = by_id[tree, 1]
+        while not node["is_leaf"]:
+            node = by_id[tree, node["left_id" if record[node["feature"]] <= node["threshold"] else "right_id"]]
+        return np.array(node["class_rows"]) / sum(node["class_rows"])
+
+    trees = {tree for tree, _ in by_id}
+    return np.array([np.mean([shares(tree, record) for tree in trees], axis=0) for record in records])
+
+
 def irr(flows: list[float]) -> float:
     roots = np.roots(flows) if np.isfinite(flows).all() else []
     rates = [root.real - 1 for root in roots if abs(root.imag) < 1e-9 and root.real > 0]

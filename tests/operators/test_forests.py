@@ -1,12 +1,16 @@
+from dataclasses import replace
+
+import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from statloom.operators import evaluation
-from statloom.operators.forest_nodes import node_table
-from statloom.operators.forest_tuning import SearchPlan, SettingsGrid, refine, search
-from statloom.operators.forests import GROVE_TREES, ForestSettings, experiment
-from tests.support import rows, to_pandas
+from statloom.operators import evaluation, forest_growth, forest_votes
+from statloom.operators.forest_nodes import load_forest, node_table, save_forest
+from statloom.operators.forest_tuning import SearchPlan, evenly_spaced, refine, score_settings, search
+from statloom.operators.forests import Experiment, experiment
+from statloom.operators.trees import ForestSettings, Grove, Planting, grow_down
+from tests import brute_force
+from tests.support import assert_same_rows, rows, to_pandas
 
 FEATURES = ["signal", "noise", "flat"]
 
@@ -22,43 +26,121 @@ def planted(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def noisy(spark):
+    """A study whose classes overlap, so that trees grow deep and every setting matters."""
+    draws = [f"pmod(xxhash64(id, '{name}'), {size}) as {name}" for name, size in zip("abcd", (9, 500, 4, 30))]
+    df = spark.range(1200).selectExpr("id", *draws).withColumn("class", F.expr("(a + b div 60 + c + d div 3) div 9"))
+    with experiment(df, "id", "class", list("abc"), 0.3, folds=2) as study:
+        yield study
+
+
 def test_a_planted_signal_is_found_and_predicted(planted):
     with experiment(planted, "id", "class", FEATURES, 0.3) as study:
-        with pytest.warns(UserWarning, match="grown to depth 30"):
-            (deepest,) = SettingsGrid([10], [40, 100], [2]).all()
-        forest = study.fit(deepest)
-        assert deepest.max_depth == 30
-        assert forest.strong_features(0.5) == forest.strong_features(2.0) == ["signal"]
-        assert forest.importances()["flat"] == 0 and sum(forest.importances().values()) == pytest.approx(1)
-        assert study.accuracy(forest, study.rows, F.col("is_test"))[0] > 0.97
+        forest = study.fit(ForestSettings(max_depth=None))
+    assert forest.strong_features(0.5) == forest.strong_features(2.0) == ["signal"]
+    assert forest.importances["flat"] == 0 and sum(forest.importances.values()) == pytest.approx(1)
+    held_out = to_pandas(forest.predict(study.rows.where("is_test"), "guess"))
+    assert (held_out.guess == held_out["class"]).mean() > 0.97
 
 
 def test_neither_layout_nor_held_out_rows_influence_the_forest(planted):
     def importances(df):
         with experiment(df, "id", "class", FEATURES, 0.3) as study:
-            return study.fit(ForestSettings()).importances(), study.rows.where("is_test").select("id")
+            return study.fit(ForestSettings()).importances, study.rows.where("is_test").select("id")
 
     original, held_out = importances(planted)
     altered = planted.join(held_out, "id").withColumns({"class": F.lit("new"), "signal": F.lit(-5)})
     assert importances(planted.join(held_out, "id", "left_anti").unionByName(altered).repartition(7))[0] == original
 
 
-def test_the_groves_of_a_large_forest_differ_and_vote_as_one(planted):
-    trees = 2 * GROVE_TREES + 1
-    with experiment(planted, "id", "class", FEATURES, 0.3) as study:
-        forest = study.fit(ForestSettings(trees, max_depth=2), ["noise"])
-        predicted = dict(rows(forest.predict(study.rows, "guess").select("noise", "guess").distinct()))
-        roots = node_table(forest, study.rows).where("node_id = 1")
-        assert rows(roots, "tree_no", "reached") == [(number + 1, 890) for number in range(trees)]
-    ballots = {noise: [g.predictRaw(Vectors.dense(noise)).toArray() for g in forest.groves] for noise in predicted}
-    assert predicted == {noise: forest.classes[sum(votes).argmax()] for noise, votes in ballots.items()}
-    assert len({tuple(votes) for votes in ballots[0]}) == 3 and sum(ballots[0]).sum() == pytest.approx(trees)
+def test_every_split_is_the_best_and_every_leaf_has_none(noisy):
+    training = to_pandas(noisy.training)
+    nodes = to_pandas(node_table(noisy.fit(ForestSettings(1, None, 5, False, 25), ["a", "c"])), "depth")
+    waiting = {1: training}
+    for node in nodes.itertuples():
+        here = waiting.pop(node.node_id)
+        gain = brute_force.best_gini_gain(here[["a", "c"]].values, here["class"].values, 5) if len(here) >= 25 else 0
+        assert list(node.class_rows) == [(here["class"] == name).sum() for name in noisy.classes]
+        assert node.gain == pytest.approx(gain) and node.is_leaf == (gain < 1e-9)
+        if not node.is_leaf:
+            left = here[node.feature] <= node.threshold
+            waiting |= {node.left_id: here[left], node.right_id: here[~left]}
+    assert not waiting and len(nodes) > 30
+
+
+def test_the_nodes_of_a_large_saved_forest_give_its_scores(spark, noisy, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest_votes, "SHARD_ROWS", 25)
+    forest, some = noisy.fit(ForestSettings(794, None, 20)), noisy.rows.where("id < 60")
+    nodes = save_forest(forest, str(tmp_path))
+    assert nodes.count() > 30_000 and rows(nodes.where("depth = 0"), "tree_no") == list(zip(range(1, 795)))
+    sizes = nodes.selectExpr("is_leaf", "depth", "aggregate(class_rows, 0L, (sum, n) -> sum + n) as n").toPandas()
+    assert sizes.n[sizes.is_leaf].min() == 20 and sizes.n[sizes.depth == 0].std() > 10
+    assert sizes.n[sizes.depth == 0].mean() == pytest.approx(noisy.training_rows, rel=0.01)
+    scored = to_pandas(forest.probability(some, 1, "p"), "id")
+    assert scored.equals(to_pandas(load_forest(spark, str(tmp_path)).probability(some, 1, "p"), "id"))
+    plainly = brute_force.forest_shares(nodes.toArrow().to_pylist(), scored.to_dict("records"))
+    assert scored.p.values == pytest.approx(plainly[:, noisy.classes.index(1)])
+
+
+NESTED = [
+    ForestSettings(trees, depth, 2, True, min_split)
+    for trees, depth, min_split in [(7, None, 2), (1, None, 2), (4, 2, 2), (6, 5, 30), (5, None, 200), (3, 0, 2)]
+]
+
+
+def test_one_fit_scores_nested_settings_as_their_own_fits_would(noisy, monkeypatch):
+    own_fits = {settings: node_table(noisy.fit(settings)).toArrow().to_pylist() for settings in NESTED}
+    grown, grow = [], Experiment.grow
+    monkeypatch.setattr(Experiment, "grow", lambda study, plantings: grown.extend(plantings) or grow(study, plantings))
+    scores, everyone = score_settings(noisy, noisy.features, NESTED), to_pandas(noisy.rows)
+    assert [planting.settings for planting in grown] == NESTED[:1]
+    for settings, nodes in own_fits.items():
+        shares = brute_force.forest_shares(nodes, everyone.to_dict("records")).round(9)
+        right = np.array(noisy.classes)[shares.argmax(axis=1)] == everyone["class"]
+        assert scores[settings] == [pytest.approx(tuple(right.groupby(everyone.is_test).mean()), abs=0.003)]
+    assert len({own[0] for own in scores.values()}) == len(NESTED)
+
+
+def test_trees_too_large_for_a_task_are_the_same_and_few_crowns_are_held(spark, noisy, tmp_path, monkeypatch):
+    whole, scores = noisy.fit(NESTED[0]), score_settings(noisy, noisy.features, NESTED, [1])
+    held, peaks, grow = set(), [], forest_growth._crowned_grove
+
+    def counted(*arguments):
+        held.add(id(arguments))
+        peaks.append(len(held))
+        try:
+            return grow(*arguments)
+        finally:
+            held.remove(id(arguments))
+
+    for name, value in {"TASK_ROWS": 250, "GROVE_TREES": 3, "CROWNS_AT_ONCE": 2, "_crowned_grove": counted}.items():
+        monkeypatch.setattr(forest_growth, name, value)
+    save_forest(noisy.fit(NESTED[0]), str(tmp_path))
+    in_lots = load_forest(spark, str(tmp_path))
+    assert in_lots.grown.most_lots > 3 and len(peaks) == 3 and max(peaks) == 2
+    assert_same_rows(*(node_table(one, noisy.rows).drop("grove", "lot", "place") for one in (in_lots, whole)))
+    assert in_lots.importances == whole.importances and score_settings(noisy, noisy.features, NESTED, [1]) == scores
+
+
+def test_nodes_below_the_depth_of_heap_numbers_keep_distinct_ids(monkeypatch):
+    monkeypatch.setattr("statloom.operators.trees._HEAP_IDS", 8)
+    bins, classes = np.random.default_rng(0).integers(0, 32, (2000, 2)), np.arange(2000) % 2
+    planting, pairs = Planting(replace(NESTED[0], min_leaf=1), ("a", "b")), (0 * classes, np.arange(2000), np.ones(2000))
+    grove = grow_down(Grove.roots(range(1), 2), planting, 2 * bins + classes[:, None], *pairs)
+    assert grove.depth.max() > 15 and len(set(grove.node_id)) == len(grove) and grove.node_id.min() == 1
+    monkeypatch.setattr("statloom.operators.trees._CELLS_PER_HISTOGRAM", 500)
+    assert grow_down(Grove.roots(range(1), 2), planting, 2 * bins + classes[:, None], *pairs).pack() == grove.pack()
+
+
+def test_evenly_spaced_values_are_rounded_down():
+    assert evenly_spaced(2, 100, 10) == (2, 12, 23, 34, 45, 56, 67, 78, 89, 100)
 
 
 def test_search_prefers_settings_that_can_learn(planted):
     space = {"trees": [3], "max_depth": [1, 4], "min_leaf": [1], "bootstrap": [False]}
     with experiment(planted, "id", "class", FEATURES, 0.3, folds=2) as study:
-        found = search(study, ["signal"], SearchPlan.of(5, ranges=space, grid=space | {"max_depth": [1, 4, 5]}))
+        found = search(study, ["signal"], SearchPlan().changed(space, space | {"max_depth": [1, 4, 5]}, sample_size=5))
     assert found.winner == ForestSettings(3, 4, 1, False)
     best = rows(found.candidates.where("best"), "stage", "max_depth", "mean_accuracy")
     assert best == [("grid", 4, 1.0), ("random", 4, 1.0)] and found.candidates.count() == 5
@@ -66,7 +148,7 @@ def test_search_prefers_settings_that_can_learn(planted):
 
 def test_the_refined_grid_is_centred_on_the_random_winner(planted):
     space = {"trees": [3], "max_depth": [1, 4], "min_leaf": [11], "bootstrap": [True]}
-    plan = SearchPlan.of(2, ranges=space, grid=space)
+    plan = SearchPlan().changed(ranges=space, grid=space, sample_size=2)
     with experiment(planted, "id", "class", FEATURES, 0.3, folds=2) as study:
         searched = search(study, FEATURES, plan).candidates.where("stage = 'random' and best").first()
         grid = to_pandas(refine(study, FEATURES, plan, [3, 5]).candidates, "min_leaf", "trees")

@@ -84,6 +84,35 @@ def test_every_node_counts_the_companies_that_its_splits_send_there(features):
         assert not waiting
 
 
+def test_the_full_search_tests_the_best_of_each_stage_and_traces_four_curves(spark, features, features_dir, tmp_path):
+    reports = jobs.search_outcome_settings(spark, features_dir, str(tmp_path))
+    candidates, curves = to_pandas(reports["candidates"], "candidate_no"), to_pandas(reports["curves"], "setting")
+    majority = to_pandas(features).status.value_counts(normalize=True).max()
+    for name, stage in candidates.groupby("stage"):
+        settings = stage[["trees", "max_depth", "min_split", "min_leaf", "bootstrap"]]
+        assert list(stage.candidate_no) == list(range(1, {"random": 101, "grid": 37}[name]))
+        assert not settings.duplicated().any() and settings.max_depth.isna().any()
+        assert list(stage.index[stage.best]) == [stage.mean_accuracy.idxmax()] == list(stage.test_accuracy.dropna().index)
+        assert stage.test_accuracy.max() > majority + 0.05
+    assert curves.curve.value_counts().to_dict() == {"trees": 41, "depth": 49, "leaf_share": 9, "split_share": 9}
+    first, last = (curves.groupby("curve").train_accuracy.agg(end) for end in ("first", "last"))
+    assert (last > first).to_dict() == {"trees": True, "depth": True, "leaf_share": False, "split_share": False}
+
+
+def test_prospects_are_ranked_by_a_stored_forest_that_beats_a_constant(spark, features, features_dir, tmp_path):
+    nodes = jobs.save_outcome_forest(spark, features_dir, str(tmp_path))["nodes"].toArrow().to_pylist()
+    scored = to_pandas(jobs.score_prospects(spark, features_dir, str(tmp_path))["prospects"], "company_name")
+    everyone = to_pandas(features, "company_name")
+    assert scored.status.equals(everyone.status) and scored.is_test.isna().equals(scored.status.isna())
+    plainly = brute_force.forest_shares(nodes, everyone.drop(columns="status").fillna(0).to_dict("records")[::20])
+    assert scored.p_acquired.values[::20] == pytest.approx(plainly[:, 0])
+    operating = scored[scored.status == "operating"].sort_values("p_acquired", ascending=False, kind="stable")
+    assert list(operating.place) == list(range(1, scored.place.count() + 1))
+    held_out = scored[scored.is_test.eq(True)]
+    acquired = held_out.status == "acquired"
+    assert ((held_out.p_acquired - acquired) ** 2).mean() <= 0.75 * acquired.var(ddof=0)
+
+
 def test_rejected_category_pairs_are_listed_and_counted(spark, tmp_path):
     reports = jobs.compare_categories(spark, DATA, str(tmp_path), alpha=0.05)
     tests = to_pandas(reports["tests"])
