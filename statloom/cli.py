@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from statloom.session import build_session
 from statloom.sources.outputs import Outputs
 
-_SUBJECTS = ("housing", "funding", "engagement", "riders", "feeds", "reviews")
+_SUBJECTS = ("housing", "funding", "engagement", "riders", "feeds", "reviews", "customers")
 _MODULES = {
     "job": [*(f"plans.{subject}.jobs" for subject in (*_SUBJECTS, "club")), "streaming.jobs"],
     "query": [f"plans.{subject}.queries" for subject in (*_SUBJECTS, "vectors")],
