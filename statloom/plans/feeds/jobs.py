@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from statloom.plans.feeds import inputs, prices, themes
+from statloom.plans.feeds import inputs, large_export, prices, themes
 from statloom.sources.outputs import Outputs, Tables
 from statloom.workspace import materialize
 
@@ -30,3 +30,9 @@ def summarise_exports(
             "unreadable": themes.unreadable_exports(exports),
         }
     )
+
+
+def load_large_export(spark: SparkSession, path: str, out_dir: str, layout: str = "array") -> Tables:
+    """Turn an export of project records of any size, one JSON "array" or JSON "lines", into a typed table."""
+    readers = {"projects": large_export.read_projects, "unreadable": large_export.unreadable_records}
+    return Outputs(spark, out_dir).publish_all({name: read(spark, path, layout) for name, read in readers.items()})

@@ -10,12 +10,14 @@ from statloom.sources.json_documents import read_json_records
 from statloom.sources.schemas import SCHEMAS
 from statloom.sources.tables import check_format, read_table
 
+_LAYOUTS = {"json": "array", "jsonl": "lines"}
+
 
 def riders(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
-    """Read `riders.parquet`, or `riders.json` as files that each hold an array of records."""
-    check_format(file_format, "json")
-    if file_format == "json":
-        return read_json_records(spark, f"{data_dir}/riders.json", SCHEMAS["riders"])
+    """Read `riders.parquet`, `riders.json` as files that each hold an array of records, or `riders.jsonl`."""
+    check_format(file_format, *_LAYOUTS)
+    if file_format in _LAYOUTS:
+        return read_json_records(spark, f"{data_dir}/riders.{file_format}", SCHEMAS["riders"], _LAYOUTS[file_format])
     return read_table(spark, data_dir, "riders")
 
 

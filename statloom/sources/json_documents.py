@@ -6,9 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from statloom.functions.columns import quoted
+from statloom.sources.json_records import read_records
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -24,7 +25,7 @@ def _parse_by_level(text: Column, kind: DataType) -> Column:
         elements = F.when(text.startswith("["), F.from_json(text, "array<string>", _STRICT))
         return F.transform(elements, lambda element: _parse_by_level(element, kind.elementType))
     if not isinstance(kind, StructType):
-        return text.try_cast(kind)
+        return F.try_parse_json(text) if isinstance(kind, VariantType) else text.try_cast(kind)
     texts = F.from_json(text, StructType([StructField(name, StringType()) for name in kind.names]), _STRICT)
     fields = _let(texts, lambda row: F.struct(*[_parse_by_level(row[f.name], f.dataType).alias(f.name) for f in kind]))
     return F.when(text.startswith("{"), fields)
@@ -44,9 +45,10 @@ def parse_document(text: Column | str, schema: str) -> Column:
     return _let(parsed, lambda p: F.when(p["whole"] & (F.size(p["values"]) == 1), p["values"][0]))
 
 
-def read_json_records(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read files that each hold one array of records, on any number of lines."""
-    return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+def read_json_records(spark: SparkSession, path: str, schema: str | StructType, layout: str = "array") -> DataFrame:
+    """Read files of any size that each hold one "array" of records, or "lines" of one each. A bad record fails it."""
+    parsed = F.from_json("record", schema, {"mode": "FAILFAST"})
+    return read_records(spark, path, layout).select(parsed.alias("record")).select("record.*")
 
 
 def read_json_columns(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -54,7 +56,8 @@ def read_json_columns(spark: SparkSession, path: str, schema: str | StructType)
     row = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrays = StructType([StructField(field.name, ArrayType(field.dataType)) for field in row])
     filled = [F.coalesce(quoted(field.name), F.array().cast(field.dataType)).alias(field.name) for field in arrays]
-    return read_json_records(spark, path, arrays).select(F.inline(F.arrays_zip(*filled)))
+    documents = spark.read.schema(arrays).json(path, multiLine=True, mode="FAILFAST")
+    return documents.select(F.inline(F.arrays_zip(*filled)))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
