@@ -15,14 +15,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.columns import all_present, is_true, zero_if_tiny
+from statloom.functions.columns import all_present, finite, is_true, zero_if_tiny
 from statloom.functions.distributions import Z_95, normal_two_sided, t_two_sided
 from statloom.operators import moments
-from statloom.operators.joins import pair_summaries, total, with_group_aggregates
-from statloom.workspace import materialize
+from statloom.operators.joins import GROUPS_PER_BLOCK, pair_summaries, total, with_group_aggregates
+from statloom.operators.ordered import number_rows
+from statloom.workspace import materialize, shuffle_partitions
 
 # The normal tail beyond this is about 1e-15, so there is no need to compute it.
 _NO_TAIL_BEYOND = 8
+# Only the p-value decides on a z that is this close to the critical value.
+_MARGIN = 1e-6
 
 
 def _decide(tests: DataFrame, p_value: Column, alpha: float) -> DataFrame:
@@ -148,29 +151,67 @@ def permutation_test(
     )
 
 
-def _mean_differences(groups: DataFrame, key: str, fixed_n: int | None) -> DataFrame:
+def _mean_differences(pairs: DataFrame, fixed_n: int | None = None) -> DataFrame:
     error_a, error_b = (F.col(f"sd_{side}") ** 2 / (fixed_n or F.col(f"n_{side}")) for side in "ab")
     difference = {"mean_diff": F.col("mean_a") - F.col("mean_b"), "std_error": F.sqrt(error_a + error_b)}
-    return pair_summaries(groups, key).withColumns(difference).withColumn("z", F.try_divide("mean_diff", "std_error"))
+    return pairs.withColumns(difference).withColumn("z", F.expr("nanvl(try_divide(mean_diff, std_error), null)"))
 
 
 def pairwise_z(groups: DataFrame, key: str, alpha: float = 0.01, fixed_n: int | None = None) -> DataFrame:
     """Test every two rows of `group_moments` for equal means. `fixed_n` stands in for the groups' sizes."""
-    return _decide_on_z(_mean_differences(groups, key, fixed_n), alpha)
+    return _decide_on_z(_mean_differences(pair_summaries(groups, key), fixed_n), alpha)
 
 
-def significant_pairs(groups: DataFrame, key: str, alpha: float = 0.01) -> DataFrame:
+def _tiles_in_reach(banded: DataFrame, critical: float) -> DataFrame:
+    """The pairs of bands in which some |z| may exceed the critical value, their number of `pairs`, and if all `must`."""
+    error = F.col("sd") ** 2 / F.col("n")
+    ends = F.min("mean"), F.max("mean"), F.min(error), F.max(error), F.count("*")
+    bands = banded.groupBy("band").agg(*ends).toDF("band", "low", "high", "least", "most", "n")
+    with_itself = bands.select(*[F.col(name).alias(f"{name}_{side}") for side in "ab" for name in bands.columns])
+    may = F.expr("high_b - low_a") > (critical - _MARGIN) * F.expr("sqrt(least_a + least_b)")
+    must = F.expr("low_b - high_a") > (critical + _MARGIN) * F.expr("sqrt(most_a + most_b)")
+    verdict = (must & F.expr("least_a + least_b > 0")).alias("must"), F.expr("n_a * n_b as pairs")
+    return pair_summaries(bands, "band").unionByName(with_itself).where(may).select("band_a", "band_b", *verdict)
+
+
+def _pairs_in(tiles: DataFrame, banded: DataFrame, key: str) -> DataFrame:
+    """Every two groups of the given pairs of bands, side by side as `pair_summaries` sets them."""
+    columns, tile = banded.drop("band").columns, ["band_a", "band_b"]
+
+    def members(side: str) -> DataFrame:
+        groups = banded.select(F.col("band").alias(f"band_{side}"), F.struct(*columns).alias(side))
+        return tiles.select(*tile).join(groups, f"band_{side}").repartition(shuffle_partitions(tiles.sparkSession), *tile)
+
+    in_order = F.col("a")[key] < F.col("b")[key]
+    pairs = members("a").join(members("b").hint("shuffle_hash"), tile).where(in_order | F.expr("band_a != band_b"))
+    sides = {"a": in_order, "b": ~in_order}
+    placed = [
+        F.when(is_first, F.col("a")[name]).otherwise(F.col("b")[name]).alias(f"{name}_{side}")
+        for side, is_first in sides.items()
+        for name in columns
+    ]
+    return pairs.select(*placed)
+
+
+def significant_pairs(groups: DataFrame, key: str, alpha: float = 0.01, band_size: int = GROUPS_PER_BLOCK) -> DataFrame:
     """The rejected rows of `pairwise_z`, with their `significant_share` of all pairs.
 
-    Pairs that are clearly short of the critical value are dropped in the join, before any tail is computed. No pair is
-    stored: one pass only counts them, and another streams them out.
+    The groups are sorted by mean and cut into bands. The ranges of means and errors in two bands bound all z between
+    them. Where none can be rejected, no pair is formed. Where all must be, they are counted by a multiplication, so
+    only the pairs near the critical value are formed for the share.
     """
-    groups = materialize(groups)
-    near_critical = NormalDist().inv_cdf(1 - alpha / 2) - 1e-6
-    candidates = _mean_differences(groups, key, None).where(F.abs("z") > near_critical)
-    rejected = _decide_on_z(candidates, alpha).where("rejected")
+    groups, critical = materialize(groups), NormalDist().inv_cdf(1 - alpha / 2)
+    ranked = number_rows(groups.where(all_present(key, finite("mean"), finite("sd"))), ["mean", key], "band")
+    banded = ranked.withColumn("band", F.expr(f"(band - 1) div {band_size}"))
+    tiles = materialize(_tiles_in_reach(banded, critical))
+
+    def rejected(some: DataFrame) -> DataFrame:
+        candidates = _mean_differences(_pairs_in(some, banded, key)).where(F.abs("z") > critical - _MARGIN)
+        return _decide_on_z(candidates, alpha).where("rejected")
+
+    n_rejected = total(tiles, F.expr("sum(if(must, pairs, 0))")) + total(rejected(tiles.where("not must")), F.count("*"))
     all_pairs = total(groups, F.count("*") * (F.count("*") - 1.0) / 2)
-    return rejected.withColumn("significant_share", F.try_divide(total(rejected, F.count("*")), all_pairs))
+    return rejected(tiles).withColumn("significant_share", F.try_divide(n_rejected, all_pairs))
 
 
 def rejection_summary(tests: DataFrame) -> DataFrame:
