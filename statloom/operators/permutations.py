@@ -25,17 +25,22 @@ from statloom.workspace import materialize, shuffle_partitions
 BLOCK_ROWS = 2048
 # Differences this close to the observed one, absolutely or against the size of the values, are ties.
 _TIE, _RELATIVE_TIE = 1e-9, 1e-14
-# NumPy draws from no larger populations. There, the rounded normal is the same for every practical purpose.
-_LARGEST_POPULATION = 10**9
 
 
-def _dealt_left(random: np.random.Generator, left: int, right: int, dealt: np.ndarray) -> np.ndarray:
-    """Of so many rows drawn without replacement from two parts, how many are from the left one."""
-    if left + right < _LARGEST_POPULATION:
-        return random.hypergeometric(left, right, dealt)
-    share = left / (left + right)
-    drawn = random.normal(dealt * share, np.sqrt(dealt * share * (1 - share) * (1 - dealt / (left + right))))
-    return np.clip(np.rint(drawn).astype(np.int64), np.maximum(dealt - right, 0), np.minimum(dealt, left))
+def dealt_left(random: np.random.Generator, left: int, right: int, dealt: np.ndarray) -> np.ndarray:
+    """Of so many rows drawn without replacement from two parts of any size, how many are from the left one.
+
+    Every row is first marked with the chance that it has of being drawn. If that marks too many, the draw goes on among
+    the marked rows; otherwise they are all taken, and it goes on among the rest. No row is favoured at any step, so the
+    result is exactly hypergeometric, and what is left to settle shrinks to about its square root each time.
+    """
+    parts, taken = np.repeat([[left], [right]], len(dealt), axis=1), np.zeros_like(dealt)
+    while dealt.any():
+        marked = random.binomial(parts, dealt / np.maximum(parts.sum(axis=0), 1))
+        all_taken = marked.sum(axis=0) <= dealt
+        taken, dealt = taken + all_taken * marked[0], dealt - all_taken * marked.sum(axis=0)
+        parts = np.where(all_taken, parts - marked, marked)
+    return taken
 
 
 def _block_sums(replicates: int, block_rows: int, values: pa.Table) -> pa.Table:
@@ -45,13 +50,13 @@ def _block_sums(replicates: int, block_rows: int, values: pa.Table) -> pa.Table:
     while high - low > 1:
         middle = (low + high) // 2
         sizes = (middle - low) * block_rows, min(high * block_rows, n) - middle * block_rows
-        left = _dealt_left(np.random.default_rng([group % 2**64, low, high]), *sizes, dealt)
+        left = dealt_left(np.random.default_rng([group % 2**64, low, high]), *sizes, dealt)
         dealt, low, high = (left, low, middle) if block < middle else (dealt - left, middle, high)
     random, values = np.random.default_rng([group % 2**64, low, high]), values.sort_by("value")
     sums, remaining = np.zeros(replicates), sum(values["copies"].to_pylist())
     for value, copies in zip(values["value"].to_pylist(), values["copies"].to_pylist()):
         remaining -= copies
-        taken = _dealt_left(random, copies, remaining, dealt)
+        taken = random.hypergeometric(copies, remaining, dealt)
         sums, dealt = sums + taken * value, dealt - taken
     return pa.table({"group": [group], "sums": [sums]})
 
