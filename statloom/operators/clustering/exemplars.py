@@ -31,7 +31,7 @@ from statloom.operators.clustering.points import Points
 from statloom.operators.joins import as_lookup
 from statloom.operators.reshape import union_all
 from statloom.operators.tiles import Batches
-from statloom.workspace import concurrently, materialize, shuffle_partitions
+from statloom.workspace import as_table, concurrently, fits_broadcast, materialize, shuffle_partitions
 
 NEIGHBOURS = 20
 MAX_ITERATIONS = 1000
@@ -148,11 +148,12 @@ def _advance_blocks(is_alone: bool, max_iterations: int, step: float, batches: B
 
 
 def _mail(blocks: DataFrame, readers: DataFrame) -> DataFrame:
-    """Per block, the summed changes in support for those of its shared candidates that have any."""
+    """Per block, the summed changes in support for its shared candidates. While they are few, no block has to move."""
     news = blocks.select("damping", F.inline(F.arrays_zip("candidates", "news")).alias("candidate", "change"))
     sums = news.where("change != 0").groupBy("damping", "candidate").agg(F.sum("change").alias("change"))
     letters = sums.join(readers, "candidate").groupBy("damping", "block")
-    return as_lookup(letters.agg(F.collect_list(F.struct("candidate", "change")).alias("mail")))
+    mail = as_table(letters.agg(F.collect_list(F.struct("candidate", "change")).alias("mail")))
+    return mail.hint("broadcast" if fits_broadcast(mail) else "merge")
 
 
 def _settle(

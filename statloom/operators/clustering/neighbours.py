@@ -27,7 +27,7 @@ from statloom.operators.clustering.points import Points, squared_distances
 from statloom.operators.ordered import number_rows
 from statloom.operators.ranking import top_k_per_group
 from statloom.operators.tiles import Batches, meet
-from statloom.workspace import materialize, shuffle_partitions, side_by_side, small_table
+from statloom.workspace import as_table, materialize, shuffle_partitions, side_by_side, small_table
 
 CURVES = 6
 STRETCH = 256
@@ -149,7 +149,7 @@ def _keep_nearest(points: DataFrame, offers: DataFrame, k: int, block: int, n_bl
 
     hosts, guests = (side.withColumn("tile", F.expr(f"number div {block}")) for side in (points, offers))
     schema = points.selectExpr("*", "array(bigint(null)) as neighbours", "array(double(null)) as squares").schema
-    return materialize(meet(hosts, guests, n_blocks, within_block, schema))
+    return as_table(meet(hosts, guests, n_blocks, within_block, schema))
 
 
 def _introductions(k: int, block: int, salt: int, members: pa.Table) -> pa.Table:

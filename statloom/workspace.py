@@ -61,6 +61,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def as_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, as Parquet, for the state of a loop that joins it with something derived from it.
+
+    A checkpoint keeps Spark's estimate of its size, which such a join squares in every pass until that number alone
+    stalls the planner. A table has its true size.
+    """
+    df.write.parquet(folder := new_folder(df.sparkSession, "table"))
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for the room that a value takes in a row."""
     if isinstance(kind, (StringType, BinaryType)):
