@@ -31,14 +31,13 @@ GIVEN_NAMES: GivenNames = {
 TITLES = {FEMALE: "Frau|Madame|Miss|Mme|Mrs|Ms|Señora|Sra", MALE: "Herrn|Herr|Monsieur|Mr|Señor|Sr", FAMILY: "Dr|Prof"}
 
 # Letters without case, such as Chinese ones, are written without spaces and so do count as a boundary.
-_START, _END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
+START, END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)", r"\p{XDigit}{1,4}"
 _SECRET_LABEL = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
 _SECRET_BRAND = r"(?:AKIA|gh[pousr]_|sk_live_|xox[abp]-)"
-_TITLE = rf"(?:{'|'.join(TITLES.values())})\.? "
 _NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+)?"
-# Initials, and the particles of family names. They may stand between the words of a name, and are left in place.
-_FILLER = r"(?:\p{Lu}\. ?|(?:van|von) (?:de[nr] )?)"
+WORD = rf"(?=\p{{Lu}})(?:{_NAME_WORD}|(?:\p{{Lu}}')?\p{{Lu}}{{2,41}}+(?:-\p{{Lu}}{{2,41}}+)?)"
+"""A word that is capitalised or in capitals."""
 # The words for a street: after its name in English, before it in French and Spanish, and joined to it in German.
 _STREETS = {
     "en": "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St",
@@ -57,14 +56,14 @@ STREET_WORD = (
 # The formats of each kind of identifier. Where two could start at one place, the earlier wins.
 PATTERNS = {
     "email": r"[\p{LC}\d][\p{LC}\d._%+-]{0,63}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}",
-    "secret": rf"{_SECRET_LABEL}(?=[\w+/-]{{0,63}}\d)[\w+/-]{{8,}}+|{_SECRET_BRAND}[\w-]{{16,}}+",
+    "secret": rf"{_SECRET_LABEL}(?=[\w+/-]{{16}}|[\w+/-]{{0,15}}\d)[\w+/-]{{8,}}+|{_SECRET_BRAND}[\w-]{{16,}}+",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?",
     "card": r"(?=4|5[1-5]|2[2-7]|3[457]|6[025])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "ipv6": rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}{_HEXTET}|(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}})",
+    "ipv6": rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}{_HEXTET}|(?:(?:{_HEXTET}:){{1,5}}|(?<=\d:))(?::{_HEXTET}){{1,5}})",
     "phone": (
-        r"(?=[\d+(])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
+        r"(?=[\d+(])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}|0\d(?:[ .]\d\d){4})"
     ),
     "address": (
@@ -72,6 +71,9 @@ PATTERNS = {
         rf"|(?=\p{{Lu}})(?:(?:{_STREETS['es']}) {_PARTICLE}{_STREET_NAME},?|{_NAME_WORD}(?<={_STREETS['de']})) {_HOUSE}"
     ),
 }
+GAP = r"\.?\s"
+MENTION = rf"(?:\G{GAP}(?=\p{{Lu}}))?{START}(?:{'|'.join(PATTERNS.values())}|{WORD}){END}"
+"""Every identifier and every word that might be a name, with the `GAP` before it if it directly follows another."""
 # The start of a mention that says nothing about the person, and is left in place.
 _LEADS = {"secret": f"^(?:{_SECRET_LABEL})?{_SECRET_BRAND}?", "phone": r"^(?:\+\d{1,3}(?=\D)|\+\d|1(?=\D)|0(?=\d\D))"}
 GROUPED_KINDS = ("iban", "card", "ssn", "phone")
@@ -101,64 +103,23 @@ def iban_remainder(iban: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97)
 
 
-def _listed(given_names: GivenNames, *genders: int) -> list[str]:
-    return [name for (_, gender), names in given_names.items() if gender in genders for name in names.split()]
-
-
-def full_names(text: Column, given_names: GivenNames) -> Column:
-    """The distinct names in a text: whole runs of capitalised words that follow a title or a known given name."""
-    given = "|".join(_listed(given_names, FEMALE, MALE))
-    opening = f"(?:(?:{_TITLE}){{1,3}}|(?:{given}) )"
-    # The repeats are possessive, or a long run would overflow the matcher's stack. A title starts the next name.
-    word = f"{_FILLER}*+{_NAME_WORD}{_END}"
-    pattern = rf"(?=\p{{Lu}}){_START}{opening}{word}(?: (?!{_TITLE}{word}){word})*+"
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
-
-
-def _words_of(name: Column) -> Column:
-    return F.split(F.regexp_replace(name, f"^(?:{_TITLE})+|{_START}{_FILLER}", ""), " ")
-
-
-def _folded(word: Column) -> Column:
+def folded(word: Column) -> Column:
     """A word in lower case by way of its capitals, in which "ß" and "ss" are the same."""
     # Without a step between them, the optimiser would reduce the two conversions to the outer one.
     return F.lower(F.trim(F.upper(word)))
 
 
-def name_parts(name: Column, given_names: GivenNames) -> Column:
-    """A full name's words as (value, style): whether each is a female or male given name, or a family name."""
-    words = _words_of(name)
-    her, his = (name.rlike(rf"^(?:{TITLES[gender]})\.? ") for gender in (FEMALE, MALE))
-    # A title tells the gender of the first word only: a later one may be the first of two family names.
-    implied = F.when(her, FEMALE).when(his, MALE)
-
-    def part(word: Column, place: Column) -> Column:
-        female, male = (word.rlike(f"^(?:{'|'.join(_listed(given_names, gender))})$") for gender in (FEMALE, MALE))
-        style = F.when(female, FEMALE).when(male, MALE).when((place == 0) & (F.size(words) > 1), implied)
-        return F.struct(_folded(word).alias("value"), F.coalesce(style, F.lit(FAMILY)).alias("style"))
-
-    return F.transform(words, part)
-
-
-def mention_pattern(names: Column) -> Column:
-    """A pattern for all identifiers, and for every word of the given full names, even alone or in capitals."""
-    words = F.array_distinct(F.flatten(F.transform(names, _words_of)))
-    words = F.transform(words, lambda word: F.concat_ws("|", word, F.upper(word)))
-    identifiers = "|".join(PATTERNS.values())
-    return F.concat_ws("|", F.lit(rf"{_START}(?:{identifiers}|(?=\p{{Lu}})(?:(?!)"), words, F.lit(f"(?!))){_END}"))
-
-
 def _ungrouped(mention: Column) -> Column:
     return F.regexp_replace(mention, r"[^A-Z\d]", "")
 
 
 def kind_of(mention: Column) -> Column:
-    """The kind of a match of `mention_pattern`; null for a number whose check digits show it to be something else."""
+    """The kind that a mention has the format of; null for a number whose check digits show it to be something else."""
     checks = {"card": luhn_remainder(_ungrouped(mention)) == 0, "iban": iban_remainder(_ungrouped(mention)) == 1}
-    kind = F.when(mention.rlike(f"^{_NAME_WORD}$"), "name")
+    kind = F.when(mention.rlike(f"^{WORD}$"), "name")
     for name, pattern in PATTERNS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), F.when(checks.get(name, F.lit(True)), name))
-    return kind.when(mention.rlike(r"^[\p{Lu}\p{M}'-]+$"), "name")
+    return kind
 
 
 def lead_of(kind: Column, mention: Column) -> Column:
@@ -168,5 +129,5 @@ def lead_of(kind: Column, mention: Column) -> Column:
 
 def canonical(kind: Column, body: Column) -> Column:
     """The value that all spellings of an entity share, given a mention without its lead."""
-    spelt = by_key(kind, {"secret": body, "name": _folded(body)})
+    spelt = by_key(kind, {"secret": body, "name": folded(body)})
     return spelt.when(kind.isin(*GROUPED_KINDS), _ungrouped(body)).otherwise(F.lower(body))

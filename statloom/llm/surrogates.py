@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from statloom.llm import entities
 from statloom.llm.entities import FAMILY, FEMALE, GIVEN_NAMES, MALE, GivenNames, by_key, characters
+from statloom.llm.names import is_introduced, learn_names
 from statloom.operators.joins import as_lookup, join_skewed_lookup
 from statloom.workspace import materialize
 
@@ -171,34 +172,54 @@ def _rendered(kind: Column, body: Column, surrogate: Column) -> Column:
     )
 
 
-def _replacements(rows: DataFrame, key: str, given_names: GivenNames) -> DataFrame:
-    """Per document that has matches, their `replacements` in order; kind is null where a match stays as it is."""
-    named = rows.select(*_DOCUMENT, "text", entities.full_names(F.col("text"), given_names).alias("names"))
-    matches = F.regexp_extract_all("text", entities.mention_pattern(F.col("names")), 0)
-    # A filter on the matches would be pushed below their projection, and search every text twice.
-    finds = F.filter(F.array(F.struct("names", matches.alias("matches"))), lambda find: F.size(find["matches"]) > 0)
-    found = materialize(named.select(*_DOCUMENT, F.inline(finds)).distinct())
-
-    kind, mention = F.col("kind"), F.col("mention")
-    mentions = materialize(
-        found.select(*_DOCUMENT, F.posexplode("matches").alias("place", "mention"))
+def _personal_mentions(rows: DataFrame, given_names: GivenNames) -> DataFrame:
+    """The matches of `MENTION` that are personal data, with their place among a text's matches, and their entity."""
+    match, gap, mention, kind = map(F.col, ("match", "gap", "mention", "kind"))
+    # Exploding an array of one keeps the optimiser from copying the search into every use of its result.
+    found = F.explode(F.array(F.regexp_extract_all("text", F.lit(entities.MENTION), 0))).alias("matches")
+    placed = "inline(transform(matches, (match, place) -> struct(place, match, get(matches, place - 1) as before)))"
+    mentions = (
+        rows.select(*_DOCUMENT, found)
+        .selectExpr(*_DOCUMENT, placed)
+        .withColumn("gap", F.regexp_extract(match, f"^{entities.GAP}", 0))
+        .withColumn("mention", F.substr(match, F.length(gap) + 1))
         .withColumn("kind", entities.kind_of(mention))
+        .withColumn("word", F.when(kind == "name", entities.folded(mention)).otherwise(mention))
+    )
+    names = learn_names(rows, given_names).withColumnRenamed("value", "word")
+    is_name = F.col("uses").isNotNull() | is_introduced(F.col("before"), gap, mention, given_names)
+    return (
+        join_skewed_lookup(mentions, names, ["word"], "uses", "left")
+        .where(F.when(kind == "name", is_name).otherwise(kind.isNotNull()))
         .withColumn("lead", entities.lead_of(kind, mention))
         .withColumn("body", F.substr(mention, F.length("lead") + 1))
-        .withColumn("value", entities.canonical(kind, F.col("body")))
+        .withColumns({"value": entities.canonical(kind, F.col("body")), "style": F.coalesce("style", F.lit(FAMILY))})
+        .select(*_DOCUMENT, "place", "kind", "gap", "lead", "body", "value", "style")
     )
-    personal = mentions.where(kind.isNotNull())
-    names = found.select(F.explode("names").alias("name"))
-    parts = names.select(F.lit("name").alias("kind"), F.inline(entities.name_parts(F.col("name"), given_names)))
-    uses = personal.select("kind", "value").unionByName(parts, allowMissingColumns=True)
-    known = materialize(uses.groupBy("kind", "value").agg(F.min("style").alias("style"), F.count("*").alias("uses")))
 
-    assigned = assign_surrogates(known, key, given_names)
+
+def _replacements(rows: DataFrame, key: str, given_names: GivenNames) -> DataFrame:
+    """Per document that has personal data, its `replacements` in order."""
+    personal = materialize(_personal_mentions(rows, given_names).distinct())
+    known = personal.groupBy("kind", "value").agg(F.min("style").alias("style"), F.count("*").alias("uses"))
+    assigned = assign_surrogates(materialize(known), key, given_names)
     paired = join_skewed_lookup(personal, assigned, ["kind", "value"], "uses", "inner")
-    replaced = paired.withColumn("surrogate", F.concat("lead", _rendered(kind, F.col("body"), F.col("surrogate"))))
-    untouched = mentions.where(kind.isNull()).withColumn("surrogate", mention)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "kind", "surrogate")))
-    return replaced.drop("uses").unionByName(untouched).groupBy(*_DOCUMENT).agg(in_order.alias("replacements"))
+    surrogate = F.concat("lead", _rendered(F.col("kind"), F.col("body"), F.col("surrogate")))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "gap", "kind", surrogate.alias("surrogate"))))
+    return paired.groupBy(*_DOCUMENT).agg(in_order.alias("replacements"))
+
+
+def _rewritten(text: Column, replacements: Column) -> Column:
+    """The text with the matches at the replacements' places swapped. Padding those to a full list keeps it linear."""
+
+    def padded(one: Column, number: Column) -> Column:
+        skipped = one["place"] - 1 - F.coalesce(F.get(replacements, number - 1)["place"], F.lit(-1))
+        unchanged = F.array_repeat(F.lit(None).cast("string"), skipped)
+        return F.array_append(unchanged, F.concat(one["gap"], one["surrogate"]))
+
+    matches = F.regexp_extract_all(text, F.lit(entities.MENTION), 0)
+    fillings = F.zip_with(F.flatten(F.transform(replacements, padded)), matches, lambda new, old: F.coalesce(new, old))
+    return _woven(F.split(text, entities.MENTION), fillings)
 
 
 def replace_personal_data(
@@ -207,21 +228,21 @@ def replace_personal_data(
     """`docs` (doc_id, text, ...) with the personal data in `text` replaced.
 
     That is names, secrets, street, e-mail and IP addresses, and phone, card, bank account and social security numbers.
-    Whoever has the `key`, or sees the query's plan, can test guesses at the originals.
+    Names are learned from these documents, as `names.learn_names` describes, and replaced in all of them. Whoever has
+    the `key`, or sees the query's plan, can test guesses at the originals.
 
     The column named by `report` lists each replacement's kind and surrogate in order, in place of any column of that
     name; all others stay as they are. A null text stays null, and one without personal data is unchanged. Every input
-    row gives one row, whether its id is null or the row is repeated. An empty table gives no rows.
+    row gives one row, whether its id is null or the row is repeated. A long text is searched whole, in time
+    proportional to its length however many names it has. An empty table gives no rows.
     """
     hashes = [F.xxhash64(column).alias(name) for column, name in zip(("doc_id", "text"), _DOCUMENT)]
     rows = docs.select(*hashes, "text", F.struct("*").alias("document"))
     joined = rows.drop("text").join(as_lookup(_replacements(rows, key, given_names)), _DOCUMENT, "left")
     text, replacements = F.col("document.text"), F.col("replacements")
-    gaps = F.split(text, entities.mention_pattern(entities.full_names(text, given_names)))
-    rewritten = F.when(replacements.isNull(), text).otherwise(_woven(gaps, replacements["surrogate"]))
+    rewritten = F.when(replacements.isNull(), text).otherwise(_rewritten(text, replacements))
     document = F.col("document").withField("text", rewritten)
     if report:
-        personal = F.filter(replacements, lambda one: one["kind"].isNotNull())
-        made = F.transform(personal, lambda one: one.dropFields("place"))
+        made = F.transform(replacements, lambda one: one.dropFields("place", "gap"))
         document = document.withField(report, F.coalesce(made, F.array()))
     return joined.select(document.alias("document")).select("document.*")

@@ -1,6 +1,8 @@
 """All names, addresses, numbers and secrets here are made up for the tests."""
 
 import re
+import time
+from itertools import product
 
 import pytest
 
@@ -14,6 +16,9 @@ SHAPES = {
     "kim.78@mail3.corp.test": ("email", r"[a-z]{3}\.\d\d@[a-z]{4}\d\.example\.com"),
     "иван@почта.рф": ("email", r"[а-я]{4}@[а-я]{5}\.example\.com"),
     "+1 (555) 555-0157": ("phone", r"\+1 \([2-9]\d\d\) \d{3}-\d{4}"),
+    "555 555 0199": ("phone", r"[2-9]\d\d \d{3} \d{4}"),
+    "fe80::1ff:fe23:4567": ("ipv6", r"[a-f]{2}\d\d::\d[a-f]{2}:[a-f]{2}\d\d:\d{4}"),
+    "password: madeupwordsforthetest": ("secret", r"password: [a-z]{21}"),
     "+49 30 1234567": ("phone", r"\+49 \d\d \d{7}"),
     "4111 1111 1111 1111": ("card", r"41\d\d( \d{4}){3}"),
     "GB82 WEST 1234 5698 7654 32": ("iban", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d"),
@@ -107,6 +112,38 @@ def test_a_name_may_have_any_number_of_words_and_initials(texts):
     assert re.fullmatch(r"Dr\. A\.B\.C\.D\. (?!Zumbo)\w+", initials)
 
 
+def test_names_that_no_list_holds_are_replaced_in_all_their_forms_and_documents(texts):
+    sentences = [
+        "[Torvin] [Okabe] met [Indra] [Velkel] and [Priyal] [Shamra].",
+        "[Maria] de la [Cruzel] called.",
+        "[Quorn], [Emma] signed.",
+        "[EMMA] [ZUMBO] signed.",
+        "We asked [Wendel]\n[Brasko] about it.",
+        "[Okabe] left the firm. [OKABE] is missed.",
+        "[John] [Dearle] Announces The New Tractor.",
+        "The tractor is green, the firm announces, and green is brown when the brown mud dries.",
+        "Green is what Mr. [Brown] and [Emma] [Green] like. Brown is not.",
+        "They met in Zolta Verdi, near the Quenby Orlop and Harlo University.",
+    ]
+    found, surrogates = rewritten(texts(*[re.sub(r"[][]", "", sentence) for sentence in sentences])), {}
+    for sentence, text in zip(sentences, found):
+        parts = re.split(r"[][]", sentence)
+        replaced = re.fullmatch(r"(\w+)".join(map(re.escape, parts[::2])), text)
+        assert replaced, text
+        for name, surrogate in zip(parts[1::2], replaced.groups()):
+            assert surrogates.setdefault(name.lower(), surrogate.lower()) == surrogate.lower()
+            assert name.isupper() == surrogate.isupper()
+    assert len({*surrogates, *surrogates.values()}) == 2 * len(surrogates)
+
+
+def test_a_text_with_very_many_names_takes_seconds(texts):
+    names = ["".join(letters).title() for letters in product(*["bdfgklmnprstvzwj", "aeiou"] * 2, "qxjcw")]
+    start = time.perf_counter()
+    (text,) = rewritten(texts(" ".join(f"Emma {name} came." for name in names)))
+    assert time.perf_counter() - start < 60 and len(names) == 32_000
+    assert len(set(text.split()[1::3]) - set(names)) == len(names)
+
+
 def test_entities_stay_distinct_when_their_format_has_no_room(texts):
     addresses = [".".join(f"{number:04d}") for number in range(1000, 7000)]
     (text,) = rewritten(texts(" ".join(addresses)))
