@@ -43,28 +43,37 @@ NOTICES = {
     "all rights reserved": "all-rights-reserved",
 }
 # How far each label restricts reuse, from 0 (not at all) to 1 (no reuse). A tag's identifier takes the longest label
-# that it starts with, so "GPL-3.0-or-later" is "gpl".
+# that it starts with, so "GPL-3.0-or-later" is "gpl". One that starts with none is its own label, rated as "unknown".
 RESTRICTIONS = {
     "public-domain": 0.0,
     "cc0": 0.0,
     "unlicense": 0.0,
+    "0bsd": 0.0,
+    "wtfpl": 0.0,
     "mit": 0.1,
     "isc": 0.1,
     "bsd": 0.1,
     "apache-2": 0.1,
+    "bsl-1": 0.1,
+    "zlib": 0.1,
+    "ncsa": 0.1,
+    "postgresql": 0.1,
+    "psf-2": 0.1,
     "cc-by": 0.1,
     "mpl": 0.4,
     "epl": 0.4,
+    "cddl": 0.4,
     "lgpl": 0.4,
     "cc-by-sa": 0.6,
     "gpl": 0.6,
+    "eupl": 0.6,
     "agpl": 0.7,
     "cc-by-nd": 0.8,
     "cc-by-nc": 0.8,
     "unknown": 0.9,
     "all-rights-reserved": 1.0,
 }
-UNKNOWN = "unknown"
+UNKNOWN, _RESERVED = "unknown", "all-rights-reserved"
 # An exception, such as one for linking, turns strong copyleft into weak copyleft.
 _EASED_BY_EXCEPTION = {"gpl": "lgpl", "agpl": "lgpl"}
 
@@ -75,6 +84,7 @@ SCAN = """
 _CHOICE_GAP = 8
 _TAG = "spdx license identifier"
 _TAG_LINE = re.compile(r"(?<![^\W_])spdx[\W_]+license[\W_]+identifier(?![^\W_])(?=[ \t:=\"']*([\w.+() \t-]*))", re.A)
+_TOKEN = re.compile(r"[()]|[^\s()]+")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _IN_WORDS = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 
@@ -107,11 +117,11 @@ def to_postfix(tokens: Sequence[str]) -> list[str]:
 
 def _label(identifier: str, restrictions: Mapping[str, float]) -> str:
     families = [name for name in restrictions if f"{identifier}-".startswith((f"{name}-", f"{name}.", f"{name}+"))]
-    return max(families, key=len, default=UNKNOWN)
+    return max(families, key=len, default=identifier)
 
 
 def _tokens(expression: str) -> list[str]:
-    return re.findall(r"[()]|[^\s()]+", expression.lower())
+    return _TOKEN.findall(expression.lower())
 
 
 def evaluate(expression: str, restrictions: Mapping[str, float] = RESTRICTIONS) -> tuple[float, set[str]]:
@@ -121,7 +131,8 @@ def evaluate(expression: str, restrictions: Mapping[str, float] = RESTRICTIONS)
     def value(operand: str | float, eased: bool = False) -> float:
         if isinstance(operand, str):
             labels.add(label := _label(operand, restrictions))
-            return float(restrictions.get(_EASED_BY_EXCEPTION.get(label, label) if eased else label, 1.0))
+            label = _EASED_BY_EXCEPTION.get(label, label) if eased else label
+            return float(restrictions.get(label, restrictions.get(UNKNOWN, 1.0)))
         return operand
 
     for token in to_postfix(_tokens(expression)):
@@ -147,10 +158,21 @@ def _spaced(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
+def _leading_expression(line: str) -> str:
+    """A line up to where a complete expression is followed by something other than an operator."""
+    depth, is_complete = 0, False
+    for token in _TOKEN.finditer(line):
+        if is_complete and token[0] not in _PRECEDENCE:
+            return line[: token.start()]
+        depth += (token[0] == "(") - (token[0] == ")")
+        is_complete = depth == 0 and token[0] not in _PRECEDENCE
+    return line
+
+
 def _tag_values(lowered: bytes) -> Iterator[str]:
     """The expression after each tag. Bytes beyond ASCII stand as a letter, because they belong to words."""
     plain = lowered.decode("ascii", "replace").replace("\ufffd", "Z")
-    return (match[1].rstrip(" \t.-") for match in _TAG_LINE.finditer(plain))
+    return (_leading_expression(match[1]).rstrip(" \t.-") for match in _TAG_LINE.finditer(plain))
 
 
 def _scan(text: bytes, automaton: ahocorasick.Automaton, restrictions: Mapping[str, float]) -> dict:
@@ -174,6 +196,9 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton, restrictions: Mapping[s
             clauses.append({})
         notices += [{"word": word, "phrase": phrase, "label": label} for label in labels]
         clauses[-1][f"({term})" if " " in term else term] = None
+    if any(restrictions.get(notice["label"], 1.0) < restrictions.get(UNKNOWN, 1.0) for notice in notices):
+        # Licence headers carry "all rights reserved" as a formula, which the grant that they go on to make overrides.
+        clauses = [terms for terms in clauses if list(terms) != [_RESERVED]]
     choices = (f"({' or '.join(terms)})" if len(terms) > 1 else next(iter(terms)) for terms in clauses)
     expression = " and ".join(dict.fromkeys(choices)) or None
     return {
@@ -214,7 +239,9 @@ def scan_licenses(
     expression (all notices as one licence expression) and its restriction, from 0 to 1.
 
     Every input row gives one row, repeated rows and null ids included, and other columns are ignored. A null or empty
-    text, like any without a notice, has no expression and restriction 0, which says only that none was found. A tag
-    that is malformed or names an unlisted licence counts as "unknown". An empty table gives an empty result.
+    text, like any without a notice, has no expression and restriction 0, which says only that none was found. A tag's
+    value ends where its expression does. A malformed one is "unknown", and an unlisted licence keeps its identifier as
+    its label and is rated as unknown. "All rights reserved" stays a label but leaves the expression if a known licence
+    is granted. A long text is scanned whole, in linear time and memory. An empty table gives an empty result.
     """
     return docs.select("doc_id", license_scan("text", notices, restrictions).alias("scan")).select("doc_id", "scan.*")

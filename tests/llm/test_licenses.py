@@ -1,3 +1,6 @@
+import random
+import re
+
 import pytest
 
 from statloom.llm import licenses
@@ -17,7 +20,7 @@ def test_with_binds_tighter_than_and_than_or():
         ("MIT OR CC0-1.0 AND CC-BY-NC-SA-4.0", 0.1, {"mit", "cc0", "cc-by-nc"}),
         ("(MIT OR CC0-1.0) AND CC-BY-NC-SA-4.0", 0.8, {"mit", "cc0", "cc-by-nc"}),
         ("GPL-2.0+ WITH Classpath-exception-2.0", 0.4, {"gpl"}),
-        ("LicenseRef-Mine and mitre", 0.9, {"unknown"}),
+        ("LicenseRef-Mine and mitre", 0.9, {"licenseref-mine", "mitre"}),
     ],
 )
 def test_expressions_are_evaluated(expression, restriction, labels):
@@ -51,6 +54,34 @@ def test_phrases_and_tags_are_found_as_whole_words(texts):
     ]
 
 
+def test_common_headers_are_read_as_a_lawyer_would(texts):
+    headers = {
+        "Copyright (c) 2020. All rights reserved.\nRedistribution and use in source and binary forms": ("bsd", 0.1),
+        "SPDX-License-Identifier: MIT Copyright 2020 Foo and Bar": ("mit", 0.1),
+        "SPDX-License-Identifier: MIT AND (ISC OR MPL-2.0). See (below) or ask": ("(mit and (isc or mpl-2.0))", 0.1),
+        "SPDX-License-Identifier: 0BSD": ("0bsd", 0.0),
+        "SPDX-License-Identifier: Zlib AND BSL-1.0 (see the notice)": ("(zlib and bsl-1.0)", 0.1),
+        "All rights reserved. SPDX-License-Identifier: Own-1.0": ("all-rights-reserved and own-1.0", 1.0),
+    }
+    found = sorted(licenses.scan_licenses(texts(*headers)).collect())
+    assert [(row.expression, row.restriction) for row in found] == list(headers.values())
+    assert [found[0].labels, found[-1].labels] == [["all-rights-reserved", "bsd"], ["all-rights-reserved", "own-1.0"]]
+
+
+def test_the_automaton_finds_what_trying_every_phrase_at_every_word_finds(texts):
+    draw, pieces = random.Random(0), [*licenses.NOTICES, *" ".join(licenses.NOTICES).split(), "é", "CC-BY"]
+    made = ["".join(draw.choice(pieces) + draw.choice([" ", "_", ".\n", ""]) for _ in range(80)) for _ in range(30)]
+    for text, row in zip(made, sorted(licenses.scan_licenses(texts(*made)).collect()), strict=True):
+        words = re.findall("[0-9a-zé]+", text.lower())
+        expected = [
+            (start, phrase, label)
+            for start in range(len(words))
+            for phrase, label in licenses.NOTICES.items()
+            if words[start : start + len(phrase.split())] == phrase.split()
+        ]
+        assert row.n_words == len(words) and sorted(map(tuple, row.notices)) == sorted(expected)
+
+
 def test_a_notice_at_the_end_of_a_very_long_text_is_found(texts):
     found = licenses.scan_licenses(texts("word " * 500_000 + "All rights reserved")).first()
     assert (found.n_words, found.notices[0].word, found.restriction) == (500_003, 500_000, 1.0)
