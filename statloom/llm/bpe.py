@@ -173,7 +173,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_positions: int = BLOCK
 
     A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Rows with repeated or null ids are
     each encoded and returned. Other columns are ignored, and an empty table gives no rows. `block_positions` bounds the
-    memory of a task and does not change the result.
+    memory of a task and does not change the result. A text that is longer than that is still held and encoded whole.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     partitions = max(shuffle_partitions(docs.sparkSession), texts.rdd.getNumPartitions())

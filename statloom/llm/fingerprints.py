@@ -115,7 +115,8 @@ def compare_texts(docs: DataFrame, text: str, others: Mapping[str, str]) -> Data
     """Add the `fingerprint` of one text column and, for each named other one, `<name>_fingerprint` and `near_<name>`.
 
     Every row is treated on its own, so repeated rows and empty tables pass through, and equal texts get equal
-    fingerprints. A null text counts as empty. Input columns with the names of the new ones are replaced.
+    fingerprints. A null text counts as empty. Input columns with the names of the new ones are replaced. A long text is
+    hashed whole, in linear time and with about 15 bytes of memory per byte.
     """
     prints = {"fingerprint": fingerprint(text), **{f"{name}_fingerprint": fingerprint(others[name]) for name in others}}
     near = {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in others}

@@ -102,6 +102,7 @@ def plan_mix(
     source_size, target, rate and copies. The draws are hashes of doc_id, so reruns agree, and a source's rows with the
     same or a null id draw alike. Null is a source of its own. A null size or text has size 0. A source of size 0, or
     without a positive weight, gets no copies; one listed twice has its larger weight. An empty table gives no rows.
+    A long text is counted whole and is never cut, so one that dominates its source can make that miss its target.
     """
     size = word_count("text") if size is None else F.coalesce(size.cast("bigint"), F.lit(0))
     rows = docs.select(F.struct("*").alias("document"), "doc_id", _source_key(), size.alias("size"))

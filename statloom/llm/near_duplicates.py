@@ -136,7 +136,7 @@ def near_duplicate_classes(
 
     A null or blank text has no shingles and is linked with nothing. A row with a null id takes no part: it has no
     component and is kept. An id should name one text; repeated rows get the same answer each. Other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. A long text is shingled whole, with about 15 bytes of memory per byte.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
     sets_of = partial(_shingle_sets, texts, shingle_words)

@@ -157,7 +157,8 @@ def score_quality(
 
     A null host or path is the site "". A null or blank text scores 0. Null labels, and labels of one document that
     contradict each other, are ignored; without both classes the texts give no evidence, and only sites count. Repeated
-    rows each vote and are each returned, and an empty table gives an empty result.
+    rows each vote and are each returned, and an empty table gives an empty result. A long text is measured whole, in
+    linear time and with about 15 bytes of memory per byte.
     """
     good = F.col("quality") > 0
     known = labels.groupBy("doc_id").agg(F.when(F.min(good) == F.max(good), F.min(good)).alias("label"))

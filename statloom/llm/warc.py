@@ -118,7 +118,8 @@ def write_archives(
 
     Null html is an empty payload. In the record, a null or empty URL is "about:blank", and characters that a URI cannot
     hold are percent-encoded. A page with a null id revisits an equal page that has an id. Repeated rows are each
-    written, as the same type of record. Other columns are ignored, and an empty table gives an empty index.
+    written, as the same type of record. Other columns are ignored, and an empty table gives an empty index. A long page
+    is one record, which a task holds whole.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names():

@@ -1,6 +1,9 @@
+import math
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from statloom.llm import language
@@ -10,6 +13,7 @@ from tests.support import rows
 
 # Made-up languages, told apart by their letters.
 LETTERS = {"one": "aeklmnst", "two": "ouklmprz", "east": "аеиклмнст"}
+EXAMPLES = "doc_id int, lang string, text string"
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +36,32 @@ def test_viterbi_finds_the_best_of_all_paths():
             assert tuple(found[start:end]) == max(totals, key=totals.get)
 
 
+def grams(word):
+    """The last one to four letters up to every place of a word, its end included."""
+    return [(size, f"   {word} "[end - size : end]) for end in range(4, len(word) + 5) for size in range(1, 5)]
+
+
+def test_word_scores_are_those_of_plainly_counted_letter_groups(table):
+    examples = {"one": prose(1, 25, "aeklm"), "two": prose(2, 30, "aekls")}
+    model = language.fit_languages(table(EXAMPLES, *[(0, *one) for one in examples.items()]))
+    counts = [Counter(gram for word in text.split() for gram in grams(word)) for text in examples.values()]
+    asked = prose(3, 200, "aeklms")
+    words = language._read_words(pa.array([asked]), language._script_table())
+
+    def score(word, seen):
+        return sum(math.log((seen[gram] + 0.1) / (seen.total() + 0.1 * 2**16)) for gram in grams(word)) / 4
+
+    plain = np.array([[score(word, seen) for word in asked.split()] for seen in counts])
+    errors = np.abs(model.word_scores(words)[:, words.distinct] - np.maximum(plain - plain.max(axis=0), -6))
+    # The model hashes its letter groups, so a few share their counts.
+    assert (errors.max(axis=0) < 1e-3).mean() > 0.85
+
+
+def test_a_tie_goes_to_the_language_with_more_examples(table, texts):
+    model = language.fit_languages(table(EXAMPLES, (0, "a", "so so"), (1, "b", "so"), (2, "b", "so")))
+    assert rows(language.identify_languages(texts("so"), model), "lang", "score") == [("b", 0.5)]
+
+
 def test_a_foreign_passage_starts_a_span_but_a_stray_word_does_not(texts, model):
     one, two, east = prose(50, 60, LETTERS["one"]), prose(51, 20, LETTERS["two"]), prose(52, 1, LETTERS["east"])
     docs = texts(f"😀 {one}. {two}!", f"{one} zuzopor {one}".upper(), f"{two} {east}")

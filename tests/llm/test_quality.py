@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from statloom.llm import quality
 from statloom.llm.inputs import read_corpus
 from statloom.sources.tables import read_table
+from tests import brute_force
 from tests.llm.corpus import prose
 from tests.support import data_dir, rows, to_pandas
 
@@ -33,6 +34,39 @@ def test_a_site_counts_the_more_the_more_is_known_of_it(table):
     assert score["both.test/ads"] < 0.1 and score["both.test/news"] > 0.9
 
 
+def strength_by_moments(votes, groups, parents):
+    own, above = votes.groupby(groups), votes.groupby(parents)
+    noise = ((votes - own.transform("mean")) ** 2).sum() / (len(votes) - own.ngroups)
+    between = ((own.transform("mean") - above.transform("mean")) ** 2).sum()
+    divisor = len(votes) - (own.transform("size") / above.transform("size")).sum()
+    return max(noise * divisor / (between - (own.ngroups - above.ngroups) * noise), 1)
+
+
+def test_posteriors_and_scores_equal_those_worked_out_row_by_row(table):
+    random = np.random.default_rng(0)
+    hosts, paths = random.integers(0, 6, 400), random.integers(0, 3, 400)
+    good = random.random(400) < 0.05 + 0.1 * hosts + 0.2 * paths
+    made = [(n, prose(n, int(random.integers(5, 40 + 20 * good[n]))), f"{hosts[n]}", f"{paths[n]}") for n in range(400)]
+    docs = table("doc_id bigint, text string, site string, folder string", *made)
+    labels = table(LABELS, *enumerate(good[:300] * 1))
+    found = to_pandas(quality.score_quality(docs, labels, "site", "folder"), "doc_id")
+
+    x = np.vstack(to_pandas(docs.select("doc_id", quality.surface_features("text").alias("x")), "doc_id").x)
+    x = (x - x[:300].mean(axis=0)) / np.maximum(x[:300].std(axis=0), 1e-9)
+    by_text = brute_force.chances(x, brute_force.logistic(x[:300], good[:300], 1))
+    assert found.text_probability.values == pytest.approx(by_text, abs=1e-3)
+    votes = found.text_probability.mask(found.doc_id < 300, good * 1.0)
+    strengths = [strength_by_moments(votes, *keys) for keys in ((hosts, 0 * hosts), ([hosts, paths], hosts))]
+    base_odds = (good[:300].sum() + 1) / (301 - good[:300].sum())
+    for row in found.itertuples():
+        on_host = (found.host == row.host) & (found.doc_id != row.doc_id)
+        on_path = on_host & (found.path == row.path)
+        host = (votes[on_host].sum() + strengths[0] * votes.mean()) / (on_host.sum() + strengths[0])
+        path = (votes[on_path].sum() + strengths[1] * host) / (on_path.sum() + strengths[1])
+        odds = row.text_probability / (1 - row.text_probability) / base_odds * path / (1 - path)
+        assert (row.host_posterior, row.path_posterior, row.score) == pytest.approx((host, path, odds / (1 + odds)))
+
+
 def test_the_strength_of_a_planted_prior_is_recovered(table):
     random = np.random.default_rng(0)
     sizes = random.integers(1, 60, 3000)

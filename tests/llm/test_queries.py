@@ -3,6 +3,7 @@ import html
 import re
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -75,6 +76,18 @@ def test_the_mix_shares_out_all_words(with_documents):
     assert (sources.target <= 3 * sources.given).all() and (mix.taken == mix["size"] * mix.copies).all()
 
 
+def test_the_mix_meets_the_targets_that_resharing_by_hand_gives(spark):
+    folder = data_dir("sf0.1")
+    mix = queries.source_mix(spark, folder).toPandas().merge(read_pandas(folder, "documents"))
+    sources = mix.groupby("source").agg(words=("size", "sum"), target=("target", "max"), taken=("taken", "sum"))
+    weights, is_full = np.arange(len(sources)) % 3 + 1, np.zeros(len(sources), bool)
+    for _ in sources.index:
+        left = sources.words.sum() - 3 * sources.words[is_full].sum()
+        targets = np.where(is_full, 3 * sources.words, left * weights / weights[~is_full].sum())
+        is_full |= targets > 3 * sources.words.values
+    assert sources.target.values == pytest.approx(targets) and sources.taken.values == pytest.approx(targets, rel=0.05)
+
+
 def test_only_documents_with_personal_data_change(with_documents):
     docs = with_documents("surrogate_texts").fillna({"text_out": ""})
     assert ((docs.text != docs.text_out) == (docs.n_replaced > 0)).all() and 0 < (docs.n_replaced > 0).mean() < 0.5

@@ -32,6 +32,24 @@ def test_pages_make_the_round_trip_with_revisits_resolved(table, tmp_path):
     assert rows(warc.read_records(index.where("page_id = 5"), str(tmp_path)), "payload") == [(large.encode(),)]
 
 
+def test_a_plain_reader_finds_the_responses_and_revisits_that_the_rule_gives(table, tmp_path):
+    htmls = {n * 37 % 300: prose(n % 40 if n % 3 else 0, 10 + n % 40 if n % 3 else 50) for n in range(300)}
+    pages = table(PAGES, *[(n, f"http://site.test/{n}", html, 0) for n, html in htmls.items()]).repartition(3)
+    index, firsts, written = warc.write_archives(pages, str(tmp_path)), {}, {}
+    originals = {n: firsts.setdefault(html, n) if len(html) >= 100 else n for n, html in sorted(htmls.items())}
+    for archive in tmp_path.glob("*.warc.gz"):
+        rest = gzip.decompress(archive.read_bytes()).decode()
+        while rest:
+            head, _, rest = rest.partition("\r\n\r\n")
+            fields = dict(line.split(": ", 1) for line in head.split("\r\n")[1:])
+            block, rest = rest[: int(fields["Content-Length"])], rest[int(fields["Content-Length"]) + 4 :]
+            written[fields.get("WARC-Target-URI")] = fields["WARC-Type"], block.rpartition("\r\n\r\n")[2]
+    for n, original in originals.items():
+        assert written[f"http://site.test/{n}"] == (("response", htmls[n]) if original == n else ("revisit", ""))
+    expected = [(n, None if original == n else original, htmls[n].encode()) for n, original in originals.items()]
+    assert rows(warc.read_records(index, str(tmp_path)), "page_id", "refers_to", "payload") == expected
+
+
 def test_the_index_points_at_standard_records_and_only_selected_ones_are_read(table, tmp_path):
     pages = [(n, f"http://site.test/{n}", prose(n % 3, 50), 0) for n in range(4)]
     index = warc.write_archives(table(PAGES, *pages).coalesce(1), str(tmp_path))
