@@ -69,11 +69,12 @@ class _Grid:
 
 
 def _cell_outlines(cores: DataFrame, grid: _Grid) -> DataFrame:
-    """Per cell, the least id of its core points as `node`, their bounding box and the outermost of them."""
+    """Per cell, the least id of its core points as `node`, their number, their box and the outermost of them."""
     point = grid.unpack("point")
     outermost = [grid.pack(end(value, along) for value in point) for along in point for end in (F.min_by, F.max_by)]
     return cores.groupBy("cell").agg(
         F.min("point_id").alias("node"),
+        F.count("*").alias("n"),
         grid.pack(map(F.min, point)).alias("low"),
         grid.pack(map(F.max, point)).alias("high"),
         F.array(*outermost).alias("outermost"),
@@ -107,7 +108,7 @@ def _linked_by_any_points(unsure: DataFrame, cores: DataFrame, grid: _Grid) -> D
 
 
 def _cell_clusters(cores: DataFrame, grid: _Grid) -> DataFrame:
-    """(cell, cluster) for the cells that hold core points."""
+    """A stored table (cell, n, cluster) of the cells that hold core points."""
     outlines = materialize(_cell_outlines(cores, grid))
     first, second = (outlines.select("cell", F.struct(*outlines.columns).alias(side)) for side in "ab")
     # Half of the offsets reach every pair of cells once, and the zero offset keeps a lone cell in the graph.
@@ -117,7 +118,8 @@ def _cell_clusters(cores: DataFrame, grid: _Grid) -> DataFrame:
     linked = F.exists("a.outermost", lambda point: F.exists("b.outermost", lambda other: grid.close(point, other)))
     checked = _linked_by_any_points(pairs.where(~linked), cores, grid)
     edges = pairs.where(linked).select("a.node", "b.node").union(checked)
-    return outlines.join(connected_components(edges), "node").select("cell", F.col("component").alias("cluster"))
+    clustered = outlines.join(connected_components(edges), "node")
+    return materialize(clustered.select("cell", "n", F.col("component").alias("cluster")))
 
 
 def _sightings(points: DataFrame, grid: _Grid, min_points: int) -> DataFrame:
@@ -153,7 +155,8 @@ def dbscan(df: DataFrame, key: str, columns: Sequence[str], radius: float, min_p
     lonely = sightings.groupBy("seeker").agg(F.sum("weight").alias("n")).where(F.col("n") < min_points).select("seeker")
 
     cores = materialize(points.join(lonely.toDF("point_id"), "point_id", "left_anti"))
-    clustered = materialize(cores.join(_cell_clusters(cores, grid), "cell").select("point_id", "cluster"))
+    clustered = join_skewed_lookup(cores, _cell_clusters(cores, grid), ["cell"], "n", "inner")
+    clustered = clustered.select("point_id", "cluster")
     borders = sightings.join(lonely, "seeker").join(clustered, "point_id").groupBy("seeker").agg(F.min("cluster"))
     labels = clustered.withColumn("is_core", F.lit(True)).union(borders.withColumn("is_core", F.lit(False)))
     labelled = points.join(labels, "point_id", "left").select("point", "weight", _kind(F.col("is_core")), "cluster")
@@ -185,8 +188,8 @@ def dbscan_indicators(points: Points, min_points: Sequence[int]) -> DataFrame:
     reached = links.join(cores.selectExpr("min_points", "point_id as neighbour", "node as target"), "neighbour")
     edges = reached.join(cores, ["min_points", "point_id"]).select("node", "target")
     members = cores.join(connected_components(edges), "node")
-    names = members.groupBy("component").agg(F.min("point_id").alias("cluster"))
-    targets = members.join(names, "component").selectExpr("node as target", "cluster")
+    names = materialize(members.groupBy("component").agg(F.min("point_id").alias("cluster"), F.count("*").alias("n")))
+    targets = join_skewed_lookup(members, names, ["component"], "n", "inner").selectExpr("node as target", "cluster")
     labels = reached.join(targets, "target").groupBy("min_points", "point_id").agg(
         F.min("cluster").alias("cluster"), F.bool_or(F.col("point_id") == F.col("neighbour")).alias("is_core")
     )
