@@ -23,29 +23,45 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are not mainly in a language learned from the corpus's own `lang` labels.
 
     Null texts and those without letters go. A document whose own label is null is judged by its text like any other.
+    Long texts are judged whole, repeated rows alike, extra columns stay, and an empty table stays empty.
     """
     docs = spread(docs, "doc_id")
     return language.keep_identified(docs, language.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates, once. Texts without words all stay."""
+    """Keep the document with the least id of each class of near duplicates, once.
+
+    Texts without words, null ones included, and rows without an id all stay. Long texts are compared whole, extra
+    columns stay, and an empty table stays empty.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and bring `n_chars` up to date. No row goes; a null text stays null."""
+    """Put surrogates in place of personal data, and bring `n_chars` up to date.
+
+    No row goes, repeated or not, and a null text stays null. Long texts are searched whole, extra columns stay, and an
+    empty table stays empty.
+    """
     rewritten = surrogates.replace_personal_data(docs, surrogate_key(spark), report=None)
     return rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents until the sources, null last, weigh 1, 2, 3, 1, ... Copies keep their doc_id."""
+    """Thin out or repeat documents until the sources, null last, weigh 1, 2, 3, 1, ...
+
+    Copies keep their doc_id and extra columns. A null text weighs nothing, a long one is taken whole or not at all,
+    repeated rows each count, and an empty table stays empty.
+    """
     return mixing.emit_copies(mixing.plan_mix(docs, mixing.cyclic_weights(docs)))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per input row: its token ids, their number and the digest of what they decode to. Null text is empty."""
+    """One row per input row: its token ids, their number and the digest of what they decode to.
+
+    A null text is empty and a long one is encoded whole. Extra columns are dropped, and an empty table gives no rows.
+    """
     vocabulary = bpe.load_vocabulary()
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     n_tokens, digest = F.size("token_ids").cast("bigint"), F.sha2("decoded", 256)

@@ -126,7 +126,8 @@ class _Block:
         renewal, renewals = math.ceil(round(1 / (1 - self.damping), 9)), RENEWALS_PER_PASS if self.iterations else 1
         for _ in range(max_iterations if is_alone else renewals):
             support = self.renew(min(renewal, max_iterations - self.iterations))
-            if self.iterations == max_iterations or is_alone and self.changes.max() <= SETTLED_SHARE * len(self.weights):
+            is_settled = is_alone and self.changes.max() <= SETTLED_SHARE * len(self.weights)
+            if is_settled or self.iterations == max_iterations:
                 break
         # Other blocks hear of half the change, since all react at once. Whole steps keep Spark's sums exact.
         self.news = np.trunc((support - self.told) / (2 * step)) * step
@@ -230,7 +231,7 @@ def exemplar_clusters(
             exemplars = Points(table, table.count())
             if exemplars.count in (1, standing):
                 choices = nearest_points(build_index(exemplars, seed=seed), points)
-                chosen = choices.select("point_id", F.lit(damping).alias("damping"), F.col("neighbour").alias("cluster"))
+                chosen = choices.selectExpr("point_id", f"{damping}D as damping", "neighbour as cluster")
                 return points.table.join(chosen, "point_id")
             standing = exemplars.count
             elected = elect(neighbour_graph(exemplars, neighbours, seed), standing, [damping])

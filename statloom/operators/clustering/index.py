@@ -210,7 +210,7 @@ def build_index(points: Points, cell_points: int = CELL_POINTS, seed: int = 0) -
 
 
 def _chunks(guests: Batches, hosts: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, float]]:
-    """Some guests at a time, with their vectors, their rough squared distances to the hosts, and how rough those are."""
+    """Some guests at a time, with their vectors, their rough squared distances to the hosts, and how rough."""
     size, spread = max(1, _PAIRS_PER_CHUNK // len(hosts)), _lengths(hosts - hosts[0]).max()
     for batch in guests:
         for start in range(0, batch.num_rows, size):

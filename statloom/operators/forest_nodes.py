@@ -32,7 +32,8 @@ def _unpacked(groves: Batches) -> Batches:
         columns = {name: np.full(len(grove), row[name].as_py()) for name in ("grove", "lot")} | {"place": places}
         columns |= {name: getattr(grove, name) for name in ("tree", "node_id", "depth", "feature", "threshold")}
         columns |= {"to_lot": grove.lot, "to_place": grove.entry, "left_id": grove.left_ids(places)}
-        yield pa.record_batch(columns | {"gain": grove.gains(), "class_rows": as_vectors(grove.counts.astype(np.int64))})
+        columns |= {"gain": grove.gains(), "class_rows": as_vectors(grove.counts.astype(np.int64))}
+        yield pa.record_batch(columns)
 
 
 def _packed(nodes: pa.Table) -> pa.Table:

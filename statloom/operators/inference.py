@@ -163,7 +163,7 @@ def pairwise_z(groups: DataFrame, key: str, alpha: float = 0.01, fixed_n: int |
 
 
 def _tiles_in_reach(banded: DataFrame, critical: float) -> DataFrame:
-    """The pairs of bands in which some |z| may exceed the critical value, their number of `pairs`, and if all `must`."""
+    """The pairs of bands in which some |z| may pass the critical value, with their `pairs` and whether all `must`."""
     error = F.col("sd") ** 2 / F.col("n")
     ends = F.min("mean"), F.max("mean"), F.min(error), F.max(error), F.count("*")
     bands = banded.groupBy("band").agg(*ends).toDF("band", "low", "high", "least", "most", "n")
@@ -180,7 +180,8 @@ def _pairs_in(tiles: DataFrame, banded: DataFrame, key: str) -> DataFrame:
 
     def members(side: str) -> DataFrame:
         groups = banded.select(F.col("band").alias(f"band_{side}"), F.struct(*columns).alias(side))
-        return tiles.select(*tile).join(groups, f"band_{side}").repartition(shuffle_partitions(tiles.sparkSession), *tile)
+        copies = tiles.select(*tile).join(groups, f"band_{side}")
+        return copies.repartition(shuffle_partitions(tiles.sparkSession), *tile)
 
     in_order = F.col("a")[key] < F.col("b")[key]
     pairs = members("a").join(members("b").hint("shuffle_hash"), tile).where(in_order | F.expr("band_a != band_b"))
@@ -209,7 +210,8 @@ def significant_pairs(groups: DataFrame, key: str, alpha: float = 0.01, band_siz
         candidates = _mean_differences(_pairs_in(some, banded, key)).where(F.abs("z") > critical - _MARGIN)
         return _decide_on_z(candidates, alpha).where("rejected")
 
-    n_rejected = total(tiles, F.expr("sum(if(must, pairs, 0))")) + total(rejected(tiles.where("not must")), F.count("*"))
+    by_bounds = total(tiles, F.expr("sum(if(must, pairs, 0))"))
+    n_rejected = by_bounds + total(rejected(tiles.where("not must")), F.count("*"))
     all_pairs = total(groups, F.count("*") * (F.count("*") - 1.0) / 2)
     return rejected(tiles).withColumn("significant_share", F.try_divide(n_rejected, all_pairs))
 

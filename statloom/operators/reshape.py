@@ -85,7 +85,8 @@ def crosstab(df: DataFrame, row: str, column: str, labels: Mapping[str, object],
 def indicator_matrix(pairs: DataFrame, entity: str, item: str) -> tuple[DataFrame, list]:
     """One row per entity with a 0/1 array `indicators` over all items in order, and that list of items.
 
-    The array is dense, so the number of items is checked before any entity's items are gathered.
+    The array is dense, so the number of items is checked before any entity's items are gathered. For any number of
+    items, use `sparse.matrix.sparse_indicators`.
     """
     taken = materialize(pairs.where(all_present(entity, item)).select(entity, item).distinct())
     items = sorted(value for (value,) in collect_at_most(taken.select(item).distinct(), MAX_ITEMS, f"values of {item}"))

@@ -35,7 +35,8 @@ def component_variances(matrix: SparseIndicators, count: int, seed: int = 0) ->
         whole = matrix.items.agg(F.sum(F.col("n") * (1 - F.col("n") / n)) / (n - 1)).first()[0]
         variances = sparse_components(matrix, count, seed=seed).variances.tolist()
         rows = [(number, own, own / whole if whole else None) for number, own in enumerate(variances, 1)]
-    return small_table(matrix.items.sparkSession, rows, "component int, explained_variance double, variance_share double")
+    schema = "component int, explained_variance double, variance_share double"
+    return small_table(matrix.items.sparkSession, rows, schema)
 
 
 def _on_the_map(coordinates: DataFrame, k: int, seed: int) -> DataFrame:

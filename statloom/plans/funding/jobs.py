@@ -48,7 +48,7 @@ def save_outcome_forest(spark: SparkSession, features_dir: str, out_dir: str, se
 
 
 def score_prospects(spark: SparkSession, features_dir: str, out_dir: str, forest_dir: str | None = None) -> Tables:
-    """Rank the saved companies by the forest stored in `forest_dir`, or else in the output folder. Nothing is trained."""
+    """Rank the saved companies by the forest stored in `forest_dir` or the output folder. Nothing is trained."""
     prospects = outcomes.rank_prospects(_saved_features(spark, features_dir), load_forest(spark, forest_dir or out_dir))
     return Outputs(spark, out_dir).publish_all({"prospects": prospects})
 

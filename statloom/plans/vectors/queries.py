@@ -63,5 +63,6 @@ def embedding_dbscan(
     outcomes = F.collect_list(F.struct("radius", "min_points", "kind", "cluster")).alias("outcomes")
     per_point = materialize(labelled.groupBy("point_id", "weight").agg(outcomes))
     copies = label_rows(vectors, "embedding", points.table).select("vec_id", "point_id")
-    found = join_skewed_lookup(copies, per_point, ["point_id"], "weight", "inner").select("vec_id", F.inline("outcomes"))
+    found = join_skewed_lookup(copies, per_point, ["point_id"], "weight", "inner")
+    found = found.select("vec_id", F.inline("outcomes"))
     return found.selectExpr("radius", "min_points", "vec_id", "kind", "cluster as cluster_id")

@@ -1,6 +1,6 @@
 """The records of JSON files of any size, read by many tasks at once: JSON Lines, and files that are one array.
 
-A task cannot tell from its own bytes whether it starts inside a string, or how deeply nested. So an array is read twice.
+A task cannot tell from its bytes whether it starts inside a string, or how deeply nested. So an array is read twice.
 First every range of bytes reports its quotes, and how it changes the depth if it starts inside a string and if it does
 not. Running sums of those few numbers give each range its true start. Each range then cuts out the records that begin
 in it, and reads on until the last of them ends. A task holds one range and one record at most.

@@ -1,5 +1,3 @@
-from dataclasses import replace
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -126,7 +124,7 @@ def test_trees_too_large_for_a_task_are_the_same_and_few_crowns_are_held(spark,
 def test_nodes_below_the_depth_of_heap_numbers_keep_distinct_ids(monkeypatch):
     monkeypatch.setattr("statloom.operators.trees._HEAP_IDS", 8)
     bins, classes = np.random.default_rng(0).integers(0, 32, (2000, 2)), np.arange(2000) % 2
-    planting, pairs = Planting(replace(NESTED[0], min_leaf=1), ("a", "b")), (0 * classes, np.arange(2000), np.ones(2000))
+    planting, pairs = Planting(ForestSettings(1, None, 1), ("a", "b")), (0 * classes, np.arange(2000), np.ones(2000))
     grove = grow_down(Grove.roots(range(1), 2), planting, 2 * bins + classes[:, None], *pairs)
     assert grove.depth.max() > 15 and len(set(grove.node_id)) == len(grove) and grove.node_id.min() == 1
     monkeypatch.setattr("statloom.operators.trees._CELLS_PER_HISTOGRAM", 500)

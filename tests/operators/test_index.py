@@ -66,8 +66,8 @@ DENSITY_CASES = [(32, 12, RADII[1:]), (64, 30, RADII), (64, 1000, RADII[1:])]
 def densities(spark):
     def run(case):
         dimensions, cell_points, radii = case
-        points = collapse(small_table(spark, enumerate(clumps(dimensions).tolist()), "id int, v array<double>"), "id", "v")
-        labelled = dbscan_vectors(points, radii, MIN_POINTS, 1e-9, cell_points)
+        vectors = small_table(spark, enumerate(clumps(dimensions).tolist()), "id int, v array<double>")
+        labelled = dbscan_vectors(collapse(vectors, "id", "v"), radii, MIN_POINTS, 1e-9, cell_points)
         return rows(labelled, "radius", "min_points", "point_id", "kind", "cluster")
 
     return run_ahead(run, DENSITY_CASES)

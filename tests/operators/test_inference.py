@@ -42,7 +42,8 @@ def test_the_band_join_finds_and_counts_the_pairs_that_all_tests_reject(table, b
     random = np.random.default_rng(0)
     figures = zip(random.integers(2, 50, 90).tolist(), random.integers(0, 40, 90) / 4, random.integers(0, 4, 90) * 1.0)
     odd = ("lone", 1, 3.0, None), ("not a number", 5, np.nan, np.nan), (None, 5, 99.0, 1.0)
-    groups = table("g string, n bigint, mean double, sd double", *[(f"g{i}", *own) for i, own in enumerate(figures)], *odd)
+    usual = [(f"g{number}", *own) for number, own in enumerate(figures)]
+    groups = table("g string, n bigint, mean double, sd double", *usual, *odd)
     expected = rows(inference.pairwise_z(groups, "g").where("rejected"))
     found = rows(inference.significant_pairs(groups, "g", band_size=band_size))
     assert found == [(*row, len(expected) / (93 * 92 / 2)) for row in expected] and 1000 < len(found) < 3900

@@ -29,7 +29,7 @@ def stacked(df):
 @pytest.fixture(scope="module")
 def fitted(spark):
     """Matrices, their components and their clusters, computed side by side."""
-    wide = spark.range(200_000).selectExpr("id % 2000 as who", "if(id < 100000, id, id % 4 + pmod(xxhash64(id), 200) * 4)")
+    wide = spark.range(200_000).selectExpr("id % 2000", "if(id < 100000, id, id % 4 + pmod(xxhash64(id), 200) * 4)")
     cases = {
         "tiled": (lambda: matrix_of(spark, DENSE, 64), 3, 1e-4),
         "three vectors": (lambda: matrix_of(spark, np.eye(3)[[0, 0, 1, 2, 2]], 2), 5, 0.01),

@@ -12,7 +12,8 @@ DATA = data_dir("sf0.01")
 def test_customers_are_segmented_and_mapped_as_their_dense_matrix_says(spark, tmp_path):
     saved = jobs.segment_customers(spark, DATA, str(tmp_path))
     found = to_pandas(saved["segments"], "customer_id")
-    lines = read_pandas(DATA, "lineitem").merge(read_pandas(DATA, "orders"), left_on="l_orderkey", right_on="o_orderkey")
+    orders = read_pandas(DATA, "orders")
+    lines = read_pandas(DATA, "lineitem").merge(orders, left_on="l_orderkey", right_on="o_orderkey")
     taken = lines.groupby(["o_custkey", "l_partkey"]).size().clip(upper=1).unstack(fill_value=0).astype(float)
     assert list(found.customer_id) == list(taken.index) and list(found.n_items) == list(taken.sum(axis=1))
 

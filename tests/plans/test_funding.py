@@ -92,7 +92,8 @@ def test_the_full_search_tests_the_best_of_each_stage_and_traces_four_curves(spa
         settings = stage[["trees", "max_depth", "min_split", "min_leaf", "bootstrap"]]
         assert list(stage.candidate_no) == list(range(1, {"random": 101, "grid": 37}[name]))
         assert not settings.duplicated().any() and settings.max_depth.isna().any()
-        assert list(stage.index[stage.best]) == [stage.mean_accuracy.idxmax()] == list(stage.test_accuracy.dropna().index)
+        tested = stage.test_accuracy.dropna()
+        assert list(stage.index[stage.best]) == [stage.mean_accuracy.idxmax()] == list(tested.index)
         assert stage.test_accuracy.max() > majority + 0.05
     assert curves.curve.value_counts().to_dict() == {"trees": 41, "depth": 49, "leaf_share": 9, "split_share": 9}
     first, last = (curves.groupby("curve").train_accuracy.agg(end) for end in ("first", "last"))

@@ -15,7 +15,7 @@ from statloom.sources.json_records import array_records
 from tests.support import rows
 
 TRICKY = st.text('"\\,[]{}é😀\n a', max_size=12)
-VALUES = st.recursive(TRICKY | st.integers() | st.none(), lambda inner: st.lists(inner) | st.dictionaries(TRICKY, inner))
+VALUES = st.recursive(TRICKY | st.integers() | st.none(), lambda part: st.lists(part) | st.dictionaries(TRICKY, part))
 
 
 @settings(deadline=None, derandomize=True)
