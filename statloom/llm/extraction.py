@@ -32,6 +32,7 @@ MENU_LINK_SHARE = 0.75
 # What a container inherits from its children, and what it gains by being an article or by following the headline.
 _INHERITED, _ARTICLE_BONUS, _HEADLINE_BONUS = 0.6, 4, 4
 _DIGITS = re.compile(r"\d+")
+_NAMED_AS_CONTENT = re.compile("(?!.*(?:comment|related)).*(?:article|content|entry|post|story)", re.IGNORECASE)
 _ARTICLE = "struct<text: string, path: string, by_consensus: boolean>"
 
 
@@ -83,12 +84,14 @@ class _Page:
             if box.parent not in homes:
                 continue
             # Some sites wrap everything in a form, or in a box that is named after the sidebar beside it.
-            wraps_all = box in framing or box in titled and box.tag in CONTAINERS and 2 * prose[box] > prose[None]
+            is_content = bool(box.furniture and _NAMED_AS_CONTENT.match(" ".join(box.names)))
+            holds_most = box.tag in CONTAINERS and 2 * prose[box] > prose[None]
+            wraps_all = box in framing or holds_most and (is_content or box in titled)
             is_menu = box.tag in ("div", "ol", "section", "table", "td", "ul") and box not in titled
             is_menu = is_menu and linked[box] > MENU_LINK_SHARE * size[box] and prose[box] * 2 <= prose[None]
             if wraps_all or not (box.furniture or is_menu):
                 homes[box] = box if box.tag in CONTAINERS else homes[box.parent]
-            elif box.furniture == {"header"} and box in in_article:
+            elif box.furniture == {"header"} and (is_content or box in in_article):
                 title_homes[box] = homes[box.parent]
         del homes[None]
         return homes
@@ -135,10 +138,15 @@ class _Page:
         return [{"path": path, "chosen": path in chosen} for path in offered]
 
     def article(self, winners: Sequence[str]) -> dict:
-        """The text at the first of the winning paths that the page has, or else in its own best container."""
+        """The text at the first winning path that the page has, or else in its own best container.
+
+        That container also goes first if it is a winner itself and lies inside the other, as a rarer template's may.
+        """
         at_path = {path: box for box in sorted(self.scores, key=self.scores.get) for path in _paths(box)}
-        agreed = next((at_path[path] for path in winners if path in at_path), None)
-        if not (container := agreed or self.best()):
+        agreed, own = next((at_path[path] for path in winners if path in at_path), None), self.best()
+        if agreed in _upwards(own) and _paths(own)[0] in winners:
+            agreed = own
+        if not (container := agreed or own):
             return {"text": "", "path": None, "by_consensus": False}
         inside = {container}
         inside.update(box for box in reversed(self.scores) if box.parent and self._boxes[box.parent] in inside)

@@ -21,6 +21,8 @@ LAYOUTS = {
         <div class="sidebar"><p>{other}</div></div><div class="cookie_notice">{other}</div>""",
     "nameless": """<div><ul>{menu}</ul></div><div><h1>{title}</h1>{body}<ul>{menu}</ul></div>
         <div><div><p>{other}</div><div><p>{other}</div></div><div>small print</div>""",
+    "blog": """<div class="site-header">{other}</div><div class="item"><div class="post-header"><h1>{title}</h1>today
+        </div><div class="content side-left">{body}</div></div><div class="post-comments"><p>Nice.</div>""",
     "tables": """<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<td><p>{other}<tr><td>small print</table>""",
     "wrapped": """<form><div class="menu">{menu}</div><h1>{title}</h1><div class="k9">{body}</div>
         <div role="contentinfo">{other}</div></form>""",
@@ -37,10 +39,10 @@ def texts_of(pages, **options):
     return dict(rows(extract_articles(pages, **options), "page_id", "article.text"))
 
 
-def test_the_planted_articles_of_five_layouts_on_shared_hosts_are_found(table):
-    articles = {n: [prose(10 * n + part, 20 + 5 * part) for part in range(1 + n % 4)] for n in range(60)}
+def test_the_planted_articles_of_six_layouts_on_shared_hosts_are_found(table):
+    articles = {n: [prose(10 * n + part, 40 + 5 * part) for part in range(1 + n % 4)] for n in range(60)}
     layouts = list(LAYOUTS.values())
-    made = [(n, f"https://h{n % 3}.example/{n}", page(layouts[n % 5], n, articles[n], prose(-n, 25))) for n in articles]
+    made = [(n, f"http://h{n // 20}.example", page(layouts[n % 6], n, articles[n], prose(-n, 25))) for n in articles]
     expected = {n: "\n\n".join([f"Title {n}", *paragraphs]) for n, paragraphs in articles.items()}
     assert texts_of(table(PAGES, *made).repartition(3)) == expected
 
@@ -59,6 +61,12 @@ def test_a_host_outvotes_the_page_whose_comments_outweigh_its_article(table, mon
     assert texts_of(pages.where("page_id = 0"), winners=winning_paths(pages)) == {0: "Short."}
 
 
+def test_a_rarer_template_keeps_its_own_winner(table):
+    layouts = ["{body}"] * 5 + ['<div class="k">{body}</div>{other}'] * 2
+    pages = table(PAGES, *[(n, "http://h.example", page(one, n, ["the text"], "x")) for n, one in enumerate(layouts)])
+    assert set(texts_of(pages).values()) == {"the text"}
+
+
 def test_a_tied_vote_leaves_each_page_its_own_choice(table):
     layout = '<div class="a">{body}</div><div class="b"><p>{other}</div>'
     sides = [("long enough", "x"), ("x", "long enough")] * 2

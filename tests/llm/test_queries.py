@@ -2,6 +2,7 @@ import hashlib
 import html
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -50,12 +51,13 @@ def test_base_notices_equal_their_sql(results, folder):
 
 
 def test_every_page_yields_the_blocks_of_its_article_element(results, folder):
-    pages = read_pandas(folder, "pages").merge(results("page_articles").to_pandas(), on="page_id", validate="1:1")
-    assert len(pages) == results("page_articles").num_rows > 0
-    for page in pages.itertuples():
-        article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1] if page.html else ""
+    expected = Counter()
+    for page in run_sql("FROM pages", folder).to_pylist():
+        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1] if page["html"] else ""
         blocks = [" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article)]
-        assert page.text == "\n\n".join(filter(None, blocks)) and page.n_chars == len(page.text)
+        text = "\n\n".join(filter(None, blocks))
+        expected[page["page_id"], page["url"], text, len(text)] += 1
+    assert Counter(tuple(row.values())[:4] for row in results("page_articles").to_pylist()) == expected
 
 
 def test_token_digests_are_those_of_tiktoken(with_documents):
