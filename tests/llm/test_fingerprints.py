@@ -1,4 +1,4 @@
-import math
+import string
 from itertools import pairwise
 
 import pytest
@@ -8,8 +8,20 @@ from tests.llm.corpus import edited, prose
 from tests.support import rows
 
 
-def piece_counts(text):
-    """The block size and both numbers of pieces, by rolling over the text one byte at a time."""
+def mixed(value):
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def symbol(piece, salt):
+    words = [(int.from_bytes(piece[at : at + 8], "little"), len(piece) - at) for at in range(0, len(piece), 8)]
+    total = sum(mixed((word * 0x9E3779B97F4A7C15 + mixed(left)) % 2**64) for word, left in words)
+    return (string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/")[mixed((total + salt) % 2**64) >> 58]
+
+
+def plain_fingerprint(text):
+    """The fingerprint, by rolling over the text one byte at a time."""
     data, hashes, window, block = text.encode(), {}, 0, 3
     for end, byte in enumerate(data, 1):
         window = window >> 16 << 8 | byte << 56
@@ -18,12 +30,30 @@ def piece_counts(text):
     while 64 * block < len(data):
         block *= 2
 
-    def pieces(size):
+    def signature(size):
         triggers = [end for end, value in hashes.items() if value < 2**64 // size]
         cuts = [end for last, end in pairwise([-size, *triggers]) if end - last > size // 2]
-        return sum(math.ceil((end - start) / (2 * size)) for start, end in pairwise([0, *cuts, len(data) + 1]))
+        return "".join(
+            symbol((data + b"\n")[at : min(at + 2 * size, end)], 2 * size + step)
+            for start, end in pairwise([0, *cuts, len(data) + 1])
+            for step, at in enumerate(range(start, end, 2 * size))
+        )
+
+    return f"{block}:{signature(block)}:{signature(2 * block)}"
+
+
+def plain_likeness(*prints):
+    def of_signatures(left, right):
+        run, costs = max(3, min(7, len(left) // 3, len(right) // 3)), list(range(len(right) + 1))
+        for place, own in enumerate(left, 1):
+            above, costs = costs, [place]
+            for column, other in enumerate(right):
+                costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (own != other)))
+        related = any(left[at : at + run] in right for at in range(len(left) - run + 1))
+        return related * (1 - costs[-1] / max(len(left), len(right)))
 
-    return block, pieces(block), pieces(2 * block)
+    one, other = ({int(size): fine, 2 * int(size): coarse} for size, fine, coarse in (own.split(":") for own in prints))
+    return max((of_signatures(one[size], other[size]) for size in one.keys() & other.keys()), default=0)
 
 
 def test_pieces_are_those_of_a_plain_rolling_hash_wherever_a_text_stands(texts):
@@ -31,8 +61,7 @@ def test_pieces_are_those_of_a_plain_rolling_hash_wherever_a_text_stands(texts):
     found = rows(texts(*samples, *reversed(samples)).coalesce(1).select("doc_id", fingerprints.fingerprint("text")))
     prints = [value for _, value in found]
     assert prints == prints[::-1]
-    for text, (block, fine, coarse) in zip(samples, (value.split(":") for value in prints)):
-        assert (int(block), len(fine), len(coarse)) == piece_counts(text)
+    assert prints[: len(samples)] == list(map(plain_fingerprint, samples))
 
 
 def test_likeness_falls_with_the_share_that_was_changed(table):
@@ -41,6 +70,8 @@ def test_likeness_falls_with_the_share_that_was_changed(table):
     pairs = table("n int, text string, other string", *[(n, text, version) for n, version in enumerate(versions)])
     compared = fingerprints.compare_texts(pairs, "text", {"other": "other"})
     near = dict(rows(compared, "n", "near_other"))
+    plainly = [plain_likeness(plain_fingerprint(text), plain_fingerprint(version)) for version in versions]
+    assert list(near.values()) == pytest.approx(plainly)
     assert near[0] == 1 and near[1] > 0.9 and near[4] == near[5] == 0
     assert near[2] == pytest.approx(2 / 3, abs=0.15) and near[3] == pytest.approx(2 / 3, abs=0.15)
 
