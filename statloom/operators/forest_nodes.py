@@ -89,9 +89,9 @@ def node_table(forest: Forest, rows: DataFrame | None = None) -> DataFrame:
     nodes, _ = _nodes_and_links(forest)
     if rows is None:
         return nodes
-    voters = forest.voters(rows).withColumn("voter", F.struct("_number"))
+    voters = forest.voters(rows)
     schema = "grove bigint, lot bigint, place bigint, reached bigint"
-    parts = route_rows(forest.grown, voters, voters.count(), _arrived, schema)
+    parts = route_rows(forest.grown, voters, voters.count(), F.col("_number"), _arrived, schema)
     reached = parts.groupBy(*_PLACE).agg(F.sum("reached").alias("reached"))
     return nodes.join(reached, _PLACE, "left").select(*nodes.columns, F.coalesce("reached", F.lit(0)).alias("reached"))
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from statloom.functions.columns import clip, flag
 from statloom.functions.dates import elapsed_days, from_epoch
-from statloom.operators.evaluation import compare_accuracy
 from statloom.operators.events import active_days, first_burst
 from statloom.operators.features import code_table, with_codes
+from statloom.operators.forest_votes import Poll
 from statloom.operators.forests import RANKING_FOREST, experiment, importance_table
 from statloom.operators.series import Series
 from statloom.operators.trees import ForestSettings
+from statloom.workspace import side_by_side
 
 LOGIN_DAYS = 4
 SPAN_DAYS = 7
@@ -74,12 +75,17 @@ def rank_predictors(features: DataFrame, settings: ForestSettings = RANKING_FORE
     """Each feature's importance in a forest that predicts adoption, beside how that forest does on held-out users."""
     with experiment(features, "user_id", "adopted", FEATURES, TEST_SHARE, seed) as study:
         forest = study.fit(settings)
-    held_out = forest.predict(study.rows.where("is_test"), "forest")
-    scores = {row.model: row for row in compare_accuracy(held_out, "adopted", ["forest"]).collect()}
-    return importance_table(features.sparkSession, forest).withColumns(
+    spark, held_out = features.sparkSession, study.rows.where("is_test").groupBy("adopted").count()
+    importances, ((_, accuracy),), (majority,) = side_by_side(
+        spark,
+        lambda: importance_table(spark, forest),
+        lambda: study.accuracies(forest.grown, [Poll(0, settings)]),
+        held_out.agg(F.max("count") / F.sum("count")).first,
+    )
+    return importances.withColumns(
         {
-            "test_rows": F.lit(scores["forest"].n).cast("bigint"),
-            "test_accuracy": F.lit(scores["forest"].accuracy).cast("double"),
-            "majority_share": F.lit(scores["majority"].accuracy).cast("double"),
+            "test_rows": F.lit(study.test_rows).cast("bigint"),
+            "test_accuracy": F.lit(accuracy).cast("double"),
+            "majority_share": F.lit(majority).cast("double"),
         }
     )
