@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.columns import all_present, as_column, finite
 from statloom.operators.clustering.components import connected_components
+from statloom.operators.clustering.metric_density import dbscan_rows
 from statloom.operators.clustering.points import Points
 from statloom.operators.joins import join_skewed_lookup
 from statloom.workspace import materialize
@@ -138,14 +139,15 @@ def _kind(is_core: Column) -> Column:
 
 
 def dbscan(df: DataFrame, key: str, columns: Sequence[str], radius: float, min_points: int) -> DataFrame:
-    """(key, kind, cluster) for each row with finite coordinates, in up to three dimensions.
+    """(key, kind, cluster) for each row with finite coordinates. Beyond three of them, a range join does the work.
 
     A 'core' point has `min_points` within the radius, itself included. Its cluster is named by the least key among
     the core points chained to it. A 'border' point joins the least cluster among its core neighbours. The rest is
     'noise', with a null cluster.
     """
     if len(columns) > MAX_GRID_DIMENSIONS:
-        raise ValueError(f"The grid handles at most {MAX_GRID_DIMENSIONS} coordinates.")
+        rows = df.where(all_present(*map(finite, columns))).select(key, F.array(*columns).alias("_coordinates"))
+        return dbscan_rows(rows, key, "_coordinates", [radius], [min_points]).select(key, "kind", "cluster")
     grid = _Grid(len(columns), float(radius))
     point = grid.pack(F.col(name).cast("double") for name in columns)
     rows = df.where(all_present(*map(finite, columns))).select(key, point.alias("point"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from statloom.operators.batches import as_matrix, as_vectors
 from statloom.operators.clustering.components import connected_components, unite
 from statloom.operators.clustering.index import Pairs, build_index, range_join
-from statloom.operators.clustering.points import Points
+from statloom.operators.clustering.points import Points, collapse, label_rows
 from statloom.operators.joins import join_skewed_lookup
 from statloom.operators.tiles import Batches
 from statloom.workspace import materialize
@@ -115,3 +115,15 @@ def dbscan_vectors(
     borders = reached.groupBy("node").agg(F.min("cluster").alias("cluster"), F.lit("border").alias("kind"))
     labels = nodes.join(cores.withColumn("kind", F.lit("core")).unionByName(borders), "node", "left")
     return labels.fillna({"kind": "noise"}).select("point_id", "weight", "radius", "min_points", "kind", "cluster")
+
+
+def dbscan_rows(
+    df: DataFrame, key: str, vector: str, radii: Sequence[float], min_points: Sequence[int], slack: float = 0.0
+) -> DataFrame:
+    """(key, radius, min_points, kind, cluster): `dbscan_vectors` for the rows of a table, whose copies each count."""
+    points = collapse(df, key, vector)
+    outcomes = F.collect_list(F.struct("radius", "min_points", "kind", "cluster")).alias("outcomes")
+    labelled = dbscan_vectors(points, radii, min_points, slack).groupBy("point_id", "weight").agg(outcomes)
+    copies = label_rows(df.select(key, vector), vector, points.table).select(key, "point_id")
+    found = join_skewed_lookup(copies, materialize(labelled), ["point_id"], "weight", "inner")
+    return found.select(key, F.inline("outcomes"))

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import all_present
-from statloom.operators.clustering.metric_density import dbscan_vectors
-from statloom.operators.clustering.points import collapse, label_rows
+from statloom.operators.clustering.metric_density import dbscan_rows
 from statloom.operators.clustering.silhouette import silhouettes
-from statloom.operators.joins import join_skewed_lookup, with_group_aggregates
+from statloom.operators.joins import with_group_aggregates
 from statloom.operators.pca import is_complete_vector, principal_components, variance_table
 from statloom.sources.tables import read_table
 from statloom.workspace import materialize, small_table
@@ -56,13 +55,6 @@ def embedding_dbscan(
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """Dense groups of vectors at every radius and neighbour count; noise has cluster -1."""
-    vectors = _embeddings(spark, data_dir, dimensions).select("vec_id", "embedding")
-    points = collapse(vectors, "vec_id", "embedding")
     # The slack keeps decimal values that are exactly one radius apart neighbours in binary arithmetic.
-    labelled = dbscan_vectors(points, radii, min_points, slack=1e-9).fillna({"cluster": -1})
-    outcomes = F.collect_list(F.struct("radius", "min_points", "kind", "cluster")).alias("outcomes")
-    per_point = materialize(labelled.groupBy("point_id", "weight").agg(outcomes))
-    copies = label_rows(vectors, "embedding", points.table).select("vec_id", "point_id")
-    found = join_skewed_lookup(copies, per_point, ["point_id"], "weight", "inner")
-    found = found.select("vec_id", F.inline("outcomes"))
-    return found.selectExpr("radius", "min_points", "vec_id", "kind", "cluster as cluster_id")
+    found = dbscan_rows(_embeddings(spark, data_dir, dimensions), "vec_id", "embedding", radii, min_points, slack=1e-9)
+    return found.selectExpr("radius", "min_points", "vec_id", "kind", "coalesce(cluster, -1) as cluster_id")

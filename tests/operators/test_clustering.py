@@ -192,12 +192,12 @@ def test_components_of_long_chains_and_a_hub(spark, monkeypatch, last_task_edges
     assert list(found.min()) == list(found.min().index)
 
 
-@pytest.mark.parametrize("dimensions, radius, min_points", [(1, 0.02, 3), (2, 0.3, 5), (3, 0.6, 8)])
+@pytest.mark.parametrize("dimensions, radius, min_points", [(1, 0.02, 3), (2, 0.3, 5), (3, 0.6, 8), (5, 1.4, 6)])
 def test_dbscan_equals_its_definition(table, monkeypatch, dimensions, radius, min_points):
     monkeypatch.setattr(density, "POINTS_PER_TILE", 2)
     random = np.random.default_rng(dimensions)
     matrix = np.vstack([random.normal(size=(700, dimensions)) * 1.5, np.full((300, dimensions), -0.0)])
-    ids, columns = random.permutation(len(matrix)).tolist(), ["a", "b", "c"][:dimensions]
+    ids, columns = random.permutation(len(matrix)).tolist(), list("abcde"[:dimensions])
     odd = [(-1, *[None] * dimensions), (-2, *[np.nan] * dimensions)]
     df = table("id bigint, " + ", ".join(f"{name} double" for name in columns), *zip(ids, *matrix.T), *odd)
     found = {key: tuple(rest) for key, *rest in rows(density.dbscan(df, "id", columns, radius, min_points))}
