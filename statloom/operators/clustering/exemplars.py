@@ -197,7 +197,7 @@ def _elect(graph: Graph, n_points: int, dampings: list[float], preference: float
     votes = _settle(blocks, readers, n_points, preference, most).select("damping", ballots)
     followings = votes.groupBy("damping", "number").agg(F.sum("weight").alias("weight"))
     exemplars = followings.join(graph.table.select("number", "point_id", "vector"), "number")
-    return materialize(exemplars.select("damping", "point_id", "vector", "weight"))
+    return as_table(exemplars.select("damping", "point_id", "vector", "weight"))
 
 
 def exemplar_clusters(

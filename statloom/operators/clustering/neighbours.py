@@ -149,7 +149,7 @@ def _keep_nearest(points: DataFrame, offers: DataFrame, k: int, block: int, n_bl
 
     hosts, guests = (side.withColumn("tile", F.expr(f"number div {block}")) for side in (points, offers))
     schema = points.selectExpr("*", "array(bigint(null)) as neighbours", "array(double(null)) as squares").schema
-    return as_table(meet(hosts, guests, n_blocks, within_block, schema))
+    return meet(hosts, guests, n_blocks, within_block, schema)
 
 
 def _introductions(k: int, block: int, salt: int, members: pa.Table) -> pa.Table:
@@ -223,7 +223,7 @@ def _graph_of_one_stretch(points: Points, k: int) -> Graph:
     numbered = in_order.withColumn("number", F.monotonically_increasing_id())
     stretch = numbered.select("number", "vector", F.lit(0).alias("stretch")).groupBy("stretch")
     offers = stretch.applyInArrow(lambda rows: _nearest_in_stretch(k, rows), f"number bigint, {_LISTS}")
-    return Graph(_keep_nearest(numbered, offers, k, points.count, 1), 1.0, 0)
+    return Graph(materialize(_keep_nearest(numbered, offers, k, points.count, 1)), 1.0, 0)
 
 
 def neighbour_graph(points: Points, k: int, seed: int = 0, recall: float = RECALL) -> Graph:
@@ -249,7 +249,7 @@ def neighbour_graph(points: Points, k: int, seed: int = 0, recall: float = RECAL
         sizes = width, block, math.ceil(points.count / block)
         if rounds:
             offers = offers.union(_round_of_introductions(lists, *sizes, salt=seed + rounds))
-        lists = _keep_nearest(numbered.drop("positions"), offers, *sizes)
+        lists = as_table(_keep_nearest(numbered.drop("positions"), offers, *sizes))
         found, error = lists.join(F.broadcast(probes), "number").agg(F.avg(hits), F.std(hits) / PROBES**0.5).first()
         is_met, is_stalled = found - 2 * error >= recall, found - before < STALLED
         if is_met or is_stalled and width >= WIDEST * k:

@@ -21,7 +21,7 @@ from statloom.sources.folders import open_in_task
 from statloom.workspace import shuffle_partitions
 
 RANGE_BYTES = 2**24
-_READ_AHEAD = 2**16
+_RANGES_PER_TASK, _READ_AHEAD = 16, 2**16
 _QUOTE, _BACKSLASH, _COMMA, _BRACKET = b'"\\,['
 _RISE = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
 _IS_MARK = np.array([byte in b'[]{},"' for byte in range(256)])
@@ -109,7 +109,8 @@ def array_records(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     starts = files.selectExpr("path", f"explode(sequence(0L, length - 1, {range_bytes}L)) as start")
-    tasks = shuffle_partitions(spark)
+    n_ranges = starts.count()
+    tasks = max(1, min(n_ranges, shuffle_partitions(spark)), n_ranges // _RANGES_PER_TASK)
     ranges = starts.withColumn("stop", F.col("start") + range_bytes).repartition(tasks)
     schema = "path string, start bigint, stop bigint, flips bigint, rise bigint, rise_in_string bigint"
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
