@@ -1,13 +1,17 @@
 """Results on a few rows that were worked out by hand."""
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from statloom.operators import charts, profile, terms
+from statloom.plans.engagement.inputs import logins
+from statloom.plans.funding import exploration
 from statloom.plans.funding import queries as funding
+from statloom.plans.housing import markets, panel
 from statloom.plans.housing import queries as housing
+from statloom.plans.riders.inputs import rider_records
 from tests.support import rows, to_pandas, write_table
 
 
@@ -85,3 +89,54 @@ def test_correlation_pair_density_and_density_curve(table):
     assert list(curve.x) == [0, 1, 2] and curve.normal_cdf[1] == pytest.approx(0.5)
     assert curve.normal_density[1] == pytest.approx(1 / math.sqrt(4 * math.pi))
     assert curve.kernel_density[1] == pytest.approx(math.exp(-0.5 / width**2) / width / math.sqrt(2 * math.pi))
+
+
+def test_milestone_histograms_and_pairs(table):
+    others = [name for name in exploration.SPANS if name not in ("found_to_fund_days", "first_to_last_fund_days")]
+    spans = table("found_to_fund_days int, first_to_last_fund_days int", (-100, 7), (10, 7), (90, None), (100, 7))
+    found = exploration.span_distributions(spans.selectExpr("*", *[f"int(null) as {name}" for name in others]))
+    waits = found.where("column_a = 'found_to_fund_days' and column_b = column_a")
+    assert rows(waits, "chart", "bin_a", "low_a", "n", "pct") == [
+        ("matrix", 0, -100, 1, 25),
+        ("matrix", 5, 0, 1, 25),
+        ("matrix", 9, 80, 2, 50),
+        ("waited", 0, 10, 1, pytest.approx(100 / 3)),
+        ("waited", 8, 82, 1, pytest.approx(100 / 3)),
+        ("waited", 9, 91, 1, pytest.approx(100 / 3)),
+    ]
+    pairs = found.where("column_a != column_b")
+    assert rows(pairs, "bin_a", "low_a", "bin_b", "n") == [(5, 7, 0, 1), (5, 7, 5, 1), (5, 7, 9, 1)]
+
+
+def test_place_names_are_coded_for_the_scatter_matrix(table):
+    schema = "region_id int, city string, county_name string, state_code string, tax_rate double, price_to_rent double"
+    places = (1, "a", "C", "MN", 0.01, 10.0), (2, "B", "C", "MN", 0.02, None), (3, None, "C", "TN", 0.03, 30.0)
+    found = markets.scatter_matrix(table(schema, *places), table("region_id bigint, metro string", (1, "Twin")))
+
+    def cells(one, other):
+        return rows(found.where(f"column_a = '{one}' and column_b = '{other}'"), "bin_a", "bin_b", "n")
+
+    assert cells("city", "tax_rate") == [(0, 9, 1), (5, 5, 1), (9, 0, 1)]
+    assert cells("county_name", "metro") == [(5, 0, 2), (5, 9, 1)]
+    assert cells("price_to_rent", "state_code") == [(0, 0, 1), (9, 9, 1)]
+
+
+@pytest.mark.parametrize("file_format, layout", [("json", "[%s,\n%s]"), ("jsonl", "%s\n%s\n")])
+def test_riders_from_json(spark, tmp_path, file_format, layout):
+    first = '{"rider_id": 1, "city": "Quill\'s", "signup_date": "2014-01-25", "avg_dist": 3, "premium_user": true}'
+    (tmp_path / f"riders.{file_format}").write_text(layout % (first, '{"rider_id": 2, "city": null, "other": [1]}'))
+    riders = rider_records(spark, str(tmp_path), file_format)
+    found = rows(riders, "rider_id", "city", "signup_date", "avg_dist", "premium")
+    assert found == [(1, "Quill's", date(2014, 1, 25), 3.0, 1), (2, None, None, None, 0)]
+
+
+def test_logins_from_parallel_arrays(spark, tmp_path):
+    (tmp_path / "logins.json").write_text('{"user_id": [7, null], "time_stamp": [null, "2013-10-20 00:30:00.25"]}')
+    assert rows(logins(spark, str(tmp_path), "json")) == [(None, datetime(2013, 10, 20, 0, 30, 0, 250_000)), (7, None)]
+
+
+def test_county_figures_from_a_sheet(spark, tmp_path):
+    lines = ["Taxes,by county", "", "fip,name", '007," Él ""Big"", Minnesota", 12.50 ,n/a,-,1e3,3,', "* a footnote"]
+    (tmp_path / "MN.csv").write_text("".join(f"{line}\n" for line in lines))
+    found = panel.county_figures(panel.read_tax_sheets(spark, str(tmp_path)))
+    assert rows(found) == [("MN", "007", ' Él "Big"', 12.5, None, None, None, 3.0, None)]
