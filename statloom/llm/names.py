@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.entities import END, FAMILY, FEMALE, GIVEN_NAMES, MALE, START, TITLES, WORD, GivenNames, folded
-from statloom.workspace import fits_broadcast, materialize
+from statloom.workspace import materialize
 
 # Words that come before things and places rather than before people, in English, French, German and Spanish.
 _BEFORE_THINGS = """
@@ -85,10 +85,8 @@ def _evidence(texts: DataFrame, given_names: GivenNames) -> DataFrame:
 
 
 def _uncommon(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The stored candidates (value, uses) that the texts have less often in lower case."""
+    """The candidates (value, uses) that the texts have less often in lower case. Words are counted before the join."""
     words = texts.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_LOWER_CASE_WORD), 0)).alias("value"))
-    if fits_broadcast(candidates):
-        words = words.join(F.broadcast(candidates), "value", "left_semi")
     counted = candidates.join(words.groupBy("value").count(), "value", "left")
     return materialize(counted.where("uses > coalesce(count, 0)").drop("count"))
 
@@ -100,7 +98,7 @@ def learn_names(docs: DataFrame, given_names: GivenNames = GIVEN_NAMES) -> DataF
     """
     texts = docs.select("text")
     evidence = materialize(_evidence(texts, given_names))
-    uncommon = _uncommon(texts, materialize(evidence.groupBy("value").agg(F.sum("n").alias("uses"))))
+    uncommon = _uncommon(texts, evidence.groupBy("value").agg(F.sum("n").alias("uses")))
     partners = uncommon.selectExpr("value as partner", "true as both_uncommon")
     weight = F.when(F.col("cue") == _AGAINST, -1).when((F.col("cue") == _FOR) & F.col("both_uncommon"), 1)
     is_name = F.bool_or(F.col("cue").eqNullSafe(_VOUCHED)) | (F.sum(weight * F.col("n")) > 0)
