@@ -87,7 +87,8 @@ def _evidence(texts: DataFrame, given_names: GivenNames) -> DataFrame:
 def _uncommon(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates (value, uses) that the texts have less often in lower case. Words are counted before the join."""
     words = texts.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_LOWER_CASE_WORD), 0)).alias("value"))
-    counted = candidates.join(words.groupBy("value").count(), "value", "left")
+    as_folded = F.replace("value", F.lit("ß"), F.lit("ss")).alias("value")
+    counted = candidates.join(words.groupBy(as_folded).count(), "value", "left")
     return materialize(counted.where("uses > coalesce(count, 0)").drop("count"))
 
 

@@ -123,6 +123,7 @@ def test_names_that_no_list_holds_are_replaced_in_all_their_forms_and_documents(
         "[John] [Dearle] Announces The New Tractor.",
         "The tractor is green, the firm announces, and green is brown when the brown mud dries.",
         "Green is what Mr. [Brown] and [Emma] [Green] like. Brown is not.",
+        "Große Straße, große Straße. Eine straße ist eine straße, so große wie große es gibt.",
         "They met in Zolta Verdi, near the Quenby Orlop and Harlo University.",
     ]
     found, surrogates = rewritten(texts(*[re.sub(r"[][]", "", sentence) for sentence in sentences])), {}
