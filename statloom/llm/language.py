@@ -12,8 +12,10 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.randomness import uniform
 from statloom.llm import buffers
+from statloom.llm.paths import standings, viterbi
 from statloom.workspace import collect_at_most
 
 UNDETERMINED = "und"
@@ -183,69 +186,108 @@ def fit_languages(examples: DataFrame, max_examples: int | None = 20_000, seed:
     )
 
 
-def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
-    """The best state of every step, for `scores` (states by steps) of several sequences that lie between `bounds`.
+class _Spans(NamedTuple):
+    """Stretches of texts in one language, with their letters, those in its scripts, and every language's score."""
 
-    All sequences advance together, longest first, so the loop runs once per step of the longest and not once per word.
-    """
-    lengths = np.diff(bounds)
-    longest_first = np.argsort(-lengths, kind="stable")
-    running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)), "left")
-    steps = np.repeat(np.arange(len(running)), running)
-    by_step = bounds[longest_first][buffers.ranges(np.zeros_like(running), running)] + steps
-    lattice, at = scores.take(by_step, axis=1), buffers.offsets_of(running).tolist()
-    moves = list(zip(at, at[1:], running[1:].tolist()))
-    for before, now, count in moves:
-        previous = lattice[:, before : before + count]
-        previous -= previous.max(axis=0)
-        lattice[:, now : now + count] += np.maximum(previous, -penalty)
-
-    path, stays, column = lattice.argmax(axis=0), lattice >= -penalty, np.arange(len(by_step))
-    for before, now, count in reversed(moves):
-        later = path[now : now + count]
-        np.copyto(path[before : before + count], later, where=stays[later, column[before : before + count]])
-    states = np.empty_like(path)
-    states[by_step] = path
-    return states
-
-
-def _identify(texts: pa.Array, model: LanguageModel, script_table: np.ndarray, penalty: float) -> pa.Array:
-    words = _read_words(texts, script_table)
-    scores = model.word_scores(words).take(words.distinct, axis=1)
-    states = viterbi(scores, words.bounds, penalty)
-    owner, width = np.repeat(np.arange(len(texts)), np.diff(words.bounds)), len(model.languages)
-    letters = np.bincount(owner * width + states, words.lengths, len(texts) * width).reshape(-1, width)
-    main, total = letters.argmax(axis=1), letters.sum(axis=1)
-
-    support = buffers.sum_runs(scores * (states == main[owner]), words.bounds).astype(float)
-    odds = np.exp(support - support.max(axis=0))
-    certainty = odds[main, np.arange(len(texts))] / odds.sum(axis=0)
-    known = model.written_in[states, words.scripts[words.distinct]] & (states == main[owner])
-    share = buffers.sum_runs(words.lengths * known, words.bounds) / np.maximum(total, 1)
-
-    names = pa.array([*model.languages, UNDETERMINED])
-    edges = np.flatnonzero(np.diff(owner * width + states, prepend=-1, append=-1))
-    first, last = edges[:-1], edges[1:] - 1
-    extent = words.starts[first].astype(np.int32), (words.starts + words.lengths)[last].astype(np.int32)
-    spans = pa.StructArray.from_arrays([*extent, names.take(states[first])], ["start", "end", "lang"])
-    spans = pa.ListArray.from_arrays(np.searchsorted(first, words.bounds).astype(np.int32), spans)
-    lang = names.take(np.where(total > 0, main, width))
-    return pa.StructArray.from_arrays([lang, share * certainty, spans], ["lang", "score", "spans"])
+    owners: np.ndarray
+    states: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    letters: np.ndarray
+    known: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def of_words(cls, words: _Words, states: np.ndarray, scores: np.ndarray, model: LanguageModel) -> _Spans:
+        owners = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+        known = words.lengths * model.written_in[states, words.scripts[words.distinct]]
+        return cls(owners, states, words.starts, words.starts + words.lengths, words.lengths, known, scores).merged()
+
+    def merged(self) -> _Spans:
+        """Join the neighbours that have the same text and language."""
+        edges = np.flatnonzero(np.diff(self.owners * len(self.scores) + self.states, prepend=-1, append=-1))
+        first, last = edges[:-1], edges[1:] - 1
+        sums = (np.add.reduceat(values, first, axis=-1) for values in (self.letters, self.known, self.scores))
+        return _Spans(self.owners[first], self.states[first], self.starts[first], self.ends[last], *sums)
+
+
+@dataclass(frozen=True)
+class _Labeller:
+    """Applies a model to texts, about `chunk_bytes` of them at a time."""
+
+    model: LanguageModel
+    script_table: np.ndarray
+    penalty: float
+    chunk_bytes: int
+
+    def identify(self, texts: pa.Array) -> pa.Array:
+        sizes = buffers.byte_lengths(texts)
+        order = np.argsort(sizes)
+        short, long = np.split(order, [(sizes <= self.chunk_bytes).sum()])
+        chunks = (texts.take(short[rows]) for rows in buffers.chunks(sizes[short], self.chunk_bytes))
+        found = [self._verdicts(self._spans(chunk), len(chunk)) for chunk in chunks]
+        found += [self._verdicts(self._spans_in_pieces(texts[row].as_py()), 1) for row in long.tolist()]
+        return pa.concat_arrays(found).take(np.argsort(order))
+
+    def _read(self, texts: pa.Array) -> tuple[_Words, np.ndarray]:
+        words = _read_words(texts, self.script_table)
+        return words, self.model.word_scores(words).take(words.distinct, axis=1)
+
+    def _spans(self, texts: pa.Array) -> _Spans:
+        words, scores = self._read(texts)
+        return _Spans.of_words(words, viterbi(scores, words.bounds, self.penalty), scores, self.model)
+
+    def _cuts(self, text: str) -> Iterator[int]:
+        """Both ends of a text, and between them about one place per chunk that is not inside a word."""
+        yield 0
+        for start in range(self.chunk_bytes, len(text), self.chunk_bytes):
+            points = np.frombuffer(text[start : start + self.chunk_bytes].encode("utf-32-le"), np.uint32)
+            yield from (start + np.flatnonzero(self.script_table[points] == 0)[:1]).tolist()
+        yield len(text)
+
+    def _spans_in_pieces(self, text: str) -> _Spans:
+        """Read a long text forwards, keeping only how each piece is entered, and then backwards to trace its path."""
+        pieces, entries = list(pairwise(self._cuts(text))), [0.0]
+        for start, stop in pieces[:-1]:
+            words, scores = self._read(pa.array([text[start:stop]]))
+            lattice = standings(scores, words.bounds, self.penalty, entries[-1])
+            entries.append(lattice[:, -1:].copy() if lattice.size else entries[-1])
+        parts, following = [], None
+        for (start, stop), entry in zip(pieces[::-1], entries[::-1]):
+            words, scores = self._read(pa.array([text[start:stop]]))
+            states = viterbi(scores, words.bounds, self.penalty, entry, following)
+            parts.append(_Spans.of_words(replace(words, starts=words.starts + start), states, scores, self.model))
+            following = states[0] if len(states) else following
+        return _Spans(*(np.concatenate(field, axis=-1) for field in zip(*parts[::-1]))).merged()
+
+    def _verdicts(self, spans: _Spans, n_texts: int) -> pa.Array:
+        width, bounds = len(self.model.languages), np.searchsorted(spans.owners, np.arange(n_texts + 1))
+        letters = np.bincount(spans.owners * width + spans.states, spans.letters, n_texts * width).reshape(-1, width)
+        main, total = letters.argmax(axis=1), letters.sum(axis=1)
+
+        is_main = spans.states == main[spans.owners]
+        support = buffers.sum_runs(spans.scores * is_main, bounds).astype(float)
+        odds = np.exp(support - support.max(axis=0))
+        certainty = odds[main, np.arange(n_texts)] / odds.sum(axis=0)
+        share = buffers.sum_runs(spans.known * is_main, bounds) / np.maximum(total, 1)
+
+        names = pa.array([*self.model.languages, UNDETERMINED])
+        extent = spans.starts.astype(np.int32), spans.ends.astype(np.int32)
+        listed = pa.StructArray.from_arrays([*extent, names.take(spans.states)], ["start", "end", "lang"])
+        listed = pa.ListArray.from_arrays(bounds.astype(np.int32), listed)
+        lang = names.take(np.where(total > 0, main, width))
+        return pa.StructArray.from_arrays([lang, share * certainty, listed], ["lang", "score", "spans"])
 
 
 def language_of(text: Column | str, model: LanguageModel, switch_penalty: float = 12.0) -> Column:
     """A struct with the fields that `identify_languages` describes."""
     if not model.languages:
         return F.from_json(F.lit(f'{{"lang": "{UNDETERMINED}", "score": 0, "spans": []}}'), IDENTIFIED)
-    identify = partial(_identify, model=model, script_table=_script_table(), penalty=switch_penalty)
-    chunk_bytes = buffers.CHUNK_BYTES // -(-len(model.languages) // 32)
+    labeller = _Labeller(model, _script_table(), switch_penalty, buffers.CHUNK_BYTES // -(-len(model.languages) // 32))
 
     @F.arrow_udf(IDENTIFIED)
     def label_spans(texts: pa.Array) -> pa.Array:
-        sizes = buffers.byte_lengths(texts)
-        order = np.argsort(sizes)
-        found = [identify(texts.take(order[rows])) for rows in buffers.chunks(sizes[order], chunk_bytes)]
-        return pa.concat_arrays(found).take(np.argsort(order))
+        return labeller.identify(texts)
 
     # The mark stops the optimiser from copying the call into filters, which would run it twice.
     return label_spans.asNondeterministic()(F.make_valid_utf8(text))
@@ -260,7 +302,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     A null text, or one without a letter, is "und" with score 0 and no spans, as is every text if no language was
     learned. Ties go to the language with more training rows, and so does, with score 0, a text in scripts that no
     language uses. Repeated rows are each returned, other columns are ignored, and an empty table gives no rows. A long
-    text is labelled whole, which takes about 3 seconds and 40 MB of memory per megabyte.
+    text is read twice, in pieces of about a megabyte that are cut between words, and gets the spans that it would get
+    in one piece. Beyond the text itself, memory grows only with its spans and its longest word.
     """
     return docs.select("doc_id", language_of("text", model, switch_penalty).alias("found")).select("doc_id", "found.*")
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from statloom.llm import language
+from statloom.llm import language, paths
 from statloom.workspace import small_table
 from tests.llm.corpus import prose
 from tests.support import rows
@@ -23,11 +23,13 @@ def model(spark):
     return language.fit_languages(small_table(spark, examples, "doc_id bigint, text string, lang string"))
 
 
-def test_viterbi_finds_the_best_of_all_paths():
+@pytest.mark.parametrize("segment_steps", [1, 4, paths.SEGMENT_STEPS])
+def test_viterbi_finds_the_best_of_all_paths(monkeypatch, segment_steps):
+    monkeypatch.setattr(paths, "SEGMENT_STEPS", segment_steps)
     bounds = np.array([0, 0, 6, 7, 11, 11, 17])
     for seed in range(30):
         scores = np.random.default_rng(seed).normal(0, 2, (3, bounds[-1]))
-        found = language.viterbi(scores, bounds, 1.5)
+        found = paths.viterbi(scores, bounds, 1.5)
         for start, end in pairwise(bounds):
             totals = {
                 path: scores[list(path), range(start, end)].sum() - 1.5 * np.count_nonzero(np.diff(path))
@@ -36,6 +38,34 @@ def test_viterbi_finds_the_best_of_all_paths():
             assert tuple(found[start:end]) == max(totals, key=totals.get)
 
 
+def test_a_small_early_lead_decides_a_path_many_segments_later():
+    scores = np.zeros((3, 10 * paths.SEGMENT_STEPS))
+    scores[:, 0], scores[:, -1] = [-1.0, -1.0, 0.0], [-0.5, 0.0, -0.5]
+    assert set(paths.viterbi(scores, np.array([0, scores.shape[1]]), 12.0)) == {2}
+
+
+@pytest.mark.parametrize("chunk_bytes", [7, 100, 1500])
+def test_a_text_read_in_pieces_gets_the_spans_of_the_whole(model, chunk_bytes):
+    random = np.random.default_rng(0)
+    alphabets = [*LETTERS.values(), "klm", "漢字", "12😀"]
+    mixed = " ".join(prose(n, int(random.integers(1, 12)), alphabets[random.integers(6)]) for n in range(120))
+    texts = pa.array([mixed, None, "", "." * 2000, "ma" * 1000, f"{' ' * 300}{mixed[:500].upper()}{' ' * 300}"])
+    whole, pieces = (
+        language._Labeller(model, language._script_table(), 12.0, size).identify(texts).to_pylist()
+        for size in (2**20, chunk_bytes)
+    )
+    assert len(whole[0]["spans"]) > 20
+    assert pieces == [{**found, "score": pytest.approx(found["score"], abs=1e-4)} for found in whole]
+
+
+def test_a_text_of_many_megabytes_keeps_the_passage_in_its_middle(texts, model):
+    half, passage = " ".join([prose(50, 2000, LETTERS["one"])] * 200), prose(51, 20, LETTERS["east"])
+    found = language.identify_languages(texts(f"{half} {passage} {half}"), model).first()
+    end = len(half) + 1 + len(passage)
+    expected = [(0, len(half), "one"), (len(half) + 1, end, "east"), (end + 1, end + 1 + len(half), "one")]
+    assert len(half) > 2**20 and [tuple(span) for span in found.spans] == expected
+
+
 def grams(word):
     """The last one to four letters up to every place of a word, its end included."""
     return [(size, f"   {word} "[end - size : end]) for end in range(4, len(word) + 5) for size in range(1, 5)]
