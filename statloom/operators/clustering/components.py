@@ -54,7 +54,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         found = both_ways.hint("rebalance", "node").mapInPandas(partial(_contract, len(levels)), schema)
         claims = materialize(found.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
         levels.append(claims.selectExpr("node", "roots[0] as root"))
-        edges = claims.selectExpr("roots[0] as node", "explode(slice(roots, 2, size(roots))) as root")
+        disputes = claims.selectExpr("roots[0] as node", "explode(slice(roots, 2, size(roots))) as root")
+        # Two roots that share many nodes need only one edge.
+        edges = materialize(disputes.distinct())
     roots = edges.coalesce(1).mapInPandas(partial(_contract, len(levels)), schema)
     for level in reversed(levels):
         parts = level.groupBy("root").agg(F.count("*").alias("n"), F.min("node").alias("least"))

@@ -69,7 +69,8 @@ def _links(radii: Sequence[float], min_points: Sequence[int], hosts: pa.RecordBa
             is_first = np.diff(own[both], prepend=-1) > 0
             anchors = other[both][is_first][is_first.cumsum() - 1]
             roots[setting] = unite(roots[setting], np.column_stack([anchors, other[both]]))
-            links.append((guest[both][is_first], host[both][is_first], True))
+            # Visitors link to a root, not to the host they met, so a cluster's links form a few stars, not a mesh.
+            links.append((guest[both][is_first], host_nodes[setting, roots[setting][anchors[is_first]]], True))
             links += [(guest[led], host[led], False), (host[leading], guest[leading], False)]
         yield batch_of(links)
     yield batch_of([(nodes[core], nodes[root[core]], True) for nodes, core, root in zip(host_nodes, host_cores, roots)])
