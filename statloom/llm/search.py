@@ -20,6 +20,8 @@ from statloom.functions.columns import as_column, finite
 from statloom.llm import buffers
 
 POSTINGS_PER_TASK = 2**20
+# Queries are not inverted, so a task can hold more of them, and each further block costs a copy of the corpus.
+QUERY_TERMS_PER_TASK = 2**22
 # A term that more than this share of a shard holds is kept as a dense column, which is added without any indexing.
 _DENSE_SHARE = 0.25
 
@@ -118,6 +120,7 @@ def exact_top_k(
     k: int = 5,
     exclude_self: bool = False,
     postings_per_task: int = POSTINGS_PER_TASK,
+    query_terms_per_task: int = QUERY_TERMS_PER_TASK,
 ) -> DataFrame:
     """(query_id, rank, id, score): each query's k corpus rows of highest inner product, or all if there are fewer.
 
@@ -127,11 +130,12 @@ def exact_top_k(
 
     Rows with a null anywhere, or with unequal numbers of terms and weights, take no part. A term repeated in a row adds
     up. Of rows with one id, one takes part, chosen by its content. If either table is empty, so is the result.
+    `postings_per_task` and `query_terms_per_task` bound a shard and a block, and change no result.
     """
     queries, corpus = _well_formed(queries), _well_formed(corpus)
     blocks, shards = (
-        max(1, math.ceil((side.agg(F.sum(F.size("terms") + 1)).first()[0] or 0) / postings_per_task))
-        for side in (queries, corpus)
+        max(1, math.ceil((side.agg(F.sum(F.size("terms") + 1)).first()[0] or 0) / bound))
+        for side, bound in ((queries, query_terms_per_task), (corpus, postings_per_task))
     )
     shards = max(shards, corpus.sparkSession.sparkContext.defaultParallelism // blocks)
 

@@ -22,15 +22,15 @@ def brute_force(queries, corpus, k):
     return found
 
 
-@pytest.mark.parametrize("postings_per_task", [100, 10**6])
-def test_the_search_equals_brute_force_however_it_is_cut(table, postings_per_task):
+@pytest.mark.parametrize("bounds", [(100, 100), (100, 10**6), (10**6, 10**6)])
+def test_the_search_equals_brute_force_however_it_is_cut(table, bounds):
     draw = random.Random(0)
     corpus = []
     for number in range(200):
         size = draw.randint(0, 8)
         corpus.append((number, draw.choices(range(30), range(30), k=size), draw.choices(range(-2, 3), k=size)))
     corpus += [(200 + n, [29, 28], [2, 2]) for n in range(100)]
-    found = search.exact_top_k(table(SPARSE, *corpus[::7]), table(SPARSE, *corpus), 5, True, postings_per_task)
+    found = search.exact_top_k(table(SPARSE, *corpus[::7]), table(SPARSE, *corpus), 5, True, *bounds)
     assert rows(found) == brute_force(corpus[::7], corpus, 5)
 
 
