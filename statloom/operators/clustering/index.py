@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ SAMPLE_PER_CELL = 16
 # Cells times dimensions. It keeps the sample within 32 MiB and the index within 17, whatever the number of points.
 MAX_CELL_COORDINATES = 2**18
 QUERIES_PER_LANE = 2**16
-_LEAST_SAMPLE, _PAIRS_PER_CHUNK = 4096, 2**18
+_LEAST_SAMPLE, _PAIRS_PER_CHUNK, _PAIRS_PER_SCREEN, _NUMBERS_PER_CHECK = 4096, 2**18, 2**21, 2**16
 # Bounds are loosened by this share, which is far more than rounding can move them.
 _ROUNDING = 1e-12
 
@@ -314,6 +315,46 @@ def _border_copies(cells: Cells, radius: float, hubs: np.ndarray, batches: Batch
             yield batch.take(rows[some]).append_column("tile", pa.array(blocks[some]))
 
 
+def _screen(hosts: np.ndarray, radius: float) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for guests, by one product in single precision, whose pairs include all that are within the radius.
+
+    It returns their flat positions among guests by hosts. The product is half of radius ** 2 - distance ** 2, raised by
+    twice what rounding can take from it.
+    """
+    origin = np.median(hosts, axis=0)
+    unit = max(math.sqrt(_lengths(hosts - origin).max()), radius, np.finfo(float).tiny)
+    margin = 2 * (hosts.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    # The last term covers products that are too small for single precision.
+    reach = (1 + margin) * (radius / unit if radius < unit else 1) ** 2 + 1e-30
+    seated = (hosts - origin) / unit
+    right = np.vstack([seated.T, (margin - 1) * _lengths(seated) / 2, np.ones(len(seated))], dtype=np.float32)
+
+    def passing(guests: np.ndarray) -> np.ndarray:
+        # Nothing beyond two units is in range of a host, so clipping only keeps the product finite.
+        offsets = np.clip(guests - origin, -3 * unit, 3 * unit) / unit
+        left = np.column_stack([offsets, np.ones(len(offsets)), (reach + (margin - 1) * _lengths(offsets)) / 2])
+        return np.flatnonzero(left.astype(np.float32) @ right >= 0)
+
+    return passing
+
+
+def _pairs_in_range(hosts: pa.RecordBatch, guests: Batches, radius: float) -> Pairs:
+    """Screen the guests, and measure exactly what passes. A batch is cut only where its pairs become many."""
+    points = as_matrix(hosts["vector"])
+    passing, step = _screen(points, radius), max(1, _PAIRS_PER_SCREEN // len(points))
+    for batch in guests:
+        vectors, first, found = as_matrix(batch["vector"]), 0, []
+        for start, stop in pairwise([*range(0, len(vectors), step), len(vectors)]):
+            found.append(start * len(points) + passing(vectors[start:stop]))
+            if stop == len(vectors) or sum(map(len, found)) >= _PAIRS_PER_CHUNK:
+                pairs = np.stack(np.divmod(np.concatenate(found), len(points)))
+                parts = np.array_split(pairs, 1 + pairs.shape[1] * points.shape[1] // _NUMBERS_PER_CHECK, axis=1)
+                squares = np.concatenate([_lengths(vectors[own] - points[other]) for own, other in parts])
+                near = np.sqrt(squares) <= radius
+                yield batch[first:stop], pairs[0, near] - first, pairs[1, near], squares[near]
+                first, found = stop, []
+
+
 def range_join(
     index: Index, radius: float, work: Callable[[pa.RecordBatch, Pairs], Batches], schema: str, hubs: np.ndarray
 ) -> DataFrame:
@@ -323,15 +364,10 @@ def range_join(
     `hubs` are known to be neighbours, and meet only in that block.
     """
 
-    def pairs_in_range(hosts: pa.RecordBatch, guests: Batches) -> Pairs:
-        points = as_matrix(hosts["vector"])
-        for chunk, vectors, rough, error in _chunks(guests, points):
-            own, other = np.divmod(np.flatnonzero(rough <= radius**2 * (1 + _ROUNDING) + error), len(points))
-            squares = _lengths(vectors[own] - points[other])
-            near = np.sqrt(squares) <= radius
-            yield chunk, own[near], other[near], squares[near]
+    def within_block(own: pa.RecordBatch, others: Batches) -> Batches:
+        return work(own, _pairs_in_range(own, others, radius))
 
     hosts = guests = index.table.withColumn("tile", F.col("home"))
     if index.cells:
         guests = index.table.mapInArrow(partial(_border_copies, index.cells, radius, hubs), hosts.schema)
-    return meet(hosts, guests, index.n_blocks, lambda own, others: work(own, pairs_in_range(own, others)), schema)
+    return meet(hosts, guests, index.n_blocks, within_block, schema)

@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from statloom.operators.batches import as_vectors
 from statloom.operators.clustering import index as ball_index
 from statloom.operators.clustering.index import build_index, nearest_points
 from statloom.operators.clustering.metric_density import dbscan_vectors
@@ -48,6 +50,21 @@ def test_crowded_cells_and_crowds_of_queries_are_split(spark, monkeypatch):
     assert list(found.neighbour) == list(np.linalg.norm(queries[:, None] - matrix, axis=2).argmin(axis=1))
 
 
+@pytest.mark.parametrize("scale, shift", [(1.0, 0.0), (1e-40, 0.0), (1e40, 0.0), (0.1, 1e9)])
+@pytest.mark.parametrize("radius", [0.0, 3.0, np.inf])
+def test_the_screen_loses_no_pair_on_the_very_radius(monkeypatch, scale, shift, radius):
+    monkeypatch.setattr(ball_index, "_PAIRS_PER_SCREEN", 2000)
+    monkeypatch.setattr(ball_index, "_PAIRS_PER_CHUNK", 1500)
+    grid = np.random.default_rng(0).integers(0, 3, (250, 9)).astype(float)
+    grid[0], grid[-1] = 1e6, -1e60
+    matrix = grid * scale + shift
+    guests = pa.record_batch({"id": np.arange(len(matrix)), "vector": as_vectors(matrix)})
+    chunks = ball_index._pairs_in_range(guests[:150], iter([guests[:100], guests[100:]]), radius * scale)
+    found = [pair for batch, own, other, _ in chunks for pair in zip(batch["id"].to_numpy()[own], other)]
+    distances = np.sqrt(np.square(matrix[:, None] - matrix[:150]).sum(axis=2))
+    assert found == list(zip(*np.nonzero(distances <= radius * scale)))
+
+
 def clumps(dimensions):
     """Loose groups, a long chain and strays. A third of the rows are near copies of one point, some of them equal."""
     random = np.random.default_rng(dimensions)
