@@ -2,8 +2,8 @@
 
 Sequences are cut into segments that all advance together, each from a guess of how it is entered. A state that falls a
 whole penalty behind forgets its past, so a wrong guess rarely shows at a segment's end. Segments are run again from
-their predecessors' ends until no entry changes, which gives exactly the sequential result, mostly in two rounds (Maleki,
-Musuvathi and Mytkowicz, 2014).
+their predecessors' ends until no entry changes, which gives exactly the sequential result, mostly in two rounds
+(Maleki, Musuvathi and Mytkowicz, 2014).
 """
 
 from __future__ import annotations
