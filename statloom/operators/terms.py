@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import quoted, tokens
-from statloom.operators.joins import as_lookup, join_skewed_lookup, total
+from statloom.operators.joins import join_skewed_lookup, total
 from statloom.operators.ordered import number_rows
 from statloom.workspace import materialize
 
@@ -60,12 +60,8 @@ def tfidf(documents: DataFrame, key: str, text: str, stop_words: Sequence[str] =
     # Most terms occur in a single document and need no looking up.
     shared = materialize(frequencies.where(F.col("df") > 1))
     raw = F.col("n") * (F.log((n_documents + 1) / (F.col("df") + 1)) + 1)
-
-    def weighted(rows: DataFrame) -> DataFrame:
-        counts = term_counts(rows).where(F.col("term").isNotNull() & ~F.col("term").isin(*stop_words))
-        return join_skewed_lookup(counts, shared, ["term"], "df", "left").fillna(1, ["df"]).withColumn("raw", raw)
-
-    # The squares are summed before the shuffle, so one row per document moves instead of one per term.
-    lengths = weighted(bags).groupBy(key).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("length"))
-    scaled = weighted(bags.join(as_lookup(lengths), key))
-    return scaled.selectExpr(quoted(key), "term", "n as tf", "df", "raw / length as weight")
+    counts = term_counts(bags).where(F.col("term").isNotNull() & ~F.col("term").isin(*stop_words))
+    weighted = join_skewed_lookup(counts, shared, ["term"], "df", "left").fillna(1, ["df"]).withColumn("raw", raw)
+    # The window holds the distinct terms of one document.
+    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(quoted(key))))
+    return weighted.select(quoted(key), "term", F.col("n").alias("tf"), "df", (F.col("raw") / length).alias("weight"))
