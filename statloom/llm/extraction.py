@@ -32,7 +32,9 @@ MENU_LINK_SHARE = 0.75
 # What a container inherits from its children, and what it gains by being an article or by following the headline.
 _INHERITED, _ARTICLE_BONUS, _HEADLINE_BONUS = 0.6, 4, 4
 _DIGITS = re.compile(r"\d+")
-_NAMED_AS_CONTENT = re.compile("(?!.*(?:comment|related)).*(?:article|content|entry|post|story)", re.IGNORECASE)
+_NAMED_AS_CONTENT = re.compile(
+    "(?!.*(?:comment|kommentare|comentarios|related)).*(?:article|content|entry|post|story)", re.IGNORECASE
+)
 _ARTICLE = "struct<text: string, path: string, by_consensus: boolean>"
 
 

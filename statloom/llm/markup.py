@@ -22,13 +22,16 @@ _FURNITURE = frozenset("aside dialog fieldset footer form header menu nav".split
 # The elements that a start tag closes if they are still open.
 _CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _CLOSES |= {"tr": ("td", "th", "tr")}
-# Words in a class, id or role that mark the furniture around an article.
+# Words in a class, id or role that mark the furniture around an article: English, then German, French and Spanish.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
     commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus
     foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination
     popup promo recommended related replies reply respond search share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    sponsored subscribe toolbar topbar widget
+    fusszeile kommentare kopfzeile seitenleiste werbung
+    commentaires entete partage publicite
+    cabecera comentarios compartir publicidad""".split()
 )
 
 _TOKEN = re.compile(

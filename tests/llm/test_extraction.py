@@ -61,6 +61,13 @@ def test_a_host_outvotes_the_page_whose_comments_outweigh_its_article(table, mon
     assert texts_of(pages.where("page_id = 0"), winners=winning_paths(pages)) == {0: "Short."}
 
 
+def test_furniture_is_known_by_german_french_and_spanish_names_too(table):
+    names = [("werbung", "post-kommentare"), ("publicite", "post-commentaires"), ("publicidad", "post-comentarios")]
+    layouts = [f"<article><div class={ad}>Buy</div>{{body}}<div class={talk}>{{other}}</div>" for ad, talk in names]
+    made = [(n, f"http://h{n}.example", page(one, n, ["the text"], prose(n, 80))) for n, one in enumerate(layouts)]
+    assert texts_of(table(PAGES, *made)) == dict.fromkeys(range(3), "the text")
+
+
 def test_a_rarer_template_keeps_its_own_winner(table):
     layouts = ["{body}"] * 5 + ['<div class="k">{body}</div>{other}'] * 2
     pages = table(PAGES, *[(n, "http://h.example", page(one, n, ["the text"], "x")) for n, one in enumerate(layouts)])
