@@ -1,8 +1,8 @@
 """Spectral clustering of the neighbour graph, whose edges weigh by Gaussian similarity.
 
-The leading eigenvectors of the normalised graph come from power iteration on a block of vectors. Each step is a join
-of the vectors with the edges and a sum per point. Shifting the steps by the roots of a Chebyshev polynomial suppresses
-the unwanted eigenvalues in few of them (Zhou, Saad, Tiago and Chelikowsky, 2006).
+The leading eigenvectors of the normalised graph come from power iteration on a block of vectors. Each step is one
+shuffle; see `products`. Shifting the steps by the roots of a Chebyshev polynomial suppresses the unwanted eigenvalues
+in few of them (Zhou, Saad, Tiago and Chelikowsky, 2006).
 """
 
 from __future__ import annotations
@@ -20,13 +20,16 @@ from statloom.operators.batches import as_matrix, map_vectors, sum_batches
 from statloom.operators.clustering.kmeans import kmeans
 from statloom.operators.clustering.neighbours import Graph, neighbour_graph
 from statloom.operators.clustering.points import Points
+from statloom.operators.clustering.products import TiledGraph
 from statloom.operators.joins import as_lookup, join_skewed_lookup, total
-from statloom.workspace import materialize
+from statloom.workspace import as_table, materialize
 
 NEIGHBOURS = 30
 REGULARISATION = 0.01
 MAX_CYCLES = 30
 _STEPS_PER_CYCLE = 8
+# Eigenvalues from -1 to at least here are suppressed. A lower limit would let the first vector drown the others.
+_LEAST_UNWANTED = 0.2
 _RESIDUAL = 1e-3
 _TINY = 1e-150
 
@@ -37,7 +40,7 @@ def _directions(vectors: np.ndarray, k: int) -> np.ndarray:
 
 
 def _normalised_graph(graph: Graph, gamma: float) -> DataFrame:
-    """(number, neighbour, factor) in both directions, and for each point an edge to itself with a null factor."""
+    """(number, neighbour, factor) in both directions: the affinity over the root of both ends' degrees."""
     weights = graph.table.select("number", "weight")
     weighed = graph.edges().join(as_lookup(weights.toDF("neighbour", "neighbour_weight")), "neighbour")
     affinity = (F.exp(-gamma * F.col("square")) * F.expr("double(weight) * neighbour_weight")).alias("affinity")
@@ -51,55 +54,53 @@ def _normalised_graph(graph: Graph, gamma: float) -> DataFrame:
     for end in ("number", "neighbour"):
         edges = join_skewed_lookup(edges, degrees.withColumnRenamed("number", end), [end], "n", "inner")
         edges = edges.selectExpr("number", "neighbour", "affinity / sqrt(degree) as affinity")
-    return as_lookup(edges.toDF("number", "neighbour", "factor").union(weights.selectExpr("number", "number", "null")))
+    return edges.toDF("number", "neighbour", "factor")
 
 
-def _step(graph: DataFrame, block: DataFrame, shift: float) -> DataFrame:
-    """Multiply a block of vectors, one column each, by the graph less `shift` on its diagonal."""
-    sums = ", ".join(f"sum(factor * {name}) as {name}" for name in block.columns[1:])
-    shifted = graph.join(block, "number").fillna(-float(shift), ["factor"])
-    return shifted.groupBy("neighbour").agg(F.expr(f"struct({sums}) as x")).selectExpr("neighbour as number", "x.*")
+def _best_rotation(pairs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The combinations of some vectors that come closest to eigenvectors, their values and their residuals.
 
-
-def _best_rotation(graph: DataFrame, block: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The combinations of the block's vectors that come closest to eigenvectors, their values and their residuals."""
-    width, packed = len(block.columns) - 1, F.array(*block.columns[1:])
-    pairs = block.select("number", packed.alias("x")).join(
-        _step(graph, block, 0).select("number", packed.alias("y")), "number"
-    )
+    Each point's `vector` in `pairs` holds its entries in their products with the graph, and then in themselves.
+    """
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
-        both = as_matrix(batch["both"])
+        both = as_matrix(batch["vector"])
         return both.T @ both
 
-    sums = sum_batches(pairs.select(F.concat("x", "y").alias("both")), products).reshape(2 * width, -1)
-    sizes, axes = np.linalg.eigh(sums[:width, :width])
+    sums = sum_batches(pairs.select("vector"), products).reshape(2 * width, -1)
+    sizes, axes = np.linalg.eigh(sums[width:, width:])
     independent = sizes > 1e-12 * sizes[-1]
     basis = axes[:, independent] / np.sqrt(sizes[independent])
-    values, vectors = np.linalg.eigh(basis.T @ sums[:width, width:] @ basis)
+    values, vectors = np.linalg.eigh(basis.T @ sums[width:, :width] @ basis)
     values, rotation = values[::-1], basis @ vectors[:, ::-1]
-    residuals = np.sqrt(np.abs((rotation * (sums[width:, width:] @ rotation)).sum(axis=0) - values**2))
+    residuals = np.sqrt(np.abs((rotation * (sums[:width, :width] @ rotation)).sum(axis=0) - values**2))
     return np.pad(rotation, [(0, 0), (0, width - len(values))]), values, residuals
 
 
-def _eigenvectors(points: DataFrame, graph: DataFrame, count: int, seed: int) -> DataFrame:
-    """(number, vector): each point's entries in the leading eigenvectors, of which `count` are accurate."""
-    names = [f"x{column}" for column in range(2 * count)]
-    draws = [(uniform("point_id", seed=seed, purpose=f"eigenvector {name}") - 0.5).alias(name) for name in names]
-    block = points.select("number", *draws)
+def _shifts(unwanted: float) -> list[float]:
+    """The roots of the polynomial that stays smallest from -1 to `unwanted`."""
+    return ((np.polynomial.chebyshev.chebpts1(_STEPS_PER_CYCLE) + 1) * (unwanted + 1) / 2 - 1).tolist()
+
+
+def leading_eigenvectors(graph: TiledGraph, count: int, seed: int = 0) -> DataFrame:
+    """(number, vector): each point's entries in the leading eigenvectors, of which the first `count` are accurate.
+
+    The graph must be symmetric, with eigenvalues from -1 to 1. A warning says if the vectors do not settle.
+    """
+    width, shifts = 2 * count, _shifts(_LEAST_UNWANTED)
+    draws = [uniform("id", seed=seed, purpose=f"eigenvector {column}") - 0.5 for column in range(width)]
+    block = graph.edges.sparkSession.range(graph.n_points).select("id", F.array(*draws)).toDF("number", "vector")
     for _ in range(MAX_CYCLES):
-        rotation, values, residuals = _best_rotation(graph, block)
-        rotated = block.select("number", map_vectors(F.array(*names), rotation.__rmatmul__).alias("vector"))
+        pairs = materialize(graph.multiplied(block, shifts))
+        rotation, values, residuals = _best_rotation(pairs, width)
         if residuals[:count].max() < _RESIDUAL:
-            return rotated
-        # Eigenvalues from -1 to here are suppressed. A lower limit would let the first vector drown the others.
-        unwanted = max(min(values[-1], values[:count][-1] - 0.01), 0.2)
-        block = rotated.selectExpr("number", *[f"vector[{column}] as {name}" for column, name in enumerate(names)])
-        for root in np.polynomial.chebyshev.chebpts1(_STEPS_PER_CYCLE):
-            block = _step(graph, block, (root + 1) * (unwanted + 1) / 2 - 1)
-        block = materialize(block)
-    warnings.warn(f"The eigenvectors had not settled after {MAX_CYCLES * _STEPS_PER_CYCLE} steps.", stacklevel=3)
-    return rotated
+            break
+        first, *shifts = _shifts(max(min(values[-1], values[:count][-1] - 0.01), _LEAST_UNWANTED))
+        # The product that measured the residuals is also the first step of the next cycle.
+        block = pairs.withColumn("vector", map_vectors("vector", np.vstack([rotation, -first * rotation]).__rmatmul__))
+    else:
+        warnings.warn(f"The eigenvectors had not settled after {MAX_CYCLES * _STEPS_PER_CYCLE} steps.", stacklevel=3)
+    return pairs.withColumn("vector", map_vectors(F.slice("vector", width + 1, width), rotation.__rmatmul__))
 
 
 def spectral(
@@ -118,8 +119,8 @@ def spectral(
     if max(ks, default=1) == 1:
         return kmeans(points, ks, seed=seed)
     graph = graph.narrowed(neighbours) if graph else neighbour_graph(points, neighbours, seed)
-    coordinates = _eigenvectors(graph.table, _normalised_graph(graph, gamma), max(*ks, 10), seed)
+    coordinates = leading_eigenvectors(TiledGraph.of(_normalised_graph(graph, gamma), points.count), max(*ks, 10), seed)
     originals = graph.table.selectExpr("number", "point_id", "vector as original", "weight")
-    embedded = materialize(originals.join(coordinates, "number").drop("number"))
+    embedded = as_table(originals.join(coordinates, "number").drop("number"))
     labelled = kmeans(Points(embedded, points.count), ks, seed=seed, view=_directions)
     return labelled.drop("vector").withColumnRenamed("original", "vector")
