@@ -68,8 +68,8 @@ def _nodes_and_links(forest: Forest) -> tuple[DataFrame, DataFrame]:
 
 def _arrived(forest: int, rows: pa.RecordBatch, arrivals: Iterator[Arrival]) -> Batches:
     """How many of the rows end at or pass through each node."""
-    for number, lot, grove, ends in arrivals:
-        reached, splits = np.bincount(ends.ravel(), minlength=len(grove)), grove.splits
+    for number, lot, grove, ends, _ in arrivals:
+        reached, splits = np.bincount(np.concatenate(ends), minlength=len(grove)), grove.splits
         below = reached[grove.n_entries :].reshape(-1, 2)
         for depth in np.unique(grove.depth[splits])[::-1]:
             level = grove.depth[splits] == depth
