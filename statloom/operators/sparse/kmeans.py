@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.clustering.kmeans import MAX_PASSES, SETTLED_SHARE, kmeans
 from statloom.operators.clustering.points import collapse, label_rows
-from statloom.operators.sparse.matrix import Probe, SparseIndicators, sum_slabs
+from statloom.operators.sparse.matrix import Probe, Slabs, SparseIndicators, sum_slabs
 from statloom.operators.sparse.pca import SparseComponents
 from statloom.workspace import materialize
 
@@ -37,7 +37,7 @@ class SparseClusters:
     matrix: SparseIndicators
     sizes: np.ndarray
     inertia: float
-    slabs: DataFrame
+    slabs: Slabs
 
     def members(self) -> DataFrame:
         """The entities, each with its `cluster`."""
@@ -69,7 +69,7 @@ def _moves(k: int, nearest: Probe, vectors: np.ndarray) -> np.ndarray:
     return np.append((clusters != vectors[0]).sum(), np.bincount(clusters, minlength=k)).astype(float)
 
 
-def _relabelled(matrix: SparseIndicators, slabs: DataFrame, k: int, clusters: Probe) -> DataFrame:
+def _relabelled(matrix: SparseIndicators, slabs: Slabs, k: int, clusters: Probe) -> Slabs:
     """Slabs of each entity's new cluster, followed by its overlap with the sum of every new cluster."""
     return matrix.step(slabs, lambda old: _members(k, clusters(old)), lambda old, new: np.vstack([clusters(old), new]))
 
@@ -82,15 +82,15 @@ def sparse_kmeans(components: SparseComponents, k: int, seed: int = 0) -> Sparse
     start = label_rows(placed, "values", kmeans(points, [k], seed=seed))
     slabs = matrix.slabs(start.select("number", F.array("cluster").alias("values")))
     if not k:
-        return SparseClusters(matrix, np.zeros(0), 0.0, slabs)
-    slabs = _relabelled(matrix, slabs, k, np.asarray)
+        return SparseClusters(matrix, np.zeros(0), 0.0, slabs.stored())
+    nearest = np.asarray
     for _ in range(MAX_PASSES):
+        slabs = _relabelled(matrix, slabs, k, nearest)
         sizes, squares = sum_slabs(slabs, partial(_sizes_and_squares, k)).reshape(2, k)
-        found = SparseClusters(matrix, sizes, matrix.n_ones - (squares / sizes).sum(), slabs)
         nearest = partial(_nearest, sizes, squares)
         moved, *next_sizes = sum_slabs(slabs, partial(_moves, k, nearest))
         if moved <= SETTLED_SHARE * matrix.n_entities or not all(next_sizes):
-            return found
-        slabs = _relabelled(matrix, slabs, k, nearest)
-    warnings.warn(f"k-means had not settled after {MAX_PASSES} passes.", stacklevel=2)
-    return found
+            break
+    else:
+        warnings.warn(f"k-means had not settled after {MAX_PASSES} passes.", stacklevel=2)
+    return SparseClusters(matrix, sizes, matrix.n_ones - (squares / sizes).sum(), slabs.stored())

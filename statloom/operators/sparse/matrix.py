@@ -1,58 +1,69 @@
 """A sparse entity-by-item 0/1 matrix A in square tiles, and its products with blocks of vectors.
 
-Vectors over the entities are kept as slabs: a table with one row per block of entities, which holds their part of all
-the vectors. A product meets each slab with its tiles, and every tile sends on sums for only the places that it touches.
-An item that everyone takes is thus summed per tile before any shuffle, and an entity with very many is cut into tiles.
+Vectors over the entities are kept as slabs: a record per block of entities, which holds their part of all the vectors.
+The tiles are dealt to the tasks of `bands` once, and a product moves only the vectors it multiplies and their sums.
+An item that everyone takes is summed per band before any shuffle, and an entity with very many is cut into tiles.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import all_present
-from statloom.operators.batches import as_row, as_vectors, each_row, sum_batches
+from statloom.operators.batches import as_row, as_vectors, each_row
 from statloom.operators.joins import join_skewed_lookup
 from statloom.operators.ordered import number_rows
-from statloom.operators.tiles import Batches, meet
+from statloom.operators.sparse.bands import Address, Bands, Records, as_strips, dealt, kept
+from statloom.operators.tiles import Batches
 from statloom.workspace import materialize, side_by_side
 
 TILE_SIDE = 4096
-_SLABS = "block bigint, size bigint, values array<double>"
-_PARTS = "tile bigint, source bigint, places array<bigint>, values binary"
+STEPS_PER_CHECKPOINT = 8
+_SLABS = "block bigint, size bigint, values binary"
+_STRIPS = "band bigint, target bigint, first bigint, blocks binary, sizes binary, cells binary"
 
 Probe = Callable[[np.ndarray], np.ndarray]
 """Some vectors, a line each, made from those of a slab."""
 
 
-def _vectors(slab: pa.StructScalar) -> np.ndarray:
-    return slab["values"].values.to_numpy().reshape(-1, slab["size"].as_py())
+@dataclass(frozen=True)
+class Slabs:
+    """Cached vectors by (task, block), so many `steps` after their last checkpoint."""
+
+    blocks: RDD
+    steps: int = 0
+
+    def stored(self) -> Slabs:
+        """The slabs in the shared folder instead of the cache."""
+        copy = kept(self.blocks.mapValues(np.asarray), checkpoint=True).unpersist()
+        self.blocks.unpersist()
+        return Slabs(copy)
+
+
+@dataclass(frozen=True)
+class _Side:
+    """The entities or the items: their bands, and the stored strips that lead from each task to the other side."""
 
+    is_entities: bool
+    bands: Bands
+    strips: RDD
 
-def _partial_sums(side: int, from_entities: bool, vectors: np.ndarray, tiles: Batches) -> Batches:
-    """Multiply one block of some vectors by each of its tiles."""
-    for tile in each_row(tiles):
-        own, other = np.divmod(tile["cells"].values.to_numpy().astype(np.intp), side)[:: 1 if from_entities else -1]
-        places = np.flatnonzero(np.bincount(other))
-        sums = np.array([np.bincount(other, vector[own])[places] for vector in vectors])
-        yield as_row(tile=tile["target"].as_py(), source=tile["tile"].as_py(), places=places, values=sums.tobytes())
+    def product(self, parts: RDD, address: Address) -> RDD:
+        # A union of RDDs with one partitioner strings their partitions together pairwise.
+        both = _summed(parts, self.bands, self.bands.tasks).union(self.strips)
+        return both.mapPartitions(partial(self.bands.multiplied, self.is_entities, address))
 
 
-def _added_up(side: int, parts: Batches) -> np.ndarray:
-    sums = None
-    for part in each_row(parts):
-        places = part["places"].values.to_numpy()
-        values = np.frombuffer(part["values"].as_buffer()).reshape(-1, len(places))
-        sums = np.zeros((len(values), side)) if sums is None else sums
-        sums[:, places] += values
-    return sums
+def _summed(parts: RDD, bands: Bands, tasks: int) -> RDD:
+    return dealt(parts, tasks).mapPartitions(bands.added_up, preservesPartitioning=True)
 
 
 @dataclass(frozen=True)
@@ -76,71 +87,95 @@ class SparseIndicators:
         entity, item = f"entity_block * {side} + cell div {side}", f"item_block * {side} + cell % {side}"
         return cells.selectExpr(f"{entity} as entity", f"{item} as item")
 
-    def slabs(self, entries: DataFrame) -> DataFrame:
+    @cached_property
+    def _sides(self) -> list[_Side]:
+        spark = self.tiles.sparkSession
+
+        def laid_out(own: str, other: str, places: int) -> _Side:
+            bands = Bands.plan(self.side, places, self.n_ones, spark.sparkContext.defaultParallelism)
+            keys = f"{own}_block div {bands.span} as band", f"{other}_block as target", f"{own}_block as block"
+            tiles = self.tiles.selectExpr(*keys, "cells").repartition("band", "target")
+            strips = tiles.sortWithinPartitions("band", "target", "block").mapInArrow(as_strips, _STRIPS)
+            strips = dealt(strips.rdd.flatMap(bands.to_every_lane), bands.tasks)
+            return _Side(own == "entity", bands, kept(strips, checkpoint=True).unpersist())
+
+        steps = partial(laid_out, "entity", "item", self.n_entities), partial(laid_out, "item", "entity", self.n_items)
+        return side_by_side(spark, *steps)
+
+    def slabs(self, entries: DataFrame) -> Slabs:
         """Slabs from a table (number, values) with an equally long array for every entity."""
 
         def packed(rows: pa.Table) -> pa.Table:
             values = rows.sort_by("number")["values"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-            return pa.table(as_row(block=rows["block"][0].as_py(), size=len(rows), values=values.T.ravel()))
+            return pa.table(as_row(block=rows["block"][0].as_py(), size=len(rows), values=values.T.tobytes()))
 
         entries = entries.selectExpr("number", "cast(values as array<double>)", f"number div {self.side} as block")
-        return materialize(entries.groupBy("block").applyInArrow(packed, _SLABS))
+        rows, bands = entries.groupBy("block").applyInArrow(packed, _SLABS).rdd, self._sides[0].bands
 
-    def per_entity(self, slabs: DataFrame, probe: Probe) -> DataFrame:
-        """The entities, each with its entries in the probed vectors as `values`."""
+        def keyed(row: tuple) -> tuple:
+            block, size, values = row
+            return (bands.home(block), block), np.frombuffer(values).reshape(-1, size)
+
+        return Slabs(kept(dealt(rows.map(keyed), bands.homes), checkpoint=True))
+
+    def _named(self, names: DataFrame, blocks: RDD) -> DataFrame:
+        """The entities or the items, each with its entries in some blocks of vectors as `values`."""
         side = self.side
 
+        def packed(record: tuple) -> tuple:
+            (_, block), vectors = record
+            return block, vectors.shape[1], vectors.T.astype(float).tobytes()
+
         def unpacked(batches: Batches) -> Batches:
             for slab in each_row(batches):
                 numbers = slab["block"].as_py() * side + np.arange(slab["size"].as_py())
-                yield pa.record_batch({"number": numbers, "values": as_vectors(probe(_vectors(slab)).T)})
+                values = np.frombuffer(slab["values"].as_buffer()).reshape(len(numbers), -1)
+                yield pa.record_batch({"number": numbers, "values": as_vectors(values)})
 
-        return self.entities.join(slabs.mapInArrow(unpacked, "number bigint, values array<double>"), "number")
+        slabs = names.sparkSession.createDataFrame(blocks.map(packed), _SLABS)
+        return names.join(slabs.mapInArrow(unpacked, "number bigint, values array<double>"), "number")
 
-    def _blocks(self, size: int) -> int:
-        return math.ceil(size / self.side)
-
-    def _tiles_by(self, own: str, other: str) -> DataFrame:
-        return self.tiles.selectExpr(f"{own}_block as tile", f"{other}_block as target", "cells")
+    def per_entity(self, slabs: Slabs, probe: Probe) -> DataFrame:
+        """The entities, each with its entries in the probed vectors as `values`."""
+        return self._named(self.entities, slabs.blocks.mapValues(probe))
 
-    def _item_parts(self, slabs: DataFrame, probe: Probe) -> DataFrame:
-        hosts, work = slabs.withColumn("tile", F.col("block")), partial(_partial_sums, self.side, True)
-        tiles, n_blocks = self._tiles_by("entity", "item"), self._blocks(self.n_entities)
-        return meet(hosts, tiles, n_blocks, work, _PARTS, lambda own: probe(_vectors(next(each_row(own)))))
+    def _item_parts(self, slabs: Slabs, probe: Probe, address: Address) -> RDD:
+        in_lanes = self._sides[0].bands.in_lanes
+        return self._sides[0].product(slabs.blocks.flatMap(lambda slab: in_lanes(slab[0][1], probe(slab[1]))), address)
 
-    def per_item(self, slabs: DataFrame, probe: Probe) -> DataFrame:
+    def per_item(self, slabs: Slabs, probe: Probe) -> DataFrame:
         """The items, each with the sums of the probed vectors over the entities that took it as `values`."""
-        side, n_blocks = self.side, self._blocks(self.n_items)
+        bands = self._sides[1].bands
+        sums = _summed(self._item_parts(slabs, probe, bands.home), bands, bands.homes)
+        return self._named(self.items, sums).select(*self.items.columns, "values")
 
-        def looked_up(sums: np.ndarray, items: Batches) -> Batches:
-            for batch in items:
-                yield batch.append_column("values", as_vectors(sums[:, batch["number"].to_numpy() % side].T))
+    def step(self, slabs: Slabs, probe: Probe, update: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Slabs:
+        """New slabs: what `update` makes of the old ones and of A Aᵀ times the vectors probed from those.
 
-        items = self.items.withColumn("tile", F.expr(f"number div {side}"))
-        schema, seat = items.selectExpr("*", "array(double(null)) as values").schema, partial(_added_up, side)
-        return meet(self._item_parts(slabs, probe), items, n_blocks, looked_up, schema, seat, ["source"]).drop("tile")
-
-    def step(self, slabs: DataFrame, probe: Probe, update: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-        """New, stored slabs: what `update` makes of the old ones and of A Aᵀ times the vectors probed from those.
-
-        Parts are added in a fixed order, so entities with the same items get the same product to the last bit.
+        Parts are added in a fixed order, so entities with the same items get the same product to the last bit. The old
+        slabs leave the cache, and Spark is told to drop the step's shuffles; it can recompute both.
         """
 
-        def updated(products: np.ndarray, own: Batches) -> Batches:
-            for slab in each_row(own):
-                block, size = slab["block"].as_py(), slab["size"].as_py()
-                yield as_row(block=block, size=size, values=update(_vectors(slab), products[:, :size]).ravel())
-
-        in_order, back = (partial(_added_up, self.side), ["source"]), partial(_partial_sums, self.side, False)
-        at_items, tiles = self._item_parts(slabs, probe), self._tiles_by("item", "entity")
-        parts = meet(at_items, tiles, self._blocks(self.n_items), back, _PARTS, *in_order)
-        old = slabs.withColumn("tile", F.col("block"))
-        return materialize(meet(parts, old, self._blocks(self.n_entities), updated, _SLABS, *in_order))
-
-
-def sum_slabs(slabs: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The flattened sum of a fixed-size statistic of the vectors over all slabs."""
-    return sum_batches(slabs, lambda batch: sum(statistic(_vectors(slab)) for slab in each_row([batch])))
+        def updated(records: Iterable) -> Records:
+            products = {}
+            for key, vectors in records:
+                if key in products:
+                    yield key, update(vectors, products.pop(key)[:, : vectors.shape[1]])
+                else:
+                    products[key] = vectors
+
+        bands, items = self._sides[0].bands, self._sides[1]
+        sums = _summed(items.product(self._item_parts(slabs, probe, items.bands.task), bands.home), bands, bands.homes)
+        steps = (slabs.steps + 1) % STEPS_PER_CHECKPOINT
+        blocks = kept(sums.union(slabs.blocks).mapPartitions(updated, preservesPartitioning=True), checkpoint=not steps)
+        sums.cleanShuffleDependencies(blocking=True)
+        slabs.blocks.unpersist()
+        return Slabs(blocks, steps)
+
+
+def sum_slabs(slabs: Slabs, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The flattened sum of a fixed-size statistic of the vectors over all slabs, added in a fixed order."""
+    return np.ravel(slabs.blocks.values().map(statistic).sum())
 
 
 def sparse_indicators(pairs: DataFrame, entity: str, item: str, side: int = TILE_SIDE) -> SparseIndicators:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.randomness import uniform
-from statloom.operators.sparse.matrix import SparseIndicators, sum_slabs
+from statloom.operators.sparse.matrix import Slabs, SparseIndicators, sum_slabs
 
 SPARE_VECTORS = 7
 TOLERANCE = 0.01
@@ -34,7 +34,7 @@ class SparseComponents:
 
     matrix: SparseIndicators
     variances: np.ndarray
-    slabs: DataFrame
+    slabs: Slabs
     means: np.ndarray
 
     def coordinates(self) -> DataFrame:
@@ -85,7 +85,7 @@ def sparse_components(
     draws = [uniform("name", seed=seed, purpose=f"component {column}") - 0.5 for column in range(size)]
     slabs = matrix.slabs(matrix.entities.select("number", F.array(F.lit(1.0), *draws).alias("values")))
     if not n:
-        return SparseComponents(matrix, np.zeros(count), slabs, np.zeros(count))
+        return SparseComponents(matrix, np.zeros(count), slabs.stored(), np.zeros(count))
 
     def inner_products(stored: int) -> np.ndarray:
         return sum_slabs(slabs, lambda vectors: vectors @ vectors.T).reshape(stored, stored)
@@ -114,4 +114,4 @@ def sparse_components(
     slabs = matrix.step(slabs, (scales * block[:count]).__matmul__, lambda old, new: np.vstack([old[0], new]))
     products = inner_products(1 + count)
     squares = _norms(_centred(np.eye(1 + count)[1:], products), products).ravel() ** 2
-    return SparseComponents(matrix, squares / max(n - 1, 1), slabs, products[0, 1:] / n)
+    return SparseComponents(matrix, squares / max(n - 1, 1), slabs.stored(), products[0, 1:] / n)
