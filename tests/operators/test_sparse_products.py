@@ -28,3 +28,20 @@ def test_a_product_sends_sums_per_band_and_not_per_tile(scattered):
     assert sum(sums.size for _, sums in parts) <= entities.bands.count * matrix.n_items * VECTORS.shape[1]
     found = to_pandas(matrix.per_item(slabs, np.asarray), "name")["values"]
     assert np.vstack(found) == pytest.approx(DENSE.T @ VECTORS)
+
+
+def test_a_larger_matrix_has_wider_bands_and_not_more():
+    plans = [bands.Bands.plan(4096, places, 30 * places, cores=12) for places in (10**5, 10**6, 7 * 10**6)]
+    assert {(plan.count, plan.tasks) for plan in plans} == {(2, 12)}
+    assert bands.Bands.plan(4096, 10**9, 10**10, cores=12).span * 4096 <= bands.BAND_PLACES
+
+
+def test_steps_across_bands_give_equal_entities_equal_products(scattered):
+    matrix, entries = scattered
+    slabs = matrix.slabs(entries)
+    for _ in range(2):
+        slabs = matrix.step(slabs, np.asarray, lambda old, new: new)
+    found = np.vstack(to_pandas(matrix.per_entity(slabs, np.asarray), "name")["values"])
+    assert found == pytest.approx(DENSE @ DENSE.T @ DENSE @ DENSE.T @ VECTORS) and list(found[0]) == list(found[-1])
+    slabs.blocks.unpersist(blocking=True)
+    assert (np.vstack(to_pandas(matrix.per_entity(slabs, np.asarray), "name")["values"]) == found).all()
