@@ -20,6 +20,8 @@ from statloom.workspace import materialize
 
 # Once no more disagreements than this are left, one task settles them.
 LAST_TASK_EDGES = 1_000_000
+# Before that, a task collapses about this many edges at a time, however large its partition is.
+PIECE_EDGES = 2**18
 
 
 def unite(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -44,6 +46,17 @@ def _contract(salt: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
     yield pd.DataFrame({"node": nodes, "root": nodes[unite(np.arange(len(nodes)), ends)]})
 
 
+def _contract_in_pieces(salt: int, size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """`_contract` for each piece of a partition that is sorted by node, as if the piece were a task of its own."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield from _contract(salt, iter(held))
+            held = []
+    yield from _contract(salt, iter(held))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of a two-column edge table; a component is named by its least node."""
     edges = edges.toDF("node", "root")
@@ -51,7 +64,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not levels or edges.count() > LAST_TASK_EDGES:
         both_ways = edges.selectExpr("stack(2, node, root, root, node) as (node, root)")
         # Rebalancing bounds every partition: it splits the edges of a hub, and merges a graph that has become small.
-        found = both_ways.hint("rebalance", "node").mapInPandas(partial(_contract, len(levels)), schema)
+        by_node = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
+        found = by_node.mapInPandas(partial(_contract_in_pieces, len(levels), PIECE_EDGES), schema)
         claims = materialize(found.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
         levels.append(claims.selectExpr("node", "roots[0] as root"))
         disputes = claims.selectExpr("roots[0] as node", "explode(slice(roots, 2, size(roots))) as root")

@@ -33,6 +33,8 @@ SAMPLE_PER_CELL = 16
 # Cells times dimensions. It keeps the sample within 32 MiB and the index within 17, whatever the number of points.
 MAX_CELL_COORDINATES = 2**18
 QUERIES_PER_LANE = 2**16
+# A range join copies only as many points at a time as have this many coordinates.
+NUMBERS_PER_BATCH = 2**18
 _LEAST_SAMPLE, _PAIRS_PER_CHUNK, _PAIRS_PER_SCREEN, _NUMBERS_PER_CHECK = 4096, 2**18, 2**21, 2**16
 # Bounds are loosened by this share, which is far more than rounding can move them.
 _ROUNDING = 1e-12
@@ -311,7 +313,7 @@ def _border_copies(cells: Cells, radius: float, hubs: np.ndarray, batches: Batch
         visits = (blocks > homes) == ((blocks + homes) % 2 == 0)
         in_one_ball = (hubs[blocks] == hubs[homes]) & (hubs[homes] >= 0)
         chosen = np.flatnonzero(np.where(in_one_ball, blocks == hubs[homes], visits) | (blocks == homes))
-        for some in np.array_split(chosen, 1 + len(chosen) // QUERIES_PER_LANE):
+        for some in np.array_split(chosen, 1 + len(chosen) * cells.lows.shape[1] // NUMBERS_PER_BATCH):
             yield batch.take(rows[some]).append_column("tile", pa.array(blocks[some]))
 
 
