@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.batches import as_matrix, as_row, as_vectors, each_row
-from statloom.operators.forest_growth import GROVES, Forests
+from statloom.operators.forest_growth import GROVES, Forests, Thresholds
 from statloom.operators.forest_votes import Arrival, route_rows
 from statloom.operators.forests import Forest
 from statloom.operators.tiles import Batches
-from statloom.operators.trees import LEAF, ForestSettings, Grove, Planting
+from statloom.operators.trees import BINS, LEAF, ForestSettings, Grove, Planting
 from statloom.sources.outputs import Outputs
-from statloom.workspace import small_table
+from statloom.workspace import collect_at_most, small_table
 
 _PLACE = ["grove", "lot", "place"]
 _NODES = """grove bigint, lot bigint, place bigint, tree int, node_id bigint, depth int, feature int, threshold double,
@@ -66,10 +66,12 @@ def _nodes_and_links(forest: Forest) -> tuple[DataFrame, DataFrame]:
     return rows.where("to_lot = 0").drop("to_lot", "to_place"), rows.where("to_lot > 0")
 
 
-def _arrived(forest: int, rows: pa.RecordBatch, arrivals: Iterator[Arrival]) -> Batches:
+def _arrived(forest: int, rows: pa.RecordBatch, pattern: np.ndarray, arrivals: Iterator[Arrival]) -> Batches:
     """How many of the rows end at or pass through each node."""
-    for number, lot, grove, ends, _ in arrivals:
-        reached, splits = np.bincount(np.concatenate(ends), minlength=len(grove)), grove.splits
+    copies = np.bincount(pattern)
+    for number, lot, grove, ends, patterns in arrivals:
+        weights = np.concatenate([copies[own] for own in patterns])
+        reached, splits = np.bincount(np.concatenate(ends), weights, len(grove)).astype(np.int64), grove.splits
         below = reached[grove.n_entries :].reshape(-1, 2)
         for depth in np.unique(grove.depth[splits])[::-1]:
             level = grove.depth[splits] == depth
@@ -104,7 +106,7 @@ def save_forest(forest: Forest, folder: str) -> DataFrame:
     about = {
         "tables": [outputs.path(name).removeprefix(folder.rstrip("/")) for name in saved],
         "planting": asdict(forest.planting),
-        "layout": {field.name: getattr(grown, field.name) for field in fields(grown)[2:]},
+        "layout": {field.name: getattr(grown, field.name) for field in fields(grown)[3:]},
         "constant_features": forest.constant_features,
     }
     schema = f"classes array<{forest.class_type}>, about string"
@@ -112,6 +114,13 @@ def save_forest(forest: Forest, folder: str) -> DataFrame:
     return saved["nodes"]
 
 
+def _thresholds(nodes: DataFrame, features: list[str]) -> Thresholds:
+    """The values at which any of the nodes splits each feature."""
+    splits = nodes.where("not is_leaf").select("feature", "threshold").distinct()
+    cuts = collect_at_most(splits, BINS * len(features), "thresholds")
+    return {name: np.sort([value for feature, value in cuts if feature == name]) for name in features}
+
+
 def load_forest(spark: SparkSession, folder: str) -> Forest:
     """The last forest that was saved in the folder in full. It scores from the table of its nodes."""
     header = Outputs(spark, folder).read("forest")
@@ -124,5 +133,5 @@ def load_forest(spark: SparkSession, folder: str) -> Forest:
     filled = coded.fillna({"feature": LEAF, "threshold": 0.0, "to_lot": 0, "to_place": 0})
     groves = filled.groupBy("grove", "lot").applyInArrow(_packed, GROVES)
     planting = Planting(settings, tuple(features), seed=about["planting"]["seed"])
-    grown = Forests(groves, (planting,), **about["layout"])
+    grown = Forests(groves, (planting,), _thresholds(nodes, features), **about["layout"])
     return Forest(grown, tuple(classes), class_type, tuple(about["constant_features"]))
