@@ -5,6 +5,8 @@ lane of one band, so every sum is sent once per band, however thinly the ones ar
 
 These are pair RDDs whose keys start with their task. Unlike tables they keep their partitioner when stored, so the
 matrix and the vectors that a product leaves alone meet its sums without being shuffled again.
+
+A task sums in double precision, and sends the sums on in the precision of the vectors that it was given.
 """
 
 from __future__ import annotations
@@ -69,6 +71,13 @@ def as_strips(tiles: Batches) -> Batches:
             yield as_row(band=int(bands[own[0]]), target=int(targets[own[0]]), first=int(blocks[own[0]]), **packed)
 
 
+def _as_part(sums: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
+    """The places that have a sum and those sums, or all places if that takes less room than listing them."""
+    places = np.flatnonzero(sums.any(axis=0)).astype(np.min_scalar_type(sums.shape[1]))
+    filled = sums.take(places, axis=1)
+    return (places, filled) if places.nbytes + filled.nbytes < sums.nbytes else (slice(None), sums)
+
+
 @dataclass(frozen=True)
 class Bands:
     """One side of the matrix as `count` bands of `span` blocks of `side` places, with a task for each of `lanes`."""
@@ -118,7 +127,7 @@ class Bands:
             lanes = {}
             for (_, _, lane, _), (places, values) in of_block:
                 if lane not in lanes:
-                    lanes[lane] = np.zeros((len(values), self.side))
+                    lanes[lane] = np.zeros((len(values), self.side), np.promote_types(values.dtype, np.float32))
                 lanes[lane][:, places] += values
             yield key, np.vstack(list(lanes.values()))
 
@@ -129,7 +138,7 @@ class Bands:
             (band, lane), own = divmod(task, self.lanes), (value for _, value in own)
             if not is_strip:
                 (values,) = own
-                vectors = np.zeros((len(values), self.span, self.side)) if vectors is None else vectors
+                vectors = np.zeros((len(values), self.span, self.side), values.dtype) if vectors is None else vectors
                 vectors[:, block % self.span] = values
             elif vectors is not None:
                 sums = np.zeros((len(vectors), self.side))
@@ -140,7 +149,5 @@ class Bands:
                     target = target.astype(np.intp)
                     for total, vector in zip(sums, vectors):
                         # One by one, so that a sum does not depend on where the strips were cut.
-                        np.add.at(total, target, vector.take(source))
-                places = np.flatnonzero(sums.any(axis=0))
-                part = places.astype(np.min_scalar_type(self.side)), sums.take(places, axis=1)
-                yield (address(block, lane), block, lane, band), part
+                        np.add.at(total, target, vector.take(source).astype(float, copy=False))
+                yield (address(block, lane), block, lane, band), _as_part(sums.astype(vectors.dtype, copy=False))

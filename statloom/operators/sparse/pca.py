@@ -3,6 +3,9 @@
 A block of random vectors over the entities is multiplied by the centred A Aᵀ again and again. After every product, the
 block, its residuals and its last step are recombined into the best new block that they span (Knyazev, 2001), which
 needs only their inner products. No matrix of items by items is formed, and centring never fills in the zeros.
+
+On a large matrix the cost lies in shuffling the residuals and their sums. These only steer the search, so they travel
+in single precision where its rounding is far below the tolerance. The projections are always made in double precision.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ TOLERANCE = 0.01
 MAX_PASSES = 100
 # A sum of squares below this share of all ones, or a direction that adds less than this to a basis, is rounding error.
 _NEGLIGIBLE = 1e-10
+LARGE_ONES = 2**20
+# Single precision serves while the block's least eigenvalue may be off by this share of the greatest.
+_COARSE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -70,6 +76,10 @@ def _best_block(basis: np.ndarray, images: np.ndarray, products: np.ndarray, siz
     return np.pad(values[::-1, None][:size], padding), np.pad((orthonormal @ vectors).T[::-1][:size], padding)
 
 
+def _mixed(mix: np.ndarray, precision: type, vectors: np.ndarray) -> np.ndarray:
+    return (mix @ vectors).astype(precision, copy=False)
+
+
 def _kept_and_multiplied(kept: np.ndarray, vectors: np.ndarray, multiplied: np.ndarray) -> np.ndarray:
     return np.vstack([vectors[0], kept @ vectors, multiplied])
 
@@ -93,9 +103,10 @@ def sparse_components(
     # Every vector is written as a mix of the stored ones: all ones, then a basis, then the basis multiplied.
     products, least = inner_products(1 + size), _NEGLIGIBLE * matrix.n_ones
     fresh, kept, kept_images = _centred(np.eye(1 + size)[1:], products) / np.sqrt(n), [], []
+    precision = np.float64
     for _ in range(MAX_PASSES):
         stored = np.vstack([*kept, fresh, *kept_images])
-        slabs = matrix.step(slabs, fresh.__matmul__, partial(_kept_and_multiplied, stored))
+        slabs = matrix.step(slabs, partial(_mixed, fresh, precision), partial(_kept_and_multiplied, stored))
         products = inner_products(1 + len(stored) + size)
         basis, images = np.split(_centred(np.eye(len(products))[1:], products), 2)
         values, best = _best_block(basis, images, products, size)
@@ -106,6 +117,8 @@ def sparse_components(
         moves /= np.maximum(_norms(moves @ basis, products), 1e-4)
         fresh = residuals / np.maximum(_norms(residuals, products), 1e-6 * values[0] + least)
         kept, kept_images = [block, moves @ basis], [best @ images, moves @ images]
+        is_coarse = matrix.n_ones > LARGE_ONES and tolerance * values[-1, 0] > _COARSE * values[0, 0] + least
+        precision = np.float32 if is_coarse else np.float64
     else:
         warnings.warn(f"The components had not settled after {MAX_PASSES} passes.", stacklevel=2)
 

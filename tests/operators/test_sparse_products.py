@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from statloom.operators.sparse import bands
+from statloom.operators.sparse import bands, pca
 from statloom.operators.sparse.matrix import sparse_indicators
 from statloom.workspace import small_table
 from tests.support import to_pandas
@@ -45,3 +45,29 @@ def test_steps_across_bands_give_equal_entities_equal_products(scattered):
     assert found == pytest.approx(DENSE @ DENSE.T @ DENSE @ DENSE.T @ VECTORS) and list(found[0]) == list(found[-1])
     slabs.blocks.unpersist(blocking=True)
     assert (np.vstack(to_pandas(matrix.per_entity(slabs, np.asarray), "name")["values"]) == found).all()
+
+
+def test_filled_blocks_are_sent_without_places_and_in_the_precision_given(scattered):
+    matrix, entries = scattered
+    slabs, (entities, items) = matrix.slabs(entries), matrix._sides
+    parts = matrix._item_parts(slabs, np.float32, items.bands.task).values().collect()
+    sent = sum(getattr(places, "nbytes", 0) + sums.nbytes for places, sums in parts)
+    assert sent <= 4 * entities.bands.count * matrix.n_items * VECTORS.shape[1]
+
+
+@pytest.mark.parametrize("kinds, precisions", [(30, {np.float32, np.float64}), (2, {np.float64})])
+def test_components_stay_the_same_when_residuals_travel_in_single_precision(spark, monkeypatch, kinds, precisions):
+    def coordinates():
+        return np.abs(np.vstack(to_pandas(pca.sparse_components(matrix, 2).coordinates(), "name")["values"]))
+
+    def watched(matrix, slabs, probe, update):
+        used.append(probe(slabs.blocks.values().first()).dtype.type)
+        return step(matrix, slabs, probe, update)
+
+    pairs = small_table(spark, np.argwhere(DENSE[np.arange(60) % kinds]).tolist(), "who int, what int")
+    matrix = sparse_indicators(pairs, "who", "what")
+    expected, step, used = coordinates(), type(matrix).step, []
+    monkeypatch.setattr(pca, "LARGE_ONES", 0, raising=False)
+    monkeypatch.setattr(type(matrix), "step", watched)
+    assert coordinates() == pytest.approx(expected, abs=1e-5)
+    assert set(used) == precisions and used[-1] is np.float64
