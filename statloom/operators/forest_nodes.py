@@ -43,11 +43,10 @@ def _packed(nodes: pa.Table) -> pa.Table:
     return pa.table(as_row(forest=0, grove=nodes["grove"][0].as_py(), lot=nodes["lot"][0].as_py(), nodes=grove.pack()))
 
 
-def _nodes_and_links(forest: Forest) -> tuple[DataFrame, DataFrame]:
-    """The nodes, and the copies of buds by which a crown leads to its lots."""
+def _described(forest: Forest, groves: DataFrame) -> DataFrame:
     feature = F.get(F.lit(list(forest.features)), "feature")
     commonest = F.array_position("class_rows", F.array_max("class_rows")).cast("int")
-    rows = forest.grown.groves.mapInArrow(_unpacked, _NODES).select(
+    return groves.mapInArrow(_unpacked, _NODES).select(
         (F.col("tree") + 1).alias("tree_no"),
         "node_id",
         "depth",
@@ -63,7 +62,14 @@ def _nodes_and_links(forest: Forest) -> tuple[DataFrame, DataFrame]:
         "to_lot",
         "to_place",
     )
-    return rows.where("to_lot = 0").drop("to_lot", "to_place"), rows.where("to_lot > 0")
+
+
+def _nodes_and_links(forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """The nodes, and the copies of buds by which a crown leads to its lots."""
+    groves = forest.grown.groves
+    crowns = groves.where((F.col("lot") == 0) & F.lit(forest.grown.most_lots > 0))
+    nodes = _described(forest, groves).where("to_lot = 0").drop("to_lot", "to_place")
+    return nodes, _described(forest, crowns).where("to_lot > 0")
 
 
 def _arrived(forest: int, rows: pa.RecordBatch, pattern: np.ndarray, arrivals: Iterator[Arrival]) -> Batches:
