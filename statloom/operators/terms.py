tfidf: shuffle whole documents instead of every weighted term

Symptom: tfidf shuffled 5.5 times its input and needed almost 8 times its input in scratch disk.
Evidence: on 0.51 GB of documents, the window that sums a document's weights shuffled all 77 million (document, term) rows, which made 2,384 of 2,802 MB.
Fix: bags are stored as spaced terms and counts and shuffled by key as one row per document; common terms are looked up where they land, only rare terms travel as rows, and the number of tasks follows the number of rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1251 -> 1057 s, shuffle 6.68 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 206 -> 236 MB; at 6 GB of input CPU 5248 -> 5260 s, shuffle 33.61 -> 10.86 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.89 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 604 -> 612 MB; with hot keys, at 1 GB of input CPU 317 -> 355 s, shuffle 1.34 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 120 MB.

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import quoted, tokens
-from statloom.operators.joins import join_skewed_lookup, total
+from statloom.operators.joins import HOT_KEYS, as_lookup, join_skewed_lookup, total
 from statloom.operators.ordered import number_rows
 from statloom.workspace import materialize
 
+# The (document, term) rows that one task sorts in order to sum each document's weights.
+ROWS_PER_TASK = 500_000
+
 
 def term_bags(documents: DataFrame, text: str) -> DataFrame:
     """Replace the text by its `bag`: an array of (term, n), one per distinct term.
@@ -35,11 +38,25 @@ def document_frequencies(documents: DataFrame, text: str) -> DataFrame:
     return held.groupBy("term").agg(F.count("*").alias("df"))
 
 
+def _stored_terms() -> Column:
+    return F.split(F.nullif(F.col("_terms"), F.lit("")), " ").alias("term")
+
+
 def _stored_bags(documents: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame, Column]:
-    """Tokenise once: the bags, and from them the document frequencies and the number of documents with a text."""
-    bags = materialize(term_bags(documents.select(key, text), text))
-    frequencies = bags.select(F.explode("bag.term").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
-    return bags, frequencies, total(bags, F.count("bag"))
+    """Tokenise once: the bags, and from them the document frequencies and the number of documents with a text.
+
+    A bag is stored as its `_terms`, joined by spaces, and their `_counts`, in under half the bytes of its pairs.
+    """
+    compact = {"_terms": F.array_join("bag.term", " "), "_counts": F.col("bag.n")}
+    bags = materialize(term_bags(documents.select(key, text), text).withColumns(compact).drop("bag"))
+    frequencies = bags.select(F.explode(_stored_terms()).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+    return bags, frequencies, total(bags, F.count("_counts"))
+
+
+def _stored_counts(bags: DataFrame) -> DataFrame:
+    """The `term_counts` of stored bags."""
+    bag = F.arrays_zip(_stored_terms(), F.col("_counts").alias("n"))
+    return term_counts(bags.withColumn("bag", bag).drop("_terms", "_counts"))
 
 
 def bag_of_words(documents: DataFrame, key: str, text: str, min_documents: int | float = 1) -> DataFrame:
@@ -50,18 +67,33 @@ def bag_of_words(documents: DataFrame, key: str, text: str, min_documents: int |
     bags, frequencies, n_documents = _stored_bags(documents, key, text)
     needed = n_documents * min_documents if isinstance(min_documents, float) else min_documents
     vocabulary = number_rows(frequencies.where(F.col("df") >= needed), ["term"])
-    known = join_skewed_lookup(term_counts(bags), vocabulary, ["term"], "df", "inner")
+    known = join_skewed_lookup(_stored_counts(bags), vocabulary, ["term"], "df", "inner")
     return known.select(key, "term", (F.col("place") - 1).alias("term_index"), "n")
 
 
 def tfidf(documents: DataFrame, key: str, text: str, stop_words: Sequence[str] = ()) -> DataFrame:
-    """(key, term, tf, df, weight), where a document's weights tf * (ln((1 + N) / (1 + df)) + 1) have unit length."""
+    """(key, term, tf, df, weight), where a document's weights tf * (ln((1 + N) / (1 + df)) + 1) have unit length.
+
+    Documents are shuffled by key while each is still one row, and their common terms are looked up where they land.
+    Only the rare terms travel as rows of their own.
+    """
     bags, frequencies, n_documents = _stored_bags(documents, key, text)
+    n_rows = bags.agg(F.sum(F.array_size("_counts"))).first()[0] or 0
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
     # Most terms occur in a single document and need no looking up.
     shared = materialize(frequencies.where(F.col("df") > 1))
-    raw = F.col("n") * (F.log((n_documents + 1) / (F.col("df") + 1)) + 1)
-    counts = term_counts(bags).where(F.col("term").isNotNull() & ~F.col("term").isin(*stop_words))
-    weighted = join_skewed_lookup(counts, shared, ["term"], "df", "left").fillna(1, ["df"]).withColumn("raw", raw)
+    # At most HOT_KEYS terms can each have more than that fraction of all rows.
+    is_common = F.col("df") > n_rows / HOT_KEYS
+    common, rare = as_lookup(shared.where(is_common)), shared.where(~is_common)
+
+    def counts(stored: DataFrame) -> DataFrame:
+        return _stored_counts(stored).where(F.col("term").isNotNull() & ~F.col("term").isin(*stop_words))
+
+    common_rows = counts(bags.repartition(tasks, quoted(key))).join(common, "term")
+    rare_rows = join_skewed_lookup(counts(bags).join(common, "term", "left_anti"), rare, ["term"], "df", "left")
+    # Both parts are partitioned alike, so their union is too, and the window needs no shuffle.
+    rows = common_rows.unionByName(rare_rows.fillna(1, ["df"]).repartition(tasks, quoted(key)))
+    weighted = rows.withColumn("raw", F.col("n") * (F.log((n_documents + 1) / (F.col("df") + 1)) + 1))
     # The window holds the distinct terms of one document.
     length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(quoted(key))))
     return weighted.select(quoted(key), "term", F.col("n").alias("tf"), "df", (F.col("raw") / length).alias("weight"))

@@ -65,6 +65,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert not different, f"{name} differs in {len(different)} rows, such as {different[0]}"
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Compute `df`, and count the rows that the shuffles of its own plan wrote."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(node.children().apply(number)) for number in range(node.children().size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 def write_table(folder: Path, name: str, records: list[dict]) -> str:
     """Save records as one of the declared input tables, with null in the columns they leave out."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
