@@ -12,7 +12,10 @@ from statloom.plans.housing import inputs, markets, metrics, refresh, screening
 from statloom.plans.housing.cash_flows import Assumptions, backtest_purchases, cash_flows, returns
 from statloom.plans.housing.panel import read_panel
 from statloom.sources.outputs import Outputs, Tables
-from statloom.workspace import cached, side_by_side
+from statloom.workspace import cached_in_batches, side_by_side
+
+# A cached region holds all its months, which take a few kilobytes.
+REGIONS_PER_BATCH = 100
 
 
 def _saved_panel(spark: SparkSession, panel_dir: str) -> DataFrame:
@@ -35,7 +38,10 @@ def refresh_metrics(spark: SparkSession, data_dir: str, out_dir: str) -> Tables:
 def save_panel(spark: SparkSession, data_dir: str, out_dir: str, tax_sheet_dir: str | None = None) -> Tables:
     """Build the region-by-month panel and save it as headed CSV, with the null counts found before cleaning."""
     outputs = Outputs(spark, out_dir)
-    with cached(metrics.align_metrics(inputs.metric_lines(spark, data_dir))) as aligned:
+    lines = inputs.metric_lines(spark, data_dir)
+    # Unpacking the months for each use costs far less than caching a region's labels once per month.
+    with cached_in_batches(metrics.region_cells(lines), REGIONS_PER_BATCH) as regions:
+        aligned = metrics.align_metrics(lines, regions=regions)
         saved = side_by_side(
             spark,
             lambda: outputs.publish_csv("null_counts", null_counts(aligned)),

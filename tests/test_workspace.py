@@ -62,3 +62,14 @@ def test_a_materialized_table_survives_the_loss_of_shuffles_and_caches(spark):
     for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
         environment.blockManager().removeRdd(cached)
     assert sorted(fixed.select("*").collect()) == before
+
+
+def test_wide_rows_are_cached_in_small_batches_and_other_rows_are_not(spark):
+    def batch_sizes(df):
+        batches = df._jdf.queryExecution().optimizedPlan().cacheBuilder().cachedColumnBuffers()
+        return [batch.numRows() for batch in batches.collect()]
+
+    with workspace.cached_in_batches(spark.range(25).repartition(1), 10) as wide:
+        with workspace.cached(spark.range(26).repartition(1)) as other:
+            assert (batch_sizes(wide), batch_sizes(other)) == ([10, 10, 5], [26])
+    assert not wide.is_cached
