@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from statloom.plans.housing import inputs, jobs
+from statloom.plans.housing import inputs, jobs, queries
 from statloom.sources import outputs
 from tests.support import assert_same_rows, rows, write_table
 
@@ -29,22 +29,34 @@ def folder_of(table, tmp_path):
     return build
 
 
-def test_both_outputs_come_from_one_cached_row_per_region(spark, folder_of, monkeypatch):
+@pytest.fixture
+def five_regions(folder_of):
     keys = [(metric, region) for metric in ("home_value", "rent") for region in range(5)]
-    folder = folder_of(*[(number, *key, 1.0, 2.0, *ELM) for number, key in enumerate(keys)])
-    persist, write_csv, kept, plans = DataFrame.persist, outputs.write_csv, [], []
+    return folder_of(*[(number, *key, 1.0, 2.0, *ELM) for number, key in enumerate(keys)])
+
+
+@pytest.fixture
+def kept(monkeypatch):
+    """The tables that get cached."""
+    persist, tables = DataFrame.persist, []
 
     def recorded_persist(df):
-        kept.append(df)
+        tables.append(df)
         return persist(df)
 
+    monkeypatch.setattr(DataFrame, "persist", recorded_persist)
+    return tables
+
+
+def test_both_outputs_come_from_one_cached_row_per_region(spark, five_regions, kept, monkeypatch):
+    write_csv, plans = outputs.write_csv, []
+
     def recorded_write(df, path):
         plans.append(df._jdf.queryExecution().optimizedPlan())
         write_csv(df, path)
 
-    monkeypatch.setattr(DataFrame, "persist", recorded_persist)
     monkeypatch.setattr(outputs, "write_csv", recorded_write)
-    assert jobs.save_panel(spark, folder, f"{folder}/out")["panel"].count() == 10
+    assert jobs.save_panel(spark, five_regions, f"{five_regions}/out")["panel"].count() == 10
     assert [(df.count(), df.is_cached) for df in kept] == [(5, False)]
     assert len(plans) == 2
     for leaves in (plan.collectLeaves() for plan in plans):
@@ -52,6 +64,13 @@ def test_both_outputs_come_from_one_cached_row_per_region(spark, folder_of, monk
         assert "InMemoryRelation" in sources and "LogicalRelation" not in sources
 
 
+def test_cash_flows_cache_only_the_regions_and_scan_the_saved_panel_once(spark, five_regions, kept, monkeypatch):
+    monkeypatch.setattr(outputs.Outputs, "publish", lambda self, name, df: df)
+    plan = queries.rental_cash_flows(spark, five_regions)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan") == plan.count("FileScan csv") == plan.count("Exchange") == 1
+    assert [df.count() for df in kept] == [5]
+
+
 def test_repeated_unnamed_and_empty_lines(spark, folder_of):
     folder = folder_of(
         (0, "home_value", 1, 9.0, 9.0, *ELM),
